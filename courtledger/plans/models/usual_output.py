@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from courtledger.functions.metrics import METRICS
 
 _OFFSET = 3 / 8
-# Pure counting noise has this variance. It steadies the estimate when there are very few lines.
+# Pure counting noise has this variance. A rare metric shows less only because most players stay at
+# zero, and that must not make the ordinary games of the others look extreme.
 _COUNTING_NOISE = 0.25
-_PRIOR_LINES = 10
+_LEAST_BETWEEN = 0.025
 
 
 @dataclass(frozen=True)
@@ -62,13 +63,13 @@ def learn_spreads(players: DataFrame) -> dict[str, Spread]:
     for metric in METRICS:
         lines, total = F.col(f"{metric}_lines"), F.col(f"{metric}_total")
         own_mean = F.try_divide(total, lines)
-        scatter = F.coalesce(F.sum(F.col(f"{metric}_squares") - total * own_mean), F.lit(0.0))
-        freedom = F.coalesce(F.sum(F.when(lines > 0, lines - 1)), F.lit(0))
+        scatter = F.sum(F.col(f"{metric}_squares") - total * own_mean)
+        freedom = F.sum(F.when(lines > 0, lines - 1))
         estimates.append(
             F.struct(
                 F.coalesce(F.avg(own_mean), F.lit(0.0)),
-                (scatter + _COUNTING_NOISE * _PRIOR_LINES) / (freedom + _PRIOR_LINES),
-                F.greatest(F.var_pop(own_mean), F.lit(_COUNTING_NOISE / _PRIOR_LINES)),
+                F.greatest(F.try_divide(scatter, freedom), F.lit(_COUNTING_NOISE)),
+                F.greatest(F.var_pop(own_mean), F.lit(_LEAST_BETWEEN)),
             )
         )
     found = players.agg(*estimates).first()
