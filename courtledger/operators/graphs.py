@@ -6,7 +6,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.workspace import checkpoint, end_step, scratch_table
+from courtledger.operators.skew import broadcast_if_few, crowded_group_rows, split_crowded
+from courtledger.workspace import checkpoint, cut_after, measured
+
+# Walking inside one row takes time in the square of a chain's length, so it suits only short ones.
+_SHORT_CHAIN = 2_000
 
 
 def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,9 +23,9 @@ def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     merges = []
     for step in count():
-        merged = scratch_table(_lowest_neighbours(links, keys, step))
+        merged = broadcast_if_few(_lowest_neighbours(links, keys, step))
         merges.append(merged)
-        links, left = end_step(_contract(links, merged, keys), step, links=F.count("*"))
+        links, left = measured(cut_after(step), _contract(links, merged, keys), links=F.count("*"))
         if not left["links"]:
             break
 
@@ -33,20 +37,41 @@ def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     return components
 
 
-def reachable(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every ``node`` that is met by walking from each key's start, be the walk endless or not.
+def reachable(links: DataFrame, keys: Sequence[str], start: int) -> DataFrame:
+    """Each ``node`` that is met by walking from ``start``, whether or not the walk ever ends.
 
-    ``starts`` holds ``keys`` and ``node``; ``links`` holds at most one ``target`` per key and node.
-    Each pass marks the targets of the nodes met so far and then doubles the length of all links.
+    ``links`` holds ``keys``, ``node`` and its ``target``, which may be null, in one row per node.
+    Each key that has a row is walked on its own.
     """
+    limit = min(_SHORT_CHAIN, crowded_group_rows(links.sparkSession))
+
+    def walk(rows: DataFrame, is_long: bool) -> DataFrame:
+        return (_walk_by_doubling if is_long else _walk_in_row)(rows, keys, start)
+
+    return split_crowded(links.select(*keys, "node", "target"), keys, limit=limit).apply(walk)
+
+
+def _walk_in_row(links: DataFrame, keys: Sequence[str], start: int) -> DataFrame:
+    targets = F.map_from_entries(F.collect_list(F.struct("node", "target")))
+    path = F.aggregate(
+        F.map_keys("targets"),
+        F.array(F.lit(start).cast("bigint")),
+        lambda met, _: F.array_append(met, F.try_element_at("targets", F.element_at(met, -1))),
+    )
+    chains = links.groupBy(*keys).agg(targets.alias("targets"))
+    return chains.select(*keys, F.explode(F.array_distinct(F.array_compact(path))).alias("node"))
+
+
+def _walk_by_doubling(links: DataFrame, keys: Sequence[str], start: int) -> DataFrame:
+    """Each pass marks the targets of the nodes met so far, and doubles the length of all links."""
     node = [*keys, "node"]
 
     def combined(met: DataFrame, jumps: DataFrame) -> DataFrame:
         rows = met.withColumn("met", F.lit(True)).unionByName(jumps, allowMissingColumns=True)
         return rows.groupBy(*node).agg(F.max("target").alias("target"), F.max("met").alias("met"))
 
-    state = checkpoint(combined(starts, links))
-    met_before = None
+    starts = links.select(*keys, F.lit(start).cast("bigint").alias("node"))
+    state, met_before = checkpoint(combined(starts, links)), None
     for step in count():
         met = state.where("met").selectExpr(
             *keys, "explode(array_compact(array(node, target))) AS node"
@@ -55,17 +80,18 @@ def reachable(starts: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataF
         first_leg = jumps.selectExpr(*node, "target AS via")
         second_leg = jumps.selectExpr(*keys, "node AS via", "target")
         doubled = first_leg.join(second_leg, [*keys, "via"]).drop("via")
-        state, now = end_step(
-            combined(met, doubled), step, met=F.count("met"), jumps=F.count("target")
+        state, now = measured(
+            cut_after(step), combined(met, doubled), met=F.count("met"), jumps=F.count("target")
         )
         if now["met"] == met_before or not now["jumps"]:
-            return state.where("met").select(*node)
+            break
         met_before = now["met"]
+    return state.where("met").select(*node)
 
 
 def _lowest_neighbours(links: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
     choices = links.selectExpr(*keys, "node", "explode(array(node, neighbour)) AS choice")
-    lowest = F.min_by("choice", F.xxhash64(F.lit(step), "choice"))
+    lowest = F.min_by("choice", F.xxhash64(F.lit(f"pass {step}"), "choice"))
     return choices.groupBy(*keys, "node").agg(lowest.alias("component"))
 
 

@@ -17,7 +17,7 @@ from courtledger.functions.metrics import (
 )
 from courtledger.functions.text import player_label
 from courtledger.operators.sides import SIDE_KEYS
-from courtledger.operators.skew import by_group_size, with_group_values
+from courtledger.operators.skew import split_crowded, with_group_values
 
 # Lines of a game and team that agree in these columns are one leader, whatever their line ids.
 LINE_COLUMNS = ["player_id", "player_last_name", "player_first_name", *METRICS]
@@ -37,12 +37,8 @@ def side_totals(lines: DataFrame) -> DataFrame:
 
 def mark_leaders(lines: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Every flat line with its group's four totals and a ``leads_<metric>`` flag per metric."""
-    return by_group_size(
-        lines.select(*SIDE_KEYS, *LINE_COLUMNS),
-        SIDE_KEYS,
-        lambda rows, crowded: _break_ties(_mark_highest(rows, crowded), crowded),
-        sized_by,
-    )
+    by_size = split_crowded(lines.select(*SIDE_KEYS, *LINE_COLUMNS), SIDE_KEYS, sized_by)
+    return by_size.apply(lambda rows, crowded: _break_ties(_mark_highest(rows, crowded), crowded))
 
 
 def leading_lines(lines: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
@@ -53,7 +49,7 @@ def leading_lines(lines: DataFrame, sized_by: DataFrame | None = None) -> DataFr
         contenders = _mark_highest(rows, crowded).where(highest_in_any)
         return _break_ties(contenders, crowded).where(_LEADS_ANY)
 
-    return by_group_size(lines.select(*SIDE_KEYS, *LINE_COLUMNS), SIDE_KEYS, step, sized_by)
+    return split_crowded(lines.select(*SIDE_KEYS, *LINE_COLUMNS), SIDE_KEYS, sized_by).apply(step)
 
 
 def leaders(lines: DataFrame) -> DataFrame:

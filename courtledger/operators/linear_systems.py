@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.workspace import end_step
+from courtledger.operators.skew import broadcast_if_within_limit
+from courtledger.workspace import cut_after, measured
 
 _MAX_STEPS = 10_000
 _STATE = ("diagonal", "solution", "residual", "direction", "direction_image")
@@ -22,7 +23,7 @@ def solve_symmetric(
 
     The method is conjugate gradients, scaled by the diagonal, in the form of Chronopoulos and Gear
     (1989). There a step needs one product with the matrix and one round of sums, so it is a single
-    Spark job, and only three numbers leave the cluster.
+    Spark action, and only a few numbers leave the cluster.
     """
     state = equations.selectExpr(
         *keys,
@@ -34,19 +35,20 @@ def solve_symmetric(
         "0d AS direction_image",
     )
     measures = {
+        "nodes": F.count("*"),
         "worst": F.expr("nvl(max(abs(residual)), 0)"),
         "error": F.expr("sum(residual * residual / diagonal)"),
         "curvature": F.expr("sum(image * residual / diagonal)"),
     }
     last_error, stride = float("inf"), 1.0
     for step in range(_MAX_STEPS):
-        state, now = end_step(_with_image(state, couplings, keys), step, **measures)
+        state, now = measured(cut_after(step), _with_image(state, couplings, keys), **measures)
         if now["worst"] <= tolerance:
             return state.select(*keys, "node", "solution")
         momentum = now["error"] / last_error
         stride = now["error"] / (now["curvature"] - momentum * now["error"] / stride)
         last_error = now["error"]
-        state = _advance(state, keys, momentum, stride)
+        state = broadcast_if_within_limit(_advance(state, keys, momentum, stride), now["nodes"])
     raise ArithmeticError(f"No solution within {tolerance} after {_MAX_STEPS} steps.")
 
 

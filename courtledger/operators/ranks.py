@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtledger.functions.metrics import METRICS, per_metric
 from courtledger.operators.leaders import LINE_COLUMNS
 from courtledger.operators.sides import SIDE_KEYS
-from courtledger.operators.skew import by_group_size
+from courtledger.operators.skew import split_crowded
 from courtledger.operators.timeline import Timeline, rank_by_levels
 
 
@@ -20,11 +20,12 @@ def rank_players(lines: DataFrame) -> DataFrame:
 
     A rank is 1 plus the number of rows strictly ahead, repeats included, so ties leave gaps.
     """
-    return by_group_size(
-        lines.select(*SIDE_KEYS, *LINE_COLUMNS),
-        SIDE_KEYS,
-        lambda rows, crowded: _rank_crowded(rows) if crowded else _rank_ordinary(rows),
-    )
+    return split_crowded(lines.select(*SIDE_KEYS, *LINE_COLUMNS), SIDE_KEYS).apply(rank_groups)
+
+
+def rank_groups(lines: DataFrame, crowded: bool) -> DataFrame:
+    """``rank_players`` for lines whose groups are known to be all ordinary or all crowded."""
+    return _rank_crowded(lines) if crowded else _rank_ordinary(lines)
 
 
 def _rank_ordinary(lines: DataFrame) -> DataFrame:

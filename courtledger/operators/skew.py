@@ -6,38 +6,60 @@ crowded ones down a path that spreads them. Both paths give the same rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courtledger.workspace import checkpoint_measured, scratch_table
+from courtledger.workspace import checkpoint, measured, scratch_table
 
 CROWDED_SETTING = "spark.courtledger.crowdedGroupRows"
 CROWDED_GROUP_ROWS = 100_000
 
 # Only keys and a few aggregates are ever broadcast, so this many rows stay within tens of MB.
+BROADCAST_SETTING = "spark.courtledger.broadcastRows"
 BROADCAST_ROWS = 500_000
 
+Step = Callable[[DataFrame, bool], DataFrame]
 
-def by_group_size(
+
+class SplitRows(NamedTuple):
+    """The rows of the ordinary groups and, if there are any, those of the crowded groups."""
+
+    ordinary: DataFrame
+    crowded: DataFrame | None
+
+    def apply(self, step: Step) -> DataFrame:
+        """The union of ``step(ordinary, False)`` and ``step(crowded, True)``."""
+        result = step(self.ordinary, False)
+        return result if self.crowded is None else result.unionByName(step(self.crowded, True))
+
+
+def crowded_group_rows(spark: SparkSession) -> int:
+    """The number of rows beyond which a group is crowded."""
+    return int(spark.conf.get(CROWDED_SETTING, str(CROWDED_GROUP_ROWS)))
+
+
+def split_crowded(
     rows: DataFrame,
     keys: Sequence[str],
-    step: Callable[[DataFrame, bool], DataFrame],
     sized_by: DataFrame | None = None,
-) -> DataFrame:
-    """The union of ``step(ordinary groups, False)`` and ``step(crowded groups, True)``.
+    limit: int | None = None,
+) -> SplitRows:
+    """Separate the groups with more than ``limit`` rows, by default ``crowded_group_rows``.
 
     Groups are counted at once, in a pass over the key columns. Where ``rows`` is costly to
     compute, ``sized_by`` can name a cheaper frame with at least as many rows for each key.
     """
-    limit = int(rows.sparkSession.conf.get(CROWDED_SETTING, str(CROWDED_GROUP_ROWS)))
     sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
-    crowded_keys, found = _counted(sizes.where(F.col("count") > limit).select(*keys))
+    is_crowded = F.col("count") > (limit or crowded_group_rows(rows.sparkSession))
+    crowded_keys, found = _counted(sizes.where(is_crowded).select(*keys), checkpoint)
     if not found:
-        return step(rows, False)
-    ordinary = join_null_safe(rows, crowded_keys, keys, "left_anti")
-    crowded = scratch_table(join_null_safe(rows, crowded_keys, keys, "left_semi"))
-    return step(ordinary, False).unionByName(step(crowded, True))
+        return SplitRows(rows, None)
+    return SplitRows(
+        ordinary=join_null_safe(rows, crowded_keys, keys, "left_anti"),
+        crowded=scratch_table(join_null_safe(rows, crowded_keys, keys, "left_semi")),
+    )
 
 
 def with_group_values(
@@ -54,9 +76,17 @@ def with_group_values(
     return join_null_safe(rows, broadcast_if_few(rows.groupBy(*keys).agg(*named)), keys)
 
 
-def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` and mark them for broadcast if they turn out to be few."""
-    return _counted(rows)[0]
+def broadcast_if_few(
+    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint
+) -> DataFrame:
+    """Compute ``rows`` with ``keep``, and mark them for broadcast if they turn out to be few."""
+    return _counted(rows, keep)[0]
+
+
+def broadcast_if_within_limit(rows: DataFrame, count: int) -> DataFrame:
+    """Mark ``rows``, of which there are ``count``, for broadcast unless that is too many."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
+    return F.broadcast(rows) if count <= limit else rows
 
 
 def splittable(dimension: DataFrame) -> DataFrame:
@@ -77,6 +107,6 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    rows, measured = checkpoint_measured(rows, rows=F.count("*"))
-    return (F.broadcast(rows) if measured["rows"] <= BROADCAST_ROWS else rows), measured["rows"]
+def _counted(rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+    rows, found = measured(keep, rows, rows=F.count("*"))
+    return broadcast_if_within_limit(rows, found["rows"]), found["rows"]

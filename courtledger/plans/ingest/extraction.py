@@ -10,7 +10,7 @@ from courtledger.defaults import FEATURED_SEASON, FEATURED_TEAM_NAMES
 from courtledger.operators.records import flat_games, flat_lines, page_item_texts, page_items
 from courtledger.operators.selection import game_ids, games_of_teams, of_games, team_ids_named
 from courtledger.sources import schemas
-from courtledger.sources.archive import PAGE_TABLES, read_table, read_tables
+from courtledger.sources.archive import read_pages, read_spread, read_table, read_tables
 from courtledger.sources.json_files import read_json, write_json_lines, write_json_texts
 from courtledger.workspace import new_folder
 
@@ -89,7 +89,7 @@ def season_games(
 def extract_season_feed(spark: SparkSession, archive: str) -> DataFrame:
     """Land the featured teams' season from raw pages, and list the items that were landed."""
     feed = LandedFeed(new_folder(spark, "feed"))
-    extract_feed(*read_tables(spark, archive, *PAGE_TABLES), feed)
+    extract_feed(*read_pages(spark, archive), feed)
     games = feed.games(spark).selectExpr("'game' AS kind", "id AS item_id", "id AS game_id")
     lines = feed.lines(spark).selectExpr("'stat' AS kind", "id AS item_id", "game.id AS game_id")
     return games.unionByName(lines)
@@ -97,7 +97,7 @@ def extract_season_feed(spark: SparkSession, archive: str) -> DataFrame:
 
 def featured_team_ids(spark: SparkSession, archive: str) -> DataFrame:
     """Every id under which the team pages list one of the featured names."""
-    teams = page_items(read_table(spark, archive, "team_pages"), schemas.TEAM)
+    teams = page_items(read_spread(spark, archive, "team_pages"), schemas.TEAM)
     return team_ids_named(teams, FEATURED_TEAM_NAMES)
 
 

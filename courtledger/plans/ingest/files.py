@@ -8,7 +8,7 @@ from courtledger.functions import json_text
 from courtledger.functions.json_salvage import intact_objects
 from courtledger.operators.records import flat_games, flat_lines, to_front
 from courtledger.sources import schemas
-from courtledger.sources.archive import read_table
+from courtledger.sources.archive import read_spread, read_table
 from courtledger.sources.json_files import Layout, as_json_line, read_json, write_json_texts
 from courtledger.workspace import new_folder
 
@@ -52,5 +52,5 @@ def stat_files_flatten(spark: SparkSession, archive: str) -> DataFrame:
 
 def stat_files_salvage(spark: SparkSession, archive: str) -> DataFrame:
     """Recover the stat lines of landed files that a stray comma or a cut made unreadable."""
-    files = read_table(spark, archive, "stat_files")
+    files = read_spread(spark, archive, "stat_files")
     return salvage_stat_files(files, new_folder(spark, "salvaged-stats"))

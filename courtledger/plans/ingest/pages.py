@@ -8,7 +8,7 @@ from courtledger.functions.text import date_from_text
 from courtledger.operators.graphs import reachable
 from courtledger.operators.records import flat_games, flat_lines, latest, page_items, to_front
 from courtledger.sources import schemas
-from courtledger.sources.archive import PAGE_TABLES, read_stacked, read_table
+from courtledger.sources.archive import PAGE_TABLES, read_spread, read_stacked
 from courtledger.sources.json_files import read_json, write_json_lines
 from courtledger.sources.parquet_tables import replace_table
 from courtledger.workspace import checkpoint, new_folder
@@ -55,7 +55,7 @@ def listing_progress(pages: DataFrame) -> DataFrame:
     readable = parsed.where("items IS NOT NULL")
     usable = latest(readable, *_LISTING, "node", by=("fetched_at", "page_id"))
     starts = parsed.select(*_LISTING, F.lit(FIRST_CURSOR).cast("bigint").alias("node"))
-    asked_for = reachable(starts, usable.select(*_LISTING, "node", "target"), _LISTING)
+    asked_for = starts.unionByName(reachable(usable, _LISTING, FIRST_CURSOR)).distinct()
 
     resume_cursor = F.max(F.when(F.col("page_id").isNull(), F.col("node")))
     met_last_page = F.bool_or(F.col("page_id").isNotNull() & F.col("target").isNull())
@@ -71,12 +71,12 @@ def listing_progress(pages: DataFrame) -> DataFrame:
 
 def game_pages_load(spark: SparkSession, archive: str) -> DataFrame:
     """Load the games of all response pages into a flat table."""
-    return load_game_pages(read_table(spark, archive, "game_pages"), new_folder(spark, "games"))
+    return load_game_pages(read_spread(spark, archive, "game_pages"), new_folder(spark, "games"))
 
 
 def stat_pages_load(spark: SparkSession, archive: str) -> DataFrame:
     """Land the stat lines of all response pages as JSON lines."""
-    return land_stat_pages(read_table(spark, archive, "stat_pages"), new_folder(spark, "stats"))
+    return land_stat_pages(read_spread(spark, archive, "stat_pages"), new_folder(spark, "stats"))
 
 
 def page_chain_resume_points(spark: SparkSession, archive: str) -> DataFrame:

@@ -17,7 +17,7 @@ from courtledger.plans.models.features import (
 )
 from courtledger.plans.teams.summaries import matchup_sheet
 from courtledger.sources.archive import read_tables
-from courtledger.workspace import checkpoint, checkpoint_measured
+from courtledger.workspace import checkpoint, measured
 
 # A team's edge in a game is its score, or one of its totals, minus the opponent's.
 _EDGES = ["score_edge", *(f"{metric}_edge" for metric in METRICS)]
@@ -38,7 +38,8 @@ def home_win_chances(
     all earlier days and over the recent ones. A new team has no edge either way.
     """
     is_training = F.col("season") < season
-    examples, seen = checkpoint_measured(
+    examples, seen = measured(
+        checkpoint,
         _examples(games, lines),
         games=F.count_if(is_training),
         home_wins=F.count_if(is_training & F.col("home_won")),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from courtledger.operators.graphs import connected_components
 from courtledger.operators.records import current_games, current_lines, latest
-from courtledger.operators.skew import by_group_size, splittable
+from courtledger.operators.skew import split_crowded, splittable
 from courtledger.operators.timeline import Previous, Timeline
 from courtledger.plans.models.usual_output import Spread, learn_spreads, level_sums
 from courtledger.plans.players.directory import directory
@@ -103,7 +103,7 @@ def _successions(careers: DataFrame) -> DataFrame:
             rows, previous_id=Previous("player_id"), after_farewell=Previous("is_farewell")
         )
 
-    ordered = by_group_size(on_team.unionByName(anywhere), _BLOCK, look_back)
+    ordered = split_crowded(on_team.unionByName(anywhere), _BLOCK).apply(look_back)
     pairs = ordered.where("after_farewell AND NOT is_farewell").groupBy("player_id", "previous_id")
     return pairs.agg(F.bool_or(F.col("team_id").isNotNull()).alias("same_team"))
 

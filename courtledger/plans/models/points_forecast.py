@@ -13,7 +13,7 @@ from courtledger.plans.models.features import (
     sums_before_each_day,
 )
 from courtledger.sources.archive import read_tables
-from courtledger.workspace import checkpoint, checkpoint_measured
+from courtledger.workspace import checkpoint, measured
 
 # A career starts from the league's mean, and a season from the career's, with these weights.
 _CAREER_PRIOR_GAMES = 1.0
@@ -30,7 +30,8 @@ def forecast_points(games: DataFrame, lines: DataFrame, season: int = FORECAST_S
     """
     scored = current_lines(lines).select("stat_id", "game_id", "player_id", "pts").dropna()
     is_training = F.col("season") < season
-    dated, seen = checkpoint_measured(
+    dated, seen = measured(
+        checkpoint,
         with_game_facts(scored, games, "season", "game_date"),
         mean=F.avg(F.when(is_training, F.col("pts"))),
         spread=F.stddev_pop(F.when(is_training, F.col("pts"))),

@@ -8,7 +8,7 @@ from courtledger.functions.metrics import METRICS
 from courtledger.operators.records import current_lines
 from courtledger.plans.models.features import feature_vector
 from courtledger.sources.archive import read_table
-from courtledger.workspace import checkpoint_measured
+from courtledger.workspace import checkpoint, measured
 
 STYLES = 5
 MIN_LINES = 10
@@ -30,7 +30,8 @@ def cluster_styles(lines: DataFrame, styles: int = STYLES, min_lines: int = MIN_
     means = complete.groupBy("player_id").agg(
         F.count("*").alias("lines"), *(F.avg(m).alias(name) for m, name in zip(METRICS, _MEANS))
     )
-    players, overall = checkpoint_measured(
+    players, overall = measured(
+        checkpoint,
         means.where(F.col("lines") >= min_lines).drop("lines"),
         players=F.count("*"),
         **{f"centre_{name}": F.avg(name) for name in _MEANS},

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.operators.records import current_lines, flat_lines, with_game_facts
-from courtledger.operators.skew import by_group_size
+from courtledger.operators.skew import split_crowded
 from courtledger.operators.timeline import Earlier, Previous, Timeline
 from courtledger.sources.archive import read_tables
 
@@ -17,14 +17,14 @@ def recent_form(games: DataFrame, lines: DataFrame) -> DataFrame:
     """Per player and game: points, their mean over five games, days of rest and career highs."""
     scored = current_lines(lines).select("player_id", "game_id", "pts").dropna()
     dated = with_game_facts(scored, games, "game_date")
-    return by_group_size(dated, _PLAYER, _form, sized_by=_player_ids(lines))
+    return split_crowded(dated, _PLAYER, sized_by=_player_ids(lines)).apply(_form)
 
 
 def team_spells(games: DataFrame, lines: DataFrame) -> DataFrame:
     """Each unbroken run of a player's games for one team; coming back starts a new spell."""
     listed = current_lines(lines).select("player_id", "game_id", "team_id").dropna()
     dated = with_game_facts(listed, games, "game_date")
-    return by_group_size(dated, _PLAYER, _spells, sized_by=_player_ids(lines))
+    return split_crowded(dated, _PLAYER, sized_by=_player_ids(lines)).apply(_spells)
 
 
 def player_recent_form(spark: SparkSession, archive: str) -> DataFrame:

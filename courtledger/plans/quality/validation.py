@@ -1,7 +1,7 @@
 """Sorting fetched rows into a clean table and a quarantine, by named rules.
 
-Each job replaces ``<folder>/clean`` and ``<folder>/quarantine``. Every input row lands unchanged in
-exactly one of the two, in the quarantine together with its ``broken_rules``.
+Each job replaces its folder with ``verdict=clean`` and ``verdict=quarantine``, in one pass. Every
+input row lands unchanged in exactly one of the two, next to the list of its ``broken_rules``.
 """
 
 from collections.abc import Mapping
@@ -15,7 +15,7 @@ from courtledger.functions.text import score_from_text
 from courtledger.operators.records import VENUES, flat_games, side_team_id
 from courtledger.operators.sides import SIDE_KEYS, sides
 from courtledger.operators.skew import broadcast_if_few, join_null_safe, splittable
-from courtledger.sources.archive import read_tables
+from courtledger.sources.archive import read_spread, read_tables
 from courtledger.sources.parquet_tables import replace_table
 from courtledger.workspace import new_folder
 
@@ -94,8 +94,10 @@ def games_validation(spark: SparkSession, archive: str) -> DataFrame:
 
 def stat_lines_validation(spark: SparkSession, archive: str) -> DataFrame:
     """Quarantine lines with missing keys, broken links or negative metrics, and count them."""
-    tables = read_tables(spark, archive, "stat_lines", "games", "teams")
-    return validate_stat_lines(*tables, new_folder(spark, "checked-lines")).breaches("stat_id")
+    lines = read_spread(spark, archive, "stat_lines")
+    games, teams = read_tables(spark, archive, "games", "teams")
+    validated = validate_stat_lines(lines, games, teams, new_folder(spark, "checked-lines"))
+    return validated.breaches("stat_id")
 
 
 def _broken(rules: Mapping[str, str]) -> Column:
@@ -115,8 +117,9 @@ def _broken_links(pairs: DataFrame, games: DataFrame, teams: DataFrame) -> DataF
 
 
 def _sort_out(judged: DataFrame, folder: str) -> Validated:
-    passes = F.size("broken_rules") == 0
+    verdict = F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantine")
+    written = replace_table(judged.withColumn("verdict", verdict), folder, "verdict")
     return Validated(
-        clean=replace_table(judged.where(passes).drop("broken_rules"), f"{folder}/clean"),
-        quarantine=replace_table(judged.where(~passes), f"{folder}/quarantine"),
+        clean=written.where("verdict = 'clean'").drop("verdict", "broken_rules"),
+        quarantine=written.where("verdict = 'quarantine'").drop("verdict"),
     )

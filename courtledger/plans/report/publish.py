@@ -13,7 +13,7 @@ from courtledger.plans.ingest.files import restore_files
 from courtledger.plans.report.sql_views import register_views
 from courtledger.plans.report.tables import build_report, match_report, read_flat_feed
 from courtledger.sources import schemas
-from courtledger.sources.archive import PAGE_TABLES, read_tables
+from courtledger.sources.archive import read_pages
 from courtledger.sources.csv_files import SEPARATOR, read_csv, write_csv
 from courtledger.sources.json_files import Layout, read_json
 from courtledger.workspace import checkpoint, new_folder
@@ -81,7 +81,7 @@ def publish_from_pages(
 ) -> DataFrame:
     """Extract a season into ``output_folder``/feed and publish it in ``output_folder``/report."""
     feed = LandedFeed(f"{output_folder}/feed")
-    extract_feed(*read_tables(spark, archive, *PAGE_TABLES), feed, team_names, season)
+    extract_feed(*read_pages(spark, archive), feed, team_names, season)
     return publish_from_feed(
         spark, feed, f"{output_folder}/report", separator=separator, single_file=single_file
     )

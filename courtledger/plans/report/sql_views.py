@@ -1,16 +1,17 @@
 """The match report as a chain of named views, for people who work in Spark SQL.
 
-==================  ===========================================================================
-``flat_games``      every game, flat
-``flat_stats``      every stat line, flat
-``selected_stats``  the lines of the selected teams
-``selected_sides``  the distinct sides of the selected teams
-``team_totals``     the four totals per game and team
-``player_ranks``    each distinct line with its four ranks
-``top_pts`` ...     the leaders of one metric; also ``top_reb``, ``top_ast`` and ``top_blk``
-``team_board``      totals next to leaders
-``team_report``     the report
-==================  ===========================================================================
+====================  =========================================================================
+``flat_games``        every game, flat
+``flat_stats``        every stat line, flat
+``selected_sides``    the distinct sides of the selected teams
+``selected_stats``    the lines of the selected teams
+``contending_stats``  those lines, less the copies in groups that would swamp a task
+``team_totals``       the four totals per game and team
+``player_ranks``      each distinct line with its four ranks
+``top_pts`` ...       the leaders of one metric; also ``top_reb``, ``top_ast`` and ``top_blk``
+``team_board``        totals next to leaders
+``team_report``       the report
+====================  =========================================================================
 
 The rows are those of ``tables.build_report`` but for one thing: SQL joins the two parts of a name
 with ``||``, so a leader who lacks either has a null label.
@@ -20,42 +21,54 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtledger.functions.metrics import LEADER_COLUMNS, METRICS, TOTAL_COLUMNS
-from courtledger.operators.ranks import rank_players
-from courtledger.operators.records import VENUES
+from courtledger.functions.metrics import METRICS
+from courtledger.operators.ranks import rank_groups
+from courtledger.operators.sides import SIDE_KEYS
+from courtledger.operators.skew import split_crowded
 from courtledger.plans.report.tables import Keep, ReportTables, keep_lazy, read_flat_feed
 
-_SELECTED_STATS = "SELECT * EXCEPT (stat_id) FROM flat_stats WHERE {is_selected}"
-
-_SELECTED_SIDES = " UNION ".join(
-    f"""
+_SELECTED_SIDES = """
     SELECT * FROM (
-        SELECT game_id, {venue}_team_id, {venue}_team_name, {venue}_team_score FROM flat_games
+        SELECT game_id, home_team_id, home_team_name, home_team_score FROM flat_games
+        UNION
+        SELECT game_id, visitor_team_id, visitor_team_name, visitor_team_score FROM flat_games
     ) AS side (game_id, team_id, team_name, team_score)
-    WHERE {{is_selected}}
-    """
-    for venue in VENUES
-)
+    WHERE {is_selected}
+"""
 
-_SUMS = ", ".join(f"sum({metric}) AS {total}" for metric, total in TOTAL_COLUMNS.items())
-_TEAM_TOTALS = f"SELECT game_id, team_id, {_SUMS} FROM selected_stats GROUP BY game_id, team_id"
+_SELECTED_STATS = "SELECT * EXCEPT (stat_id) FROM flat_stats WHERE {is_selected}"
+
+_TEAM_TOTALS = """
+    SELECT game_id, team_id,
+        sum(pts) AS pts_tot, sum(reb) AS pts_reb, sum(ast) AS pts_ast, sum(blk) AS pts_blk
+    FROM selected_stats
+    GROUP BY ALL
+"""
 
 # With the filter right above its only window, Spark drops beaten lines before it shuffles a group.
 _TOP = """
-    SELECT game_id, team_id, player_first_name || ' ' || player_last_name AS {label}
+    SELECT game_id, team_id, player_first_name || ' ' || player_last_name AS best_at_{metric}
     FROM (
-        SELECT *, rank() OVER (
-            PARTITION BY game_id, team_id
-            ORDER BY {metric} DESC NULLS LAST, player_last_name ASC NULLS FIRST
-        ) AS place
-        FROM (SELECT DISTINCT * FROM selected_stats)
+        SELECT DISTINCT *
+        FROM (
+            SELECT *, rank() OVER (
+                PARTITION BY game_id, team_id
+                ORDER BY {metric} DESC NULLS LAST, player_last_name ASC NULLS FIRST
+            ) AS place
+            FROM contending_stats
+        )
+        WHERE place = 1
     )
-    WHERE place = 1
 """
 
-_TEAM_BOARD = "SELECT * FROM team_totals " + " ".join(
-    f"JOIN top_{metric} USING (game_id, team_id)" for metric in METRICS
-)
+_TEAM_BOARD = """
+    SELECT *
+    FROM team_totals
+    JOIN top_pts USING (game_id, team_id)
+    JOIN top_reb USING (game_id, team_id)
+    JOIN top_ast USING (game_id, team_id)
+    JOIN top_blk USING (game_id, team_id)
+"""
 
 _TEAM_REPORT = """
     SELECT * EXCEPT (team_score) FROM selected_sides JOIN team_board USING (game_id, team_id)
@@ -78,12 +91,14 @@ def register_views(
 
     view("flat_games", games)
     view("flat_stats", lines)
-    stats = view("selected_stats", keep(spark.sql(_SELECTED_STATS.format(is_selected=is_selected))))
     sides = view("selected_sides", keep(spark.sql(_SELECTED_SIDES.format(is_selected=is_selected))))
+    stats = view("selected_stats", keep(spark.sql(_SELECTED_STATS.format(is_selected=is_selected))))
+    by_size = split_crowded(stats, SIDE_KEYS)
+    view("contending_stats", by_size.apply(_without_swamping_copies))
     view("team_totals", spark.sql(_TEAM_TOTALS))
-    view("player_ranks", rank_players(stats))
-    for metric, label in LEADER_COLUMNS.items():
-        view(f"top_{metric}", spark.sql(_TOP.format(metric=metric, label=label)))
+    view("player_ranks", by_size.apply(rank_groups))
+    for metric in METRICS:
+        view(f"top_{metric}", spark.sql(_TOP.format(metric=metric)))
     board = view("team_board", keep(spark.sql(_TEAM_BOARD)))
     return ReportTables(sides, board, view("team_report", keep(spark.sql(_TEAM_REPORT))))
 
@@ -98,3 +113,7 @@ def _team_condition(team_ids: Sequence[int] | None) -> str:
         return "team_id IS NOT NULL"
     listed = ", ".join(str(int(team_id)) for team_id in team_ids)
     return f"team_id IN ({listed})" if listed else "false"
+
+
+def _without_swamping_copies(lines: DataFrame, crowded: bool) -> DataFrame:
+    return lines.distinct() if crowded else lines

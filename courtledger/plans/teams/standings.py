@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtledger.operators.records import current_games
 from courtledger.operators.sides import results
-from courtledger.operators.skew import by_group_size
+from courtledger.operators.skew import split_crowded
 from courtledger.operators.timeline import Timeline, rank_by_levels
 from courtledger.sources.archive import read_table
 from courtledger.workspace import checkpoint
@@ -29,7 +29,7 @@ def standings(games: DataFrame) -> DataFrame:
         (F.count_if("won") / F.count("*")).alias("win_share"),
         F.sum("margin").alias("point_diff"),
     )
-    return by_group_size(checkpoint(records), ["season"], _with_place).drop("point_diff")
+    return split_crowded(checkpoint(records), ["season"]).apply(_with_place).drop("point_diff")
 
 
 def head_to_head(games: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def streaks(games: DataFrame) -> DataFrame:
     """Every maximal run of wins or of losses of a team within a season, in order of date."""
     dated = season_results(games, "game_date").where("game_date IS NOT NULL")
     outcomes = checkpoint(dated.select(*SEASON_TEAM, "game_date", "game_id", "won"))
-    return by_group_size(outcomes, SEASON_TEAM, _runs_of_outcomes)
+    return split_crowded(outcomes, SEASON_TEAM).apply(_runs_of_outcomes)
 
 
 def season_standings(spark: SparkSession, archive: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.sources import schemas
+from courtledger.sources.filesystem import Folder
 
 PAGE_TABLES = ("team_pages", "game_pages", "stat_pages")
 FILE_TABLES = ("game_files", "stat_files")
@@ -20,6 +21,11 @@ TABLE_SCHEMAS = {
     **dict.fromkeys(FILE_TABLES, schemas.LANDED_FILE),
 }
 
+# Spark gives no task less than 4 MB of a file by default. Where every row is parsed or written, a
+# much smaller share of the compressed bytes is worth a task of its own.
+_SMALLEST_SPLIT = 4 << 20
+_WORTH_A_TASK = 256 << 10
+
 
 def table_path(archive: str, name: str) -> str:
     """Where ``archive`` keeps the table ``name``."""
@@ -36,9 +42,32 @@ def read_tables(spark: SparkSession, archive: str, *names: str) -> list[DataFram
     return [read_table(spark, archive, name) for name in names]
 
 
+def read_spread(spark: SparkSession, archive: str, name: str) -> DataFrame:
+    """Like ``read_table``, for jobs that spend long on every row.
+
+    A table that is too small to give each core a split is dealt out among them. A larger one is
+    left where it is.
+    """
+    rows, tasks = read_table(spark, archive, name), useful_tasks(spark, archive, name)
+    if tasks == 1 or _size(spark, archive, name) >= tasks * _SMALLEST_SPLIT:
+        return rows
+    return rows.repartition(tasks, rows.columns[0])
+
+
+def useful_tasks(spark: SparkSession, archive: str, name: str) -> int:
+    """How many of the cluster's cores a table is large enough to keep busy."""
+    worthwhile = 1 + _size(spark, archive, name) // _WORTH_A_TASK
+    return min(worthwhile, spark.sparkContext.defaultParallelism)
+
+
+def read_pages(spark: SparkSession, archive: str) -> list[DataFrame]:
+    """The team, game and stat pages, ready to be parsed."""
+    return [read_spread(spark, archive, name) for name in PAGE_TABLES]
+
+
 def read_stacked(spark: SparkSession, archive: str, names: Sequence[str]) -> DataFrame:
-    """Tables of one schema as a single frame, whose ``source`` column names each row's table."""
-    tables = [read_table(spark, archive, name).withColumn("source", F.lit(name)) for name in names]
+    """Page or file tables as a single frame, whose ``source`` column names each row's table."""
+    tables = [read_spread(spark, archive, name).withColumn("source", F.lit(name)) for name in names]
     return reduce(DataFrame.unionByName, tables)
 
 
@@ -46,3 +75,8 @@ def split_loads(rows: DataFrame, second_start: datetime) -> tuple[DataFrame, Dat
     """The rows fetched before ``second_start``, and all the others."""
     is_first = F.col("fetched_at") < F.lit(second_start)
     return rows.where(is_first), rows.where(~is_first)
+
+
+def _size(spark: SparkSession, archive: str, name: str) -> int:
+    a_split_per_core = spark.sparkContext.defaultParallelism * _SMALLEST_SPLIT
+    return Folder(spark, table_path(archive, name)).size(enough=a_split_per_core)

@@ -1,7 +1,13 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import json
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# How a file system that keeps checksums reports a file whose writer stopped halfway.
+_CUT_SHORT = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
+
 
 class Folder:
     """A folder on the file system that its path names, which need not exist yet."""
@@ -18,21 +24,34 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(folder)]
 
-    def read_note(self, name: str) -> str:
-        """The text of a small file; empty if there is no such file."""
+    def size(self, enough: int) -> int:
+        """The bytes in the files below this path; counting stops once there are ``enough``."""
+        files, size = self._system.listFiles(self._to_path(self.path), True), 0
+        while size < enough and files.hasNext():
+            size += files.next().getLen()
+        return size
+
+    def read_note(self, name: str) -> dict | None:
+        """The content of a small JSON file; None if it is absent or was not written to its end."""
         if not self._system.exists(self._inside(name)):
-            return ""
+            return None
         stream = self._system.open(self._inside(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
+        except json.JSONDecodeError:
+            return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() in _CUT_SHORT:
+                return None
+            raise
         finally:
             stream.close()
 
-    def write_note(self, name: str, text: str) -> None:
-        """Make ``text`` the content of a small file."""
+    def write_note(self, name: str, content: dict) -> None:
+        """Write a small JSON file."""
         stream = self._system.create(self._inside(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
 

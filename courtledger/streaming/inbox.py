@@ -4,7 +4,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtledger.sources.archive import TABLE_SCHEMAS, read_table, table_path
+from courtledger.sources.archive import TABLE_SCHEMAS, read_table, table_path, useful_tasks
 from courtledger.workspace import new_folder
 
 FILES_PER_BATCH = 4096
@@ -19,18 +19,19 @@ def read_inbox(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay(
-    spark: SparkSession, archive: str, table: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
-    """A whole archive table as a stream of about ``batches`` batches, or more if it is large.
+def replay(spark: SparkSession, archive: str, table: str) -> DataFrame:
+    """A whole archive table as a stream of about three batches, or more if it is large.
 
-    A batch consists of whole files, so a table with too few is first copied into more of them.
+    A batch consists of whole files, so a table with too few is first cut into spans of time.
     """
     rows = read_table(spark, archive, table)
     folder, files = table_path(archive, table), len(rows.inputFiles())
-    if files < max(batches, 2):
+    if files < REPLAY_BATCHES:
         folder = new_folder(spark, f"replay-{table}")
-        writer = rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches))
-        writer.parquet(folder)
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_inbox(spark, folder, table, min(ceil(files / batches), FILES_PER_BATCH))
+        files = REPLAY_BATCHES * _files_per_batch(useful_tasks(spark, archive, table))
+        rows.repartitionByRange(files, "fetched_at").write.parquet(folder)
+    return read_inbox(spark, folder, table, _files_per_batch(files))
+
+
+def _files_per_batch(files: int) -> int:
+    return min(ceil(files / REPLAY_BATCHES), FILES_PER_BATCH)

@@ -37,10 +37,10 @@ class HourlyFeedHealth(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._seen.record(batch, batch_id)
-        earlier = self._seen.before(batch_id, batch).withColumn("is_new", F.lit(False))
-        both = batch.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-        versions = both.groupBy(*_VERSION).agg(
+        earlier = self._seen.record(batch, batch_id).withColumn("is_new", F.lit(False))
+        new = batch.withColumn("is_new", F.lit(True))
+        by_version = new.unionByName(earlier, allowMissingColumns=True).groupBy(*_VERSION)
+        versions = by_version.agg(
             F.count_if("is_new").alias("copies"),
             F.bool_or(~F.col("is_new")).alias("seen_before"),
             F.count_if("lacks_key").alias("without_key"),

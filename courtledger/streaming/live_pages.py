@@ -10,7 +10,7 @@ from courtledger.plans.quality.documents import document_status
 from courtledger.sources import schemas
 from courtledger.sources.parquet_tables import BatchLog, StoredTable
 from courtledger.streaming.job import StreamJob
-from courtledger.workspace import checkpoint_measured
+from courtledger.workspace import checkpoint, measured
 
 # Of the items with one id, the one that is highest in these columns is current.
 _RECENCY = ("fetched_at", "page_id", "item_index")
@@ -43,7 +43,7 @@ class StatPageIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_unreadable = F.col("items").isNull()
-        pages, found = checkpoint_measured(batch, unreadable=F.count_if(is_unreadable))
+        pages, found = measured(checkpoint, batch, unreadable=F.count_if(is_unreadable))
         if found["unreadable"]:
             status = document_status(F.col("body"), F.array_size("items"))
             unreadable = pages.where(is_unreadable).withColumn("status", status)

@@ -74,9 +74,9 @@ class LiveMatchReport(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         received = BatchLog(self._spark, f"{self._folder}/received", batch.schema, "game_id")
-        received.record(batch, batch_id)
+        earlier = received.record(batch, batch_id)
         touched = game_ids(batch)
-        rows = of_games(received.before(batch_id, touched), touched).unionByName(batch)
+        rows = of_games(earlier, touched).unionByName(batch)
         report = join_report(
             rows.where("is_side").select(*SIDE_COLUMNS).distinct(),
             totals_with_leaders(rows.where("NOT is_side")),

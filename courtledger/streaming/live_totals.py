@@ -40,7 +40,7 @@ class LiveTeamTotals(StreamJob):
             f"if({metric}_values > 0, {metric}, NULL) AS {total}"
             for metric, total in TOTAL_COLUMNS.items()
         ]
-        return self._totals.read().where("lines > 0").selectExpr(*SIDE_KEYS, "lines", *totals)
+        return self._totals.read().selectExpr(*SIDE_KEYS, "lines", *totals)
 
 
 class LiveStandings(StreamJob):
@@ -57,8 +57,13 @@ class LiveStandings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        keys = "team_id bigint, season int"
-        self._standings = RunningSums(spark, f"{folder}/standings", keys, self._AMOUNTS)
+        self._standings = RunningSums(
+            spark,
+            f"{folder}/standings",
+            "season int, team_id bigint",
+            self._AMOUNTS,
+            ids_per_block=1,
+        )
 
     def prepare(self, games: DataFrame) -> DataFrame:
         return flat_games(games, "season", "fetched_at").drop("home_team_name", "visitor_team_name")
@@ -69,8 +74,7 @@ class LiveStandings(StreamJob):
         self._standings.add(results(changes, "season", "sign"), batch_id)
 
     def result(self) -> DataFrame:
-        with_games = self._standings.read().where("wins + losses > 0")
-        return with_games.select("season", "team_id", *self._AMOUNTS)
+        return self._standings.read()
 
 
 def stream_team_game_totals(spark: SparkSession, archive: str) -> DataFrame:

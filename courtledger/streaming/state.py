@@ -18,12 +18,12 @@ def signed_changes(versions: BatchLog, batch: DataFrame, batch_id: int) -> DataF
     and versions that arrive after a newer one change nothing and give no row.
     """
     key = versions.key
-    versions.record(batch, batch_id)
+    earlier = versions.record(batch, batch_id)
 
     def newest(rows: DataFrame, name: str) -> DataFrame:
         return latest(rows, key).select(key, F.struct(*batch.columns).alias(name))
 
-    pairs = newest(batch, "new").join(newest(versions.before(batch_id, batch), "old"), key, "left")
+    pairs = newest(batch, "new").join(newest(earlier, "old"), key, "left")
     changed = pairs.where("old IS NULL OR new.fetched_at > old.fetched_at")
     signed = changed.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
     return signed.where("version IS NOT NULL").select("sign", "version.*")
@@ -32,35 +32,34 @@ def signed_changes(versions: BatchLog, batch: DataFrame, batch_id: int) -> DataF
 class RunningSums:
     """A stored table of counters per key.
 
-    ``keys`` is a schema in DDL whose first column is an integer. ``amounts`` maps each counter to
-    the SQL expression that tells how much an input row adds to it.
-
-    Each row remembers the last batch that changed it and ignores that batch when it comes again.
-    For that reason a row stays even when its counters are back at zero.
+    ``keys`` is a schema in DDL whose first column is the integer that the table is bucketed by.
+    ``amounts`` maps each counter to the SQL expression that tells how much an input row adds to it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: str, amounts: Mapping[str, str]):
-        schema = ", ".join([keys, *(f"{name} bigint" for name in (*amounts, "last_batch"))])
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: str,
+        amounts: Mapping[str, str],
+        ids_per_block: int | None = None,
+    ):
+        schema = ", ".join([keys, *(f"{name} bigint" for name in amounts)])
         self._keys = StructType.fromDDL(keys).names
         self._amounts = amounts
-        self._table = StoredTable(spark, folder, schema, self._keys[0])
+        self._table = StoredTable(spark, folder, schema, self._keys[0], ids_per_block)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the amounts of one batch's ``rows`` to the counters."""
+        """Add the amounts of one batch's ``rows`` to the counters, unless that was done before."""
         amounts = [f"{amount} AS {name}" for name, amount in self._amounts.items()]
-        numbered = rows.selectExpr(*self._keys, *amounts, f"bigint({batch_id}) AS last_batch")
-        changes = checkpoint(self._summed(numbered))
-
-        def revise(stored: DataFrame) -> DataFrame:
-            done = stored.where(F.col("last_batch") >= batch_id)
-            return self._summed(stored.unionByName(changes.join(done, self._keys, "left_anti")))
-
-        self._table.update(changes, revise)
+        changes = checkpoint(self._summed(rows.selectExpr(*self._keys, *amounts)))
+        self._table.update(changes, lambda old: self._summed(old.unionByName(changes)), batch_id)
 
     def read(self) -> DataFrame:
-        """The keys and their counters."""
-        return self._table.read().drop("last_batch")
+        """The keys that have a counter other than zero, with all their counters."""
+        return self._table.read()
 
     def _summed(self, rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in self._amounts]
-        return rows.groupBy(*self._keys).agg(*sums, F.max("last_batch").alias("last_batch"))
+        sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in self._amounts]
+        is_any_left = " OR ".join(f"{name} <> 0" for name in self._amounts)
+        return rows.groupBy(*self._keys).agg(*sums).where(is_any_left)

@@ -2,13 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from courtledger.sources.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_STEPS_BETWEEN_TABLES = 6
+_STEPS_BETWEEN_TABLES = 7
+
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -16,17 +23,17 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach.")
         folder = tempfile.mkdtemp(prefix="courtledger-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return folder
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/courtledger/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_unique_name(purpose)}"
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -35,35 +42,47 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def checkpoint_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``frame`` and evaluate the aggregates ``measures`` over it in the same pass."""
-    observed, observation = _observe(frame, measures)
-    return checkpoint(observed), observation.get
-
-
 def scratch_table(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``frame`` once as Parquet, for readers that want only some columns or partitions."""
     spark = frame.sparkSession
-    folder = new_folder(spark, "scratch")
+    folder = f"{_scratch_folder.get() or shared_folder(spark)}/{_unique_name('scratch')}"
     frame.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def end_step(frame: DataFrame, step: int, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Cut the lineage after step ``step`` of a loop, evaluating ``measures`` on the way.
+def cut_after(step: int) -> Callable[[DataFrame], DataFrame]:
+    """How to cut the lineage of a loop's state after step ``step``, counted from 0.
 
-    A checkpoint inherits the size estimate of its plan. Every join multiplies such estimates, so
-    in a loop they soon have millions of digits and planning stalls. Every few steps the state is
-    therefore written as a table, whose size Spark takes from its files.
+    A checkpoint is quicker, but inherits the size estimate of its plan. Every join multiplies such
+    estimates, so in a loop they soon have millions of digits and planning stalls. Every few steps
+    the state is therefore written as a table, whose size Spark takes from its files.
     """
-    cut = scratch_table if (step + 1) % _STEPS_BETWEEN_TABLES == 0 else checkpoint
-    if not measures:
-        return cut(frame), {}
-    observed, observation = _observe(frame, measures)
-    return cut(observed), observation.get
+    return scratch_table if (step + 1) % _STEPS_BETWEEN_TABLES == 0 else checkpoint
 
 
-def _observe(frame: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables of a block into a new folder, and remove that when the block ends.
+
+    Whatever the block computes must therefore be written out before it ends.
+    """
+    shared, name = Folder(spark, shared_folder(spark)), _unique_name("scope")
+    token = _scratch_folder.set(f"{shared.path}/{name}")
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        shared.remove(name)
+
+
+def measured[T](
+    compute: Callable[[DataFrame], T], frame: DataFrame, /, **measures: Column
+) -> tuple[T, dict[str, Any]]:
+    """The outcome of the action ``compute(frame)``, and aggregates of ``frame`` from that pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return frame.observe(observation, *named), observation
+    return compute(frame.observe(observation, *named)), observation.get
+
+
+def _unique_name(purpose: str) -> str:
+    return f"courtledger-{purpose}-{uuid.uuid4().hex}"
