@@ -3,13 +3,13 @@
 import argparse
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.defaults import FEATURED_SEASON, FEATURED_TEAM_IDS, FEATURED_TEAM_NAMES
 from courtledger.plans.ingest import backfill, extraction, files, pages, upserts
 from courtledger.plans.models import anomalies, home_win, identities, points_forecast, styles
 from courtledger.plans.players import directory, distributions, history, totals
-from courtledger.plans.quality import consistency, documents, report_audits, validation
+from courtledger.plans.quality import consistency, deliveries, documents, report_audits, validation
 from courtledger.plans.report import publish, refresh, tables
 from courtledger.plans.teams import elo, schedule, standings, strength, summaries
 from courtledger.sources.archive import (
@@ -39,6 +39,7 @@ TABLE_JOBS = {
         tables.player_game_ranks,
         tables.game_leaders,
         tables.leader_board,
+        refresh.match_report_changes,
         extraction.featured_team_ids,
         extraction.season_games_of_teams,
         extraction.stat_lines_of_selected_games,
@@ -48,9 +49,14 @@ TABLE_JOBS = {
         documents.page_field_inventory,
         report_audits.report_coverage_gaps,
         report_audits.report_fanout_audit,
+        report_audits.report_overcount,
         report_audits.leader_label_differences,
         consistency.score_reconciliation,
         consistency.stat_line_corrections,
+        consistency.duplicate_player_lines,
+        deliveries.game_settling_delays,
+        deliveries.game_result_changes,
+        deliveries.landed_run_coverage,
         standings.season_standings,
         standings.head_to_head_records,
         standings.home_away_splits,
@@ -136,6 +142,7 @@ def _store_report(spark: SparkSession, args: Arguments) -> None:
         stored.refresh(*received, *read_tables(spark, args.new_load, "games", "stat_lines"))
     else:
         stored.build(*received)
+    _take_snapshot(stored.read(), args)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -147,7 +154,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 def _upsert(spark: SparkSession, args: Arguments) -> None:
     """Merge a load of games or stat lines into the stored table of current versions."""
     merge = upserts.upsert_games if args.table == "games" else upserts.upsert_stat_lines
-    merge(read_table(spark, args.archive, args.table), args.out)
+    _take_snapshot(merge(read_table(spark, args.archive, args.table), args.out).read(), args)
 
 
 def _load_pages(spark: SparkSession, args: Arguments) -> None:
@@ -157,8 +164,8 @@ def _load_pages(spark: SparkSession, args: Arguments) -> None:
 
 
 def _salvage(spark: SparkSession, args: Arguments) -> None:
-    """Land the intact stat lines of damaged files as JSON lines."""
-    files.salvage_stat_files(read_table(spark, args.archive, "stat_files"), args.out)
+    """Land the intact games or stat lines of damaged files as JSON lines."""
+    files.salvage_files(read_table(spark, args.archive, args.table), args.table, args.out)
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
@@ -191,6 +198,12 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         for table in job.tables
     ]
     job.start(*streams, interval=args.every).awaitTermination()
+    _take_snapshot(job.result(), args)
+
+
+def _take_snapshot(rows: DataFrame, args: Arguments) -> None:
+    if args.snapshot:
+        replace_table(rows, args.snapshot)
 
 
 def _csv_settings(args: Arguments) -> dict:
@@ -202,6 +215,7 @@ def _option(name: str, meaning: str, **settings) -> Option:
 
 
 _ARCHIVE = _option("--archive", "folder with the feed's <table>.parquet tables", required=True)
+_SNAPSHOT = _option("--snapshot", "folder that gets the resulting rows as a plain Parquet table")
 _SELECTION = (
     _option("--teams", "exact team names", nargs="+", default=FEATURED_TEAM_NAMES),
     _option("--season", "year in which the season began", type=int, default=FEATURED_SEASON),
@@ -239,7 +253,7 @@ _COMMANDS = {
     ),
     "store-report": (
         _store_report,
-        [_ARCHIVE, _option("--new-load", "folder with just the rows last added to the archive")],
+        [_ARCHIVE, _option("--new-load", "folder with just the archive's newest rows"), _SNAPSHOT],
     ),
     "backfill": (
         _backfill,
@@ -247,13 +261,13 @@ _COMMANDS = {
     ),
     "upsert": (
         _upsert,
-        [_option("table", "what to merge", choices=["games", "stat_lines"]), _ARCHIVE],
+        [_option("table", "what to merge", choices=["games", "stat_lines"]), _ARCHIVE, _SNAPSHOT],
     ),
     "load-pages": (
         _load_pages,
         [_option("table", "what to load", choices=["game_pages", "stat_pages"]), _ARCHIVE],
     ),
-    "salvage": (_salvage, [_ARCHIVE]),
+    "salvage": (_salvage, [_option("table", "what to rescue", choices=FILE_TABLES), _ARCHIVE]),
     "audit": (_audit, [_ARCHIVE]),
     "validate": (
         _validate,
@@ -270,6 +284,7 @@ _COMMANDS = {
             _option("--inbox", "folder with one subfolder per feed table", required=True),
             _option("--every", "keep running and look this often, such as '1 minute'"),
             _option("--files-per-batch", "largest batch", type=int, default=FILES_PER_BATCH),
+            _SNAPSHOT,
         ],
     ),
 }

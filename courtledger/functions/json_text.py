@@ -15,7 +15,8 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _SPACE = r"[ \t\r\n]*+"
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 _KEY_OR_STRING = rf'("{_REST_OF_STRING}{_SPACE}:)|("){_REST_OF_STRING}'
-_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|"{_REST_OF_STRING})*+)[0-9-][0-9.eE+-]*+'
+# A quote between a word character and a colon can only be the end of a key.
+_PLAIN_VALUE = rf'":(?<=\w":){_SPACE}(?:("){_REST_OF_STRING}|[0-9-][0-9.eE+-]*+)'
 
 _ANY_OBJECT = StructType().add("id", StringType())
 
@@ -61,24 +62,30 @@ def item_count(document: Column, field: str | None = None) -> Column:
     return F.array_size(items(document, _ANY_OBJECT, field))
 
 
-def item_shapes(document: Column, field: str | None = None) -> Column:
-    """Like ``item_texts``, with every string emptied and every number zero.
+def item_outlines(document: Column, field: str | None = None) -> Column:
+    """Like ``item_texts``, with zeros for nearly all strings and numbers that are a key's value.
 
-    Items with the same keys and value types thus have the same text.
+    Keys and value types stay as they are, so a feed's items come down to a few different texts.
     """
-    shape = F.regexp_replace(_without_strings(document), _UP_TO_NUMBER, r"$1\0")
-    return F.when(is_valid(document), F.filter(_item_array(shape, StringType(), field), _is_object))
+    outline = F.regexp_replace(document, _PLAIN_VALUE, r'":$1\0$1')
+    bare = F.when(_may_mislead(document), without_strings(outline)).otherwise(outline)
+    return F.when(is_valid(document), F.filter(_item_array(bare, StringType(), field), _is_object))
 
 
-def type_in_shape(value: Column) -> Column:
-    """The JSON type of a value that was read as text from one of the ``item_shapes``."""
+def without_strings(text: Column) -> Column:
+    """The JSON ``text`` with every string emptied that is not a key."""
+    return F.regexp_replace(text, _KEY_OR_STRING, "$1$2$2")
+
+
+def type_name(value: Column) -> Column:
+    """The JSON type of a value that was read as text from JSON ``without_strings``."""
     return (
         F.when(value.isNull(), "null")
         .when(value == "", "string")
-        .when(value == "0", "number")
+        .when(value.isin("true", "false"), "boolean")
         .when(_is_object(value), "object")
         .when(value.startswith("["), "array")
-        .otherwise("boolean")
+        .otherwise("number")
     )
 
 
@@ -105,16 +112,15 @@ def _item_array(document: Column, element: DataType, field: str | None) -> Colum
 
 
 def _object_texts(document: Column, field: str | None) -> Column:
-    # Read as text, a string element loses its quotes and "{..." would pass for an object.
     texts = _item_array(document, StringType(), field)
-    emptied = _item_array(_without_strings(document), StringType(), field)
+    emptied = _item_array(without_strings(document), StringType(), field)
     told_apart = F.zip_with(texts, emptied, lambda text, bare: F.when(_is_object(bare), text))
-    may_mislead = document.contains('"{') | document.contains(r'"\u007')
-    return F.filter(F.when(may_mislead, told_apart).otherwise(texts), _is_object)
+    return F.filter(F.when(_may_mislead(document), told_apart).otherwise(texts), _is_object)
 
 
-def _without_strings(document: Column) -> Column:
-    return F.regexp_replace(document, _KEY_OR_STRING, "$1$2$2")
+def _may_mislead(document: Column) -> Column:
+    """Read as text, a string loses its quotes, and one that starts with a brace seems an object."""
+    return document.contains('"{') | document.contains(r'"\u007')
 
 
 def _is_object(text: Column) -> Column:

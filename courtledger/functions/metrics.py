@@ -10,9 +10,9 @@ TOTAL_COLUMNS = {"pts": "pts_tot", "reb": "pts_reb", "ast": "pts_ast", "blk": "p
 LEADER_COLUMNS = {metric: f"best_at_{metric}" for metric in METRICS}
 
 
-def metric_totals() -> list[Column]:
-    """The sum of each metric under its report name; a metric without any value sums to null."""
-    return [F.sum(metric).alias(total) for metric, total in TOTAL_COLUMNS.items()]
+def metric_totals() -> dict[str, Column]:
+    """The sum of each metric by its report name; a metric without any value sums to null."""
+    return {total: F.sum(metric) for metric, total in TOTAL_COLUMNS.items()}
 
 
 def metric_sums() -> list[Column]:

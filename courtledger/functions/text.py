@@ -1,11 +1,20 @@
 """Reading numbers and dates that the feed sends as text, and labelling players."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# The small letters of the European alphabets that Unicode takes apart into a letter and accents.
+_WITHOUT_ACCENT = {
+    letter: parts[0]
+    for letter in map(chr, range(0x2000))
+    if letter.islower() and len(parts := unicodedata.normalize("NFD", letter)) > 1
+}
+
 
 def integer_from_text(text: Column, data_type: str = "bigint") -> Column:
     """The number that a sign and digits between spaces stand for; null for any other text."""
@@ -25,3 +34,9 @@ def date_from_text(text: Column) -> Column:
 def player_label(first_name: Column | str, last_name: Column | str) -> Column:
     """First and last name with a space between them; a missing part is left out."""
     return F.concat_ws(" ", first_name, last_name)
+
+
+def bare_name(name: Column | str) -> Column:
+    """A name without case, accents, spaces and punctuation; empty if it is missing."""
+    letters = F.regexp_replace(F.lower(F.coalesce(name, F.lit(""))), r"[^\p{L}\p{N}]", "")
+    return F.translate(letters, "".join(_WITHOUT_ACCENT), "".join(_WITHOUT_ACCENT.values()))

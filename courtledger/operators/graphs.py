@@ -6,24 +6,29 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.skew import broadcast_if_few, crowded_group_rows, split_crowded
+from courtledger.operators.joins import broadcast_if_small
+from courtledger.operators.skew import crowded_group_rows, split_crowded
 from courtledger.workspace import checkpoint, cut_after, measured
 
 # Walking inside one row takes time in the square of a chain's length, so it suits only short ones.
 _SHORT_CHAIN = 2_000
 
+# While the hashes stay the same, a hub that has merged is the lowest of all its neighbours and takes
+# them in at once. Drawing new ones now and then keeps an unlucky order from lasting.
+_PASSES_PER_ORDER = 4
+
 
 def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each ``node`` a ``component``: some node that stands for everything it is linked to.
 
     ``links`` holds ``keys``, ``node`` and ``neighbour``, with every link in both directions; each
     key is a graph of its own. This is randomised contraction (Bögeholz, Brand and Todor, 2020):
-    every node merges into its neighbour with the lowest hash, which removes a fixed share of the
-    nodes per pass whatever the graph's shape, until no link is left.
+    every node merges into its neighbour with the lowest hash, until no link is left. Each new draw
+    of hashes removes a fixed share of the nodes, whatever the graph's shape.
     """
     merges = []
     for step in count():
-        merged = broadcast_if_few(_lowest_neighbours(links, keys, step))
+        merged = broadcast_if_small(_lowest_neighbours(links, keys, step))
         merges.append(merged)
         links, left = measured(cut_after(step), _contract(links, merged, keys), links=F.count("*"))
         if not left["links"]:
@@ -91,7 +96,7 @@ def _walk_by_doubling(links: DataFrame, keys: Sequence[str], start: int) -> Data
 
 def _lowest_neighbours(links: DataFrame, keys: Sequence[str], step: int) -> DataFrame:
     choices = links.selectExpr(*keys, "node", "explode(array(node, neighbour)) AS choice")
-    lowest = F.min_by("choice", F.xxhash64(F.lit(f"pass {step}"), "choice"))
+    lowest = F.min_by("choice", F.xxhash64(F.lit(f"order {step // _PASSES_PER_ORDER}"), "choice"))
     return choices.groupBy(*keys, "node").agg(lowest.alias("component"))
 
 

@@ -5,7 +5,9 @@ earlier last name. A missing value is lowest and a missing name earliest, so eve
 leader, and lines that tie in both all lead.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions.metrics import (
@@ -16,13 +18,15 @@ from courtledger.functions.metrics import (
     per_metric,
 )
 from courtledger.functions.text import player_label
+from courtledger.operators.joins import broadcast_if_small, join_null_safe
 from courtledger.operators.sides import SIDE_KEYS
-from courtledger.operators.skew import split_crowded, with_group_values
+from courtledger.operators.skew import SplitRows, split_crowded
 
 # Lines of a game and team that agree in these columns are one leader, whatever their line ids.
 LINE_COLUMNS = ["player_id", "player_last_name", "player_first_name", *METRICS]
+LEAD_FLAGS = [f"leads_{metric}" for metric in METRICS]
 
-_LEADS_ANY = " OR ".join(f"leads_{metric}" for metric in METRICS)
+_MARKED_COLUMNS = [*SIDE_KEYS, *LINE_COLUMNS, *TOTAL_COLUMNS.values(), *LEAD_FLAGS]
 
 
 def with_keys(lines: DataFrame) -> DataFrame:
@@ -32,50 +36,59 @@ def with_keys(lines: DataFrame) -> DataFrame:
 
 def side_totals(lines: DataFrame) -> DataFrame:
     """The four totals of each game and team in the flat lines."""
-    return lines.groupBy(*SIDE_KEYS).agg(*metric_totals())
+    return _per_side(lines, metric_totals())
 
 
 def mark_leaders(lines: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Every flat line with its group's four totals and a ``leads_<metric>`` flag per metric."""
-    by_size = split_crowded(lines.select(*SIDE_KEYS, *LINE_COLUMNS), SIDE_KEYS, sized_by)
-    return by_size.apply(lambda rows, crowded: _break_ties(_mark_highest(rows, crowded), crowded))
+
+    def mark(rows: DataFrame, crowded: bool) -> DataFrame:
+        return _mark_in_place(rows) if crowded else _break_ties(_mark_highest(rows))
+
+    return _split(lines, sized_by).apply(mark)
 
 
 def leading_lines(lines: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
-    """Like ``mark_leaders``, but only the lines that lead a metric; repeats are still there."""
+    """Like ``mark_leaders``, but only the lines that lead a metric; repeats may still be there."""
     highest_in_any = " OR ".join(f"highest_{metric}" for metric in METRICS)
+    leads_any = " OR ".join(LEAD_FLAGS)
 
-    def step(rows: DataFrame, crowded: bool) -> DataFrame:
-        contenders = _mark_highest(rows, crowded).where(highest_in_any)
-        return _break_ties(contenders, crowded).where(_LEADS_ANY)
+    def keep_leading(rows: DataFrame, crowded: bool) -> DataFrame:
+        if crowded:
+            return _mark_in_place(rows).where(leads_any).distinct()
+        return _break_ties(_mark_highest(rows).where(highest_in_any)).where(leads_any)
 
-    return split_crowded(lines.select(*SIDE_KEYS, *LINE_COLUMNS), SIDE_KEYS, sized_by).apply(step)
+    return _split(lines, sized_by).apply(keep_leading)
 
 
-def leaders(lines: DataFrame) -> DataFrame:
-    """One row per game, team, ``metric`` and distinct leading line, labelled as ``leader``."""
+def leaders_by_metric(leading: DataFrame) -> DataFrame:
+    """Each of the ``leading_lines`` once per ``metric`` that it leads, labelled as ``leader``."""
     by_metric = per_metric(metric_value="{}", leads="leads_{}")
-    rows = leading_lines(lines).distinct().select(*SIDE_KEYS, *LINE_COLUMNS, by_metric)
-    label = player_label("player_first_name", "player_last_name")
-    return rows.where("leads").drop("leads").withColumn("leader", label)
+    rows = leading.select(*SIDE_KEYS, *LINE_COLUMNS, by_metric).where("leads").drop("leads")
+    return rows.withColumn("leader", player_label("player_first_name", "player_last_name"))
 
 
-def totals_with_leaders(lines: DataFrame) -> DataFrame:
-    """Each game and team's totals, once for every choice of one leader per metric.
+def board(leading: DataFrame) -> DataFrame:
+    """From ``leading_lines``, each group's totals once for every choice of one leader per metric.
 
-    Totals, leaders and their combination share a single shuffle. Only distinct lines that tie for
-    a lead are gathered, and each of them stands for at least one row of the result.
+    Only distinct lines that tie for a lead are gathered, and each of them stands for at least one
+    row of the result.
     """
     line = F.struct(*LINE_COLUMNS)
     tied = [F.collect_set(when_leading(metric, line)).alias(metric) for metric in METRICS]
-    board = leading_lines(with_keys(lines)).groupBy(*SIDE_KEYS).agg(*carried_totals(), *tied)
+    choices = leading.groupBy(*SIDE_KEYS).agg(*carried_totals(), *tied)
     for metric in METRICS:
-        board = board.withColumn(metric, F.explode(metric))
+        choices = choices.withColumn(metric, F.explode(metric))
     labels = [
         player_label(f"{metric}.player_first_name", f"{metric}.player_last_name").alias(name)
         for metric, name in LEADER_COLUMNS.items()
     ]
-    return board.select(*SIDE_KEYS, *TOTAL_COLUMNS.values(), *labels)
+    return choices.select(*SIDE_KEYS, *TOTAL_COLUMNS.values(), *labels)
+
+
+def totals_with_leaders(lines: DataFrame) -> DataFrame:
+    """The ``board`` of flat lines. Totals, leaders and their combination share a single shuffle."""
+    return board(leading_lines(with_keys(lines)))
 
 
 def when_leading(metric: str, value: Column) -> Column:
@@ -88,25 +101,47 @@ def carried_totals() -> list[Column]:
     return [F.max(total).alias(total) for total in TOTAL_COLUMNS.values()]
 
 
-def _mark_highest(lines: DataFrame, crowded: bool) -> DataFrame:
-    totals = {total: F.sum(metric) for metric, total in TOTAL_COLUMNS.items()}
+def _split(lines: DataFrame, sized_by: DataFrame | None) -> SplitRows:
+    return split_crowded(lines.select(*SIDE_KEYS, *LINE_COLUMNS), SIDE_KEYS, sized_by)
+
+
+def _per_side(lines: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    return lines.groupBy(*SIDE_KEYS).agg(*(value.alias(name) for name, value in aggregates.items()))
+
+
+def _over_side(lines: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
+    side = Window.partitionBy(*SIDE_KEYS)
+    return lines.withColumns({name: value.over(side) for name, value in aggregates.items()})
+
+
+def _mark_highest(lines: DataFrame) -> DataFrame:
     highest = {f"highest_{metric}": F.max(metric) for metric in METRICS}
-    compared = with_group_values(lines, SIDE_KEYS, totals | highest, crowded)
-    return compared.withColumns(
+    return _over_side(lines, metric_totals() | highest).withColumns(
         {f"highest_{metric}": F.expr(f"{metric} <=> highest_{metric}") for metric in METRICS}
     )
 
 
-def _break_ties(lines: DataFrame, crowded: bool) -> DataFrame:
+def _break_ties(lines: DataFrame) -> DataFrame:
     # ``min`` skips nulls, so a missing name becomes "" and every other name is put after it.
     named = lines.withColumn("name_order", F.expr("coalesce('>' || player_last_name, '')"))
     earliest = {
         f"earliest_{metric}": F.expr(f"min(if(highest_{metric}, name_order, NULL))")
         for metric in METRICS
     }
-    flags = [
-        f"highest_{metric} AND name_order = earliest_{metric} AS leads_{metric}"
+    flags = {
+        f"leads_{metric}": F.expr(f"highest_{metric} AND name_order = earliest_{metric}")
         for metric in METRICS
-    ]
-    compared = with_group_values(named, SIDE_KEYS, earliest, crowded)
-    return compared.selectExpr(*SIDE_KEYS, *LINE_COLUMNS, *TOTAL_COLUMNS.values(), *flags)
+    }
+    return _over_side(named, earliest).withColumns(flags).select(*_MARKED_COLUMNS)
+
+
+def _mark_in_place(lines: DataFrame) -> DataFrame:
+    """The lines of crowded groups stay where they are, and one row per group travels to them."""
+
+    def standing(metric: str) -> Column:
+        return F.expr(f"struct({metric} IS NULL, -bigint({metric}), player_last_name)")
+
+    best = {f"best_{metric}": F.min(standing(metric)) for metric in METRICS}
+    groups = broadcast_if_small(_per_side(lines, metric_totals() | best))
+    flags = {f"leads_{metric}": standing(metric) == F.col(f"best_{metric}") for metric in METRICS}
+    return join_null_safe(lines, groups, SIDE_KEYS).withColumns(flags).select(*_MARKED_COLUMNS)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.skew import broadcast_if_within_limit
+from courtledger.operators.joins import broadcast_within_limit, bytes_in_memory
 from courtledger.workspace import cut_after, measured
 
 _MAX_STEPS = 10_000
@@ -22,7 +22,7 @@ def solve_symmetric(
     be symmetric and positive definite.
 
     The method is conjugate gradients, scaled by the diagonal, in the form of Chronopoulos and Gear
-    (1989). There a step needs one product with the matrix and one round of sums, so it is a single
+    (1989). There a step needs one product with the matrix and one set of sums, so it is a single
     Spark action, and only a few numbers leave the cluster.
     """
     state = equations.selectExpr(
@@ -35,7 +35,7 @@ def solve_symmetric(
         "0d AS direction_image",
     )
     measures = {
-        "nodes": F.count("*"),
+        "size": bytes_in_memory(state.select(*keys, "node", "residual")),
         "worst": F.expr("nvl(max(abs(residual)), 0)"),
         "error": F.expr("sum(residual * residual / diagonal)"),
         "curvature": F.expr("sum(image * residual / diagonal)"),
@@ -48,7 +48,7 @@ def solve_symmetric(
         momentum = now["error"] / last_error
         stride = now["error"] / (now["curvature"] - momentum * now["error"] / stride)
         last_error = now["error"]
-        state = broadcast_if_within_limit(_advance(state, keys, momentum, stride), now["nodes"])
+        state = broadcast_within_limit(_advance(state, keys, momentum, stride), now["size"])
     raise ArithmeticError(f"No solution within {tolerance} after {_MAX_STEPS} steps.")
 
 
@@ -65,14 +65,16 @@ def _with_image(state: DataFrame, couplings: DataFrame, keys: Sequence[str]) ->
 
 
 def _advance(state: DataFrame, keys: Sequence[str], momentum: float, stride: float) -> DataFrame:
-    direction = f"(residual / diagonal + {momentum!r}d * direction)"
-    direction_image = f"(image + {momentum!r}d * direction_image)"
-    return state.selectExpr(
+    # As a generator's row the numbers stay out of the generated code, which all steps then share.
+    numbers = f"inline(array(struct({momentum!r}d AS momentum, {stride!r}d AS stride)))"
+    direction = "(residual / diagonal + momentum * direction)"
+    direction_image = "(image + momentum * direction_image)"
+    return state.selectExpr("*", numbers).selectExpr(
         *keys,
         "node",
         "diagonal",
-        f"solution + {stride!r}d * {direction} AS solution",
-        f"residual - {stride!r}d * {direction_image} AS residual",
+        f"solution + stride * {direction} AS solution",
+        f"residual - stride * {direction_image} AS residual",
         f"{direction} AS direction",
         f"{direction_image} AS direction_image",
     )

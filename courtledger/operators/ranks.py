@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions.metrics import METRICS, per_metric
+from courtledger.operators.joins import join_null_safe
 from courtledger.operators.leaders import LINE_COLUMNS
 from courtledger.operators.sides import SIDE_KEYS
 from courtledger.operators.skew import split_crowded
-from courtledger.operators.timeline import Timeline, rank_by_levels
+from courtledger.operators.timeline import Timeline, rank_levels
 
 
 def rank_order(value: str) -> list[Column]:
@@ -37,11 +38,13 @@ def _rank_ordinary(lines: DataFrame) -> DataFrame:
 
 
 def _rank_crowded(lines: DataFrame) -> DataFrame:
-    values = lines.groupBy(*lines.columns).count().select("*", per_metric(value="{}"))
+    """Only the distinct pairs of value and last name are sorted; the lines then look theirs up."""
+    values = lines.select(*SIDE_KEYS, "player_last_name", per_metric(value="{}"))
     timeline = Timeline([*SIDE_KEYS, "metric"], rank_order("value"), crowded=True)
-    ranked = rank_by_levels(values, timeline, ["value", "player_last_name"], F.col("count"))
-    ranks = [
-        F.max(F.when(F.col("metric") == metric, F.col("rank"))).alias(f"{metric}_rank")
-        for metric in METRICS
-    ]
-    return ranked.groupBy(*lines.columns).agg(*ranks)
+    levels = rank_levels(values, timeline, ["value", "player_last_name"])
+    ranked = lines.distinct()
+    for metric in METRICS:
+        own = levels.where(F.col("metric") == metric).drop("metric")
+        own = own.withColumnsRenamed({"value": metric, "rank": f"{metric}_rank"})
+        ranked = join_null_safe(ranked, own, [*SIDE_KEYS, metric, "player_last_name"])
+    return ranked

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from courtledger.functions import json_text
 from courtledger.functions.metrics import METRICS
 from courtledger.functions.text import integer_from_text
-from courtledger.operators.skew import splittable
+from courtledger.operators.joins import splittable
 from courtledger.sources.schemas import PAGE_ITEMS_FIELD
 
 VENUES = ("home", "visitor")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.operators.records import VENUES
-from courtledger.operators.skew import broadcast_if_few
+from courtledger.operators.joins import broadcast_if_small
 
 
 def of_teams(rows: DataFrame, team_ids: Sequence[int] | None) -> DataFrame:
@@ -32,7 +32,7 @@ def games_of_teams(games: DataFrame, team_ids: DataFrame, season: int) -> DataFr
 
     Each side has its own equi-join, because one join on "home or visitor" would be a nested loop.
     """
-    team_ids = broadcast_if_few(team_ids)
+    team_ids = broadcast_if_small(team_ids)
     marked = games.where(F.col("season") == season)
     for venue in VENUES:
         chosen = team_ids.selectExpr(f"team_id AS {venue}_team_id", f"true AS {venue}_chosen")
@@ -43,7 +43,7 @@ def games_of_teams(games: DataFrame, team_ids: DataFrame, season: int) -> DataFr
 def game_ids(*frames: DataFrame) -> DataFrame:
     """The distinct ``game_id`` values of the frames, computed once and ready for ``of_games``."""
     ids = reduce(DataFrame.union, (frame.select("game_id") for frame in frames))
-    return broadcast_if_few(ids.dropna().distinct())
+    return broadcast_if_small(ids.dropna().distinct())
 
 
 def of_games(rows: DataFrame, ids: DataFrame) -> DataFrame:

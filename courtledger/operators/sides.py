@@ -9,6 +9,12 @@ from courtledger.operators.records import VENUES
 SIDE_KEYS = ["game_id", "team_id"]
 SIDE_COLUMNS = [*SIDE_KEYS, "team_name", "team_score"]
 
+# A game has a winner if it has two different teams and two different scores, neither negative.
+IS_DECIDED = """
+    home_team_id <> visitor_team_id AND home_points <> visitor_points
+    AND home_points >= 0 AND visitor_points >= 0
+"""
+
 
 def sides(games: DataFrame, *keep: str) -> DataFrame:
     """Each side of the flat games that has a team id, with its venue, name and score text."""
@@ -29,18 +35,11 @@ def distinct_sides(games: DataFrame) -> DataFrame:
     return sides(games).select(*SIDE_COLUMNS).distinct()
 
 
-def decided(games: DataFrame) -> DataFrame:
-    """The flat games that have a winner, with ``home_points`` and ``visitor_points``.
-
-    That takes two different teams and two different scores, neither of them negative.
-    """
-    scored = games.withColumns(
+def with_points(games: DataFrame) -> DataFrame:
+    """Flat games with their scores as the numbers ``home_points`` and ``visitor_points``."""
+    return games.withColumns(
         {f"{venue}_points": score_from_text(F.col(f"{venue}_team_score")) for venue in VENUES}
     )
-    return scored.where(
-        "home_team_id <> visitor_team_id AND home_points <> visitor_points"
-        " AND home_points >= 0 AND visitor_points >= 0"
-    )
 
 
 def results(games: DataFrame, *keep: str) -> DataFrame:
@@ -55,7 +54,7 @@ def results(games: DataFrame, *keep: str) -> DataFrame:
         )
         for own, other in (VENUES, VENUES[::-1])
     ]
-    rows = decided(games).select("game_id", *keep, F.inline(F.array(*both)))
+    rows = with_points(games).where(IS_DECIDED).select("game_id", *keep, F.inline(F.array(*both)))
     return rows.selectExpr(
         "*", "points_for - points_against AS margin", "points_for > points_against AS won"
     )

@@ -1,24 +1,24 @@
 """Keeping one crowded key from becoming one slow task.
 
 A window is the cheapest way to relate the rows of a group, but it brings the whole group to one
-task. The operators therefore count first, use windows on the ordinary groups, and send only the
-crowded ones down a path that spreads them. Both paths give the same rows.
+task. The operators therefore look for crowded groups first, use windows on the ordinary ones, and
+send only the crowded ones down a path that spreads them. Both paths give the same rows.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.workspace import checkpoint, measured, scratch_table
+from courtledger.operators.joins import broadcast_within_limit, bytes_in_memory, join_null_safe
+from courtledger.workspace import checkpoint, measured
 
 CROWDED_SETTING = "spark.courtledger.crowdedGroupRows"
 CROWDED_GROUP_ROWS = 100_000
 
-# Only keys and a few aggregates are ever broadcast, so this many rows stay within tens of MB.
-BROADCAST_SETTING = "spark.courtledger.broadcastRows"
-BROADCAST_ROWS = 500_000
+# Sizes are estimated from this many rows of a group at the limit, which is good to about a tenth.
+_ROWS_PER_ESTIMATE = 100
 
 Step = Callable[[DataFrame, bool], DataFrame]
 
@@ -46,67 +46,27 @@ def split_crowded(
     sized_by: DataFrame | None = None,
     limit: int | None = None,
 ) -> SplitRows:
-    """Separate the groups with more than ``limit`` rows, by default ``crowded_group_rows``.
+    """Separate the groups with more than about ``limit`` rows, by default ``crowded_group_rows``.
 
-    Groups are counted at once, in a pass over the key columns. Where ``rows`` is costly to
-    compute, ``sized_by`` can name a cheaper frame with at least as many rows for each key.
+    Sizes are estimated at once, in a pass over the key columns that shuffles next to nothing. The
+    estimate only picks a group's path; every row is in exactly one of the two parts. Where ``rows``
+    is costly to compute, ``sized_by`` names a cheaper frame with at least as many rows per key.
     """
-    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).count()
-    is_crowded = F.col("count") > (limit or crowded_group_rows(rows.sparkSession))
-    crowded_keys, found = _counted(sizes.where(is_crowded).select(*keys), checkpoint)
-    if not found:
+    limit = limit or crowded_group_rows(rows.sparkSession)
+    estimated = _keys_beyond(rows if sized_by is None else sized_by, keys, limit)
+    crowded_keys, found = measured(checkpoint, estimated, size=bytes_in_memory(estimated))
+    if not found["size"]:
         return SplitRows(rows, None)
+    if sized_by is not None:
+        rows = checkpoint(rows)
+    crowded_keys = broadcast_within_limit(crowded_keys, found["size"])
     return SplitRows(
         ordinary=join_null_safe(rows, crowded_keys, keys, "left_anti"),
-        crowded=scratch_table(join_null_safe(rows, crowded_keys, keys, "left_semi")),
+        crowded=join_null_safe(rows, crowded_keys, keys, "left_semi"),
     )
 
 
-def with_group_values(
-    rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], crowded: bool
-) -> DataFrame:
-    """Give every row the aggregates ``values`` of its group.
-
-    The rows of crowded groups stay where they are, and their few aggregates travel to them.
-    """
-    if not crowded:
-        group = Window.partitionBy(*keys)
-        return rows.withColumns({name: value.over(group) for name, value in values.items()})
-    named = [value.alias(name) for name, value in values.items()]
-    return join_null_safe(rows, broadcast_if_few(rows.groupBy(*keys).agg(*named)), keys)
-
-
-def broadcast_if_few(
-    rows: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint
-) -> DataFrame:
-    """Compute ``rows`` with ``keep``, and mark them for broadcast if they turn out to be few."""
-    return _counted(rows, keep)[0]
-
-
-def broadcast_if_within_limit(rows: DataFrame, count: int) -> DataFrame:
-    """Mark ``rows``, of which there are ``count``, for broadcast unless that is too many."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
-    return F.broadcast(rows) if count <= limit else rows
-
-
-def splittable(dimension: DataFrame) -> DataFrame:
-    """Prepare an aggregated frame for a join whose other side may crowd on one key.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a
-    frame that was just grouped by the join key would skip its own.
-    """
-    return dimension.hint("rebalance")
-
-
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on ``keys`` with null equal to null, keeping the key columns of ``left``."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def _counted(rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
-    rows, found = measured(keep, rows, rows=F.count("*"))
-    return broadcast_if_within_limit(rows, found["rows"]), found["rows"]
+def _keys_beyond(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    expected = min(limit, _ROWS_PER_ESTIMATE)
+    sizes = rows.select(*keys).sample(expected / limit, seed=0).groupBy(*keys).count()
+    return sizes.where(F.col("count") > expected).select(*keys)

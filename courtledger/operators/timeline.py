@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from courtledger.operators.skew import broadcast_if_few, join_null_safe, splittable
+from courtledger.operators.joins import broadcast_if_small, join_null_safe
 from courtledger.workspace import scratch_table
 
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
@@ -58,7 +58,7 @@ class Timeline:
         sliced = self._sliced(rows)
         piece = [*self.keys, "_slice"]
         local = _in_window(sliced, Window.partitionBy(*piece).orderBy("_sequence"), wanted)
-        joined = join_null_safe(local, broadcast_if_few(self._carried(sliced, wanted)), piece)
+        joined = join_null_safe(local, broadcast_if_small(self._carried(sliced, wanted)), piece)
         return joined.select(
             *(name for name in rows.columns if name != "position"),
             (F.col("position") + F.col("_rows_before")).alias("position"),
@@ -105,19 +105,15 @@ class Timeline:
         return pieces.select(*piece, *carried)
 
 
-def rank_by_levels(
-    rows: DataFrame, timeline: Timeline, level: Sequence[str], weight: Column
-) -> DataFrame:
-    """Add ``rank``: 1 plus the ``weight`` of all rows of the key that come strictly earlier.
+def rank_levels(rows: DataFrame, timeline: Timeline, level: Sequence[str]) -> DataFrame:
+    """The ``rank`` of each key and level: 1 plus the key's rows that come strictly earlier.
 
-    ``level`` lists the columns that the timeline orders by. Rows that tie in them are added up
+    ``level`` lists the columns that the timeline orders by. Rows that tie in them are counted
     before anything is sorted, so a large tie costs no more than a single row.
     """
     keys = [*timeline.keys, *level]
-    levels = rows.groupBy(*keys).agg(F.sum(weight).alias("_weight"))
-    placed = timeline.look_back(levels, _ahead=Earlier("sum", "_weight"))
-    ranks = placed.selectExpr(*keys, "int(coalesce(_ahead, 0) + 1) AS rank")
-    return join_null_safe(rows, splittable(ranks), keys)
+    placed = timeline.look_back(rows.groupBy(*keys).count(), _ahead=Earlier("sum", "count"))
+    return broadcast_if_small(placed.selectExpr(*keys, "int(coalesce(_ahead, 0) + 1) AS rank"))
 
 
 def _in_window(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.operators.records import current_games
-from courtledger.operators.skew import broadcast_if_few
+from courtledger.operators.joins import broadcast_if_small
 from courtledger.sources.archive import read_tables
 from courtledger.sources.json_files import as_json_line
 from courtledger.workspace import new_folder
@@ -28,7 +28,7 @@ def land_seasons(
     games: DataFrame, lines: DataFrame, folder: str, seasons: Sequence[int | None] | None = None
 ) -> None:
     """Replace ``folder`` with all seasons or, given ``seasons``, only the folders of those."""
-    season_of = broadcast_if_few(
+    season_of = broadcast_if_small(
         current_games(games).selectExpr("game_id AS feed_game_id", "season AS feed_season")
     )
 

@@ -15,7 +15,6 @@ from courtledger.sources.json_files import read_json, write_json_lines, write_js
 from courtledger.workspace import new_folder
 
 _TEAM_ID = StructType().add("team_id", LongType())
-_GAME_OF_LINE = StructType([schemas.STAT_LINE["game"]])
 
 
 @dataclass(frozen=True)
@@ -70,7 +69,8 @@ def extract_feed(
     selected_games = games_of_teams(games, feed.team_ids(spark), season)
     write_json_texts(selected_games.select("json"), feed.games_folder)
 
-    lines = page_item_texts(stat_pages, _GAME_OF_LINE).selectExpr("game.id AS game_id", "json")
+    items = page_item_texts(stat_pages, schemas.GAME_OF_LINE)
+    lines = items.selectExpr("game.id AS game_id", "json")
     selected_lines = of_games(lines, game_ids(flat_games(feed.games(spark))))
     write_json_texts(selected_lines.select("json"), feed.stats_folder)
 

@@ -13,7 +13,9 @@ from courtledger.sources.json_files import Layout, as_json_line, read_json, writ
 from courtledger.workspace import new_folder
 
 _ORIGIN = StructType().add("run_id", LongType()).add("item_index", IntegerType())
-_SALVAGED_LINE = StructType([*schemas.STAT_LINE, *_ORIGIN])
+
+# For each table of files: the schema of its items, and how they become flat rows.
+_ITEMS = {"game_files": (schemas.GAME, flat_games), "stat_files": (schemas.STAT_LINE, flat_lines)}
 
 
 def restore_files(spark: SparkSession, archive: str, table: str) -> str:
@@ -23,34 +25,45 @@ def restore_files(spark: SparkSession, archive: str, table: str) -> str:
     return folder
 
 
-def salvage_stat_files(files: DataFrame, json_folder: str) -> DataFrame:
-    """Replace a folder with the intact lines of damaged files, and read them back flat.
+def salvage_files(files: DataFrame, table: str, json_folder: str) -> DataFrame:
+    """Replace a folder with the intact items of a table's damaged files, and read them back flat.
 
-    Each line lands with all of its fields plus ``run_id`` and ``item_index``, so the report can
-    read the folder like any other stats in JSON lines.
+    Each item lands with all of its fields plus ``run_id`` and ``item_index``, so the report can
+    read the folder like any other games or stats in JSON lines.
     """
     body = F.col("body")
     damaged = files.where(body.startswith("[") & ~json_text.is_valid(body))
     items = damaged.select("run_id", F.posexplode(intact_objects(body)).alias("item_index", "json"))
     traceable = json_text.merge_objects(F.col("json"), as_json_line(*_ORIGIN.names))
     write_json_texts(items.select(traceable.alias("json")), json_folder)
-    landed = read_json(files.sparkSession, json_folder, _SALVAGED_LINE)
-    return to_front(flat_lines(landed, *_ORIGIN.names), *_ORIGIN.names)
+
+    schema, flatten = _ITEMS[table]
+    landed = read_json(files.sparkSession, json_folder, StructType([*schema, *_ORIGIN]))
+    return to_front(flatten(landed, *_ORIGIN.names), *_ORIGIN.names)
 
 
 def game_files_flatten(spark: SparkSession, archive: str) -> DataFrame:
     """The games of all readable landed files, flat."""
-    folder = restore_files(spark, archive, "game_files")
-    return flat_games(read_json(spark, folder, schemas.GAME, Layout.ARRAYS))
+    return _flat_items(spark, archive, "game_files")
 
 
 def stat_files_flatten(spark: SparkSession, archive: str) -> DataFrame:
     """The stat lines of all readable landed files, flat."""
-    folder = restore_files(spark, archive, "stat_files")
-    return flat_lines(read_json(spark, folder, schemas.STAT_LINE, Layout.ARRAYS))
+    return _flat_items(spark, archive, "stat_files")
+
+
+def game_files_salvage(spark: SparkSession, archive: str) -> DataFrame:
+    """Recover the games of landed files that a stray comma or a cut made unreadable."""
+    files = read_spread(spark, archive, "game_files")
+    return salvage_files(files, "game_files", new_folder(spark, "salvaged-games"))
 
 
 def stat_files_salvage(spark: SparkSession, archive: str) -> DataFrame:
     """Recover the stat lines of landed files that a stray comma or a cut made unreadable."""
     files = read_spread(spark, archive, "stat_files")
-    return salvage_stat_files(files, new_folder(spark, "salvaged-stats"))
+    return salvage_files(files, "stat_files", new_folder(spark, "salvaged-stats"))
+
+
+def _flat_items(spark: SparkSession, archive: str, table: str) -> DataFrame:
+    schema, flatten = _ITEMS[table]
+    return flatten(read_json(spark, restore_files(spark, archive, table), schema, Layout.ARRAYS))

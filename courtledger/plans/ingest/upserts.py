@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtledger.defaults import SECOND_LOAD_START
 from courtledger.operators.records import flat_games, flat_lines, latest
 from courtledger.sources.archive import read_table, split_loads
-from courtledger.sources.parquet_tables import StoredTable
+from courtledger.stored_tables import StoredTable
 from courtledger.workspace import new_folder
 
 

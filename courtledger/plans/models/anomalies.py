@@ -7,7 +7,7 @@ from courtledger.functions.metrics import METRICS, per_metric
 from courtledger.functions.text import score_from_text
 from courtledger.operators.records import current_games, current_lines
 from courtledger.operators.sides import SIDE_KEYS, sides
-from courtledger.operators.skew import broadcast_if_few
+from courtledger.operators.joins import broadcast_if_small
 from courtledger.plans.models.usual_output import Spread, learn_spreads, level, level_sums, value_at
 from courtledger.sources.archive import read_tables
 from courtledger.workspace import scratch_table
@@ -58,7 +58,7 @@ def stat_line_anomaly_model(spark: SparkSession, archive: str) -> DataFrame:
 
 def _with_deviations(lines: DataFrame) -> DataFrame:
     by_player = lines.where("player_id IS NOT NULL").groupBy("player_id")
-    players = broadcast_if_few(by_player.agg(*level_sums()))
+    players = broadcast_if_small(by_player.agg(*level_sums()))
     columns = {}
     for metric, spread in learn_spreads(players).items():
         columns[f"{metric}_usual"], columns[f"{metric}_deviation"] = _compare(metric, spread)

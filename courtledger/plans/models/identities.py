@@ -12,12 +12,14 @@ so the work does not grow with the square of a common name's bearers.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtledger.functions.text import bare_name
 from courtledger.operators.graphs import connected_components
-from courtledger.operators.records import current_games, current_lines, latest
-from courtledger.operators.skew import split_crowded, splittable
+from courtledger.operators.joins import splittable
+from courtledger.operators.records import current_games, latest
+from courtledger.operators.skew import split_crowded
 from courtledger.operators.timeline import Previous, Timeline
-from courtledger.plans.models.usual_output import Spread, learn_spreads, level_sums
-from courtledger.plans.players.directory import directory
+from courtledger.plans.models.usual_output import LEVEL_SUMS, Spread, learn_spreads, level_sums
+from courtledger.plans.players.directory import SPELLING, agreed_names, named_lines
 from courtledger.sources.archive import read_tables
 from courtledger.workspace import checkpoint
 
@@ -65,30 +67,37 @@ def player_identity_resolution(spark: SparkSession, archive: str) -> DataFrame:
 def _careers(games: DataFrame, lines: DataFrame) -> DataFrame:
     """Per id: the agreed name, when and where it was first and last seen, and its output."""
     dates = splittable(current_games(games).select("game_id", "game_date"))
-    own = current_lines(lines).where("player_id IS NOT NULL").join(dates, "game_id", "left")
-    is_placed = F.col("game_date").isNotNull() & F.col("team_id").isNotNull()
-    sighting = F.when(is_placed, F.struct("game_date", "team_id"))
-    activity = own.groupBy("player_id").agg(
-        F.min("game_date").alias("first_date"),
-        F.max("game_date").alias("last_date"),
-        F.min(sighting)["team_id"].alias("first_team_id"),
-        F.max(sighting)["team_id"].alias("last_team_id"),
-        *level_sums(),
+    by_spelling = named_lines(lines).join(dates, "game_id", "left").groupBy(*SPELLING, "team_id")
+    tallies = checkpoint(
+        by_spelling.agg(
+            F.count("*").alias("lines"),
+            F.min("game_date").alias("first_date"),
+            F.max("game_date").alias("last_date"),
+            *level_sums(),
+        )
     )
-    return directory(lines).select("player_id", "first_name", "last_name").join(activity, "player_id")
 
+    def sighting(day: str) -> Column:
+        is_placed = F.col(day).isNotNull() & F.col("team_id").isNotNull()
+        return F.when(is_placed, F.struct(day, "team_id"))
 
-def _letters(name: str) -> Column:
-    return F.regexp_replace(F.coalesce(name, F.lit("")), r"[^\p{L}\p{N}]", "")
+    activity = tallies.groupBy("player_id").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.min(sighting("first_date"))["team_id"].alias("first_team_id"),
+        F.max(sighting("last_date"))["team_id"].alias("last_team_id"),
+        *(F.sum(name).alias(name) for name in LEVEL_SUMS),
+    )
+    return agreed_names(tallies).select(*SPELLING).join(activity, "player_id")
 
 
 def _successions(careers: DataFrame) -> DataFrame:
     """Ids that first appear right after a namesake was last seen, on their team or anywhere."""
-    first, last = _letters("first_name"), _letters("last_name")
+    first, last = bare_name("first_name"), bare_name("last_name")
     named = careers.where(F.col("first_date").isNotNull() & (F.concat(first, last) != ""))
     events = named.select(
         "player_id",
-        F.collate(F.concat_ws(" ", first, last), "UNICODE_CI_AI").alias("name_key"),
+        F.concat_ws(" ", first, last).alias("name_key"),
         ((first != "") & (last != "")).alias("has_full_name"),
         F.expr(
             "stack(2, false, first_date, first_team_id, true, last_date, last_team_id)"

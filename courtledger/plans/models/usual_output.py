@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.metrics import METRICS
 
+LEVEL_SUMS = [f"{metric}_{part}" for metric in METRICS for part in ("lines", "total", "squares")]
+
 _OFFSET = 3 / 8
 # Pure counting noise has this variance. A rare metric shows less only because most players stay at
 # zero, and that must not make the ordinary games of the others look extreme.
@@ -45,7 +47,7 @@ def value_at(usual_level: Column) -> Column:
 
 
 def level_sums() -> list[Column]:
-    """Per metric, the aggregates ``<metric>_lines``, ``<metric>_total`` and ``<metric>_squares``."""
+    """The aggregates ``LEVEL_SUMS``: per metric, the count, sum and sum of squares of levels."""
     sums = []
     for metric in METRICS:
         own = level(F.col(metric))

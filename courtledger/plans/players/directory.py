@@ -7,31 +7,39 @@ from courtledger.operators.records import current_lines
 from courtledger.sources.archive import read_table
 from courtledger.workspace import checkpoint
 
+SPELLING = ["player_id", "first_name", "last_name"]
 
-def directory(lines: DataFrame) -> DataFrame:
-    """Each player id with its most frequent spelling, and counts of spellings, lines and teams.
 
-    Between equally frequent spellings the earliest last name wins, then the earliest first name.
-    """
+def named_lines(lines: DataFrame) -> DataFrame:
+    """The current flat lines that have a player id, with ``first_name`` and ``last_name``."""
     own = current_lines(lines).where("player_id IS NOT NULL")
-    names = own.selectExpr(
-        "player_id", "player_first_name AS first_name", "player_last_name AS last_name", "team_id"
-    )
-    tallies = checkpoint(names.groupBy(*names.columns).count())
-    teams = tallies.groupBy("player_id").agg(F.count_distinct("team_id").alias("teams"))
+    return own.withColumnsRenamed({f"player_{name}": name for name in ("first_name", "last_name")})
+
+
+def agreed_names(tallies: DataFrame) -> DataFrame:
+    """From counts of ``lines`` per ``SPELLING``: each id's most frequent one, and their number.
 
+    Between equally frequent spellings the earliest last name wins, then the earliest first name.
+    """
     first, last = F.col("first_name"), F.col("last_name")
     is_spelling = first.isNotNull() | last.isNotNull()
     preference = F.struct(-F.col("lines"), last.isNull(), last, first.isNull(), first)
     agreed = F.min(F.when(is_spelling, preference))
-    spellings = tallies.groupBy("player_id", first, last).agg(F.sum("count").alias("lines"))
-    players = spellings.groupBy("player_id").agg(
+    spellings = tallies.groupBy(*SPELLING).agg(F.sum("lines").alias("lines"))
+    return spellings.groupBy("player_id").agg(
         agreed["first_name"].alias("first_name"),
         agreed["last_name"].alias("last_name"),
         F.count_if(is_spelling).alias("spellings"),
         F.sum("lines").alias("lines"),
     )
-    return players.join(teams, "player_id")
+
+
+def directory(lines: DataFrame) -> DataFrame:
+    """Each player id with its agreed name, and counts of its spellings, lines and teams."""
+    by_spelling = named_lines(lines).groupBy(*SPELLING, "team_id")
+    tallies = checkpoint(by_spelling.agg(F.count("*").alias("lines")))
+    teams = tallies.groupBy("player_id").agg(F.count_distinct("team_id").alias("teams"))
+    return agreed_names(tallies).join(teams, "player_id")
 
 
 def player_directory(spark: SparkSession, archive: str) -> DataFrame:

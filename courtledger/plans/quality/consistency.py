@@ -1,4 +1,4 @@
-"""Where the feed disagrees with itself: scores against points, and versions against versions."""
+"""Where stat lines disagree with the score, with their own earlier versions or with each other."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +54,23 @@ def metric_revisions(lines: DataFrame) -> DataFrame:
     )
 
 
+def double_entries(lines: DataFrame) -> DataFrame:
+    """The players who have several current lines in one game, each under an id of its own.
+
+    Keeping only current versions does not remove these. ``extra_pts`` is what the lines after
+    ``first_stat_id`` add to the totals, and ``same_metrics`` tells whether all lines agree.
+    """
+    keyed = current_lines(lines).dropna(subset=["game_id", "player_id"])
+    agreement = [f"min({m}) <=> max({m}) AND count({m}) IN (0, count(*))" for m in METRICS]
+    entries = keyed.groupBy("game_id", "player_id").agg(
+        F.count("*").alias("lines"),
+        F.min("stat_id").alias("first_stat_id"),
+        F.expr("sum(nvl(pts, 0)) - min_by(nvl(pts, 0), stat_id) AS extra_pts"),
+        F.expr(" AND ".join(agreement)).alias("same_metrics"),
+    )
+    return entries.where("lines > 1")
+
+
 def score_reconciliation(spark: SparkSession, archive: str) -> DataFrame:
     """Each side's recorded score against the sum of its players' points."""
     return reconcile_scores(*read_tables(spark, archive, "games", "stat_lines"))
@@ -64,6 +81,11 @@ def stat_line_corrections(spark: SparkSession, archive: str) -> DataFrame:
     return metric_revisions(read_table(spark, archive, "stat_lines"))
 
 
+def duplicate_player_lines(spark: SparkSession, archive: str) -> DataFrame:
+    """The players who were entered more than once in a game."""
+    return double_entries(read_table(spark, archive, "stat_lines"))
+
+
 def _beside_previous_version(deliveries: DataFrame, crowded: bool) -> DataFrame:
     versions = Timeline(["stat_id"], ["fetched_at"], crowded)
     return versions.look_back(

@@ -152,3 +152,65 @@ METRIC_REVISIONS = f"""
     )
     {_CHANGED_METRICS}
 """
+
+DOUBLE_ENTRIES = f"""{WITH_RECORDS},
+    entries AS (
+        SELECT *, row_number() OVER (PARTITION BY game_id, player_id ORDER BY stat_id) AS entry
+        FROM current_lines WHERE game_id IS NOT NULL AND player_id IS NOT NULL
+    )
+    SELECT game_id, player_id, count(*) AS lines, min(stat_id) AS first_stat_id,
+        coalesce(sum(pts) FILTER (entry > 1), 0)::BIGINT AS extra_pts,
+        count(DISTINCT (pts, reb, ast, blk)) = 1 AS same_metrics
+    FROM entries GROUP BY game_id, player_id HAVING count(*) > 1
+"""
+
+REPORT_OVERCOUNT = f"""{WITH_RECORDS},
+    aged AS (
+        SELECT *, row_number() OVER (PARTITION BY stat_id ORDER BY fetched_at DESC) > 1 AS is_stale
+        FROM all_lines
+    )
+    SELECT game_id, team_id, count(*) FILTER (NOT is_stale) AS current_lines,
+        count(*) FILTER (is_stale) AS stale_rows,
+        {each_metric("coalesce(sum({m}) FILTER (is_stale), 0)::BIGINT AS excess_{m}")}
+    FROM aged WHERE game_id IS NOT NULL AND team_id IS NOT NULL
+    GROUP BY game_id, team_id HAVING bool_or(is_stale)
+"""
+
+SETTLING_DELAYS = f"""{WITH_RECORDS},
+    delayed AS (
+        SELECT season, (make_timestamp(epoch_us(fetched_at))::DATE - game_date)::INT AS days_later
+        FROM current_games WHERE season IS NOT NULL AND game_date IS NOT NULL
+    )
+    SELECT DISTINCT season, days_later, count(*) OVER (PARTITION BY season, days_later) AS games,
+        cume_dist() OVER (PARTITION BY season ORDER BY days_later) AS settled_share
+    FROM delayed
+"""
+
+RESULT_CHANGES = f"""{WITH_RECORDS},
+    versions AS (
+        SELECT DISTINCT game_id, epoch_us(fetched_at) AS micros,
+            (dense_rank() OVER (PARTITION BY game_id ORDER BY fetched_at))::INT AS version,
+            CASE WHEN (home_team_id <> visitor_team_id) IS NOT TRUE THEN NULL
+                WHEN home_points > visitor_points AND visitor_points >= 0 THEN home_team_id
+                WHEN visitor_points > home_points AND home_points >= 0 THEN visitor_team_id
+            END AS winner_id
+        FROM all_games
+    )
+    SELECT later.game_id, later.version, earlier.winner_id AS old_winner_id,
+        later.winner_id AS new_winner_id,
+        (later.micros - earlier.micros) // 1000000 AS seconds_later
+    FROM versions later JOIN versions earlier USING (game_id)
+    WHERE earlier.version = later.version - 1 AND earlier.winner_id IS NOT NULL
+        AND earlier.winner_id IS DISTINCT FROM later.winner_id
+"""
+
+RUN_COVERAGE = f"""{WITH_DOCUMENTS},
+    lone_games AS (SELECT run_id FROM file_games ANTI JOIN file_lines USING (run_id, game_id)),
+    lone_lines AS (SELECT run_id FROM file_lines ANTI JOIN file_games USING (run_id, game_id))
+    SELECT run_id,
+        (SELECT count(*) FROM file_games WHERE run_id = runs.run_id) AS game_items,
+        (SELECT count(*) FROM file_lines WHERE run_id = runs.run_id) AS stat_items,
+        (SELECT count(*) FROM lone_games WHERE run_id = runs.run_id) AS games_without_lines,
+        (SELECT count(*) FROM lone_lines WHERE run_id = runs.run_id) AS lines_without_game
+    FROM (SELECT run_id FROM game_files UNION SELECT run_id FROM stat_files) AS runs
+"""

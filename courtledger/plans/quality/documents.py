@@ -37,17 +37,18 @@ def audit_documents(pages: DataFrame, files: DataFrame, quarantine_folder: str)
 def field_inventory(pages: DataFrame) -> DataFrame:
     """Count the items of each ``source`` by field, two levels deep, and by the field's JSON type.
 
-    Items are first grouped by shape. A feed has few shapes, so only few are taken apart.
+    Items are first grouped by outline. A feed has few outlines, so only few are taken apart.
     """
-    shape = F.explode(json_text.item_shapes(F.col("body"), PAGE_ITEMS_FIELD)).alias("shape")
-    items = pages.select("source", "fetched_at", shape)
-    shapes = items.groupBy("source", "shape").agg(
+    outline = F.explode(json_text.item_outlines(F.col("body"), PAGE_ITEMS_FIELD)).alias("outline")
+    items = pages.select("source", "fetched_at", outline)
+    outlines = items.groupBy("source", "outline").agg(
         F.count("*").alias("items"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),
     )
-    fields = F.flatten(F.transform(json_text.members(F.col("shape")), _own_and_inner_fields))
-    typed = shapes.select("*", F.inline(F.array_distinct(fields)))
+    members = json_text.members(json_text.without_strings(F.col("outline")))
+    fields = F.flatten(F.transform(members, _own_and_inner_fields))
+    typed = outlines.select("*", F.inline(F.array_distinct(fields)))
     return typed.groupBy("source", "field", "json_type").agg(
         F.sum("items").alias("items"),
         utc_date(F.min("first_seen")).alias("first_seen"),
@@ -80,12 +81,12 @@ def _judge(documents: DataFrame, id_column: str, items_field: str | None) -> Dat
 
 def _own_and_inner_fields(member: Column) -> Column:
     def typed(name: Column, value: Column) -> Column:
-        return F.struct(name.alias("field"), json_text.type_in_shape(value).alias("json_type"))
+        return F.struct(name.alias("field"), json_text.type_name(value).alias("json_type"))
 
     own = F.array(typed(member["key"], member["value"]))
     inner = F.transform(
         json_text.members(member["value"]),
         lambda child: typed(F.concat(member["key"], F.lit("."), child["key"]), child["value"]),
     )
-    is_object = json_text.type_in_shape(member["value"]) == "object"
+    is_object = json_text.type_name(member["value"]) == "object"
     return F.when(is_object, F.concat(own, inner)).otherwise(own)

@@ -1,4 +1,4 @@
-"""Why the match report lacks a row, repeats one, or labels a leader differently in SQL.
+"""Why the match report lacks a row, repeats one, counts too much or labels differently in SQL.
 
 Like the report, these audits take flat games and lines and count every fetched row.
 """
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.metrics import METRICS
 from courtledger.operators import leaders
-from courtledger.operators.records import flat_lines
+from courtledger.operators.records import flat_lines, latest
 from courtledger.operators.sides import SIDE_KEYS, distinct_sides, sides
-from courtledger.operators.skew import splittable
+from courtledger.operators.joins import splittable
 from courtledger.plans.report.tables import read_flat_feed
 from courtledger.sources.archive import read_table
 
@@ -51,11 +51,26 @@ def fanout(games: DataFrame, lines: DataFrame) -> DataFrame:
 
 def label_differences(lines: DataFrame) -> DataFrame:
     """The leaders who lack a part of their name, and so have a label only outside SQL."""
-    found = leaders.leaders(leaders.with_keys(lines))
+    found = leaders.leaders_by_metric(leaders.leading_lines(leaders.with_keys(lines)))
     incomplete = found.where("player_first_name IS NULL OR player_last_name IS NULL")
     return incomplete.selectExpr(*SIDE_KEYS, "metric", "player_id", "leader AS label").distinct()
 
 
+def overcount(lines: DataFrame) -> DataFrame:
+    """How far repeats and older versions raise a game and team's totals above the current ones.
+
+    The lines need their ``fetched_at``. Pairs without any such ``stale_rows`` are left out.
+    """
+    current = latest(lines, "stat_id").withColumn("sign", F.lit(-1))
+    signed = leaders.with_keys(lines.withColumn("sign", F.lit(1)).unionByName(current))
+    pairs = signed.groupBy(*SIDE_KEYS).agg(
+        F.expr("count_if(sign < 0) AS current_lines"),
+        F.sum("sign").alias("stale_rows"),
+        *(F.expr(f"sum(sign * nvl({metric}, 0L)) AS excess_{metric}") for metric in METRICS),
+    )
+    return pairs.where("stale_rows > 0")
+
+
 def report_coverage_gaps(spark: SparkSession, archive: str) -> DataFrame:
     """The game and team pairs that the report drops because only one input has them."""
     return coverage_gaps(*read_flat_feed(spark, archive))
@@ -66,6 +81,11 @@ def report_fanout_audit(spark: SparkSession, archive: str) -> DataFrame:
     return fanout(*read_flat_feed(spark, archive))
 
 
+def report_overcount(spark: SparkSession, archive: str) -> DataFrame:
+    """What the report's totals gain from counting repeats and older versions."""
+    return overcount(flat_lines(read_table(spark, archive, "stat_lines"), "fetched_at"))
+
+
 def leader_label_differences(spark: SparkSession, archive: str) -> DataFrame:
     """The leaders whom the DataFrame report and the SQL views label differently."""
     return label_differences(flat_lines(read_table(spark, archive, "stat_lines")))

@@ -14,7 +14,7 @@ from courtledger.functions.metrics import METRICS
 from courtledger.functions.text import score_from_text
 from courtledger.operators.records import VENUES, flat_games, side_team_id
 from courtledger.operators.sides import SIDE_KEYS, sides
-from courtledger.operators.skew import broadcast_if_few, join_null_safe, splittable
+from courtledger.operators.joins import broadcast_if_small, join_null_safe, splittable
 from courtledger.sources.archive import read_spread, read_tables
 from courtledger.sources.parquet_tables import replace_table
 from courtledger.workspace import new_folder
@@ -81,7 +81,7 @@ def validate_stat_lines(
     """
     keyed = lines.selectExpr("*", "game.id AS game_id", "team.id AS team_id")
     broken_links = _broken_links(keyed.select(*SIDE_KEYS).distinct(), flat_games(games), teams)
-    facts = join_null_safe(keyed, broadcast_if_few(broken_links), SIDE_KEYS, "left")
+    facts = join_null_safe(keyed, broadcast_if_small(broken_links), SIDE_KEYS, "left")
     both = F.concat(_broken(LINE_RULES), F.coalesce("broken_rules", F.array()))
     return _sort_out(facts.select(*lines.columns, both.alias("broken_rules")), folder)
 
@@ -101,8 +101,8 @@ def stat_lines_validation(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _broken(rules: Mapping[str, str]) -> Column:
-    names = [F.when(F.expr(condition), name) for name, condition in rules.items()]
-    return F.array_compact(F.array(*names)).alias("broken_rules")
+    names = [f"if({condition}, array('{name}'), array())" for name, condition in rules.items()]
+    return F.expr(f"concat({', '.join(names)}) AS broken_rules")
 
 
 def _broken_links(pairs: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:

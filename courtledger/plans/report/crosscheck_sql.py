@@ -12,6 +12,7 @@ from courtledger.sources.crosscheck_sql import (
 
 LABEL = "concat_ws(' ', player_first_name, player_last_name)"
 _STRICT_LABEL = "player_first_name || ' ' || player_last_name"
+_IS_SECOND_LOAD = "fetched_at >= TIMESTAMPTZ '2024-02-01 00:00:00+00'"
 
 
 def _distinct_ranked(lines: str) -> str:
@@ -99,13 +100,22 @@ REPORT_FROM_PAGES = f"""{WITH_DOCUMENTS},
 
 REFRESHED_REPORT = f"""{WITH_RECORDS},
     touched AS (
-        SELECT game_id
-        FROM (SELECT game_id, fetched_at FROM all_games UNION SELECT game_id, fetched_at FROM all_lines)
-        WHERE fetched_at >= TIMESTAMPTZ '2024-02-01 00:00:00+00' AND game_id IS NOT NULL
+        SELECT game_id FROM all_games WHERE {_IS_SECOND_LOAD}
+        UNION SELECT game_id FROM all_lines WHERE {_IS_SECOND_LOAD} AND game_id IS NOT NULL
     )
     SELECT *, game_id IN (FROM touched) AS refreshed FROM {report("all_games", "all_lines")}
 """
 
+REPORT_CHANGES = f"""{WITH_RECORDS},
+    first_games AS (FROM all_games WHERE NOT {_IS_SECOND_LOAD}),
+    first_lines AS (FROM all_lines WHERE NOT {_IS_SECOND_LOAD}),
+    earlier AS {report("first_games", "first_lines")},
+    later AS {report("all_games", "all_lines")}
+    SELECT *, count(*) AS change FROM (FROM later EXCEPT ALL FROM earlier) GROUP BY ALL
+    UNION ALL
+    SELECT *, -count(*) FROM (FROM earlier EXCEPT ALL FROM later) GROUP BY ALL
+"""
+
 _LISTED_LEADERS = each_metric(
     f"list_sort(list(DISTINCT {LABEL}) FILTER ({{m}}_rank = 1)) AS best_at_{{m}}"
 )

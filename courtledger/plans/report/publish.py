@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtledger.defaults import FEATURED_SEASON, FEATURED_TEAM_IDS, FEATURED_TEAM_NAMES
 from courtledger.operators.records import flat_games, flat_lines
 from courtledger.operators.selection import of_team_table
-from courtledger.operators.skew import broadcast_if_few
+from courtledger.operators.joins import broadcast_if_small
 from courtledger.plans.ingest.extraction import LandedFeed, extract_feed
 from courtledger.plans.ingest.files import restore_files
 from courtledger.plans.report.sql_views import register_views
@@ -63,7 +63,7 @@ def publish_from_feed(
     single_file: bool = False,
 ) -> DataFrame:
     """Publish the report of the teams that ``feed`` was extracted for, from its JSON alone."""
-    team_ids = broadcast_if_few(feed.team_ids(spark))
+    team_ids = broadcast_if_small(feed.team_ids(spark))
     lines = checkpoint(of_team_table(flat_lines(feed.lines(spark)), team_ids))
     report = build_report(flat_games(feed.games(spark)), lines).report
     return _publish(report, output_folder, separator, single_file)

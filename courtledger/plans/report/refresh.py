@@ -8,7 +8,7 @@ from courtledger.operators.records import flat_games, flat_lines
 from courtledger.operators.selection import game_ids, of_games
 from courtledger.plans.report.tables import REPORT_SCHEMA, build_report
 from courtledger.sources.archive import read_tables, split_loads
-from courtledger.sources.parquet_tables import StoredTable
+from courtledger.stored_tables import StoredTable
 from courtledger.workspace import new_folder
 
 
@@ -27,26 +27,38 @@ class StoredReport:
         self._table = StoredTable(spark, folder, f"{REPORT_SCHEMA}, refreshed boolean", "game_id")
 
     def build(self, games: DataFrame, lines: DataFrame) -> None:
-        """Fill a new table with the report of a first load."""
-        flat = flat_games(games)
-        report = build_report(flat, flat_lines(lines)).report
-        self._table.update(flat, lambda _: report.withColumn("refreshed", F.lit(False)))
+        """Replace whatever is stored with the report of a first load."""
+        report = build_report(flat_games(games), flat_lines(lines)).report
+        self._table.replace(report.withColumn("refreshed", F.lit(False)))
 
     def refresh(
         self, games: DataFrame, lines: DataFrame, new_games: DataFrame, new_lines: DataFrame
     ) -> None:
         """Redo every game that a new load mentions, from all rows received, that load included."""
         touched = game_ids(flat_games(new_games), flat_lines(new_lines))
-        redone = build_report(
-            of_games(flat_games(games), touched), of_games(flat_lines(lines), touched)
-        )
-        replace_games(self._table, touched, redone.report.withColumn("refreshed", F.lit(True)))
+        redone = _report_of(games, lines, touched)
+        replace_games(self._table, touched, redone.withColumn("refreshed", F.lit(True)))
 
     def read(self) -> DataFrame:
         """The stored report."""
         return self._table.read()
 
 
+def report_changes(
+    games: DataFrame, lines: DataFrame, new_games: DataFrame, new_lines: DataFrame
+) -> DataFrame:
+    """What a new load does to the report of the nested ``games`` and ``lines`` received before it.
+
+    ``change`` is the number of times a row is added, or removed if it is negative, so a consumer
+    can follow the report without loading all of it again.
+    """
+    touched = game_ids(flat_games(new_games), flat_lines(new_lines))
+    before = _report_of(games, lines, touched)
+    after = _report_of(games.unionByName(new_games), lines.unionByName(new_lines), touched)
+    signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+    return signed.groupBy(*after.columns).agg(F.sum("sign").alias("change")).where("change <> 0")
+
+
 def match_report_incremental_refresh(spark: SparkSession, archive: str) -> DataFrame:
     """Store the report of the archive's first load and refresh it with the second."""
     games, lines = read_tables(spark, archive, "games", "stat_lines")
@@ -56,3 +68,15 @@ def match_report_incremental_refresh(spark: SparkSession, archive: str) -> DataF
     stored.build(first_games, first_lines)
     stored.refresh(games, lines, new_games, new_lines)
     return stored.read()
+
+
+def match_report_changes(spark: SparkSession, archive: str) -> DataFrame:
+    """The rows that the archive's second load adds to the report of all teams or takes from it."""
+    games, lines = read_tables(spark, archive, "games", "stat_lines")
+    first_games, new_games = split_loads(games, SECOND_LOAD_START)
+    first_lines, new_lines = split_loads(lines, SECOND_LOAD_START)
+    return report_changes(first_games, first_lines, new_games, new_lines)
+
+
+def _report_of(games: DataFrame, lines: DataFrame, ids: DataFrame) -> DataFrame:
+    return build_report(of_games(flat_games(games), ids), of_games(flat_lines(lines), ids)).report

@@ -5,9 +5,9 @@
 ``flat_stats``        every stat line, flat
 ``selected_sides``    the distinct sides of the selected teams
 ``selected_stats``    the lines of the selected teams
-``contending_stats``  those lines, less the copies in groups that would swamp a task
 ``team_totals``       the four totals per game and team
 ``player_ranks``      each distinct line with its four ranks
+``leading_stats``     the distinct lines that rank first, flagged ``leads_pts`` and so on
 ``top_pts`` ...       the leaders of one metric; also ``top_reb``, ``top_ast`` and ``top_blk``
 ``team_board``        totals next to leaders
 ``team_report``       the report
@@ -22,10 +22,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.functions.metrics import METRICS
-from courtledger.operators.ranks import rank_groups
-from courtledger.operators.sides import SIDE_KEYS
-from courtledger.operators.skew import split_crowded
+from courtledger.operators.leaders import leading_lines
+from courtledger.operators.ranks import rank_players
 from courtledger.plans.report.tables import Keep, ReportTables, keep_lazy, read_flat_feed
+from courtledger.workspace import checkpoint
 
 _SELECTED_SIDES = """
     SELECT * FROM (
@@ -45,20 +45,10 @@ _TEAM_TOTALS = """
     GROUP BY ALL
 """
 
-# With the filter right above its only window, Spark drops beaten lines before it shuffles a group.
 _TOP = """
     SELECT game_id, team_id, player_first_name || ' ' || player_last_name AS best_at_{metric}
-    FROM (
-        SELECT DISTINCT *
-        FROM (
-            SELECT *, rank() OVER (
-                PARTITION BY game_id, team_id
-                ORDER BY {metric} DESC NULLS LAST, player_last_name ASC NULLS FIRST
-            ) AS place
-            FROM contending_stats
-        )
-        WHERE place = 1
-    )
+    FROM leading_stats
+    WHERE leads_{metric}
 """
 
 _TEAM_BOARD = """
@@ -93,10 +83,10 @@ def register_views(
     view("flat_stats", lines)
     sides = view("selected_sides", keep(spark.sql(_SELECTED_SIDES.format(is_selected=is_selected))))
     stats = view("selected_stats", keep(spark.sql(_SELECTED_STATS.format(is_selected=is_selected))))
-    by_size = split_crowded(stats, SIDE_KEYS)
-    view("contending_stats", by_size.apply(_without_swamping_copies))
     view("team_totals", spark.sql(_TEAM_TOTALS))
-    view("player_ranks", by_size.apply(rank_groups))
+    view("player_ranks", rank_players(stats))
+    # Ranking every line four times would cost far more than finding only those that come first.
+    view("leading_stats", checkpoint(leading_lines(stats).distinct()))
     for metric in METRICS:
         view(f"top_{metric}", spark.sql(_TOP.format(metric=metric)))
     board = view("team_board", keep(spark.sql(_TEAM_BOARD)))
@@ -113,7 +103,3 @@ def _team_condition(team_ids: Sequence[int] | None) -> str:
         return "team_id IS NOT NULL"
     listed = ", ".join(str(int(team_id)) for team_id in team_ids)
     return f"team_id IN ({listed})" if listed else "false"
-
-
-def _without_swamping_copies(lines: DataFrame, crowded: bool) -> DataFrame:
-    return lines.distinct() if crowded else lines

@@ -114,7 +114,8 @@ def player_game_ranks(spark: SparkSession, archive: str) -> DataFrame:
 
 def game_leaders(spark: SparkSession, archive: str) -> DataFrame:
     """The leading players of every team, game and metric, ties kept."""
-    found = leaders.leaders(_lines_with_team(spark, archive))
+    leading = leaders.leading_lines(_lines_with_team(spark, archive)).distinct()
+    found = leaders.leaders_by_metric(leading)
     return found.select(*SIDE_KEYS, "metric", "player_id", "leader", "metric_value")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courtledger.operators.records import current_games
 from courtledger.operators.sides import results
-from courtledger.operators.skew import broadcast_if_few
+from courtledger.operators.joins import broadcast_if_small
 from courtledger.sources.archive import read_table
 from courtledger.workspace import cut_after, scratch_table
 
@@ -37,7 +37,7 @@ def elo_ratings(games: DataFrame) -> DataFrame:
     ratings, lists = unrated, [unrated]
     for step, month in enumerate(months):
         played = pairings.where(F.col("month_start") == month)
-        ratings = broadcast_if_few(_after_month(ratings, played), cut_after(step))
+        ratings = broadcast_if_small(_after_month(ratings, played), cut_after(step))
         lists.append(ratings.where("games IS NOT NULL").withColumn("month_start", F.lit(month)))
     return reduce(DataFrame.unionByName, lists)
 

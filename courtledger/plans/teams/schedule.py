@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtledger.operators.graphs import connected_components
 from courtledger.operators.records import current_games
-from courtledger.operators.skew import splittable
+from courtledger.operators.joins import splittable
 from courtledger.sources.archive import read_table
 from courtledger.workspace import checkpoint
 

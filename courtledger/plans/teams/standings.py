@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtledger.operators.records import current_games
 from courtledger.operators.sides import results
 from courtledger.operators.skew import split_crowded
-from courtledger.operators.timeline import Timeline, rank_by_levels
+from courtledger.operators.timeline import Timeline, rank_levels
 from courtledger.sources.archive import read_table
 from courtledger.workspace import checkpoint
 
@@ -90,8 +90,8 @@ def _with_place(records: DataFrame, crowded: bool) -> DataFrame:
     level = ["win_share", "point_diff"]
     order = [F.desc(name) for name in level]
     if crowded:
-        ranked = rank_by_levels(records, Timeline(["season"], order, crowded), level, F.lit(1))
-        return ranked.withColumnRenamed("rank", "place")
+        places = rank_levels(records, Timeline(["season"], order, crowded), level)
+        return records.join(places.withColumnRenamed("rank", "place"), ["season", *level])
     return records.withColumn("place", F.rank().over(Window.partitionBy("season").orderBy(*order)))
 
 

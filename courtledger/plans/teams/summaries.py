@@ -52,14 +52,18 @@ def season_report(games: DataFrame, lines: DataFrame) -> DataFrame:
     """
     team = ["season", "team_id"]
     placed = with_game_facts(current_lines(lines).where("team_id IS NOT NULL"), games, "season")
-    levels = [[*team, "game_id"], [*team, "player_id"]]
-    sums = placed.groupingSets(levels, *team, "game_id", "player_id").agg(
-        *metric_sums(), F.min("player_last_name").alias("last_name")
-    )
-    is_game = F.col("game_id").isNotNull()
-    return sums.groupBy(*team).agg(
+    game, spelling = ["game_id"], ["player_id", "player_last_name"]
+    grouped = placed.groupingSets([team + game, team + spelling], *team, *game, *spelling)
+    sums = grouped.agg(*metric_sums()).withColumn("is_team", F.col("game_id").isNotNull())
+    # Names join in only now, because an aggregate over text would make Spark sort all the lines.
+    teams_and_players = sums.groupBy(*team, "is_team", "player_id").agg(
         F.count("game_id").alias("games"),
-        *(F.sum(F.when(is_game, F.col(name))).alias(tot) for name, tot in TOTAL_COLUMNS.items()),
+        F.min("player_last_name").alias("last_name"),
+        *metric_sums(),
+    )
+    return teams_and_players.groupBy(*team).agg(
+        F.sum("games").alias("games"),
+        *(F.expr(f"sum({m}) FILTER (WHERE is_team) AS {tot}") for m, tot in TOTAL_COLUMNS.items()),
         *(_best_player(metric).alias(f"{metric}_leader_id") for metric in METRICS),
     )
 

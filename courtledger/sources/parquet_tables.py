@@ -1,28 +1,6 @@
-"""Parquet tables that jobs keep between runs.
+"""Parquet tables that a job writes anew on every run."""
 
-Tables that change batch by batch are partitioned into ``bucket=<n>`` folders by an integer key that
-is never null, so a batch reads and writes only the buckets its keys fall in. A bucket holds blocks
-of neighbouring keys: ids grow with time, so recent records touch few buckets however large the
-table is. Each table must have one writer at a time.
-"""
-
-from collections.abc import Callable, Collection
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from courtledger.sources.filesystem import Folder
-from courtledger.workspace import measured
-
-BUCKETS_SETTING = "spark.courtledger.tableBuckets"
-BLOCK_SETTING = "spark.courtledger.idsPerBlock"
-
-# Unless it is set, a block grows with the number of buckets, as both should with the table.
-_BLOCK_IDS_PER_BUCKET = 8192
-
-_LAYOUT_NOTE = "_layout.json"
-_COMMIT_NOTES = ("_commit-even.json", "_commit-odd.json")
+from pyspark.sql import DataFrame
 
 
 def replace_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
@@ -30,135 +8,3 @@ def replace_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-class _BucketedTable:
-    """A table whose rows lie in the bucket of the block of ids that holds their ``key``.
-
-    Buckets and blocks are fixed when the table is created, from ``BUCKETS_SETTING`` (or else the
-    session's number of shuffle partitions) and ``ids_per_block`` (or else ``BLOCK_SETTING``).
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str,
-        key: str,
-        ids_per_block: int | None = None,
-    ):
-        self._spark = spark
-        self._folder = Folder(spark, folder)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.key = key
-        self._layout = self._folder.read_note(_LAYOUT_NOTE) or self._create(ids_per_block)
-
-    def _create(self, ids_per_block: int | None) -> dict:
-        if self._folder.names() not in ([], [_LAYOUT_NOTE]):
-            raise ValueError(f"{self._folder.path} is in use but has no readable {_LAYOUT_NOTE}.")
-        conf = self._spark.conf
-        buckets = int(conf.get(BUCKETS_SETTING, None) or conf.get("spark.sql.shuffle.partitions"))
-        block = ids_per_block or conf.get(BLOCK_SETTING, None) or buckets * _BLOCK_IDS_PER_BUCKET
-        layout = {"buckets": buckets, "ids_per_block": int(block)}
-        self._folder.write_note(_LAYOUT_NOTE, layout)
-        return layout
-
-    def _bucket(self) -> Column:
-        block = f"`{self.key}` div {self._layout['ids_per_block']}"
-        return F.expr(f"pmod({block}, {self._layout['buckets']}) AS bucket")
-
-    def _read(self, partitions: Collection[str], *partition_columns: str) -> DataFrame:
-        extra = [StructField(name, LongType()) for name in partition_columns]
-        schema = StructType([*self._schema, *extra])
-        if not partitions:
-            return self._spark.createDataFrame([], schema).limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        paths = [f"{self._folder.path}/{partition}" for partition in sorted(partitions)]
-        return reader.parquet(*paths).select(*schema.names)
-
-    def _write(self, rows: DataFrame, subfolder: str, value: Column) -> set[int]:
-        """Replace ``bucket=<n>/<subfolder>=<value>`` in the buckets of ``rows``; return those."""
-
-        def replace_partitions(placed: DataFrame) -> None:
-            writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("bucket", subfolder).parquet(self._folder.path)
-
-        # Rebalancing gathers small buckets into few files and spreads a large one over many tasks.
-        gathered = rows.select(*self._schema.names, self._bucket()).hint("rebalance", "bucket")
-        placed = gathered.withColumn(subfolder, value)
-        _, written = measured(replace_partitions, placed, buckets=F.collect_set("bucket"))
-        return set(written["buckets"])
-
-
-class StoredTable(_BucketedTable):
-    """A table in which every update takes effect wholly or not at all.
-
-    Each bucket has the two subfolders ``copy=0`` and ``copy=1``. An update writes the one that is
-    not in use, and then a commit note that lists the copies in use from now on. The two commit
-    notes take turns as well, so nothing that the table consists of is ever being written.
-    """
-
-    def read(self) -> DataFrame:
-        """All rows as of the last commit. The frame stays readable during one further update."""
-        return self._read_copies(dict(self._last_commit()["copies"]))
-
-    def update(
-        self,
-        touched: DataFrame,
-        revise: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
-        """Rewrite the buckets that hold the keys of ``touched``.
-
-        ``revise`` gets the stored rows of those buckets and returns what they hold from now on.
-        An update that must not happen twice names its ``batch_id``, and is skipped if that batch
-        or a later one is committed already.
-        """
-        commit = self._last_commit()
-        if batch_id is not None and batch_id <= commit["batch_id"]:
-            return
-        copies = dict(commit["copies"])
-        at_stake = copies.keys() & self._buckets_of(touched) if copies else set()
-        revised = revise(self._read_copies({bucket: copies[bucket] for bucket in at_stake}))
-
-        using_first_copy = [bucket for bucket, copy in copies.items() if copy == 0]
-        spare_copy = F.col("bucket").isin(using_first_copy).cast("int")
-        written = self._write(revised, "copy", spare_copy)
-        kept = {bucket: copy for bucket, copy in copies.items() if bucket not in at_stake}
-        if written & kept.keys():
-            raise ValueError("The revised rows have keys in buckets that were not touched.")
-        switched = {bucket: int(copies.get(bucket) == 0) for bucket in written}
-        self._commit(commit, kept | switched, batch_id)
-
-    def _buckets_of(self, rows: DataFrame) -> set[int]:
-        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
-
-    def _read_copies(self, copies: dict[int, int]) -> DataFrame:
-        return self._read([f"bucket={bucket}/copy={copy}" for bucket, copy in copies.items()])
-
-    def _last_commit(self) -> dict:
-        commits = filter(None, map(self._folder.read_note, _COMMIT_NOTES))
-        empty = {"version": 0, "batch_id": -1, "copies": []}
-        return max(commits, key=lambda commit: commit["version"], default=empty)
-
-    def _commit(self, previous: dict, copies: dict[int, int], batch_id: int | None) -> None:
-        commit = {
-            "version": previous["version"] + 1,
-            "batch_id": previous["batch_id"] if batch_id is None else batch_id,
-            "copies": sorted(copies.items()),
-        }
-        self._folder.write_note(_COMMIT_NOTES[commit["version"] % 2], commit)
-
-
-class BatchLog(_BucketedTable):
-    """A table that only grows, by numbered batches; recording a batch again replaces it."""
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._read([name for name in self._folder.names() if name.startswith("bucket=")])
-
-    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Keep ``rows`` as batch ``batch_id``; return what earlier batches put in their buckets."""
-        buckets = self._write(rows, "batch", F.lit(batch_id))
-        neighbours = self._read([f"bucket={bucket}" for bucket in buckets], "batch")
-        return neighbours.where(F.col("batch") < batch_id).drop("batch")

@@ -35,6 +35,7 @@ STAT_LINE = _record(
     player=_record(id=_ID, last_name=_TEXT, first_name=_TEXT),
     **dict.fromkeys(METRICS, _NUMBER),
 )
+GAME_OF_LINE = _record(STAT_LINE["game"])
 
 # A response page lists its items under this field and names the page after it in ``meta``.
 PAGE_ITEMS_FIELD = "data"

@@ -4,7 +4,13 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtledger.sources.archive import TABLE_SCHEMAS, read_table, table_path, useful_tasks
+from courtledger.sources.archive import (
+    TABLE_SCHEMAS,
+    read_spread,
+    read_table,
+    table_path,
+    useful_tasks,
+)
 from courtledger.workspace import new_folder
 
 FILES_PER_BATCH = 4096
@@ -22,16 +28,14 @@ def read_inbox(
 def replay(spark: SparkSession, archive: str, table: str) -> DataFrame:
     """A whole archive table as a stream of about three batches, or more if it is large.
 
-    A batch consists of whole files, so a table with too few is first cut into spans of time.
+    A batch consists of whole files, so a table with too few is first copied into smaller ones.
     """
-    rows = read_table(spark, archive, table)
-    folder, files = table_path(archive, table), len(rows.inputFiles())
-    if files < REPLAY_BATCHES:
+    rows, folder = read_table(spark, archive, table), table_path(archive, table)
+    if len(rows.inputFiles()) < REPLAY_BATCHES:
         folder = new_folder(spark, f"replay-{table}")
-        files = REPLAY_BATCHES * _files_per_batch(useful_tasks(spark, archive, table))
-        rows.repartitionByRange(files, "fetched_at").write.parquet(folder)
-    return read_inbox(spark, folder, table, _files_per_batch(files))
-
-
-def _files_per_batch(files: int) -> int:
-    return min(ceil(files / REPLAY_BATCHES), FILES_PER_BATCH)
+        rows_per_file = ceil(rows.count() / REPLAY_BATCHES / useful_tasks(spark, archive, table))
+        writer = read_spread(spark, archive, table).write
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+        rows = spark.read.schema(rows.schema).parquet(folder)
+    files_per_batch = ceil(len(rows.inputFiles()) / REPLAY_BATCHES)
+    return read_inbox(spark, folder, table, min(files_per_batch, FILES_PER_BATCH))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.clock import date_of_hour, epoch_hour, hour_of_day
 from courtledger.functions.metrics import METRICS
-from courtledger.sources.parquet_tables import BatchLog
+from courtledger.stored_tables import BatchLog
 from courtledger.streaming.job import StreamJob
 from courtledger.streaming.state import RunningSums
 

@@ -8,7 +8,7 @@ from courtledger.operators.records import flat_lines
 from courtledger.plans.ingest.upserts import upsert
 from courtledger.plans.quality.documents import document_status
 from courtledger.sources import schemas
-from courtledger.sources.parquet_tables import BatchLog, StoredTable
+from courtledger.stored_tables import BatchLog, StoredTable
 from courtledger.streaming.job import StreamJob
 from courtledger.workspace import checkpoint, measured
 

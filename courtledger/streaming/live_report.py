@@ -1,61 +1,68 @@
-"""Live leaders and the live match report. As in the batch report, every fetched row counts."""
+"""Live leaders and the live match report. As in the batch report, every fetched row counts.
+
+A line that is beaten once can never lead again, so neither job keeps any but the leading lines.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.defaults import FEATURED_TEAM_IDS
-from courtledger.operators.leaders import leaders, totals_with_leaders, with_keys
-from courtledger.operators.ranks import rank_order
+from courtledger.functions.metrics import METRICS, TOTAL_COLUMNS
+from courtledger.operators import leaders
 from courtledger.operators.records import flat_games, flat_lines
 from courtledger.operators.selection import game_ids, of_games, of_teams
 from courtledger.operators.sides import SIDE_COLUMNS, SIDE_KEYS, sides
 from courtledger.plans.report.refresh import replace_games
 from courtledger.plans.report.tables import REPORT_SCHEMA, join_report
-from courtledger.sources.parquet_tables import BatchLog, StoredTable
+from courtledger.stored_tables import StoredTable
 from courtledger.streaming.job import StreamJob
 
-_LEADERS_SCHEMA = """
-    game_id bigint, team_id bigint, metric string, player_id bigint, leader string,
-    metric_value int, player_last_name string
-"""
+_LEADING_SCHEMA = ", ".join(
+    [
+        "game_id bigint, team_id bigint",
+        "player_id bigint, player_last_name string, player_first_name string",
+        *(f"{metric} int" for metric in METRICS),
+        *(f"{flag} boolean" for flag in leaders.LEAD_FLAGS),
+    ]
+)
+_DIGEST_SCHEMA = ", ".join(
+    [
+        "kind string, team_name string, team_score string",
+        _LEADING_SCHEMA,
+        *(f"{total} bigint" for total in TOTAL_COLUMNS.values()),
+    ]
+)
 
 
 class LiveLeaders(StreamJob):
-    """The leading players per game, team and metric.
-
-    A line that is beaten once can never lead again, so the leaders are all that has to be kept.
-    """
+    """The leading players per game, team and metric."""
 
     tables = ("stat_lines",)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._leaders = StoredTable(spark, f"{folder}/leaders", _LEADERS_SCHEMA, "game_id")
+        self._leading = StoredTable(spark, f"{folder}/leaders", _LEADING_SCHEMA, "game_id")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return with_keys(flat_lines(lines))
+        return leaders.with_keys(flat_lines(lines)).drop("stat_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        contest = Window.partitionBy(*SIDE_KEYS, "metric").orderBy(*rank_order("metric_value"))
-
-        def revise(stored: DataFrame) -> DataFrame:
-            contenders = stored.unionByName(leaders(batch).select(*stored.columns))
-            placed = contenders.withColumn("place", F.rank().over(contest))
-            return placed.where("place = 1").drop("place").distinct()
-
-        self._leaders.update(batch, revise)
+        self._leading.update(batch, lambda stored: _still_leading(_together(stored, batch)))
 
     def result(self) -> DataFrame:
-        return self._leaders.read().drop("player_last_name")
+        found = leaders.leaders_by_metric(self._leading.read())
+        return found.select(*SIDE_KEYS, "metric", "player_id", "leader", "metric_value").distinct()
 
 
 class LiveMatchReport(StreamJob):
     """The match report of some teams, from a stream of games and a stream of stat lines.
 
-    Sides and lines go to one log, bucketed by game, where either can wait for the other for any
-    length of time. Each batch redoes just the games it mentions.
+    Both streams go into one digest, where a side and its lines can wait for each other for any
+    length of time. Per game and team it has a row of ``kind`` ``side`` for each distinct side, one
+    of kind ``line`` for each leading line, and one of kind ``totals``. Each batch then redoes the
+    report of just the games it mentions.
     """
 
     tables = ("games", "stat_lines")
@@ -65,22 +72,24 @@ class LiveMatchReport(StreamJob):
     ):
         super().__init__(spark, folder)
         self._team_ids = team_ids
+        self._digest = StoredTable(spark, f"{folder}/digest", _DIGEST_SCHEMA, "game_id")
         self._report = StoredTable(spark, f"{folder}/report", REPORT_SCHEMA, "game_id")
 
     def prepare(self, games: DataFrame, lines: DataFrame) -> DataFrame:
-        as_sides = sides(flat_games(games)).selectExpr(*SIDE_COLUMNS, "true AS is_side")
-        as_lines = with_keys(flat_lines(lines)).selectExpr("* EXCEPT (stat_id)", "false AS is_side")
-        return of_teams(as_sides.unionByName(as_lines, allowMissingColumns=True), self._team_ids)
+        as_sides = sides(flat_games(games)).selectExpr(*SIDE_COLUMNS, "'side' AS kind")
+        as_lines = leaders.with_keys(flat_lines(lines)).selectExpr(
+            "* EXCEPT (stat_id)",
+            "'line' AS kind",
+            *(f"bigint({metric}) AS {total}" for metric, total in TOTAL_COLUMNS.items()),
+        )
+        return of_teams(_together(as_sides, as_lines), self._team_ids)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        received = BatchLog(self._spark, f"{self._folder}/received", batch.schema, "game_id")
-        earlier = received.record(batch, batch_id)
         touched = game_ids(batch)
-        rows = of_games(earlier, touched).unionByName(batch)
-        report = join_report(
-            rows.where("is_side").select(*SIDE_COLUMNS).distinct(),
-            totals_with_leaders(rows.where("NOT is_side")),
-        )
+        self._digest.update(touched, lambda stored: _digested(_together(stored, batch)), batch_id)
+        digest = of_games(self._digest.read_buckets_of(touched), touched)
+        side_rows = digest.where("kind = 'side'").select(*SIDE_COLUMNS)
+        report = join_report(side_rows, leaders.board(digest.where("kind <> 'side'")))
         replace_games(self._report, touched, report)
 
     def result(self) -> DataFrame:
@@ -95,3 +104,18 @@ def stream_game_leaders(spark: SparkSession, archive: str) -> DataFrame:
 def stream_match_report(spark: SparkSession, archive: str) -> DataFrame:
     """The featured teams' live report after all games and stat lines have streamed in."""
     return LiveMatchReport.over_archive(spark, archive)
+
+
+def _together(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.unionByName(others, allowMissingColumns=True)
+
+
+def _still_leading(lines: DataFrame) -> DataFrame:
+    return leaders.leading_lines(lines).drop(*TOTAL_COLUMNS.values()).distinct()
+
+
+def _digested(rows: DataFrame) -> DataFrame:
+    kind = F.expr("if(kind = 'side', 'side', 'totals') AS kind")
+    sums = [F.sum(total).alias(total) for total in TOTAL_COLUMNS.values()]
+    leading = _still_leading(rows.where("kind = 'line'")).withColumn("kind", F.lit("line"))
+    return _together(rows.groupBy(kind, *SIDE_COLUMNS).agg(*sums), leading)

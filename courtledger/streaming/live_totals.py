@@ -6,7 +6,7 @@ from courtledger.functions.metrics import METRICS, TOTAL_COLUMNS
 from courtledger.operators.leaders import with_keys
 from courtledger.operators.records import flat_games, flat_lines
 from courtledger.operators.sides import SIDE_KEYS, results
-from courtledger.sources.parquet_tables import BatchLog
+from courtledger.stored_tables import BatchLog
 from courtledger.streaming.job import StreamJob
 from courtledger.streaming.state import RunningSums, signed_changes
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtledger.operators.records import latest
-from courtledger.sources.parquet_tables import BatchLog, StoredTable
+from courtledger.stored_tables import BatchLog, StoredTable
 from courtledger.workspace import checkpoint
 
 

@@ -6,7 +6,7 @@ from courtledger.plans.ingest import backfill, extraction, files, pages, upserts
 from courtledger.plans.ingest import crosscheck_sql as ingest_sql
 from courtledger.plans.players import crosscheck_sql as players_sql
 from courtledger.plans.players import directory, distributions, history, totals
-from courtledger.plans.quality import consistency, documents, report_audits, validation
+from courtledger.plans.quality import consistency, deliveries, documents, report_audits, validation
 from courtledger.plans.quality import crosscheck_sql as quality_sql
 from courtledger.plans.report import crosscheck_sql as report_sql
 from courtledger.plans.report import publish, refresh, sql_views, tables
@@ -25,6 +25,7 @@ STATEMENTS = {
     publish.match_report_csv_read_back: report_sql.FEATURED_REPORT_READ_BACK,
     publish.match_report_preview: report_sql.REPORT_PREVIEW,
     refresh.match_report_incremental_refresh: report_sql.REFRESHED_REPORT,
+    refresh.match_report_changes: report_sql.REPORT_CHANGES,
     sql_views.sql_match_report: report_sql.ALL_TEAMS_REPORT_WITH_STRICT_LABELS,
     tables.corrected_match_report: report_sql.CORRECTED_REPORT,
     tables.game_sides: report_sql.GAME_SIDES,
@@ -50,9 +51,14 @@ STATEMENTS = {
     validation.stat_lines_validation: quality_sql.LINE_RULE_BREACHES,
     report_audits.report_coverage_gaps: quality_sql.COVERAGE_GAPS,
     report_audits.report_fanout_audit: quality_sql.REPORT_FANOUT,
+    report_audits.report_overcount: quality_sql.REPORT_OVERCOUNT,
     report_audits.leader_label_differences: quality_sql.LABEL_DIFFERENCES,
     consistency.score_reconciliation: quality_sql.SCORE_RECONCILIATION,
     consistency.stat_line_corrections: quality_sql.METRIC_REVISIONS,
+    consistency.duplicate_player_lines: quality_sql.DOUBLE_ENTRIES,
+    deliveries.game_settling_delays: quality_sql.SETTLING_DELAYS,
+    deliveries.game_result_changes: quality_sql.RESULT_CHANGES,
+    deliveries.landed_run_coverage: quality_sql.RUN_COVERAGE,
     standings.season_standings: teams_sql.STANDINGS,
     standings.head_to_head_records: teams_sql.HEAD_TO_HEAD,
     standings.home_away_splits: teams_sql.VENUE_SPLITS,
@@ -84,6 +90,10 @@ JOBS_THAT_SPREAD_CROWDED_KEYS = [
     tables.leader_board,
     report_audits.report_fanout_audit,
     consistency.stat_line_corrections,
+    deliveries.game_result_changes,
+    pages.page_chain_resume_points,
+    sql_views.sql_match_report,
+    live_report.stream_match_report,
     standings.season_standings,
     standings.team_streaks,
     totals.player_leader_counts,
