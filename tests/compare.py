@@ -1,7 +1,9 @@
 """Comparing results as bags of rows, with each other or with DuckDB."""
 
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -23,6 +25,13 @@ def bag(*expected: tuple) -> Counter:
     return Counter(expected)
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain`` prints for ``result``."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def run_duckdb(sql: str, archive: str) -> pa.Table:
     """The result of ``sql`` over the archive's tables."""
     with duckdb.connect() as connection:
@@ -50,6 +59,8 @@ def _comparable(value):
         return float(f"{value:.11g}")
     if isinstance(value, list):
         return tuple(value)
+    if isinstance(value, dict):
+        return tuple(value.items())
     if isinstance(value, datetime):
         return value.replace(tzinfo=None) - value.utcoffset() if value.tzinfo else value
     return value

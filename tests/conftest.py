@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import SparkSession
 
 from courtledger.operators.skew import CROWDED_SETTING
+from courtledger.stored_tables import BLOCK_SETTING, BUCKETS_SETTING
 from tests.awkward import awkward_tables
 from tests.feed import write_archive
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -69,6 +71,13 @@ def settings(spark):
     return lambda values: _settings(spark, values)
 
 
+@pytest.fixture
+def small_blocks(settings):
+    """Spread even the few ids of a test over several buckets of a stored table."""
+    with settings({BUCKETS_SETTING: "3", BLOCK_SETTING: "16"}):
+        yield
+
+
 @pytest.fixture
 def crowded(settings):
     """Make groups of more than three rows crowded, and keep their small slices from merging."""
