@@ -236,7 +236,7 @@ _COMMANDS = {
                 "--layout",
                 "how the files hold their items",
                 choices=[layout.value for layout in Layout],
-                default=Layout.ARRAYS.value,
+                default=Layout.MIXED.value,
             ),
             _option("--team-ids", "teams to cover", type=int, nargs="+", default=FEATURED_TEAM_IDS),
             _option("--all-teams", "cover every team instead", action="store_true"),

@@ -18,6 +18,8 @@ from courtledger.workspace import checkpoint, measured
 # A career starts from the league's mean, and a season from the career's, with these weights.
 _CAREER_PRIOR_GAMES = 1.0
 _SEASON_PRIOR_GAMES = 5.0
+# More points than this are an entry error, and a single one must not move every forecast.
+_MOST_POINTS = 100
 _FEATURES = ["career", "recent"]
 _REGULARISATION = 0.001
 
@@ -29,23 +31,24 @@ def forecast_points(games: DataFrame, lines: DataFrame, season: int = FORECAST_S
     expected to score like the league.
     """
     scored = current_lines(lines).select("stat_id", "game_id", "player_id", "pts").dropna()
+    credible = F.least(F.greatest("pts", F.lit(0)), F.lit(_MOST_POINTS))
     is_training = F.col("season") < season
     dated, seen = measured(
         checkpoint,
-        with_game_facts(scored, games, "season", "game_date"),
-        mean=F.avg(F.when(is_training, F.col("pts"))),
-        spread=F.stddev_pop(F.when(is_training, F.col("pts"))),
+        with_game_facts(scored, games, "season", "game_date").withColumn("label", credible),
+        mean=F.avg(F.when(is_training, F.col("label"))),
+        spread=F.stddev_pop(F.when(is_training, F.col("label"))),
     )
-    career = shrunk_mean("pts", "ever", seen["mean"] or 0.0, _CAREER_PRIOR_GAMES)
-    recent = shrunk_mean("pts", "recent", career, _SEASON_PRIOR_GAMES)
-    pasts = sums_before_each_day(dated, "player_id", ["pts"]).select(
+    career = shrunk_mean("label", "ever", seen["mean"] or 0.0, _CAREER_PRIOR_GAMES)
+    recent = shrunk_mean("label", "recent", career, _SEASON_PRIOR_GAMES)
+    pasts = sums_before_each_day(dated, "player_id", ["label"]).select(
         "player_id", "game_date", career.alias("career"), recent.alias("recent")
     )
     examples = checkpoint(dated.join(pasts, ["player_id", "game_date"]))
 
     if seen["spread"]:
         training = examples.where(is_training).withColumn("features", feature_vector(_FEATURES))
-        regression = LinearRegression(labelCol="pts", regParam=_REGULARISATION, solver="normal")
+        regression = LinearRegression(regParam=_REGULARISATION, solver="normal")
         forecast = linear_score(regression.fit(training), _FEATURES)
     else:
         forecast = F.col("recent")

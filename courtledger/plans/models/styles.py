@@ -33,11 +33,10 @@ def cluster_styles(lines: DataFrame, styles: int = STYLES, min_lines: int = MIN_
     players, overall = measured(
         checkpoint,
         means.where(F.col("lines") >= min_lines).drop("lines"),
-        players=F.count("*"),
         **{f"centre_{name}": F.avg(name) for name in _MEANS},
         **{f"spread_{name}": F.stddev_pop(name) for name in _MEANS},
     )
-    if not overall["players"]:
+    if not any(overall[f"spread_{name}"] for name in _MEANS):
         return players.withColumn("style", F.lit(0))
 
     def standardised(name: str) -> Column:

@@ -24,6 +24,9 @@ class Layout(str, Enum):
     INDENTED = "indented"
     """One array of objects per file, over any number of lines."""
 
+    MIXED = "mixed"
+    """An object or an array of objects on each line, for folders of unknown origin."""
+
 
 def read_json(
     spark: SparkSession, folder: str, schema: StructType, layout: Layout = Layout.LINES
@@ -31,8 +34,10 @@ def read_json(
     """One row per item of the JSON files in ``folder``; an unreadable array gives no row."""
     if layout == Layout.LINES:
         return spark.read.schema(schema).options(**_EXACT_TIMESTAMPS).json(folder)
-    arrays = spark.read.text(folder, wholetext=layout == Layout.INDENTED)
-    return arrays.select(F.inline(json_text.items(F.col("value"), schema)))
+    texts, array = spark.read.text(folder, wholetext=layout == Layout.INDENTED), F.col("value")
+    if layout == Layout.MIXED:
+        array = F.expr("if(startswith(ltrim(value), '{'), '[' || value || ']', value)")
+    return texts.select(F.inline(json_text.items(array, schema)))
 
 
 def as_json_line(*columns: str) -> Column:
