@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. Master and resources come from Spark's own settings."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -299,6 +300,7 @@ def build_parser() -> argparse.ArgumentParser:
         for add_to in options:
             add_to(command)
         command.add_argument("--out", required=True, help="the job's output folder")
+        command.add_argument("--spark-ui", action="store_true", help="serve Spark's web page")
         command.set_defaults(run=run)
     return parser
 
@@ -306,7 +308,16 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, or in the process's arguments."""
     args = build_parser().parse_args(argv)
-    builder = SparkSession.builder.appName(f"courtledger {args.command}")
-    # Lets Spark drop each checkpoint of this run as soon as nothing refers to it any more.
-    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    args.run(SparkSession.getActiveSession() or builder.getOrCreate(), args)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("courtledger").setLevel(logging.INFO)
+    args.run(SparkSession.getActiveSession() or _new_session(args), args)
+
+
+def _new_session(args: Arguments) -> SparkSession:
+    return (
+        SparkSession.builder.appName(f"courtledger {args.command}")
+        .config("spark.ui.enabled", args.spark_ui)
+        # Lets Spark drop each checkpoint of this run as soon as nothing refers to it any more.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+        .getOrCreate()
+    )

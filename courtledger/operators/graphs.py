@@ -13,8 +13,8 @@ from courtledger.workspace import checkpoint, cut_after, measured
 # Walking inside one row takes time in the square of a chain's length, so it suits only short ones.
 _SHORT_CHAIN = 2_000
 
-# While the hashes stay the same, a hub that has merged is the lowest of all its neighbours and takes
-# them in at once. Drawing new ones now and then keeps an unlucky order from lasting.
+# While the hashes stay the same, a hub that has merged is the lowest of all its neighbours and
+# takes them in at once. Drawing new ones now and then keeps an unlucky order from lasting.
 _PASSES_PER_ORDER = 4
 
 

@@ -50,15 +50,16 @@ def mark_leaders(lines: DataFrame, sized_by: DataFrame | None = None) -> DataFra
 
 def leading_lines(lines: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """Like ``mark_leaders``, but only the lines that lead a metric; repeats may still be there."""
-    highest_in_any = " OR ".join(f"highest_{metric}" for metric in METRICS)
-    leads_any = " OR ".join(LEAD_FLAGS)
+    return _split(lines, sized_by).apply(leading_in_groups)
 
-    def keep_leading(rows: DataFrame, crowded: bool) -> DataFrame:
-        if crowded:
-            return _mark_in_place(rows).where(leads_any).distinct()
-        return _break_ties(_mark_highest(rows).where(highest_in_any)).where(leads_any)
 
-    return _split(lines, sized_by).apply(keep_leading)
+def leading_in_groups(lines: DataFrame, crowded: bool) -> DataFrame:
+    """``leading_lines`` for lines whose groups are known to be all ordinary or all crowded."""
+    leads_any = " OR ".join(LEAD_FLAGS)
+    if crowded:
+        return _mark_in_place(lines).where(leads_any).distinct()
+    highest_in_any = " OR ".join(f"highest_{metric}" for metric in METRICS)
+    return _break_ties(_mark_highest(lines).where(highest_in_any)).where(leads_any)
 
 
 def leaders_by_metric(leading: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Solving a large sparse system of linear equations with joins and aggregations."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from courtledger.workspace import cut_after, measured
 _MAX_STEPS = 10_000
 _STATE = ("diagonal", "solution", "residual", "direction", "direction_image")
 
+_log = logging.getLogger(__name__)
+
 
 def solve_symmetric(
     equations: DataFrame, couplings: DataFrame, keys: Sequence[str], tolerance: float
@@ -43,6 +46,7 @@ def solve_symmetric(
     last_error, stride = float("inf"), 1.0
     for step in range(_MAX_STEPS):
         state, now = measured(cut_after(step), _with_image(state, couplings, keys), **measures)
+        _log.info("After %d steps no equation is off by more than %g", step, now["worst"])
         if now["worst"] <= tolerance:
             return state.select(*keys, "node", "solution")
         momentum = now["error"] / last_error

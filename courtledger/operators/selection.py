@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.operators.joins import broadcast_if_small, join_null_safe
 from courtledger.operators.records import VENUES
-from courtledger.operators.joins import broadcast_if_small
 
 
 def of_teams(rows: DataFrame, team_ids: Sequence[int] | None) -> DataFrame:
@@ -47,5 +47,7 @@ def game_ids(*frames: DataFrame) -> DataFrame:
 
 
 def of_games(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``game_id`` is among ``ids``, each as often as it was given."""
-    return rows.join(ids, "game_id", "left_semi").select(*rows.columns)
+    """The rows of the games that ``game_ids`` found, each as often as it was given."""
+    # The ids hold no null. Joining as if they might keeps later steps from relying on this join's
+    # partitions, which leaves adaptive execution free to split those of a crowded game.
+    return join_null_safe(rows, ids, ["game_id"], "left_semi")

@@ -5,6 +5,7 @@ task. The operators therefore look for crowded groups first, use windows on the
 send only the crowded ones down a path that spreads them. Both paths give the same rows.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -20,6 +21,8 @@ CROWDED_GROUP_ROWS = 100_000
 # Sizes are estimated from this many rows of a group at the limit, which is good to about a tenth.
 _ROWS_PER_ESTIMATE = 100
 
+_log = logging.getLogger(__name__)
+
 Step = Callable[[DataFrame, bool], DataFrame]
 
 
@@ -57,6 +60,7 @@ def split_crowded(
     crowded_keys, found = measured(checkpoint, estimated, size=bytes_in_memory(estimated))
     if not found["size"]:
         return SplitRows(rows, None)
+    _log.info("Spreading the groups of %s that have more than about %d rows", keys, limit)
     if sized_by is not None:
         rows = checkpoint(rows)
     crowded_keys = broadcast_within_limit(crowded_keys, found["size"])

@@ -21,7 +21,8 @@ DIRECTORY = f"""{WITH_RECORDS},
 
 SEASON_TOTALS = f"""{WITH_RECORDS},
     appearances AS (
-        SELECT season, player_id, game_id, {each_metric("sum(coalesce({m}, 0))::BIGINT AS game_{m}")},
+        SELECT season, player_id, game_id,
+            {each_metric("sum(coalesce({m}, 0))::BIGINT AS game_{m}")},
             {each_metric("(game_{m} >= 10)::INT", " + ")} AS doubles
         FROM placed_lines
         WHERE season IS NOT NULL AND player_id IS NOT NULL
@@ -77,8 +78,10 @@ RECENT_FORM = f"""{WITH_RECORDS},
 TEAM_SPELLS = f"""{WITH_RECORDS},
     numbered AS (
         SELECT *,
-            row_number() OVER (PARTITION BY player_id ORDER BY game_date, game_id, team_id) AS overall,
-            row_number() OVER (PARTITION BY player_id, team_id ORDER BY game_date, game_id) AS in_team
+            row_number() OVER (PARTITION BY player_id ORDER BY game_date, game_id, team_id)
+                AS overall,
+            row_number() OVER (PARTITION BY player_id, team_id ORDER BY game_date, game_id)
+                AS in_team
         FROM (SELECT DISTINCT player_id, team_id, game_id, game_date FROM placed_lines)
         WHERE player_id IS NOT NULL AND team_id IS NOT NULL AND game_date IS NOT NULL
     ),

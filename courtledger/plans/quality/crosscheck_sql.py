@@ -22,8 +22,9 @@ FIELD_INVENTORY = f"""{WITH_DOCUMENTS},
     own AS (
         SELECT source, page_id, item_index, fetched_at, member.key AS field, member.value,
             member.type
-        FROM (FROM team_pages_items UNION ALL FROM game_pages_items UNION ALL FROM stat_pages_items),
-            json_each(item) AS member
+        FROM (
+            FROM team_pages_items UNION ALL FROM game_pages_items UNION ALL FROM stat_pages_items
+        ), json_each(item) AS member
     ),
     own_and_inner AS (
         SELECT source, page_id, item_index, fetched_at, field, type FROM own
@@ -94,7 +95,8 @@ COVERAGE_GAPS = f"""{WITH_RECORDS},
         line_rows, lost_pts
     FROM listed ANTI JOIN played USING (game_id, team_id)
     UNION ALL
-    SELECT game_id, team_id, 'no_lines', 0, NULL FROM played ANTI JOIN listed USING (game_id, team_id)
+    SELECT game_id, team_id, 'no_lines', 0, NULL
+    FROM played ANTI JOIN listed USING (game_id, team_id)
 """
 
 REPORT_FANOUT = f"""{WITH_RECORDS},
@@ -114,12 +116,14 @@ REPORT_FANOUT = f"""{WITH_RECORDS},
 LABEL_DIFFERENCES = f"""{WITH_RECORDS}
     SELECT DISTINCT game_id, team_id, metric, player_id, leader AS label
     FROM {LEADERS}
-    WHERE game_id IS NOT NULL AND leader IS DISTINCT FROM player_first_name || ' ' || player_last_name
+    WHERE game_id IS NOT NULL
+        AND leader IS DISTINCT FROM player_first_name || ' ' || player_last_name
 """
 
 SCORE_RECONCILIATION = f"""{WITH_RECORDS},
     scores AS (
-        SELECT game_id, venue, team_id, if(venue = 'home', home_points, visitor_points) AS team_score
+        SELECT game_id, venue, team_id,
+            if(venue = 'home', home_points, visitor_points) AS team_score
         FROM {sides_of("current_games")}
     ),
     points AS (

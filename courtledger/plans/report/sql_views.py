@@ -22,8 +22,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.functions.metrics import METRICS
-from courtledger.operators.leaders import leading_lines
-from courtledger.operators.ranks import rank_players
+from courtledger.operators.leaders import leading_in_groups
+from courtledger.operators.ranks import rank_groups
+from courtledger.operators.sides import SIDE_KEYS
+from courtledger.operators.skew import split_crowded
 from courtledger.plans.report.tables import Keep, ReportTables, keep_lazy, read_flat_feed
 from courtledger.workspace import checkpoint
 
@@ -84,9 +86,10 @@ def register_views(
     sides = view("selected_sides", keep(spark.sql(_SELECTED_SIDES.format(is_selected=is_selected))))
     stats = view("selected_stats", keep(spark.sql(_SELECTED_STATS.format(is_selected=is_selected))))
     view("team_totals", spark.sql(_TEAM_TOTALS))
-    view("player_ranks", rank_players(stats))
+    by_size = split_crowded(stats, SIDE_KEYS)
+    view("player_ranks", by_size.apply(rank_groups))
     # Ranking every line four times would cost far more than finding only those that come first.
-    view("leading_stats", checkpoint(leading_lines(stats).distinct()))
+    view("leading_stats", checkpoint(by_size.apply(leading_in_groups).distinct()))
     for metric in METRICS:
         view(f"top_{metric}", spark.sql(_TOP.format(metric=metric)))
     board = view("team_board", keep(spark.sql(_TEAM_BOARD)))

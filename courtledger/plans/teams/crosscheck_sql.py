@@ -81,7 +81,9 @@ SEASON_REPORT = f"""{WITH_RECORDS},
         FROM counted WHERE player_id IS NOT NULL GROUP BY ALL
     )
     SELECT *
-    FROM (SELECT season, team_id, count(DISTINCT game_id) AS games, {TOTALS} FROM counted GROUP BY ALL)
+    FROM (
+        SELECT season, team_id, count(DISTINCT game_id) AS games, {TOTALS} FROM counted GROUP BY ALL
+    )
     LEFT JOIN (SELECT season, team_id, {_SEASON_LEADERS} FROM players GROUP BY season, team_id)
         USING (season, team_id)
 """
@@ -90,7 +92,8 @@ SCHEDULE_GROUPS = f"""{WITH_RECORDS},
     links AS MATERIALIZED (
         SELECT DISTINCT season, team_id,
             if(venue = 'home', visitor_team_id, home_team_id) AS opponent_id
-        FROM {sides_of("current_games")} WHERE season IS NOT NULL AND home_team_id <> visitor_team_id
+        FROM {sides_of("current_games")}
+        WHERE season IS NOT NULL AND home_team_id <> visitor_team_id
     ),
     reached AS (
         SELECT season, team_id AS origin, team_id FROM links

@@ -152,7 +152,9 @@ WITH_DOCUMENTS = f"""
     {_documents("stat_pages", "$.data")},
     {_documents("game_files", "$")},
     {_documents("stat_files", "$")},
-    read_pages AS (FROM read_team_pages UNION ALL FROM read_game_pages UNION ALL FROM read_stat_pages),
+    read_pages AS (
+        FROM read_team_pages UNION ALL FROM read_game_pages UNION ALL FROM read_stat_pages
+    ),
     page_games AS ({_game_items("game_pages")}),
     file_games AS ({_game_items("game_files")}),
     page_lines AS ({_stat_items("stat_pages")}),

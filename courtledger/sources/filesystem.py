@@ -60,9 +60,5 @@ class Folder:
         if not self._system.rename(self._inside(name), self._inside(new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
 
-    def remove(self, name: str) -> None:
-        """Remove a file or folder inside, which the caller must have made itself."""
-        self._system.delete(self._inside(name), True)
-
     def _inside(self, name: str):
         return self._to_path(f"{self.path}/{name}")

@@ -6,8 +6,9 @@ grow with time, so recent records touch few buckets however large the table is.
 have one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Collection
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,16 @@ _BLOCK_IDS_PER_BUCKET = 8192
 _LAYOUT_NOTE = "_layout.json"
 _COMMIT_NOTES = ("_commit-even.json", "_commit-odd.json")
 
+_log = logging.getLogger(__name__)
+
+
+class _Commit(NamedTuple):
+    """A state of a table: the last numbered batch in it, and the copy in use of each bucket."""
+
+    version: int
+    batch_id: int
+    copies: dict[int, int]
+
 
 class _BucketedTable:
     """A table whose rows lie in the bucket of the block of ids that holds their ``key``.
@@ -119,7 +130,7 @@ class StoredTable(_BucketedTable):
 
     def read(self) -> DataFrame:
         """All rows as of the last commit. The frame stays readable during one further update."""
-        return self._read_copies(dict(self._last_commit()["copies"]))
+        return self._read_copies(self._last_commit().copies)
 
     def read_buckets_of(self, rows: DataFrame) -> DataFrame:
         """Like ``read``, but only the buckets that hold the keys of ``rows``."""
@@ -128,7 +139,7 @@ class StoredTable(_BucketedTable):
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         commit = self._last_commit()
-        self._rewrite(commit, dict(commit["copies"]), rows, commit["batch_id"])
+        self._rewrite(commit, commit.copies, rows, commit.batch_id)
 
     def update(
         self,
@@ -144,39 +155,43 @@ class StoredTable(_BucketedTable):
         """
         commit = self._last_commit()
         if batch_id is None:
-            batch_id = commit["batch_id"]
-        elif batch_id <= commit["batch_id"]:
+            batch_id = commit.batch_id
+        elif batch_id <= commit.batch_id:
+            _log.info("%s already holds batch %d", self._folder.path, batch_id)
             return
         at_stake = self._copies_of(touched, commit)
         self._rewrite(commit, at_stake, revise(self._read_copies(at_stake)), batch_id)
 
     def _rewrite(
-        self, previous: dict, at_stake: Collection[int], rows: DataFrame, batch_id: int
+        self, previous: _Commit, at_stake: Collection[int], rows: DataFrame, batch_id: int
     ) -> None:
-        copies = dict(previous["copies"])
+        copies = previous.copies
         using_first_copy = [bucket for bucket, copy in copies.items() if copy == 0]
         written, _ = self._write(rows, "copy", F.col("bucket").isin(using_first_copy).cast("int"))
         kept = {bucket: copy for bucket, copy in copies.items() if bucket not in at_stake}
         if written & kept.keys():
             raise ValueError("The revised rows have keys in buckets that were not touched.")
         switched = {bucket: int(copies.get(bucket) == 0) for bucket in written}
-        version, in_use = previous["version"] + 1, sorted((kept | switched).items())
-        commit = {"version": version, "batch_id": batch_id, "copies": in_use}
-        self._folder.write_note(_COMMIT_NOTES[version % 2], commit)
+        commit = _Commit(previous.version + 1, batch_id, kept | switched)
+        self._folder.write_note(_COMMIT_NOTES[commit.version % 2], commit._asdict())
+        _log.info("%s: wrote %d buckets and kept %d", self._folder.path, len(written), len(kept))
 
-    def _copies_of(self, rows: DataFrame, commit: dict) -> dict[int, int]:
-        if not commit["copies"]:
+    def _copies_of(self, rows: DataFrame, commit: _Commit) -> dict[int, int]:
+        if not commit.copies:
             return {}
         buckets = {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
-        return {bucket: copy for bucket, copy in commit["copies"] if bucket in buckets}
+        return {bucket: copy for bucket, copy in commit.copies.items() if bucket in buckets}
 
     def _read_copies(self, copies: dict[int, int]) -> DataFrame:
         return self._read([f"bucket={bucket}/copy={copy}" for bucket, copy in copies.items()])
 
-    def _last_commit(self) -> dict:
-        commits = filter(None, map(self._folder.read_note, _COMMIT_NOTES))
-        empty = {"version": 0, "batch_id": -1, "copies": []}
-        return max(commits, key=lambda commit: commit["version"], default=empty)
+    def _last_commit(self) -> _Commit:
+        notes = [note for note in map(self._folder.read_note, _COMMIT_NOTES) if note]
+        if not notes:
+            return _Commit(version=0, batch_id=-1, copies={})
+        last = max(notes, key=lambda note: note["version"])
+        copies = {int(bucket): copy for bucket, copy in last["copies"].items()}
+        return _Commit(last["version"], last["batch_id"], copies)
 
 
 class BatchLog(_BucketedTable):
@@ -193,7 +208,9 @@ class BatchLog(_BucketedTable):
         history. A batch too large for that gets all earlier rows of its buckets.
         """
         buckets, key_bytes = self._write(rows, "batch", F.lit(batch_id))
-        neighbours = self._read([f"bucket={bucket}" for bucket in buckets if batch_id], "batch")
+        if batch_id == 0:
+            return self._read([])
+        neighbours = self._read([f"bucket={bucket}" for bucket in buckets], "batch")
         earlier = neighbours.where(F.col("batch") < batch_id)
         if may_broadcast(self._spark, key_bytes):
             earlier = earlier.join(F.broadcast(rows.select(self.key)), self.key, "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from courtledger.streaming.inbox import replay
-from courtledger.workspace import new_folder, scratch_scope
+from courtledger.workspace import new_folder
 
 
 class StreamJob(ABC):
@@ -38,7 +38,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new input at every ``interval``; without one, stop when there is none left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.foreachBatch(self._run_batch)
+        writer = self.prepare(*streams).writeStream.foreachBatch(self.apply)
         return writer.trigger(**trigger).start(checkpointLocation=f"{self._folder}/progress")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -51,7 +51,3 @@ class StreamJob(ABC):
         """The result of a new job after the whole archive has streamed through it."""
         job = cls(spark, new_folder(spark, cls.__name__))
         return job.catch_up(*(replay(spark, archive, table) for table in cls.tables))
-
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self._spark):
-            self.apply(batch, batch_id)

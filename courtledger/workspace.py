@@ -1,21 +1,18 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from contextvars import ContextVar
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from courtledger.sources.filesystem import Folder
-
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _STEPS_BETWEEN_TABLES = 7
 
-_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_log = logging.getLogger(__name__)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{_unique_name(purpose)}"
+    folder = f"{shared_folder(spark)}/courtledger-{purpose}-{uuid.uuid4().hex}"
+    _log.info("Writing to %s", folder)
+    return folder
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -44,10 +43,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def scratch_table(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``frame`` once as Parquet, for readers that want only some columns or partitions."""
-    spark = frame.sparkSession
-    folder = f"{_scratch_folder.get() or shared_folder(spark)}/{_unique_name('scratch')}"
+    folder = new_folder(frame.sparkSession, "scratch")
     frame.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
 def cut_after(step: int) -> Callable[[DataFrame], DataFrame]:
@@ -60,21 +58,6 @@ def cut_after(step: int) -> Callable[[DataFrame], DataFrame]:
     return scratch_table if (step + 1) % _STEPS_BETWEEN_TABLES == 0 else checkpoint
 
 
-@contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Put the scratch tables of a block into a new folder, and remove that when the block ends.
-
-    Whatever the block computes must therefore be written out before it ends.
-    """
-    shared, name = Folder(spark, shared_folder(spark)), _unique_name("scope")
-    token = _scratch_folder.set(f"{shared.path}/{name}")
-    try:
-        yield
-    finally:
-        _scratch_folder.reset(token)
-        shared.remove(name)
-
-
 def measured[T](
     compute: Callable[[DataFrame], T], frame: DataFrame, /, **measures: Column
 ) -> tuple[T, dict[str, Any]]:
@@ -82,7 +65,3 @@ def measured[T](
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return compute(frame.observe(observation, *named)), observation.get
-
-
-def _unique_name(purpose: str) -> str:
-    return f"courtledger-{purpose}-{uuid.uuid4().hex}"

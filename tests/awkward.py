@@ -15,7 +15,7 @@ _TEAM_IDS = [1, 14, 17, 24, 2, 3, -5, _BIG, 99]
 _GAME_IDS = [*range(1, 110), _BIG, -1]
 _BAD_NUMBERS = [None, "", "TBD", "88 (OT)", "1.0", "1e1", "\t14", "14\n", "1 4", "١٤", "9" * 25]
 _NAMES = [
-    *(None, None, "", " ", "Berg", "Berg", "Berg", "berg", " Berg ", "Ås", "Ås"),
+    *(None, None, "", " ", "Berg", "Berg", "Berg", "berg", " Berg ", "Ås", "A\u030as"),
     *("Ａ", "\U00020000", 'a;b,"c"', "back\\slash\\", "x][y", "two\nlines", "cr\r\nlf", '"{'),
 ]
 
@@ -25,7 +25,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     draw = random.Random(seed)
     games = _versions(draw, _GAME_IDS, _game)
     lines = _versions(draw, [*range(1, 700), *range(_BIG, _BIG + 9**7, 9**6), -3], _line)
-    names = [*FEATURED_TEAM_NAMES, FEATURED_TEAM_NAMES[0], FEATURED_TEAM_NAMES[1] + " ", None, "Berg"]
+    names = [*FEATURED_TEAM_NAMES]
+    names += [names[0], names[1] + " ", None, "Berg"]
     teams = [{"id": team_id, "full_name": name} for team_id, name in zip(_TEAM_IDS, names)]
     team_items = [*teams, *teams[:2], {"id": "3", "full_name": names[0]}, {"full_name": names[0]}]
     game_items = [_spoil_game(draw, item(row)) for row in games]
@@ -47,7 +48,8 @@ def _versions(draw, ids, make):
     for record_id in ids:
         for hour in draw.sample(range(0, 4000, 37), draw.choice([1, 1, 1, 2, 2, 7])):
             fetched_at = at(hour) + timedelta(microseconds=draw.randrange(3_600_000_000))
-            rows += [make(draw) | {"id": record_id, "fetched_at": fetched_at}] * draw.choice([1, 1, 2])
+            version = make(draw) | {"id": record_id, "fetched_at": fetched_at}
+            rows += [version] * draw.choice([1, 1, 2])
     draw.shuffle(rows)
     return rows
 

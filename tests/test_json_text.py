@@ -91,7 +91,7 @@ def test_only_standard_json_is_valid(spark, field):
 
 
 def test_lenient_dialects_are_not_valid(spark):
-    texts = [None, "", "NaN", "[Infinity]", "['a']", "{a: 1}", "[01]", "[1] // one", '["\t"]', "1,2"]
+    texts = [None, "", "NaN", "[Infinity]", "['a']", "{a: 1}", "[01]", "[1] // 1", '["\t"]', "1,2"]
     assert not any(is_valid for _, is_valid in _evaluated(spark, texts, json_text.is_valid))
 
 
@@ -124,4 +124,4 @@ def test_inventory_lists_two_levels_of_fields(spark):
 
     pages = table(spark, "stat_pages", [page(at, body=text) for at, text in enumerate(texts)])
     found = field_inventory(pages.withColumn("source", F.lit("stat_pages")))
-    assert rows(found, "field", "json_type", "items") == bag(*((*k, n) for k, n in expected.items()))
+    assert {(row.field, row.json_type): row["items"] for row in found.collect()} == expected

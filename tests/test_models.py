@@ -142,7 +142,8 @@ def test_planted_entry_errors_are_flagged_but_a_great_game_is_not(spark):
     games[3]["home_team_score"] = str(int(games[3]["home_team_score"]) + 80 - lines[30]["pts"])
     lines[30] |= {"pts": 80}
 
-    found = anomalies.suspect_values(table(spark, "games", games), table(spark, "stat_lines", lines))
+    given = table(spark, "games", games), table(spark, "stat_lines", lines)
+    found = anomalies.suspect_values(*given)
     assert rows(found, "stat_id", "metric", "reason", "tops_team") == bag(
         (0, "reb", "implausible", True),
         (10, "pts", "exceeds_score", True),

@@ -21,7 +21,7 @@ READINGS = {
         **dict.fromkeys([None, "2023-02-29", "2023-1-5", "2023-11-05T10", "2023", "0000-01-01"]),
     },
     text.bare_name: {
-        **dict.fromkeys(["Åsa-Lé", " ASA LE ", "Åsalé", "asa'le"], "asale"),
+        **dict.fromkeys(["Åsa-Lé", " ASA LE ", "A\u030asale\u0301", "asa'le"], "asale"),
         **{"Ёлка": "елка", "李": "李", None: "", " - ": ""},
     },
 }

@@ -8,15 +8,10 @@ import pytest
 from courtledger import workspace
 
 
-def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
-    shared = spark.conf.get(workspace.SHARED_FOLDER_SETTING)
-    lasting = workspace.scratch_table(spark.range(3))
-    with workspace.scratch_scope(spark):
-        written = workspace.scratch_table(spark.range(3)).inputFiles()
-        files = [Path(name.removeprefix("file://")) for name in written]
-        assert files and all(file.is_relative_to(shared) and file.exists() for file in files)
-    assert not any(file.exists() for file in files)
-    assert lasting.count() == 3
+def test_scratch_tables_lie_in_the_shared_folder(spark):
+    shared = Path(spark.conf.get(workspace.SHARED_FOLDER_SETTING)).as_uri()
+    files = workspace.scratch_table(spark.range(3)).inputFiles()
+    assert files and all(file.startswith(shared) for file in files)
 
 
 def test_checkpoints_lie_in_the_shared_folder(spark):
