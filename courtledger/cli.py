@@ -11,7 +11,7 @@ from courtledger.plans.ingest import backfill, extraction, files, pages, upserts
 from courtledger.plans.models import anomalies, home_win, identities, points_forecast, styles
 from courtledger.plans.players import directory, distributions, history, totals
 from courtledger.plans.quality import consistency, deliveries, documents, report_audits, validation
-from courtledger.plans.report import publish, refresh, tables
+from courtledger.plans.report import publish, refresh, sql_views, tables
 from courtledger.plans.teams import elo, schedule, standings, strength, summaries
 from courtledger.sources.archive import (
     FILE_TABLES,
@@ -20,8 +20,8 @@ from courtledger.sources.archive import (
     read_table,
     read_tables,
 )
-from courtledger.sources.csv_files import SEPARATOR
-from courtledger.sources.json_files import Layout
+from courtledger.sources.csv_files import SEPARATOR, write_csv
+from courtledger.sources.json_files import Layout, read_responses
 from courtledger.sources.parquet_tables import replace_table
 from courtledger.streaming import live_health, live_pages, live_report, live_totals
 from courtledger.streaming.inbox import FILES_PER_BATCH, read_inbox
@@ -96,7 +96,10 @@ STREAM_JOBS = {
 
 def _extract(spark: SparkSession, args: Arguments) -> None:
     """Land one season of some teams from raw pages as JSON lines."""
-    page_tables = read_tables(spark, args.archive, *PAGE_TABLES)
+    if args.saved_responses:
+        page_tables = [read_responses(spark, f"{args.archive}/{name}") for name in PAGE_TABLES]
+    else:
+        page_tables = read_tables(spark, args.archive, *PAGE_TABLES)
     extraction.extract_feed(*page_tables, extraction.LandedFeed(args.out), args.teams, args.season)
 
 
@@ -191,6 +194,12 @@ def _table(spark: SparkSession, args: Arguments) -> None:
     replace_table(TABLE_JOBS[args.job](spark, args.archive), args.out)
 
 
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a query over the report's SQL views, such as player_ranks, and write it as CSV."""
+    sql_views.register_views(*tables.read_flat_feed(spark, args.archive), args.team_ids)
+    write_csv(spark.sql(args.query), args.out, **_csv_settings(args))
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a live table current from the Parquet files that arrive in INBOX/<table>."""
     job = STREAM_JOBS[args.job](spark, args.out)
@@ -216,6 +225,7 @@ def _option(name: str, meaning: str, **settings) -> Option:
 
 
 _ARCHIVE = _option("--archive", "folder with the feed's <table>.parquet tables", required=True)
+_SOME_TEAMS = _option("--team-ids", "teams to cover, by default all", type=int, nargs="+")
 _SNAPSHOT = _option("--snapshot", "folder that gets the resulting rows as a plain Parquet table")
 _SELECTION = (
     _option("--teams", "exact team names", nargs="+", default=FEATURED_TEAM_NAMES),
@@ -227,7 +237,14 @@ _CSV = (
 )
 
 _COMMANDS = {
-    "extract": (_extract, [_ARCHIVE, *_SELECTION]),
+    "extract": (
+        _extract,
+        [
+            _ARCHIVE,
+            _option("--saved-responses", "read JSON files in ARCHIVE/<table>", action="store_true"),
+            *_SELECTION,
+        ],
+    ),
     "report": (
         _report,
         [
@@ -248,10 +265,7 @@ _COMMANDS = {
     ),
     "feed-report": (_feed_report, [_option("--feed", "output of extract", required=True), *_CSV]),
     "season-report": (_season_report, [_ARCHIVE, *_SELECTION, *_CSV]),
-    "archive-report": (
-        _archive_report,
-        [_ARCHIVE, _option("--team-ids", "teams to cover", type=int, nargs="+"), *_CSV],
-    ),
+    "archive-report": (_archive_report, [_ARCHIVE, _SOME_TEAMS, *_CSV]),
     "store-report": (
         _store_report,
         [_ARCHIVE, _option("--new-load", "folder with just the archive's newest rows"), _SNAPSHOT],
@@ -278,6 +292,7 @@ _COMMANDS = {
         _table,
         [_option("job", "one of: %(choices)s", choices=TABLE_JOBS, metavar="JOB"), _ARCHIVE],
     ),
+    "sql": (_sql, [_option("query", "a SELECT statement"), _ARCHIVE, _SOME_TEAMS, *_CSV]),
     "stream": (
         _stream,
         [

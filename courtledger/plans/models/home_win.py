@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from courtledger.defaults import FORECAST_SEASON
 from courtledger.functions.metrics import METRICS
-from courtledger.operators.records import VENUES, current_games
+from courtledger.operators.records import current_games
 from courtledger.operators.sides import results
 from courtledger.plans.models.features import (
     HORIZONS,
@@ -22,6 +22,7 @@ from courtledger.workspace import checkpoint, measured
 # A team's edge in a game is its score, or one of its totals, minus the opponent's.
 _EDGES = ["score_edge", *(f"{metric}_edge" for metric in METRICS)]
 _LEADS = [f"{edge}_{horizon}_lead" for edge in _EDGES for horizon in HORIZONS]
+_SIGN_OF_VENUE = "if(venue = 'home', 1, -1)"
 # Larger edges come from entry errors more often than from strength, so they count as this.
 _LARGEST_EDGE = 50
 _PRIOR_GAMES = 3.0
@@ -65,7 +66,7 @@ def home_win_model(spark: SparkSession, archive: str) -> DataFrame:
 def _edges(games: DataFrame, lines: DataFrame) -> DataFrame:
     dated = results(current_games(games).where("game_date IS NOT NULL"), "season", "game_date")
     sheet = matchup_sheet(games, lines).drop("season")
-    raw = ["margin", *(f"if(venue = 'home', 1, -1) * {metric}_diff" for metric in METRICS)]
+    raw = ["margin", *(f"{_SIGN_OF_VENUE} * {metric}_diff" for metric in METRICS)]
     edges = [
         f"sign({edge}) * least(abs({edge}), {_LARGEST_EDGE}) AS {name}"
         for name, edge in zip(_EDGES, raw)
@@ -76,12 +77,9 @@ def _edges(games: DataFrame, lines: DataFrame) -> DataFrame:
 def _examples(games: DataFrame, lines: DataFrame) -> DataFrame:
     edges = checkpoint(_edges(games, lines))
     means = [shrunk_mean(edge, span, 0.0, _PRIOR_GAMES) for edge in _EDGES for span in HORIZONS]
-    forms = sums_before_each_day(edges, "team_id", _EDGES).withColumn("form", F.array(*means))
-    examples = edges.where("venue = 'home'").withColumnsRenamed(
-        {"team_id": "home_id", "opponent_id": "visitor_id", "won": "home_won"}
+    forms = sums_before_each_day(edges, "team_id", _EDGES).withColumns(dict(zip(_LEADS, means)))
+    both_sides = edges.join(forms, ["team_id", "game_date"])
+    return both_sides.groupBy("game_id", "season").agg(
+        F.expr("bool_or(won AND venue = 'home') AS home_won"),
+        *(F.expr(f"sum({_SIGN_OF_VENUE} * {name}) AS {name}") for name in _LEADS),
     )
-    for venue in VENUES:
-        own = forms.selectExpr(f"team_id AS {venue}_id", "game_date", f"form AS {venue}_form")
-        examples = examples.join(own, [f"{venue}_id", "game_date"])
-    leads = [f"home_form[{at}] - visitor_form[{at}] AS {name}" for at, name in enumerate(_LEADS)]
-    return examples.selectExpr("game_id", "season", "home_won", *leads)

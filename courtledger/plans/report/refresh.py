@@ -14,7 +14,12 @@ from courtledger.workspace import new_folder
 
 def replace_games(table: StoredTable, ids: DataFrame, rows: DataFrame) -> None:
     """Drop all stored rows of the games ``ids`` and store ``rows`` instead."""
-    table.update(ids, lambda stored: stored.join(ids, "game_id", "left_anti").unionByName(rows))
+
+    def revise(stored: DataFrame) -> DataFrame:
+        # Without rebalancing, every refresh would add its own files to those it keeps.
+        return stored.join(ids, "game_id", "left_anti").unionByName(rows).hint("rebalance")
+
+    table.update(ids, revise)
 
 
 class StoredReport:

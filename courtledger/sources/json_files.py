@@ -40,6 +40,11 @@ def read_json(
     return texts.select(F.inline(json_text.items(array, schema)))
 
 
+def read_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that were saved one per file: a row per file, with its text as ``body``."""
+    return spark.read.text(folder, wholetext=True).select(F.col("value").alias("body"))
+
+
 def as_json_line(*columns: str) -> Column:
     """The given columns as one JSON object that ``read_json`` reads back without loss."""
     return F.to_json(F.struct(*columns), _EXACT_TIMESTAMPS)

@@ -24,6 +24,9 @@ BLOCK_SETTING = "spark.courtledger.idsPerBlock"
 # Unless it is set, a block grows with the number of buckets, as both should with the table.
 _BLOCK_IDS_PER_BUCKET = 8192
 
+# Into this many buckets every task may write directly, without leaving too many small files.
+_FEW_BUCKETS = 8
+
 _LAYOUT_NOTE = "_layout.json"
 _COMMIT_NOTES = ("_commit-even.json", "_commit-odd.json")
 
@@ -88,6 +91,10 @@ class _BucketedTable:
     def _bucket(self) -> Column:
         return F.pmod(self._block(), F.lit(self._layout["buckets"])).alias("bucket")
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring small blocks together for writing, and spread a large one over many tasks."""
+        return rows.withColumn("_block", self._block()).hint("rebalance", "_block")
+
     def _read(self, partitions: Collection[str], *partition_columns: str) -> DataFrame:
         extra = [StructField(name, LongType()) for name in partition_columns]
         schema = StructType([*self._schema, *extra])
@@ -107,9 +114,7 @@ class _BucketedTable:
             writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("bucket", subfolder).parquet(self._folder.path)
 
-        # Rebalancing gathers small blocks into few files and spreads a large one over many tasks.
-        gathered = rows.withColumn("_block", self._block()).hint("rebalance", "_block")
-        placed = gathered.select(*self._schema.names, self._bucket()).withColumn(subfolder, value)
+        placed = rows.select(*self._schema.names, self._bucket()).withColumn(subfolder, value)
         _, written = measured(
             replace_partitions,
             placed,
@@ -130,41 +135,42 @@ class StoredTable(_BucketedTable):
 
     def read(self) -> DataFrame:
         """All rows as of the last commit. The frame stays readable during one further update."""
-        return self._read_copies(self._last_commit().copies)
-
-    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
-        """Like ``read``, but only the buckets that hold the keys of ``rows``."""
-        return self._read_copies(self._copies_of(rows, self._last_commit()))
+        commit = self._last_commit()
+        return self._read_buckets(commit, commit.copies)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         commit = self._last_commit()
-        self._rewrite(commit, commit.copies, rows, commit.batch_id)
+        self._rewrite(commit, commit.copies, self._gathered(rows))
 
     def update(
         self,
         touched: DataFrame,
         revise: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
-    ) -> None:
-        """Rewrite the buckets that hold the keys of ``touched``.
+    ) -> DataFrame:
+        """Rewrite the buckets that hold the keys of ``touched``, and return their rows as stored.
 
         ``revise`` gets the stored rows of those buckets and returns what they hold from now on.
         An update that must not happen twice names its ``batch_id``, and is skipped if that batch
         or a later one is committed already.
         """
         commit = self._last_commit()
-        if batch_id is None:
-            batch_id = commit.batch_id
-        elif batch_id <= commit.batch_id:
-            _log.info("%s already holds batch %d", self._folder.path, batch_id)
-            return
-        at_stake = self._copies_of(touched, commit)
-        self._rewrite(commit, at_stake, revise(self._read_copies(at_stake)), batch_id)
+        buckets = {bucket for (bucket,) in touched.select(self._bucket()).distinct().collect()}
+        if batch_id is None or batch_id > commit.batch_id:
+            revised = revise(self._read_buckets(commit, buckets))
+            if len(buckets) > _FEW_BUCKETS:
+                revised = self._gathered(revised)
+            commit = self._rewrite(commit, buckets, revised, batch_id)
+        return self._read_buckets(commit, buckets)
 
     def _rewrite(
-        self, previous: _Commit, at_stake: Collection[int], rows: DataFrame, batch_id: int
-    ) -> None:
+        self,
+        previous: _Commit,
+        at_stake: Collection[int],
+        rows: DataFrame,
+        batch_id: int | None = None,
+    ) -> _Commit:
         copies = previous.copies
         using_first_copy = [bucket for bucket, copy in copies.items() if copy == 0]
         written, _ = self._write(rows, "copy", F.col("bucket").isin(using_first_copy).cast("int"))
@@ -172,18 +178,15 @@ class StoredTable(_BucketedTable):
         if written & kept.keys():
             raise ValueError("The revised rows have keys in buckets that were not touched.")
         switched = {bucket: int(copies.get(bucket) == 0) for bucket in written}
-        commit = _Commit(previous.version + 1, batch_id, kept | switched)
+        last_batch = previous.batch_id if batch_id is None else batch_id
+        commit = _Commit(previous.version + 1, last_batch, kept | switched)
         self._folder.write_note(_COMMIT_NOTES[commit.version % 2], commit._asdict())
         _log.info("%s: wrote %d buckets and kept %d", self._folder.path, len(written), len(kept))
+        return commit
 
-    def _copies_of(self, rows: DataFrame, commit: _Commit) -> dict[int, int]:
-        if not commit.copies:
-            return {}
-        buckets = {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
-        return {bucket: copy for bucket, copy in commit.copies.items() if bucket in buckets}
-
-    def _read_copies(self, copies: dict[int, int]) -> DataFrame:
-        return self._read([f"bucket={bucket}/copy={copy}" for bucket, copy in copies.items()])
+    def _read_buckets(self, commit: _Commit, buckets: Collection[int]) -> DataFrame:
+        in_use = commit.copies.keys() & buckets
+        return self._read([f"bucket={bucket}/copy={commit.copies[bucket]}" for bucket in in_use])
 
     def _last_commit(self) -> _Commit:
         notes = [note for note in map(self._folder.read_note, _COMMIT_NOTES) if note]
@@ -207,7 +210,7 @@ class BatchLog(_BucketedTable):
         A small batch picks those out while they are scanned, so that it never shuffles the whole
         history. A batch too large for that gets all earlier rows of its buckets.
         """
-        buckets, key_bytes = self._write(rows, "batch", F.lit(batch_id))
+        buckets, key_bytes = self._write(self._gathered(rows), "batch", F.lit(batch_id))
         if batch_id == 0:
             return self._read([])
         neighbours = self._read([f"bucket={bucket}" for bucket in buckets], "batch")

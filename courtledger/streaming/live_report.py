@@ -86,8 +86,8 @@ class LiveMatchReport(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = game_ids(batch)
-        self._digest.update(touched, lambda stored: _digested(_together(stored, batch)), batch_id)
-        digest = of_games(self._digest.read_buckets_of(touched), touched)
+        nearby = self._digest.update(touched, lambda old: _digested(old, batch), batch_id)
+        digest = of_games(nearby, touched)
         side_rows = digest.where("kind = 'side'").select(*SIDE_COLUMNS)
         report = join_report(side_rows, leaders.board(digest.where("kind <> 'side'")))
         replace_games(self._report, touched, report)
@@ -114,7 +114,8 @@ def _still_leading(lines: DataFrame) -> DataFrame:
     return leaders.leading_lines(lines).drop(*TOTAL_COLUMNS.values()).distinct()
 
 
-def _digested(rows: DataFrame) -> DataFrame:
+def _digested(digest: DataFrame, batch: DataFrame) -> DataFrame:
+    rows = _together(digest, batch)
     kind = F.expr("if(kind = 'side', 'side', 'totals') AS kind")
     sums = [F.sum(total).alias(total) for total in TOTAL_COLUMNS.values()]
     leading = _still_leading(rows.where("kind = 'line'")).withColumn("kind", F.lit("line"))

@@ -1,6 +1,7 @@
 """Every subcommand, from its arguments to what it leaves on disk."""
 
 import json
+import shlex
 from pathlib import Path
 
 import pytest
@@ -30,7 +31,7 @@ def run(spark, tmp_path):
     )
 
     def run_command(command: str) -> None:
-        cli.main([word.replace("@", f"{tmp_path}/") for word in command.split()])
+        cli.main([word.replace("@", f"{tmp_path}/") for word in shlex.split(command)])
 
     return run_command
 
@@ -48,6 +49,22 @@ def test_extract_then_report(run, tmp_path):
     assert _points(tmp_path / "all") == ["5", "6"]
 
 
+def test_extract_from_saved_responses(run, tmp_path):
+    for name, records in {"team_pages": TEAMS, "game_pages": GAMES, "stat_pages": LINES}.items():
+        (tmp_path / "saved" / name).mkdir(parents=True)
+        for number, record in enumerate(records):
+            response = json.dumps({"data": [item(record)]}, indent=2)
+            (tmp_path / "saved" / name / f"{number}.json").write_text(response)
+    run("extract --archive @saved --saved-responses --teams Elks --out @feed")
+    run("feed-report --feed @feed --out @out")
+    assert _points(tmp_path / "out") == ["6"]
+
+
+def test_sql(run, tmp_path):
+    run("sql 'SELECT * FROM team_report WHERE pts_tot > 5' --archive @archive --out @out")
+    assert _points(tmp_path / "out") == ["6", "7"]
+
+
 def test_season_report(run, tmp_path):
     run("season-report --archive @archive --teams Owls Elks --season 2022 --out @out")
     assert _points(tmp_path / "out" / "report") == ["7"]

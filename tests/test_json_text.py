@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from courtledger.functions import json_text
 from courtledger.functions.json_salvage import intact_objects
 from courtledger.plans.quality.documents import field_inventory
-from tests.compare import bag, rows
 from tests.feed import frame, page, table
 
 _TEXTS = ["id", "a b", "", "7", "true", "{", "][", '":5', 'k":"', ":1", "\\", "é\n", "},{", "x!"]

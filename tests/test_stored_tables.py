@@ -24,7 +24,7 @@ def stored(spark, tmp_path) -> StoredTable:
 
 def _append(spark, table, new_rows, batch_id=None):
     batch = frame(spark, SCHEMA, new_rows)
-    table.update(batch, lambda old: old.union(batch), batch_id)
+    return table.update(batch, lambda old: old.union(batch), batch_id)
 
 
 def _files(folder: Path) -> set[Path]:
@@ -33,10 +33,9 @@ def _files(folder: Path) -> set[Path]:
 
 def test_an_update_writes_only_the_touched_bucket(spark, stored, tmp_path):
     before = _files(tmp_path)
-    _append(spark, stored, [(12, 5)])
+    assert rows(_append(spark, stored, [(12, 5)])) == bag((11, 3), (12, 5))
     assert {path.parts[0] for path in _files(tmp_path) ^ before} == {"bucket=1"}
     assert rows(StoredTable.open(spark, str(tmp_path)).read()) == bag(*FIRST_ROWS, (12, 5))
-    assert rows(stored.read_buckets_of(spark.range(15, 16))) == bag((11, 3), (12, 5))
 
 
 def test_an_emptied_bucket_does_not_come_back(spark, stored):
