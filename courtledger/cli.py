@@ -110,7 +110,7 @@ def _report(spark: SparkSession, args: Arguments) -> None:
         args.games,
         args.stats,
         args.out,
-        None if args.all_teams else args.team_ids,
+        _chosen_team_ids(args),
         layout=Layout(args.layout),
         through_sql=args.sql,
         show_previews=not args.quiet,
@@ -202,7 +202,10 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a live table current from the Parquet files that arrive in INBOX/<table>."""
-    job = STREAM_JOBS[args.job](spark, args.out)
+    if args.job == "report":
+        job = live_report.LiveMatchReport(spark, args.out, _chosen_team_ids(args))
+    else:
+        job = STREAM_JOBS[args.job](spark, args.out)
     streams = [
         read_inbox(spark, f"{args.inbox}/{table}", table, args.files_per_batch)
         for table in job.tables
@@ -216,6 +219,10 @@ def _take_snapshot(rows: DataFrame, args: Arguments) -> None:
         replace_table(rows, args.snapshot)
 
 
+def _chosen_team_ids(args: Arguments) -> Sequence[int] | None:
+    return None if args.all_teams else args.team_ids
+
+
 def _csv_settings(args: Arguments) -> dict:
     return {"separator": args.separator, "single_file": args.single_file}
 
@@ -226,6 +233,10 @@ def _option(name: str, meaning: str, **settings) -> Option:
 
 _ARCHIVE = _option("--archive", "folder with the feed's <table>.parquet tables", required=True)
 _SOME_TEAMS = _option("--team-ids", "teams to cover, by default all", type=int, nargs="+")
+_FEATURED_TEAMS = (
+    _option("--team-ids", "teams in the report", type=int, nargs="+", default=FEATURED_TEAM_IDS),
+    _option("--all-teams", "report on every team instead", action="store_true"),
+)
 _SNAPSHOT = _option("--snapshot", "folder that gets the resulting rows as a plain Parquet table")
 _SELECTION = (
     _option("--teams", "exact team names", nargs="+", default=FEATURED_TEAM_NAMES),
@@ -256,8 +267,7 @@ _COMMANDS = {
                 choices=[layout.value for layout in Layout],
                 default=Layout.MIXED.value,
             ),
-            _option("--team-ids", "teams to cover", type=int, nargs="+", default=FEATURED_TEAM_IDS),
-            _option("--all-teams", "cover every team instead", action="store_true"),
+            *_FEATURED_TEAMS,
             _option("--sql", "compute the report through the SQL views", action="store_true"),
             _option("--quiet", "print no previews", action="store_true"),
             *_CSV,
@@ -300,6 +310,7 @@ _COMMANDS = {
             _option("--inbox", "folder with one subfolder per feed table", required=True),
             _option("--every", "keep running and look this often, such as '1 minute'"),
             _option("--files-per-batch", "largest batch", type=int, default=FILES_PER_BATCH),
+            *_FEATURED_TEAMS,
             _SNAPSHOT,
         ],
     ),

@@ -11,10 +11,12 @@ from courtledger.operators.records import flat_games, flat_lines, page_item_text
 from courtledger.operators.selection import game_ids, games_of_teams, of_games, team_ids_named
 from courtledger.sources import schemas
 from courtledger.sources.archive import read_pages, read_spread, read_table, read_tables
+from courtledger.sources.filesystem import Folder
 from courtledger.sources.json_files import read_json, write_json_lines, write_json_texts
 from courtledger.workspace import new_folder
 
 _TEAM_ID = StructType().add("team_id", LongType())
+_STATUS_NOTE = "_extraction.json"
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,11 @@ class LandedFeed:
     def stats_folder(self) -> str:
         return f"{self.folder}/stats"
 
+    def is_complete(self, spark: SparkSession) -> bool:
+        """Whether the last extraction into the folder ran to its end."""
+        status = Folder(spark, self.folder).read_note(_STATUS_NOTE)
+        return status is not None and status["complete"]
+
     def team_ids(self, spark: SparkSession) -> DataFrame:
         """The ``team_id`` of each selected team."""
         return read_json(spark, self.teams_folder, _TEAM_ID)
@@ -62,6 +69,9 @@ def extract_feed(
     cannot be read has no items and does not affect the others.
     """
     spark = team_pages.sparkSession
+    folder, request = Folder(spark, feed.folder), {"teams": list(team_names), "season": season}
+    folder.write_note(_STATUS_NOTE, request | {"complete": False})
+
     teams = page_items(team_pages, schemas.TEAM)
     write_json_lines(team_ids_named(teams, team_names), feed.teams_folder)
 
@@ -73,6 +83,7 @@ def extract_feed(
     lines = items.selectExpr("game.id AS game_id", "json")
     selected_lines = of_games(lines, game_ids(flat_games(feed.games(spark))))
     write_json_texts(selected_lines.select("json"), feed.stats_folder)
+    folder.write_note(_STATUS_NOTE, request | {"complete": True})
 
 
 def season_games(

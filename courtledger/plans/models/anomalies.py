@@ -45,10 +45,10 @@ def suspect_values(games: DataFrame, lines: DataFrame) -> DataFrame:
         .when((F.col("deviation") >= IMPLAUSIBLE) & ~surplus.eqNullSafe(0), "implausible")
     )
     tops_team = F.col("value").eqNullSafe(F.col("highest")[F.col("metric")])
-    judged = unusual.join(_side_facts(games, current), SIDE_KEYS, "left").select(
+    explained = unusual.join(_side_facts(games, current), SIDE_KEYS, "left").select(
         *unusual.columns, reason.alias("reason"), tops_team.alias("tops_team")
     )
-    return judged.where("reason IS NOT NULL")
+    return explained.where("reason IS NOT NULL")
 
 
 def stat_line_anomaly_model(spark: SparkSession, archive: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 A person who is registered anew stops appearing under one id and starts under another. So an id is
 linked to the id of the same name that was last seen just before it first appeared, if their output
-is alike enough. Names are compared without case, accents, spaces and punctuation.
+is alike enough. Names are compared without case, accents, spaces and punctuation, and on one team
+they may also differ in a letter.
 
-Siblings differ in their first name and are never compared. Namesakes stay apart because their
-careers overlap, or because they play elsewhere and differently. Predecessors are found by sorting,
+Siblings stay apart because their first names differ by more than that, and namesakes because their
+careers overlap or because they play elsewhere and differently. Predecessors are found by sorting,
 so the work does not grow with the square of a common name's bearers.
 """
 
@@ -24,14 +25,18 @@ from courtledger.sources.archive import read_tables
 from courtledger.workspace import checkpoint
 
 # Log odds that an id continues its predecessor, before their output is compared: when it follows
-# under a full name on the same team, and in any other case. Each year of absence lowers them.
+# on the same team under the same full name, there under a name that differs in one letter, and
+# otherwise under the same name. Each year of absence lowers them.
 SAME_TEAM_ODDS = 4.0
+RESPELLED_ODDS = -1.0
 ELSEWHERE_ODDS = -3.5
 ODDS_PER_YEAR_ABSENT = -2.0
 
 # How far a person's true level may drift between two registrations, as a variance.
 _DRIFT = 0.005
-_BLOCK = ["name_key", "team_id"]
+# Shorter names that differ in a letter, such as Eva and Ava, are more often two names than one.
+_SHORTEST_RESPELLED = 5
+_BLOCK = ["first", "last", "team"]
 
 
 def resolve_identities(games: DataFrame, lines: DataFrame) -> DataFrame:
@@ -88,33 +93,57 @@ def _careers(games: DataFrame, lines: DataFrame) -> DataFrame:
         F.max(sighting("last_date"))["team_id"].alias("last_team_id"),
         *(F.sum(name).alias(name) for name in LEVEL_SUMS),
     )
-    return agreed_names(tallies).select(*SPELLING).join(activity, "player_id")
+    bare = {"bare_first": bare_name("first_name"), "bare_last": bare_name("last_name")}
+    return agreed_names(tallies).select(*SPELLING).withColumns(bare).join(activity, "player_id")
 
 
 def _successions(careers: DataFrame) -> DataFrame:
-    """Ids that first appear right after a namesake was last seen, on their team or anywhere."""
-    first, last = bare_name("first_name"), bare_name("last_name")
-    named = careers.where(F.col("first_date").isNotNull() & (F.concat(first, last) != ""))
-    events = named.select(
-        "player_id",
-        F.concat_ws(" ", first, last).alias("name_key"),
-        ((first != "") & (last != "")).alias("has_full_name"),
-        F.expr(
-            "stack(2, false, first_date, first_team_id, true, last_date, last_team_id)"
-            " AS (is_farewell, day, team_id)"
-        ),
+    """Ids that first appear right after a possible predecessor was last seen.
+
+    That is an id with the same name anywhere, or with either part of the name on the same team.
+    """
+    named = careers.where("first_date IS NOT NULL AND bare_first || bare_last <> ''")
+    events = named.selectExpr(
+        "*",
+        "stack(2, false, first_date, first_team_id, true, last_date, last_team_id)"
+        " AS (is_farewell, day, team_id)",
     )
-    on_team = events.where("has_full_name AND team_id IS NOT NULL")
-    anywhere = events.withColumn("team_id", F.lit(None).cast("bigint"))
+    blocks = """
+        stack(4, bare_first, bare_last, NULL, bare_first, bare_last, team_id,
+            bare_first, NULL, team_id, NULL, bare_last, team_id) AS (first, last, team)
+    """
+    blocked = events.selectExpr("player_id", "is_farewell", "day", blocks)
 
     def look_back(rows: DataFrame, crowded: bool) -> DataFrame:
         return Timeline(_BLOCK, ["day", "is_farewell", "player_id"], crowded).look_back(
             rows, previous_id=Previous("player_id"), after_farewell=Previous("is_farewell")
         )
 
-    ordered = split_crowded(on_team.unionByName(anywhere), _BLOCK).apply(look_back)
-    pairs = ordered.where("after_farewell AND NOT is_farewell").groupBy("player_id", "previous_id")
-    return pairs.agg(F.bool_or(F.col("team_id").isNotNull()).alias("same_team"))
+    ordered = split_crowded(blocked, _BLOCK).apply(look_back)
+    pairs = ordered.where("after_farewell AND NOT is_farewell")
+    return pairs.select("player_id", "previous_id").distinct()
+
+
+def _prior_odds() -> Column:
+    """What names and teams say about an ``earlier`` and a ``later`` id; null rules a link out."""
+
+    def same(part: str) -> Column:
+        return F.col(f"earlier.{part}") == F.col(f"later.{part}")
+
+    def respelled(part: str) -> Column:
+        is_long = F.length(f"earlier.{part}") >= _SHORTEST_RESPELLED
+        return is_long & (F.levenshtein(f"earlier.{part}", f"later.{part}", 1) == 1)
+
+    first, last = "bare_first", "bare_last"
+    same_name = same(first) & same(last)
+    similar_name = (same(first) & respelled(last)) | (respelled(first) & same(last))
+    has_full_name = (F.col(f"later.{first}") != "") & (F.col(f"later.{last}") != "")
+    stayed = has_full_name & (F.col("earlier.last_team_id") == F.col("later.first_team_id"))
+    return (
+        F.when(same_name & stayed, SAME_TEAM_ODDS)
+        .when(similar_name & stayed, RESPELLED_ODDS)
+        .when(same_name, ELSEWHERE_ODDS)
+    )
 
 
 def _links(careers: DataFrame) -> DataFrame:
@@ -126,7 +155,7 @@ def _links(careers: DataFrame) -> DataFrame:
 
     years_absent = F.floor(F.months_between("later.first_date", "earlier.last_date") / 12)
     odds = (
-        F.when(F.col("same_team"), SAME_TEAM_ODDS).otherwise(ELSEWHERE_ODDS)
+        _prior_odds()
         + ODDS_PER_YEAR_ABSENT * years_absent
         + sum(_evidence(metric, spread) for metric, spread in learn_spreads(careers).items())
     )

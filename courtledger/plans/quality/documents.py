@@ -27,11 +27,11 @@ def audit_documents(pages: DataFrame, files: DataFrame, quarantine_folder: str)
 
     The quarantine table is replaced, and keeps the bodies as they came.
     """
-    judged = checkpoint(
-        _judge(pages, "page_id", PAGE_ITEMS_FIELD).unionByName(_judge(files, "run_id", None))
+    checked = checkpoint(
+        _classify(pages, "page_id", PAGE_ITEMS_FIELD).unionByName(_classify(files, "run_id", None))
     )
-    replace_table(judged.where("items IS NULL").drop("items"), quarantine_folder)
-    return judged.selectExpr("source", "document_id", "status", "bigint(nvl(items, 0)) AS items")
+    replace_table(checked.where("items IS NULL").drop("items"), quarantine_folder)
+    return checked.selectExpr("source", "document_id", "status", "bigint(nvl(items, 0)) AS items")
 
 
 def field_inventory(pages: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def page_field_inventory(spark: SparkSession, archive: str) -> DataFrame:
     return field_inventory(read_stacked(spark, archive, PAGE_TABLES))
 
 
-def _judge(documents: DataFrame, id_column: str, items_field: str | None) -> DataFrame:
+def _classify(documents: DataFrame, id_column: str, items_field: str | None) -> DataFrame:
     body, items = F.col("body"), F.col("items")
     return documents.withColumn("items", json_text.item_count(body, items_field)).select(
         "source",

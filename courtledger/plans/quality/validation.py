@@ -1,6 +1,6 @@
 """Sorting fetched rows into a clean table and a quarantine, by named rules.
 
-Each job replaces its folder with ``verdict=clean`` and ``verdict=quarantine``, in one pass. Every
+Each job replaces its folder with ``outcome=clean`` and ``outcome=quarantine``, in one pass. Every
 input row lands unchanged in exactly one of the two, next to the list of its ``broken_rules``.
 """
 
@@ -116,10 +116,10 @@ def _broken_links(pairs: DataFrame, games: DataFrame, teams: DataFrame) -> DataF
     return facts.select(*SIDE_KEYS, _broken(LINK_RULES)).where("size(broken_rules) > 0")
 
 
-def _sort_out(judged: DataFrame, folder: str) -> Validated:
-    verdict = F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantine")
-    written = replace_table(judged.withColumn("verdict", verdict), folder, "verdict")
+def _sort_out(checked: DataFrame, folder: str) -> Validated:
+    outcome = F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantine")
+    written = replace_table(checked.withColumn("outcome", outcome), folder, "outcome")
     return Validated(
-        clean=written.where("verdict = 'clean'").drop("verdict", "broken_rules"),
-        quarantine=written.where("verdict = 'quarantine'").drop("verdict"),
+        clean=written.where("outcome = 'clean'").drop("outcome", "broken_rules"),
+        quarantine=written.where("outcome = 'quarantine'").drop("outcome"),
     )

@@ -63,6 +63,8 @@ def publish_from_feed(
     single_file: bool = False,
 ) -> DataFrame:
     """Publish the report of the teams that ``feed`` was extracted for, from its JSON alone."""
+    if not feed.is_complete(spark):
+        raise ValueError(f"{feed.folder} holds no finished extraction; run that again first.")
     team_ids = broadcast_if_small(feed.team_ids(spark))
     lines = checkpoint(of_team_table(flat_lines(feed.lines(spark)), team_ids))
     report = build_report(flat_games(feed.games(spark)), lines).report

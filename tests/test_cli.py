@@ -84,10 +84,14 @@ def test_store_and_refresh_report(spark, run, tmp_path):
     assert rows(snapshot, "pts_tot", "refreshed") == bag((5, False), (6, False), (7, True))
 
 
-def test_stream(spark, run, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "points"), [("team-totals", [5, 6, 7]), ("report --team-ids 1", [5, 7])]
+)
+def test_stream(spark, run, tmp_path, job, points):
+    write_file(tmp_path / "inbox" / "games" / "first.parquet", "games", GAMES)
     write_file(tmp_path / "inbox" / "stat_lines" / "first.parquet", "stat_lines", LINES)
-    run("stream team-totals --inbox @inbox --out @live --snapshot @rows")
-    assert rows(spark.read.parquet(str(tmp_path / "rows")), "pts_tot") == bag((5,), (6,), (7,))
+    run(f"stream {job} --inbox @inbox --out @live --snapshot @rows")
+    assert rows(spark.read.parquet(str(tmp_path / "rows")), "pts_tot") == bag(*zip(points))
 
 
 @pytest.mark.parametrize(
@@ -99,8 +103,8 @@ def test_stream(spark, run, tmp_path):
         ("load-pages stat_pages", "out", "json", 3),
         ("salvage stat_files", "out", "json", 2),
         ("audit", "out/quarantine", "parquet", 1),
-        ("validate games", "out/verdict=clean", "parquet", 2),
-        ("validate stat_lines", "out/verdict=clean", "parquet", 3),
+        ("validate games", "out/outcome=clean", "parquet", 2),
+        ("validate stat_lines", "out/outcome=clean", "parquet", 3),
         ("table season_standings", "out", "parquet", 4),
     ],
 )

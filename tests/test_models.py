@@ -160,8 +160,11 @@ def test_new_registrations_are_linked_but_siblings_and_namesakes_are_not(spark):
         903: (901, ("Åsa", "Lind-Ek"), 1, 0, 500, star),
         901: (901, (" ASA", "LIND EK "), 1, 600, 1000, star),
         902: (901, ("Åsa", "Lind-Ek"), 1, 1100, 1600, star),
+        905: (905, ("Ole", "Nystrom"), 7, 0, 500, star),
+        906: (905, ("Ole", "Nystroem"), 7, 600, 1000, star),
         910: (910, ("Bo", "Holm"), 2, 0, 500, star),
         911: (911, ("Eva", "Holm"), 2, 600, 1000, star),
+        912: (912, ("Ava", "Holm"), 2, 1100, 1600, star),
         920: (920, ("Kim", "Dahl"), 3, 0, 1000, star),
         921: (921, ("Kim", "Dahl"), 3, 600, 1600, star),
         930: (930, ("Noa", "Falk"), 4, 0, 500, star),
