@@ -34,7 +34,10 @@ def _rank_ordinary(lines: DataFrame) -> DataFrame:
     ranks = {
         f"{metric}_rank": F.rank().over(group.orderBy(*rank_order(metric))) for metric in METRICS
     }
-    return lines.withColumns(ranks).distinct()
+    # Sorting by all columns brings copies together, and serves the first metric's rank as well.
+    in_full = group.orderBy(*rank_order(METRICS[0]), *LINE_COLUMNS)
+    marked = lines.withColumn("is_copy", F.row_number().over(in_full) > F.rank().over(in_full))
+    return marked.withColumns(ranks).where("NOT is_copy").drop("is_copy")
 
 
 def _rank_crowded(lines: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ from courtledger.functions import json_text
 from courtledger.functions.metrics import METRICS
 from courtledger.functions.text import integer_from_text
 from courtledger.operators.joins import splittable
+from courtledger.operators.skew import split_crowded
 from courtledger.sources.schemas import PAGE_ITEMS_FIELD
 
 VENUES = ("home", "visitor")
 
+_IDS_PER_RUN = 256
+
 
 def page_items(pages: DataFrame, schema: StructType, *keep: str) -> DataFrame:
     """One row per item of every readable page: ``keep``, ``item_index`` and the item's fields."""
@@ -82,8 +85,17 @@ def current_games(games: DataFrame) -> DataFrame:
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
-    """The latest version of each fetched stat line, flat."""
-    return latest(flat_lines(lines, "fetched_at"), "stat_id").drop("fetched_at")
+    """The latest version of each fetched stat line, flat.
+
+    The lines of a game have neighbouring ids. Shuffling whole runs of ids keeps them together, so
+    that later sums per game, team or player shrink before they are shuffled in turn.
+    """
+
+    def newest(rows: DataFrame, crowded: bool) -> DataFrame:
+        return latest(rows if crowded else rows.repartition("_run"), "stat_id", "_run")
+
+    runs = flat_lines(lines, "fetched_at", f"id div {_IDS_PER_RUN} AS _run")
+    return split_crowded(runs, ["_run"]).apply(newest).drop("fetched_at", "_run")
 
 
 def with_game_facts(rows: DataFrame, games: DataFrame, *facts: str) -> DataFrame:

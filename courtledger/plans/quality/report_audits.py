@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from courtledger.functions.metrics import METRICS
 from courtledger.operators import leaders
 from courtledger.operators.joins import splittable
-from courtledger.operators.records import flat_lines, latest
+from courtledger.operators.records import current_lines, flat_lines
 from courtledger.operators.sides import SIDE_KEYS, distinct_sides, sides
 from courtledger.plans.report.tables import read_flat_feed
 from courtledger.sources.archive import read_table
@@ -56,14 +56,14 @@ def label_differences(lines: DataFrame) -> DataFrame:
     return incomplete.selectExpr(*SIDE_KEYS, "metric", "player_id", "leader AS label").distinct()
 
 
-def overcount(lines: DataFrame) -> DataFrame:
-    """How far repeats and older versions raise a game and team's totals above the current ones.
+def overcount(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """How far repeats and older versions raise a game and team's totals above the ``current``.
 
-    The lines need their ``fetched_at``. Pairs without any such ``stale_rows`` are left out.
+    Pairs without any such ``stale_rows`` are left out.
     """
-    current = latest(lines, "stat_id").withColumn("sign", F.lit(-1))
-    signed = leaders.with_keys(lines.withColumn("sign", F.lit(1)).unionByName(current))
-    pairs = signed.groupBy(*SIDE_KEYS).agg(
+    signed = lines.withColumn("sign", F.lit(1)).unionByName(current.withColumn("sign", F.lit(-1)))
+    by_side = leaders.with_keys(signed).groupBy(*SIDE_KEYS)
+    pairs = by_side.agg(
         F.expr("count_if(sign < 0) AS current_lines"),
         F.sum("sign").alias("stale_rows"),
         *(F.expr(f"sum(sign * nvl({metric}, 0L)) AS excess_{metric}") for metric in METRICS),
@@ -83,7 +83,8 @@ def report_fanout_audit(spark: SparkSession, archive: str) -> DataFrame:
 
 def report_overcount(spark: SparkSession, archive: str) -> DataFrame:
     """What the report's totals gain from counting repeats and older versions."""
-    return overcount(flat_lines(read_table(spark, archive, "stat_lines"), "fetched_at"))
+    lines = read_table(spark, archive, "stat_lines")
+    return overcount(flat_lines(lines), current_lines(lines))
 
 
 def leader_label_differences(spark: SparkSession, archive: str) -> DataFrame:

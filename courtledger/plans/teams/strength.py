@@ -22,7 +22,9 @@ def strength_ratings(games: DataFrame, tolerance: float = RATING_TOLERANCE) -> D
     """Each team's rating per season, no further than ``tolerance`` from the exact solution."""
     pair = F.col("team_id").alias("node"), F.col("opponent_id").alias("neighbour")
     by_pair = season_results(games).groupBy("season", *pair)
-    meetings = checkpoint(by_pair.agg(F.count("*").alias("games"), F.sum("margin").alias("margin")))
+    summed = by_pair.agg(F.count("*").alias("games"), F.sum("margin").alias("margin"))
+    # With a team's pairs side by side, every step adds them up before it shuffles anything.
+    meetings = checkpoint(summed.hint("rebalance", "season", "node"))
     equations = meetings.groupBy("season", "node").agg(
         F.sum("games").alias("games"),
         (F.sum("games") + IMAGINED_DRAWS).alias("diagonal"),

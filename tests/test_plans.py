@@ -57,5 +57,6 @@ def test_games_of_either_side_are_found_without_a_nested_loop(plan_of):
 
 
 def test_limits_per_group_apply_before_the_shuffle(plan_of):
-    limits = re.findall(r"WindowGroupLimit .*, (\d+), Partial", plan_of(totals.season_top_players))
-    assert sorted(limits) == ["1", "1", "10"]
+    before_shuffle = r"Exchange hashpartitioning\((\w+)#.*\n.*WindowGroupLimit .*, (\d+), Partial"
+    limits = re.findall(before_shuffle, plan_of(totals.season_top_players))
+    assert sorted(limits) == [("game_id", "1"), ("season", "10")]
