@@ -18,9 +18,15 @@ from courtledger.functions.metrics import (
     per_metric,
 )
 from courtledger.functions.text import player_label
-from courtledger.operators.joins import broadcast_if_small, join_null_safe
+from courtledger.operators.joins import (
+    broadcast_if_small,
+    bytes_in_memory,
+    join_null_safe,
+    may_broadcast,
+)
 from courtledger.operators.sides import SIDE_KEYS
 from courtledger.operators.skew import SplitRows, split_crowded
+from courtledger.workspace import checkpoint, measured
 
 # Lines of a game and team that agree in these columns are one leader, whatever their line ids.
 LINE_COLUMNS = ["player_id", "player_last_name", "player_first_name", *METRICS]
@@ -69,27 +75,25 @@ def leaders_by_metric(leading: DataFrame) -> DataFrame:
     return rows.withColumn("leader", player_label("player_first_name", "player_last_name"))
 
 
-def board(leading: DataFrame) -> DataFrame:
-    """From ``leading_lines``, each group's totals once for every choice of one leader per metric.
+def totals_with_leaders(lines: DataFrame) -> DataFrame:
+    """Each game and team's totals, once for every choice of one leader per metric.
 
-    Only distinct lines that tie for a lead are gathered, and each of them stands for at least one
-    row of the result.
+    For ordinary groups the totals, the leaders and their combination share a single shuffle.
     """
-    line = F.struct(*LINE_COLUMNS)
-    tied = [F.collect_set(when_leading(metric, line)).alias(metric) for metric in METRICS]
-    choices = leading.groupBy(*SIDE_KEYS).agg(*carried_totals(), *tied)
-    for metric in METRICS:
-        choices = choices.withColumn(metric, F.explode(metric))
-    labels = [
-        player_label(f"{metric}.player_first_name", f"{metric}.player_last_name").alias(name)
-        for metric, name in LEADER_COLUMNS.items()
-    ]
-    return choices.select(*SIDE_KEYS, *TOTAL_COLUMNS.values(), *labels)
+    by_size = _split(with_keys(lines), sized_by=None)
+    return by_size.apply(lambda rows, crowded: board(leading_in_groups(rows, crowded), crowded))
 
 
-def totals_with_leaders(lines: DataFrame) -> DataFrame:
-    """The ``board`` of flat lines. Totals, leaders and their combination share a single shuffle."""
-    return board(leading_lines(with_keys(lines)))
+def board(leading: DataFrame, crowded: bool) -> DataFrame:
+    """``totals_with_leaders`` from the leading lines, which in crowded groups must be distinct.
+
+    Any number of a crowded group's lines may tie, so they are gathered only if they prove few.
+    """
+    if crowded:
+        leading, found = measured(checkpoint, leading, size=bytes_in_memory(leading))
+        if not may_broadcast(leading.sparkSession, found["size"]):
+            return _combine_by_joins(leading)
+    return _combine_in_row(leading)
 
 
 def when_leading(metric: str, value: Column) -> Column:
@@ -146,3 +150,25 @@ def _mark_in_place(lines: DataFrame) -> DataFrame:
     groups = broadcast_if_small(_per_side(lines, metric_totals() | best))
     flags = {f"leads_{metric}": standing(metric) == F.col(f"best_{metric}") for metric in METRICS}
     return join_null_safe(lines, groups, SIDE_KEYS).withColumns(flags).select(*_MARKED_COLUMNS)
+
+
+def _combine_in_row(leading: DataFrame) -> DataFrame:
+    line = F.struct(*LINE_COLUMNS)
+    tied = [F.collect_set(when_leading(metric, line)).alias(metric) for metric in METRICS]
+    choices = leading.groupBy(*SIDE_KEYS).agg(*carried_totals(), *tied)
+    for metric in METRICS:
+        choices = choices.withColumn(metric, F.explode(metric))
+    labels = [
+        player_label(f"{metric}.player_first_name", f"{metric}.player_last_name").alias(name)
+        for metric, name in LEADER_COLUMNS.items()
+    ]
+    return choices.select(*SIDE_KEYS, *TOTAL_COLUMNS.values(), *labels)
+
+
+def _combine_by_joins(leading: DataFrame) -> DataFrame:
+    choices = leading.groupBy(*SIDE_KEYS).agg(*carried_totals())
+    label = player_label("player_first_name", "player_last_name")
+    for metric, name in LEADER_COLUMNS.items():
+        tied = leading.where(f"leads_{metric}").select(*SIDE_KEYS, label.alias(name))
+        choices = broadcast_if_small(choices).join(broadcast_if_small(tied), SIDE_KEYS)
+    return choices

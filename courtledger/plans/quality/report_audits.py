@@ -57,7 +57,7 @@ def label_differences(lines: DataFrame) -> DataFrame:
 
 
 def overcount(lines: DataFrame, current: DataFrame) -> DataFrame:
-    """How far repeats and older versions raise a game and team's totals above the ``current``.
+    """How far repeats and older versions raise each pair's totals above its ``current`` lines.
 
     Pairs without any such ``stale_rows`` are left out.
     """

@@ -14,6 +14,7 @@ from courtledger.operators import leaders
 from courtledger.operators.records import flat_games, flat_lines
 from courtledger.operators.selection import game_ids, of_games, of_teams
 from courtledger.operators.sides import SIDE_COLUMNS, SIDE_KEYS, sides
+from courtledger.operators.skew import split_crowded
 from courtledger.plans.report.refresh import replace_games
 from courtledger.plans.report.tables import REPORT_SCHEMA, join_report
 from courtledger.stored_tables import StoredTable
@@ -89,8 +90,8 @@ class LiveMatchReport(StreamJob):
         nearby = self._digest.update(touched, lambda old: _digested(old, batch), batch_id)
         digest = of_games(nearby, touched)
         side_rows = digest.where("kind = 'side'").select(*SIDE_COLUMNS)
-        report = join_report(side_rows, leaders.board(digest.where("kind <> 'side'")))
-        replace_games(self._report, touched, report)
+        by_size = split_crowded(digest.where("kind <> 'side'"), SIDE_KEYS, sized_by=nearby)
+        replace_games(self._report, touched, join_report(side_rows, by_size.apply(leaders.board)))
 
     def result(self) -> DataFrame:
         return self._report.read()

@@ -2,6 +2,7 @@
 
 import pytest
 
+from courtledger.operators.joins import BROADCAST_SETTING
 from courtledger.plans.ingest import backfill, extraction, files, pages, upserts
 from courtledger.plans.ingest import crosscheck_sql as ingest_sql
 from courtledger.plans.players import crosscheck_sql as players_sql
@@ -102,6 +103,13 @@ JOBS_THAT_SPREAD_CROWDED_KEYS = [
     history.player_team_spells,
 ]
 
+JOBS_THAT_BROADCAST = [
+    tables.leader_board,
+    extraction.stat_lines_of_selected_games,
+    validation.stat_lines_validation,
+    live_totals.stream_team_game_totals,
+]
+
 
 @pytest.mark.parametrize("archive", ["sample_archive", "awkward_archive", "empty_archive"])
 @pytest.mark.parametrize("job", STATEMENTS)
@@ -113,3 +121,11 @@ def test_job_matches_its_sql(spark, request, job, archive):
 @pytest.mark.parametrize("job", JOBS_THAT_SPREAD_CROWDED_KEYS)
 def test_crowded_keys_give_the_same_rows(spark, crowded, awkward_archive, job):
     assert_matches_sql(job(spark, awkward_archive), STATEMENTS[job], awkward_archive)
+
+
+@pytest.mark.parametrize("job", JOBS_THAT_BROADCAST)
+def test_sides_too_large_to_broadcast_give_the_same_rows(
+    spark, crowded, settings, awkward_archive, job
+):
+    with settings({BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(job(spark, awkward_archive), STATEMENTS[job], awkward_archive)

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from courtledger.sources.filesystem import Folder
-from courtledger.stored_tables import BatchLog, StoredTable
+from courtledger.stored_tables import BUCKETS_SETTING, BatchLog, StoredTable
 from tests.compare import bag, rows
 from tests.feed import frame
 
@@ -38,6 +38,14 @@ def test_an_update_writes_only_the_touched_bucket(spark, stored, tmp_path):
     assert rows(StoredTable.open(spark, str(tmp_path)).read()) == bag(*FIRST_ROWS, (12, 5))
 
 
+def test_an_update_of_many_buckets_leaves_one_file_in_each(spark, settings, tmp_path):
+    with settings({BUCKETS_SETTING: "20"}):
+        table = StoredTable(spark, str(tmp_path), SCHEMA, "id", ids_per_block=10)
+    batch = spark.range(200).selectExpr("id", "0 AS value").repartition(4)
+    table.update(batch, lambda old: old.union(batch))
+    assert (len(_files(tmp_path)), table.read().count()) == (20, 200)
+
+
 def test_an_emptied_bucket_does_not_come_back(spark, stored):
     stored.update(spark.range(1), lambda old: old.limit(0))
     assert rows(stored.read()) == bag(*FIRST_ROWS[2:])
