@@ -43,13 +43,18 @@ def read_tables(spark: SparkSession, archive: str, *names: str) -> list[DataFram
 
 
 def read_spread(spark: SparkSession, archive: str, name: str) -> DataFrame:
-    """Like ``read_table``, for jobs that spend long on every row.
+    """Like ``read_table``, for jobs that spend long on every row."""
+    return spread(read_table(spark, archive, name), archive, name)
+
+
+def spread(rows: DataFrame, archive: str, name: str) -> DataFrame:
+    """Keep all cores busy with ``rows``, which were just read from the table ``name``.
 
     A table that is too small to give each core a split is dealt out among them, by the position of
     its rows so that repeated ids are spread too. A larger one is left where it is.
     """
-    rows, tasks = read_table(spark, archive, name), useful_tasks(spark, archive, name)
-    if tasks == 1 or _size(spark, archive, name) >= tasks * _SMALLEST_SPLIT:
+    tasks = useful_tasks(rows.sparkSession, archive, name)
+    if tasks == 1 or _size(rows.sparkSession, archive, name) >= tasks * _SMALLEST_SPLIT:
         return rows
     return rows.repartition(tasks, "_metadata.file_path", "_metadata.row_index")
 

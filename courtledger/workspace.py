@@ -1,11 +1,20 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
 
+They are removed when the ``scratch_scope`` around them ends, or else when the process does. Only
+folders that this module made itself are ever removed.
+"""
+
+import atexit
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -14,6 +23,10 @@ _STEPS_BETWEEN_TABLES = 7
 
 _log = logging.getLogger(__name__)
 
+_process_scope = ExitStack()
+_scope = ContextVar("scratch_scope", default=_process_scope)
+atexit.register(_process_scope.close)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -35,19 +48,40 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Like ``new_folder``, for data that is removed with the current scope."""
+    folder = f"{shared_folder(spark)}/courtledger-{purpose}-{uuid.uuid4().hex}"
+    _remove_with_scope(spark, folder)
+    return folder
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    saved = frame.checkpoint()
+    _remove_with_scope(frame.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
 
 
 def scratch_table(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``frame`` once as Parquet, for readers that want only some columns or partitions."""
-    folder = new_folder(frame.sparkSession, "scratch")
+    folder = scratch_folder(frame.sparkSession, "scratch")
     frame.write.partitionBy(*partition_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the intermediate results that are made inside this block when it ends.
+
+    The block is given a ``scratch_table`` of the enclosing scope, for what must outlive it.
+    """
+    keep = partial(copy_context().run, scratch_table)
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield keep
+
+
 def cut_after(step: int) -> Callable[[DataFrame], DataFrame]:
     """How to cut the lineage of a loop's state after step ``step``, counted from 0.
 
@@ -65,3 +99,16 @@ def measured[T](
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     return compute(frame.observe(observation, *named)), observation.get
+
+
+def _remove_with_scope(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def remove() -> None:
+        try:
+            system.delete(path, True)
+        except (Py4JError, OSError):
+            _log.warning("Could not remove %s", folder)
+
+    _scope.get().callback(remove)
