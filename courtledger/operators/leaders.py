@@ -5,7 +5,8 @@ earlier last name. A missing value is lowest and a missing name earliest, so eve
 leader, and lines that tie in both all lead.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,14 +19,9 @@ from courtledger.functions.metrics import (
     per_metric,
 )
 from courtledger.functions.text import player_label
-from courtledger.operators.joins import (
-    broadcast_if_small,
-    bytes_in_memory,
-    join_null_safe,
-    may_broadcast,
-)
+from courtledger.operators.joins import broadcast_if_small, join_null_safe
 from courtledger.operators.sides import SIDE_KEYS
-from courtledger.operators.skew import SplitRows, split_crowded
+from courtledger.operators.skew import SplitRows, crowded_group_rows, keys_beyond, split_crowded
 from courtledger.workspace import checkpoint, measured
 
 # Lines of a game and team that agree in these columns are one leader, whatever their line ids.
@@ -33,6 +29,9 @@ LINE_COLUMNS = ["player_id", "player_last_name", "player_first_name", *METRICS]
 LEAD_FLAGS = [f"leads_{metric}" for metric in METRICS]
 
 _MARKED_COLUMNS = [*SIDE_KEYS, *LINE_COLUMNS, *TOTAL_COLUMNS.values(), *LEAD_FLAGS]
+_SAMPLED_NAMESAKES = 6
+
+Label = Callable[[str, str], Column]
 
 
 def with_keys(lines: DataFrame) -> DataFrame:
@@ -80,20 +79,37 @@ def totals_with_leaders(lines: DataFrame) -> DataFrame:
 
     For ordinary groups the totals, the leaders and their combination share a single shuffle.
     """
-    by_size = _split(with_keys(lines), sized_by=None)
-    return by_size.apply(lambda rows, crowded: board(leading_in_groups(rows, crowded), crowded))
+    return boards(lines).together()
+
+
+def boards(lines: DataFrame) -> SplitRows:
+    """``totals_with_leaders``, with the rows of crowded groups kept apart."""
+    return split_for_board(with_keys(lines)).map(leading_in_groups).map(board)
+
+
+def split_for_board(lines: DataFrame) -> SplitRows:
+    """Separate the groups that have very many lines, or could have very many choices of leaders.
+
+    Lines tie only if they share a last name, and n that tie in every metric make n**4 choices.
+    """
+    namesakes = math.ceil(crowded_group_rows(lines.sparkSession) ** (1 / len(METRICS)))
+    named = lines.withColumn("name", F.hash("player_last_name"))
+    may_tie = keys_beyond(named, [*SIDE_KEYS, "name"], namesakes, _SAMPLED_NAMESAKES)
+    return split_crowded(lines, SIDE_KEYS, also=may_tie)
 
 
-def board(leading: DataFrame, crowded: bool) -> DataFrame:
+def board(leading: DataFrame, crowded: bool, label: Label = player_label) -> DataFrame:
     """``totals_with_leaders`` from the leading lines, which in crowded groups must be distinct.
 
-    Any number of a crowded group's lines may tie, so they are gathered only if they prove few.
+    Any number of a crowded group's lines may tie, so they are gathered only if their choices prove
+    few. ``label`` names a leader from the columns of the first and the last name.
     """
     if crowded:
-        leading, found = measured(checkpoint, leading, size=bytes_in_memory(leading))
-        if not may_broadcast(leading.sparkSession, found["size"]):
-            return _combine_by_joins(leading)
-    return _combine_in_row(leading)
+        counts = {flag: F.count_if(flag) for flag in LEAD_FLAGS}
+        leading, tied = measured(checkpoint, leading, **counts)
+        if math.prod(tied.values()) > crowded_group_rows(leading.sparkSession):
+            return _combine_by_joins(leading, label)
+    return _combine_in_row(leading, label)
 
 
 def when_leading(metric: str, value: Column) -> Column:
@@ -152,23 +168,26 @@ def _mark_in_place(lines: DataFrame) -> DataFrame:
     return join_null_safe(lines, groups, SIDE_KEYS).withColumns(flags).select(*_MARKED_COLUMNS)
 
 
-def _combine_in_row(leading: DataFrame) -> DataFrame:
+def _combine_in_row(leading: DataFrame, label: Label) -> DataFrame:
     line = F.struct(*LINE_COLUMNS)
     tied = [F.collect_set(when_leading(metric, line)).alias(metric) for metric in METRICS]
     choices = leading.groupBy(*SIDE_KEYS).agg(*carried_totals(), *tied)
     for metric in METRICS:
         choices = choices.withColumn(metric, F.explode(metric))
     labels = [
-        player_label(f"{metric}.player_first_name", f"{metric}.player_last_name").alias(name)
+        label(f"{metric}.player_first_name", f"{metric}.player_last_name").alias(name)
         for metric, name in LEADER_COLUMNS.items()
     ]
     return choices.select(*SIDE_KEYS, *TOTAL_COLUMNS.values(), *labels)
 
 
-def _combine_by_joins(leading: DataFrame) -> DataFrame:
+def _combine_by_joins(leading: DataFrame, label: Label) -> DataFrame:
+    """Both sides of each join are dealt out, so that all tasks share in making its product."""
+    tasks = int(leading.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     choices = leading.groupBy(*SIDE_KEYS).agg(*carried_totals())
-    label = player_label("player_first_name", "player_last_name")
+    leader = label("player_first_name", "player_last_name")
     for metric, name in LEADER_COLUMNS.items():
-        tied = leading.where(f"leads_{metric}").select(*SIDE_KEYS, label.alias(name))
-        choices = broadcast_if_small(choices).join(broadcast_if_small(tied), SIDE_KEYS)
+        tied = leading.where(f"leads_{metric}").select(*SIDE_KEYS, leader.alias(name))
+        choices, tied = (broadcast_if_small(side.repartition(tasks)) for side in (choices, tied))
+        choices = choices.join(tied, SIDE_KEYS)
     return choices

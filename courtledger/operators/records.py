@@ -84,8 +84,13 @@ def current_games(games: DataFrame) -> DataFrame:
     return latest(flat_games(games, "season", "game_date", "fetched_at"), "game_id")
 
 
+def latest_lines(lines: DataFrame) -> DataFrame:
+    """The latest version of each fetched stat line, flat, for jobs that shuffle them all again."""
+    return latest(flat_lines(lines, "fetched_at"), "stat_id").drop("fetched_at")
+
+
 def current_lines(lines: DataFrame) -> DataFrame:
-    """The latest version of each fetched stat line, flat.
+    """The same rows as ``latest_lines``, for jobs that sum them up.
 
     The lines of a game have neighbouring ids. Shuffling whole runs of ids keeps them together, so
     that later sums per game, team or player shrink before they are shuffled in turn.

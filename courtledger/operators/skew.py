@@ -32,10 +32,18 @@ class SplitRows(NamedTuple):
     ordinary: DataFrame
     crowded: DataFrame | None
 
+    def map(self, step: Step) -> "SplitRows":
+        """``step(ordinary, False)`` and ``step(crowded, True)``, still apart."""
+        ordinary = step(self.ordinary, False)
+        return SplitRows(ordinary, None if self.crowded is None else step(self.crowded, True))
+
+    def together(self) -> DataFrame:
+        """The rows of both parts."""
+        return self.ordinary if self.crowded is None else self.ordinary.unionByName(self.crowded)
+
     def apply(self, step: Step) -> DataFrame:
         """The union of ``step(ordinary, False)`` and ``step(crowded, True)``."""
-        result = step(self.ordinary, False)
-        return result if self.crowded is None else result.unionByName(step(self.crowded, True))
+        return self.map(step).together()
 
 
 def crowded_group_rows(spark: SparkSession) -> int:
@@ -48,15 +56,19 @@ def split_crowded(
     keys: Sequence[str],
     sized_by: DataFrame | None = None,
     limit: int | None = None,
+    also: DataFrame | None = None,
 ) -> SplitRows:
     """Separate the groups with more than about ``limit`` rows, by default ``crowded_group_rows``.
 
     Sizes are estimated at once, in a pass over the key columns that shuffles next to nothing. The
     estimate only picks a group's path; every row is in exactly one of the two parts. Where ``rows``
     is costly to compute, ``sized_by`` names a cheaper frame with at least as many rows per key.
+    The keys in ``also`` are crowded whatever their size.
     """
     limit = limit or crowded_group_rows(rows.sparkSession)
-    estimated = _keys_beyond(rows if sized_by is None else sized_by, keys, limit)
+    estimated = keys_beyond(rows if sized_by is None else sized_by, keys, limit)
+    if also is not None:
+        estimated = estimated.union(also.select(*keys))
     crowded_keys, found = measured(checkpoint, estimated, size=bytes_in_memory(estimated))
     if not found["size"]:
         return SplitRows(rows, None)
@@ -70,7 +82,10 @@ def split_crowded(
     )
 
 
-def _keys_beyond(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    expected = min(limit, _ROWS_PER_ESTIMATE)
+def keys_beyond(
+    rows: DataFrame, keys: Sequence[str], limit: int, sampled: int = _ROWS_PER_ESTIMATE
+) -> DataFrame:
+    """The keys with more than about ``limit`` rows, of which about ``sampled`` are looked at."""
+    expected = min(limit, sampled)
     sizes = rows.select(*keys).sample(expected / limit, seed=0).groupBy(*keys).count()
     return sizes.where(F.col("count") > expected).select(*keys)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.metrics import METRICS, TOTAL_COLUMNS, metric_sums, per_metric
 from courtledger.operators.leaders import mark_leaders, with_keys
-from courtledger.operators.records import current_lines, flat_lines, with_game_facts
+from courtledger.operators.records import current_lines, flat_lines, latest_lines, with_game_facts
 from courtledger.operators.sides import SIDE_KEYS
 from courtledger.sources.archive import read_table, read_tables
 
@@ -45,7 +45,7 @@ def top_players(games: DataFrame, lines: DataFrame, places: int = TOP_PLACES) ->
 
 def leader_counts(lines: DataFrame) -> DataFrame:
     """Per team and player: the games led in each metric, and the share of the team's points."""
-    marked = mark_leaders(with_keys(current_lines(lines)), sized_by=with_keys(flat_lines(lines)))
+    marked = mark_leaders(with_keys(latest_lines(lines)), sized_by=with_keys(flat_lines(lines)))
     by_appearance = marked.where("player_id IS NOT NULL").groupBy(*SIDE_KEYS, "player_id")
     appearances = by_appearance.agg(
         *(F.bool_or(f"leads_{metric}").alias(f"led_{metric}") for metric in METRICS),

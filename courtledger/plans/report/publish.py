@@ -1,4 +1,8 @@
-"""Publishing the match report as CSV, from landed JSON, from raw pages or from the archive."""
+"""Publishing the match report as CSV, from landed JSON, from raw pages or from the archive.
+
+CSV cannot tell an empty label from a missing one, so callers get the report's rows, not the files.
+Those who will read them pass ``keep=workspace.checkpoint``, which saves computing them again.
+"""
 
 from collections.abc import Sequence
 
@@ -7,11 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from courtledger.defaults import FEATURED_SEASON, FEATURED_TEAM_IDS, FEATURED_TEAM_NAMES
 from courtledger.operators.joins import broadcast_if_small
 from courtledger.operators.records import flat_games, flat_lines
-from courtledger.operators.selection import of_team_table
+from courtledger.operators.selection import of_team_table, of_teams
 from courtledger.plans.ingest.extraction import LandedFeed, extract_feed
 from courtledger.plans.ingest.files import restore_files
 from courtledger.plans.report.sql_views import register_views
-from courtledger.plans.report.tables import build_report, match_report, read_flat_feed
+from courtledger.plans.report.tables import (
+    Keep,
+    build_report,
+    keep_lazy,
+    match_report,
+    read_flat_feed,
+)
 from courtledger.sources import schemas
 from courtledger.sources.archive import read_pages
 from courtledger.sources.csv_files import SEPARATOR, read_csv, write_csv
@@ -38,6 +48,7 @@ def publish_from_json(
     show_previews: bool = True,
     separator: str = SEPARATOR,
     single_file: bool = False,
+    keep: Keep = keep_lazy,
 ) -> DataFrame:
     """Replace ``output_folder`` with the report of landed JSON files, and return its rows.
 
@@ -46,12 +57,13 @@ def publish_from_json(
     games = flat_games(read_json(spark, games_folder, schemas.GAME, layout))
     lines = flat_lines(read_json(spark, stats_folder, schemas.STAT_LINE, layout))
     build = register_views if through_sql else build_report
-    tables = build(games, lines, team_ids, checkpoint)
     if show_previews:
+        tables, keep = build(games, lines, team_ids, checkpoint), keep_lazy
         for table in tables:
             preview(table).show(PREVIEW_ROWS)
-    write_csv(tables.report, output_folder, separator, single_file)
-    return tables.report
+    else:
+        tables = build(games, checkpoint(of_teams(lines, team_ids)), team_ids)
+    return _publish(keep(tables.report), output_folder, separator, single_file)
 
 
 def publish_from_feed(
@@ -61,6 +73,7 @@ def publish_from_feed(
     *,
     separator: str = SEPARATOR,
     single_file: bool = False,
+    keep: Keep = keep_lazy,
 ) -> DataFrame:
     """Publish the report of the teams that ``feed`` was extracted for, from its JSON alone."""
     if not feed.is_complete(spark):
@@ -68,7 +81,7 @@ def publish_from_feed(
     team_ids = broadcast_if_small(feed.team_ids(spark))
     lines = checkpoint(of_team_table(flat_lines(feed.lines(spark)), team_ids))
     report = build_report(flat_games(feed.games(spark)), lines).report
-    return _publish(report, output_folder, separator, single_file)
+    return _publish(keep(report), output_folder, separator, single_file)
 
 
 def publish_from_pages(
@@ -80,13 +93,13 @@ def publish_from_pages(
     *,
     separator: str = SEPARATOR,
     single_file: bool = False,
+    keep: Keep = keep_lazy,
 ) -> DataFrame:
     """Extract a season into ``output_folder``/feed and publish it in ``output_folder``/report."""
     feed = LandedFeed(f"{output_folder}/feed")
     extract_feed(*read_pages(spark, archive), feed, team_names, season)
-    return publish_from_feed(
-        spark, feed, f"{output_folder}/report", separator=separator, single_file=single_file
-    )
+    options = {"separator": separator, "single_file": single_file, "keep": keep}
+    return publish_from_feed(spark, feed, f"{output_folder}/report", **options)
 
 
 def publish_from_archive(
@@ -97,10 +110,11 @@ def publish_from_archive(
     *,
     separator: str = SEPARATOR,
     single_file: bool = False,
+    keep: Keep = keep_lazy,
 ) -> DataFrame:
     """Publish the report of the archive's typed tables; without ``team_ids`` all teams count."""
     report = build_report(*read_flat_feed(spark, archive), team_ids).report
-    return _publish(report, output_folder, separator, single_file)
+    return _publish(keep(report), output_folder, separator, single_file)
 
 
 def match_report_csv(spark: SparkSession, archive: str) -> DataFrame:
@@ -116,12 +130,12 @@ def match_report_sql_csv(spark: SparkSession, archive: str) -> DataFrame:
 
 def pages_to_match_report(spark: SparkSession, archive: str) -> DataFrame:
     """Extract the featured teams' season from raw pages and publish its report."""
-    return publish_from_pages(spark, archive, new_folder(spark, "season"))
+    return publish_from_pages(spark, archive, new_folder(spark, "season"), keep=checkpoint)
 
 
 def all_teams_match_report(spark: SparkSession, archive: str) -> DataFrame:
     """Publish the report of every team and season."""
-    return publish_from_archive(spark, archive, new_folder(spark, "report"))
+    return publish_from_archive(spark, archive, new_folder(spark, "report"), keep=checkpoint)
 
 
 def match_report_csv_read_back(
@@ -139,8 +153,6 @@ def match_report_preview(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _publish(report: DataFrame, folder: str, separator: str, single_file: bool) -> DataFrame:
-    # CSV cannot tell an empty label from a missing one, so callers get the rows, not the files.
-    report = checkpoint(report)
     write_csv(report, folder, separator, single_file)
     return report
 

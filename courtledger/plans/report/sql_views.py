@@ -7,7 +7,7 @@
 ``selected_stats``    the lines of the selected teams
 ``team_totals``       the four totals per game and team
 ``player_ranks``      each distinct line with its four ranks
-``leading_stats``     the distinct lines that rank first, flagged ``leads_pts`` and so on
+``leading_stats``     the distinct lines that rank first, with totals and ``leads_pts`` etc.
 ``top_pts`` ...       the leaders of one metric; also ``top_reb``, ``top_ast`` and ``top_blk``
 ``team_board``        totals next to leaders
 ``team_report``       the report
@@ -19,22 +19,27 @@ with ``||``, so a leader who lacks either has a null label.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtledger.functions.metrics import METRICS
-from courtledger.operators.leaders import leading_in_groups
+from courtledger.operators import leaders
 from courtledger.operators.ranks import rank_groups
-from courtledger.operators.sides import SIDE_KEYS
-from courtledger.operators.skew import split_crowded
-from courtledger.plans.report.tables import Keep, ReportTables, keep_lazy, read_flat_feed
-from courtledger.workspace import checkpoint
-
+from courtledger.plans.report.tables import (
+    Keep,
+    ReportTables,
+    join_board,
+    keep_lazy,
+    read_flat_feed,
+)
+
+# The distinct union of home and visitor sides, from a single scan of the games.
 _SELECTED_SIDES = """
-    SELECT * FROM (
-        SELECT game_id, home_team_id, home_team_name, home_team_score FROM flat_games
-        UNION
-        SELECT game_id, visitor_team_id, visitor_team_name, visitor_team_score FROM flat_games
-    ) AS side (game_id, team_id, team_name, team_score)
+    SELECT DISTINCT game_id, team_id, team_name, team_score
+    FROM flat_games
+    LATERAL VIEW stack(2,
+        home_team_id, home_team_name, home_team_score,
+        visitor_team_id, visitor_team_name, visitor_team_score) AS team_id, team_name, team_score
     WHERE {is_selected}
 """
 
@@ -53,17 +58,31 @@ _TOP = """
     WHERE leads_{metric}
 """
 
+# The rows of joining ``team_totals`` with the four ``top_`` views, without reading the lines again.
 _TEAM_BOARD = """
-    SELECT *
-    FROM team_totals
-    JOIN top_pts USING (game_id, team_id)
-    JOIN top_reb USING (game_id, team_id)
-    JOIN top_ast USING (game_id, team_id)
-    JOIN top_blk USING (game_id, team_id)
+    WITH labelled AS (
+        SELECT *, struct(player_first_name || ' ' || player_last_name AS label) AS leader
+        FROM {leading_stats}
+        WHERE game_id IS NOT NULL
+    ), tied AS (
+        SELECT game_id, team_id, pts_tot, pts_reb, pts_ast, pts_blk,
+            collect_list(leader) FILTER (WHERE leads_pts) AS pts,
+            collect_list(leader) FILTER (WHERE leads_reb) AS reb,
+            collect_list(leader) FILTER (WHERE leads_ast) AS ast,
+            collect_list(leader) FILTER (WHERE leads_blk) AS blk
+        FROM labelled
+        GROUP BY ALL
+    )
+    SELECT * EXCEPT (pts, reb, ast, blk)
+    FROM tied
+    LATERAL VIEW inline(pts) AS best_at_pts
+    LATERAL VIEW inline(reb) AS best_at_reb
+    LATERAL VIEW inline(ast) AS best_at_ast
+    LATERAL VIEW inline(blk) AS best_at_blk
 """
 
 _TEAM_REPORT = """
-    SELECT * EXCEPT (team_score) FROM selected_sides JOIN team_board USING (game_id, team_id)
+    SELECT * EXCEPT (team_score) FROM selected_sides JOIN {team_board} USING (game_id, team_id)
 """
 
 
@@ -81,19 +100,31 @@ def register_views(
         rows.createOrReplaceTempView(name)
         return rows
 
+    def board(leading: DataFrame, crowded: bool) -> DataFrame:
+        if crowded:
+            return keep(leaders.board(leaders.with_keys(leading), crowded, _strict_label))
+        return keep(spark.sql(_TEAM_BOARD, leading_stats=leading))
+
+    def report(rows: DataFrame, crowded: bool) -> DataFrame:
+        if crowded:
+            return join_board(sides, rows, crowded)
+        return spark.sql(_TEAM_REPORT, team_board=rows)
+
     view("flat_games", games)
     view("flat_stats", lines)
     sides = view("selected_sides", keep(spark.sql(_SELECTED_SIDES.format(is_selected=is_selected))))
     stats = view("selected_stats", keep(spark.sql(_SELECTED_STATS.format(is_selected=is_selected))))
     view("team_totals", spark.sql(_TEAM_TOTALS))
-    by_size = split_crowded(stats, SIDE_KEYS)
+    by_size = leaders.split_for_board(stats)
     view("player_ranks", by_size.apply(rank_groups))
     # Ranking every line four times would cost far more than finding only those that come first.
-    view("leading_stats", checkpoint(by_size.apply(leading_in_groups).distinct()))
+    leading = by_size.map(lambda rows, crowded: leaders.leading_in_groups(rows, crowded).distinct())
+    view("leading_stats", leading.together())
     for metric in METRICS:
         view(f"top_{metric}", spark.sql(_TOP.format(metric=metric)))
-    board = view("team_board", keep(spark.sql(_TEAM_BOARD)))
-    return ReportTables(sides, board, view("team_report", keep(spark.sql(_TEAM_REPORT))))
+    boards = leading.map(board)
+    team_board = view("team_board", boards.together())
+    return ReportTables(sides, team_board, view("team_report", keep(boards.apply(report))))
 
 
 def sql_match_report(spark: SparkSession, archive: str) -> DataFrame:
@@ -101,6 +132,10 @@ def sql_match_report(spark: SparkSession, archive: str) -> DataFrame:
     return register_views(*read_flat_feed(spark, archive)).report
 
 
+def _strict_label(first_name: str, last_name: str) -> Column:
+    return F.concat(first_name, F.lit(" "), last_name)
+
+
 def _team_condition(team_ids: Sequence[int] | None) -> str:
     if team_ids is None:
         return "team_id IS NOT NULL"

@@ -14,10 +14,12 @@ from courtledger.defaults import FEATURED_TEAM_IDS
 from courtledger.functions.metrics import LEADER_COLUMNS, TOTAL_COLUMNS
 from courtledger.functions.text import player_label
 from courtledger.operators import leaders
+from courtledger.operators.joins import broadcast_if_small
 from courtledger.operators.ranks import rank_players
-from courtledger.operators.records import current_games, current_lines, flat_games, flat_lines
+from courtledger.operators.records import current_games, flat_games, flat_lines, latest_lines
 from courtledger.operators.selection import of_teams
 from courtledger.operators.sides import SIDE_KEYS, distinct_sides, sides
+from courtledger.operators.skew import SplitRows
 from courtledger.sources.archive import read_table, read_tables
 
 REPORT_SCHEMA = ", ".join(
@@ -56,13 +58,22 @@ def build_report(
     table; pass ``workspace.checkpoint`` to compute them once when several will be used.
     """
     selected = keep(of_teams(distinct_sides(games), team_ids))
-    board = keep(leaders.totals_with_leaders(keep(of_teams(lines, team_ids))))
-    return ReportTables(selected, board, keep(join_report(selected, board)))
+    boards = leaders.boards(keep(of_teams(lines, team_ids))).map(lambda rows, _: keep(rows))
+    return ReportTables(selected, boards.together(), keep(join_report(selected, boards)))
 
 
-def join_report(side_rows: DataFrame, board: DataFrame) -> DataFrame:
-    """One report row per side and row of the board; what only one of them has is left out."""
-    return side_rows.drop("team_score").join(board, SIDE_KEYS)
+def join_report(side_rows: DataFrame, boards: SplitRows) -> DataFrame:
+    """One report row per side and row of a board; what only one of them has is left out."""
+    return boards.apply(lambda board, crowded: join_board(side_rows, board, crowded))
+
+
+def join_board(side_rows: DataFrame, board: DataFrame, crowded: bool) -> DataFrame:
+    """``join_report`` for one board. The rows of crowded groups stay spread; their sides travel."""
+    names = side_rows.drop("team_score")
+    if crowded:
+        groups = board.select(*SIDE_KEYS).distinct()
+        names = broadcast_if_small(names.join(groups, SIDE_KEYS, "left_semi"))
+    return names.join(board, SIDE_KEYS)
 
 
 def build_corrected_report(games: DataFrame, lines: DataFrame) -> DataFrame:
@@ -75,7 +86,7 @@ def build_corrected_report(games: DataFrame, lines: DataFrame) -> DataFrame:
         for metric, name in LEADER_COLUMNS.items()
     ]
     leading = leaders.leading_lines(
-        leaders.with_keys(current_lines(lines)), sized_by=leaders.with_keys(flat_lines(lines))
+        leaders.with_keys(latest_lines(lines)), sized_by=leaders.with_keys(flat_lines(lines))
     )
     board = leading.groupBy(*SIDE_KEYS).agg(*leaders.carried_totals(), *listed)
     return names.select(*SIDE_KEYS, "team_name").join(board, SIDE_KEYS)

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from courtledger.operators import skew
 from courtledger.plans.ingest import extraction
 from courtledger.plans.players import totals
-from courtledger.plans.report import tables
+from courtledger.plans.report import sql_views, tables
 from tests.compare import physical_plan
 
 
@@ -31,6 +32,7 @@ def plan_of(spark, settings, sample_archive):
         (tables.game_leaders, 1),
         (tables.leader_board, 1),
         (tables.match_report, 2),
+        (sql_views.sql_match_report, 2),
     ],
 )
 def test_stat_lines_are_scanned_and_shuffled_once(plan_of, job, tables_read):
@@ -41,6 +43,15 @@ def test_stat_lines_are_scanned_and_shuffled_once(plan_of, job, tables_read):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", [tables.corrected_match_report, totals.player_leader_counts, sql_views.sql_match_report]
+)
+def test_a_job_looks_for_crowded_keys_once(plan_of, monkeypatch, job):
+    probes, checkpoint = [], skew.checkpoint
+    monkeypatch.setattr(skew, "checkpoint", lambda rows: probes.append(rows) or checkpoint(rows))
+    assert "ExistingRDD" not in plan_of(job) and len(probes) == 1
+
+
 def test_the_choice_of_teams_reaches_the_scan(plan_of):
     assert "In(team.id, [1,14,17,24])" in plan_of(tables.match_report)
 
