@@ -8,7 +8,7 @@ from courtledger.defaults import SECOND_LOAD_START
 from courtledger.operators.records import flat_games, flat_lines, latest
 from courtledger.sources.archive import read_table, split_loads
 from courtledger.stored_tables import StoredTable
-from courtledger.workspace import new_folder
+from courtledger.workspace import new_folder, scratch_scope
 
 
 def upsert(table: StoredTable, batch: DataFrame, by: tuple[str, ...] = ("fetched_at",)) -> None:
@@ -17,7 +17,8 @@ def upsert(table: StoredTable, batch: DataFrame, by: tuple[str, ...] = ("fetched
     The outcome depends only on which rows were ever applied, so batches may come in any order and
     any number of times.
     """
-    table.update(batch, lambda stored: latest(stored.unionByName(batch), table.key, by=by))
+    with scratch_scope():
+        table.update(batch, lambda stored: latest(stored.unionByName(batch), table.key, by=by))
 
 
 def upsert_games(batch: DataFrame, table_folder: str) -> StoredTable:

@@ -9,17 +9,7 @@ from courtledger.operators.selection import game_ids, of_games
 from courtledger.plans.report.tables import REPORT_SCHEMA, build_report
 from courtledger.sources.archive import read_tables, split_loads
 from courtledger.stored_tables import StoredTable
-from courtledger.workspace import new_folder
-
-
-def replace_games(table: StoredTable, ids: DataFrame, rows: DataFrame) -> None:
-    """Drop all stored rows of the games ``ids`` and store ``rows`` instead."""
-
-    def revise(stored: DataFrame) -> DataFrame:
-        # Without rebalancing, every refresh would add its own files to those it keeps.
-        return stored.join(ids, "game_id", "left_anti").unionByName(rows).hint("rebalance")
-
-    table.update(ids, revise)
+from courtledger.workspace import checkpoint, new_folder, scratch_scope
 
 
 class StoredReport:
@@ -33,16 +23,20 @@ class StoredReport:
 
     def build(self, games: DataFrame, lines: DataFrame) -> None:
         """Replace whatever is stored with the report of a first load."""
-        report = build_report(flat_games(games), flat_lines(lines)).report
-        self._table.replace(report.withColumn("refreshed", F.lit(False)))
+        with scratch_scope():
+            report = build_report(flat_games(games), flat_lines(lines)).report
+            self._table.replace(report.withColumn("refreshed", F.lit(False)))
 
     def refresh(
         self, games: DataFrame, lines: DataFrame, new_games: DataFrame, new_lines: DataFrame
     ) -> None:
         """Redo every game that a new load mentions, from all rows received, that load included."""
-        touched = game_ids(flat_games(new_games), flat_lines(new_lines))
-        redone = _report_of(games, lines, touched)
-        replace_games(self._table, touched, redone.withColumn("refreshed", F.lit(True)))
+        with scratch_scope():
+            touched = game_ids(flat_games(new_games), flat_lines(new_lines))
+            redone = checkpoint(_report_of(games, lines, touched))
+            # The redone rows tell how much is coming, and the ids add the games left without any.
+            coming = redone.select("game_id").union(touched)
+            self._table.update(coming, lambda _: redone.withColumn("refreshed", F.lit(True)))
 
     def read(self) -> DataFrame:
         """The stored report."""

@@ -1,31 +1,33 @@
 """Parquet tables that jobs change batch by batch and keep between runs.
 
-They are partitioned into ``bucket=<n>`` folders by an integer key that is never null, so a batch
-reads and writes only the buckets its keys fall in. A bucket holds blocks of neighbouring keys: ids
-grow with time, so recent records touch few buckets however large the table is. Each table must
-have one writer at a time.
+A table is cut into ranges of an integer key that is never null, and a range is cut again when it
+outgrows its limit. A batch reads and writes only the ranges that its keys fall in, so its cost does
+not depend on the size or age of the table. Each table must have one writer at a time.
 """
 
 import logging
+from bisect import bisect_right
 from collections.abc import Callable, Collection
+from itertools import groupby
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from courtledger.operators.joins import bytes_in_memory, may_broadcast
+from courtledger.functions.expressions import constant
+from courtledger.operators.joins import broadcast_within_limit, bytes_in_memory, join_null_safe
 from courtledger.sources.filesystem import Folder
-from courtledger.workspace import measured
+from courtledger.workspace import checkpoint, measured, scratch_scope
 
-BUCKETS_SETTING = "spark.courtledger.tableBuckets"
-BLOCK_SETTING = "spark.courtledger.idsPerBlock"
+RANGE_SETTING = "spark.courtledger.rowsPerRange"
+ROWS_PER_RANGE = 32_768
 
-# Unless it is set, a block grows with the number of buckets, as both should with the table.
-_BLOCK_IDS_PER_BUCKET = 8192
-
-# Into this many buckets every task may write directly, without leaving too many small files.
-_FEW_BUCKETS = 8
+# Beyond this many, ranges are allowed to grow, so that the list of them stays a small file.
+_MANY_RANGES = 32_768
+# The sample by which ranges are measured and cut has this many keys of a full one.
+_SAMPLED_KEYS = 64
+_LOWEST_KEY = -(1 << 63)
 
 _LAYOUT_NOTE = "_layout.json"
 _COMMIT_NOTES = ("_commit-even.json", "_commit-odd.json")
@@ -34,18 +36,23 @@ _log = logging.getLogger(__name__)
 
 
 class _Commit(NamedTuple):
-    """A state of a table: the last numbered batch in it, and the copy in use of each bucket."""
+    """A state of a table. ``copies`` has the copy in use of each range, by its lowest key."""
 
     version: int
     batch_id: int
+    largest_load: int
     copies: dict[int, int]
 
 
-class _BucketedTable:
-    """A table whose rows lie in the bucket of the block of ids that holds their ``key``.
+class StoredTable:
+    """A table in which every update takes effect wholly or not at all.
+
+    Each range has the two subfolders ``copy=0`` and ``copy=1``. An update writes the one that is
+    not in use, and then a commit note that lists the copies in use from now on. The two commit
+    notes take turns as well, so nothing that the table consists of is ever being written. Since
+    the folder also holds the spare copies, the table must be read through this class.
 
-    Buckets and blocks are fixed when the table is created, from ``BUCKETS_SETTING`` (or else the
-    session's number of shuffle partitions) and ``ids_per_block`` (or else ``BLOCK_SETTING``).
+    A range holds up to about ``rows_per_range``, by default ``RANGE_SETTING``, or all of one key.
     """
 
     def __init__(
@@ -54,13 +61,17 @@ class _BucketedTable:
         folder: str,
         schema: StructType | str,
         key: str,
-        ids_per_block: int | None = None,
+        rows_per_range: int | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, folder)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._limit = rows_per_range or int(spark.conf.get(RANGE_SETTING, str(ROWS_PER_RANGE)))
         self.key = key
-        self._layout = self._folder.read_note(_LAYOUT_NOTE) or self._create(ids_per_block)
+        if self._folder.read_note(_LAYOUT_NOTE) is None:
+            if self._folder.names() not in ([], [_LAYOUT_NOTE]):
+                raise ValueError(f"{folder} is in use but has no readable {_LAYOUT_NOTE}.")
+            self._folder.write_note(_LAYOUT_NOTE, {"key": key, "schema": self._schema.jsonValue()})
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
@@ -70,78 +81,18 @@ class _BucketedTable:
             raise FileNotFoundError(f"{folder} holds no stored table.")
         return cls(spark, folder, StructType.fromJson(layout["schema"]), layout["key"])
 
-    def _create(self, ids_per_block: int | None) -> dict:
-        if self._folder.names() not in ([], [_LAYOUT_NOTE]):
-            raise ValueError(f"{self._folder.path} is in use but has no readable {_LAYOUT_NOTE}.")
-        conf = self._spark.conf
-        buckets = int(conf.get(BUCKETS_SETTING, None) or conf.get("spark.sql.shuffle.partitions"))
-        block = ids_per_block or conf.get(BLOCK_SETTING, None) or buckets * _BLOCK_IDS_PER_BUCKET
-        layout = {
-            "key": self.key,
-            "buckets": buckets,
-            "ids_per_block": int(block),
-            "schema": self._schema.jsonValue(),
-        }
-        self._folder.write_note(_LAYOUT_NOTE, layout)
-        return layout
-
-    def _block(self) -> Column:
-        return F.expr(f"`{self.key}` div {self._layout['ids_per_block']}")
-
-    def _bucket(self) -> Column:
-        return F.pmod(self._block(), F.lit(self._layout["buckets"])).alias("bucket")
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring small blocks together for writing, and spread a large one over many tasks."""
-        return rows.withColumn("_block", self._block()).hint("rebalance", "_block")
-
-    def _read(self, partitions: Collection[str], *partition_columns: str) -> DataFrame:
-        extra = [StructField(name, LongType()) for name in partition_columns]
-        schema = StructType([*self._schema, *extra])
-        if not partitions:
-            return self._spark.createDataFrame([], schema).limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        paths = [f"{self._folder.path}/{partition}" for partition in sorted(partitions)]
-        return reader.parquet(*paths).select(*schema.names)
-
-    def _write(self, rows: DataFrame, subfolder: str, value: Column) -> tuple[set[int], int]:
-        """Replace ``bucket=<n>/<subfolder>=<value>`` in the buckets of ``rows``.
-
-        Returns those buckets, and the ``bytes_in_memory`` of the keys that were written.
-        """
-
-        def replace_partitions(placed: DataFrame) -> None:
-            writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("bucket", subfolder).parquet(self._folder.path)
-
-        placed = rows.select(*self._schema.names, self._bucket()).withColumn(subfolder, value)
-        _, written = measured(
-            replace_partitions,
-            placed,
-            buckets=F.collect_set("bucket"),
-            key_bytes=bytes_in_memory(placed.select(self.key)),
-        )
-        return set(written["buckets"]), written["key_bytes"]
-
-
-class StoredTable(_BucketedTable):
-    """A table in which every update takes effect wholly or not at all.
-
-    Each bucket has the two subfolders ``copy=0`` and ``copy=1``. An update writes the one that is
-    not in use, and then a commit note that lists the copies in use from now on. The two commit
-    notes take turns as well, so nothing that the table consists of is ever being written. Since
-    the folder also holds the spare copies, the table must be read through this class.
-    """
-
     def read(self) -> DataFrame:
         """All rows as of the last commit. The frame stays readable during one further update."""
         commit = self._last_commit()
-        return self._read_buckets(commit, commit.copies)
+        return self._read(commit, commit.copies)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         commit = self._last_commit()
-        self._rewrite(commit, commit.copies, self._gathered(rows))
+        with scratch_scope():
+            rows, found = measured(checkpoint, rows, rows=F.count("*"))
+            sizes = rows.select(self.key, F.lit(1).alias("count"))
+            self._rewrite(commit, commit.copies, rows, sizes, found["rows"], commit.batch_id)
 
     def update(
         self,
@@ -149,72 +100,101 @@ class StoredTable(_BucketedTable):
         revise: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
     ) -> DataFrame:
-        """Rewrite the buckets that hold the keys of ``touched``, and return their rows as stored.
+        """Replace the rows of the keys in ``touched``, and return those keys' rows as stored.
 
-        ``revise`` gets the stored rows of those buckets and returns what they hold from now on.
-        An update that must not happen twice names its ``batch_id``, and is skipped if that batch
-        or a later one is committed already.
+        ``revise`` gets their stored rows and returns what they have from now on. An update that
+        must not happen twice names its ``batch_id``, and is skipped if that batch or a later one is
+        committed already.
         """
         commit = self._last_commit()
-        buckets = {bucket for (bucket,) in touched.select(self._bucket()).distinct().collect()}
+        counts = touched.groupBy(self.key).count().withColumn("range", self._range(commit.copies))
+        counts, found = measured(
+            checkpoint,
+            counts,
+            rows=F.sum("count"),
+            ranges=F.collect_set("range"),
+            size=bytes_in_memory(counts.select(self.key)),
+        )
+        keys = broadcast_within_limit(counts.select(self.key), found["size"])
+        at_stake = set(found["ranges"])
+        untouched = commit.copies.keys() - at_stake
+
+        def joined(rows: DataFrame, how: str) -> DataFrame:
+            return join_null_safe(rows, keys, [self.key], how)
+
         if batch_id is None or batch_id > commit.batch_id:
-            revised = revise(self._read_buckets(commit, buckets))
-            if len(buckets) > _FEW_BUCKETS:
-                revised = self._gathered(revised)
-            commit = self._rewrite(commit, buckets, revised, batch_id)
-        return self._read_buckets(commit, buckets)
+            nearby = self._read(commit, at_stake)
+            revised = revise(joined(nearby, "left_semi")).select(*self._schema.names)
+            rows = revised.union(joined(nearby, "left_anti"))
+            sizes = counts.drop("range").union(nearby.select(self.key, F.lit(1)))
+            last_batch = commit.batch_id if batch_id is None else batch_id
+            commit = self._rewrite(commit, at_stake, rows, sizes, found["rows"] or 0, last_batch)
+        return joined(self._read(commit, commit.copies.keys() - untouched), "left_semi")
 
     def _rewrite(
         self,
         previous: _Commit,
         at_stake: Collection[int],
         rows: DataFrame,
-        batch_id: int | None = None,
+        sizes: DataFrame,
+        load: int,
+        batch_id: int,
     ) -> _Commit:
-        copies = previous.copies
-        using_first_copy = [bucket for bucket, copy in copies.items() if copy == 0]
-        written, _ = self._write(rows, "copy", F.col("bucket").isin(using_first_copy).cast("int"))
-        kept = {bucket: copy for bucket, copy in copies.items() if bucket not in at_stake}
-        if written & kept.keys():
-            raise ValueError("The revised rows have keys in buckets that were not touched.")
-        switched = {bucket: int(copies.get(bucket) == 0) for bucket in written}
-        last_batch = previous.batch_id if batch_id is None else batch_id
-        commit = _Commit(previous.version + 1, last_batch, kept | switched)
+        """Store ``rows`` in place of the ranges ``at_stake``; ``sizes`` foretells their keys."""
+        copies, largest_load = previous.copies, max(previous.largest_load, load)
+        limit = max(self._limit * (1 + len(copies) // _MANY_RANGES), largest_load // _MANY_RANGES)
+        using_first_copy = [start for start, copy in copies.items() if copy == 0]
+        placed = (
+            rows.select(*self._schema.names)
+            .withColumn("range", self._range([*copies, *self._cuts(copies, sizes, limit)]))
+            .hint("rebalance", "range")
+            .withColumn("copy", F.col("range").isin(using_first_copy).cast("int"))
+        )
+        _, written = measured(self._write, placed, ranges=F.collect_set("range"))
+
+        kept = {start: copy for start, copy in copies.items() if start not in at_stake}
+        switched = {start: int(copies.get(start) == 0) for start in written["ranges"]}
+        if switched.keys() & kept.keys():
+            raise ValueError("The revised rows have keys in ranges that were not touched.")
+        commit = _Commit(previous.version + 1, batch_id, largest_load, kept | switched)
         self._folder.write_note(_COMMIT_NOTES[commit.version % 2], commit._asdict())
-        _log.info("%s: wrote %d buckets and kept %d", self._folder.path, len(written), len(kept))
+        _log.info("%s: wrote %d ranges and kept %d", self._folder.path, len(switched), len(kept))
         return commit
 
-    def _read_buckets(self, commit: _Commit, buckets: Collection[int]) -> DataFrame:
-        in_use = commit.copies.keys() & buckets
-        return self._read([f"bucket={bucket}/copy={commit.copies[bucket]}" for bucket in in_use])
+    def _cuts(self, starts: Collection[int], sizes: DataFrame, limit: int) -> list[int]:
+        """The keys that cut each range of more than ``limit`` rows into half-full ones."""
+        full = min(limit, _SAMPLED_KEYS)
+        drawn, half = sizes.where(F.rand(seed=0) * limit < F.col("count") * full), -(-full // 2)
+        sample, starts, cuts = sorted(key for key, _ in drawn.collect()), sorted(starts), []
+        for _, keys in groupby(sample, lambda key: bisect_right(starts, key)):
+            if len(inside := list(keys)) > full:
+                cuts += inside[half::half]
+        return cuts
+
+    def _range(self, starts: Collection[int]) -> Column:
+        """The highest of ``starts`` that is not above a row's key, by binary search."""
+        ordered = constant(sorted({_LOWEST_KEY, *starts}), "array<bigint>")
+        steps = F.lit([1 << bit for bit in range(len(starts).bit_length(), -1, -1)])
+
+        def advance(at: Column, step: Column) -> Column:
+            return F.when(F.get(ordered, at + step) <= F.col(self.key), at + step).otherwise(at)
+
+        return ordered[F.aggregate(steps, F.lit(0), advance)]
+
+    def _write(self, placed: DataFrame) -> None:
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("range", "copy").parquet(self._folder.path)
+
+    def _read(self, commit: _Commit, starts: Collection[int]) -> DataFrame:
+        in_use = sorted(commit.copies.keys() & starts)
+        if not in_use:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        paths = [f"{self._folder.path}/range={at}/copy={commit.copies[at]}" for at in in_use]
+        return self._spark.read.schema(self._schema).parquet(*paths)
 
     def _last_commit(self) -> _Commit:
         notes = [note for note in map(self._folder.read_note, _COMMIT_NOTES) if note]
         if not notes:
-            return _Commit(version=0, batch_id=-1, copies={})
+            return _Commit(version=0, batch_id=-1, largest_load=0, copies={})
         last = max(notes, key=lambda note: note["version"])
-        copies = {int(bucket): copy for bucket, copy in last["copies"].items()}
-        return _Commit(last["version"], last["batch_id"], copies)
-
-
-class BatchLog(_BucketedTable):
-    """A table that only grows, by numbered batches; recording a batch again replaces it."""
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._read([name for name in self._folder.names() if name.startswith("bucket=")])
-
-    def record(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Keep ``rows`` as batch ``batch_id``, and return the earlier batches' rows of their keys.
-
-        A small batch picks those out while they are scanned, so that it never shuffles the whole
-        history. A batch too large for that gets all earlier rows of its buckets.
-        """
-        buckets, key_bytes = self._write(self._gathered(rows), "batch", F.lit(batch_id))
-        if batch_id == 0:
-            return self._read([])
-        neighbours = self._read([f"bucket={bucket}" for bucket in buckets], "batch")
-        earlier = neighbours.where(F.col("batch") < batch_id)
-        if may_broadcast(self._spark, key_bytes):
-            earlier = earlier.join(F.broadcast(rows.select(self.key)), self.key, "left_semi")
-        return earlier.select(*self._schema.names)
+        return _Commit(**last | {"copies": {int(at): copy for at, copy in last["copies"].items()}})

@@ -11,7 +11,7 @@ from courtledger.sources.archive import (
     table_path,
     useful_tasks,
 )
-from courtledger.workspace import new_folder
+from courtledger.workspace import scratch_folder
 
 FILES_PER_BATCH = 4096
 REPLAY_BATCHES = 3
@@ -32,7 +32,7 @@ def replay(spark: SparkSession, archive: str, table: str) -> DataFrame:
     """
     rows, folder = read_table(spark, archive, table), table_path(archive, table)
     if len(rows.inputFiles()) < REPLAY_BATCHES:
-        folder = new_folder(spark, f"replay-{table}")
+        folder = scratch_folder(spark, f"replay-{table}")
         rows_per_file = ceil(rows.count() / REPLAY_BATCHES / useful_tasks(spark, archive, table))
         writer = read_spread(spark, archive, table).write
         writer.option("maxRecordsPerFile", rows_per_file).parquet(folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from courtledger.streaming.inbox import replay
-from courtledger.workspace import new_folder
+from courtledger.workspace import new_folder, scratch_scope
 
 
 class StreamJob(ABC):
@@ -37,8 +37,13 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for new input at every ``interval``; without one, stop when there is none left."""
+
+        def apply_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self.apply(batch, batch_id)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(*streams).writeStream.foreachBatch(self.apply)
+        writer = self.prepare(*streams).writeStream.foreachBatch(apply_and_tidy_up)
         return writer.trigger(**trigger).start(checkpointLocation=f"{self._folder}/progress")
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
@@ -50,4 +55,5 @@ class StreamJob(ABC):
     def over_archive(cls, spark: SparkSession, archive: str) -> DataFrame:
         """The result of a new job after the whole archive has streamed through it."""
         job = cls(spark, new_folder(spark, cls.__name__))
-        return job.catch_up(*(replay(spark, archive, table) for table in cls.tables))
+        with scratch_scope():
+            return job.catch_up(*(replay(spark, archive, table) for table in cls.tables))

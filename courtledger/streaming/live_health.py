@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.clock import date_of_hour, epoch_hour, hour_of_day
 from courtledger.functions.metrics import METRICS
-from courtledger.stored_tables import BatchLog
+from courtledger.stored_tables import StoredTable
 from courtledger.streaming.job import StreamJob
 from courtledger.streaming.state import RunningSums
+from courtledger.workspace import checkpoint
 
 _VERSION = ["id", "fetched_at"]
 
@@ -26,7 +27,7 @@ class HourlyFeedHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._seen = BatchLog(spark, f"{folder}/seen", "id bigint, fetched_at timestamp", "id")
+        self._seen = StoredTable(spark, f"{folder}/seen", "id bigint, fetched_at timestamp", "id")
         self._hours = RunningSums(spark, f"{folder}/hours", "hour bigint", self._AMOUNTS)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
@@ -37,17 +38,14 @@ class HourlyFeedHealth(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._seen.record(batch, batch_id).withColumn("is_new", F.lit(False))
-        new = batch.withColumn("is_new", F.lit(True))
-        by_version = new.unionByName(earlier, allowMissingColumns=True).groupBy(*_VERSION)
-        versions = by_version.agg(
-            F.count_if("is_new").alias("copies"),
-            F.bool_or(~F.col("is_new")).alias("seen_before"),
-            F.count_if("lacks_key").alias("without_key"),
-            F.count_if("lacks_metrics").alias("without_metrics"),
-        )
-        arrived = versions.where("copies > 0").withColumn("hour", epoch_hour("fetched_at"))
-        self._hours.add(arrived, batch_id)
+        # The hours are committed first, so a repeated batch never counts its own rows as seen.
+        def count_and_remember(seen: DataFrame) -> DataFrame:
+            versions = checkpoint(_versions(batch, seen))
+            arrived = versions.where("copies > 0").withColumn("hour", epoch_hour("fetched_at"))
+            self._hours.add(arrived, batch_id)
+            return versions
+
+        self._seen.update(batch, count_and_remember)
 
     def result(self) -> DataFrame:
         hour = F.col("hour")
@@ -61,3 +59,14 @@ class HourlyFeedHealth(StreamJob):
 def stream_hourly_feed_health(spark: SparkSession, archive: str) -> DataFrame:
     """The hourly health figures after all stat lines have streamed in."""
     return HourlyFeedHealth.over_archive(spark, archive)
+
+
+def _versions(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    new, earlier = batch.withColumn("is_new", F.lit(True)), seen.withColumn("is_new", F.lit(False))
+    by_version = new.unionByName(earlier, allowMissingColumns=True).groupBy(*_VERSION)
+    return by_version.agg(
+        F.count_if("is_new").alias("copies"),
+        F.bool_or(~F.col("is_new")).alias("seen_before"),
+        F.count_if("lacks_key").alias("without_key"),
+        F.count_if("lacks_metrics").alias("without_metrics"),
+    )

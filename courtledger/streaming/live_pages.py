@@ -8,7 +8,7 @@ from courtledger.operators.records import flat_lines
 from courtledger.plans.ingest.upserts import upsert
 from courtledger.plans.quality.documents import document_status
 from courtledger.sources import schemas
-from courtledger.stored_tables import BatchLog, StoredTable
+from courtledger.stored_tables import StoredTable
 from courtledger.streaming.job import StreamJob
 from courtledger.workspace import checkpoint, measured
 
@@ -24,6 +24,7 @@ _QUARANTINE_SCHEMA = """
     page_id bigint, listing_id bigint, page_cursor bigint, fetched_at timestamp, body string,
     status string
 """
+_PAGES_PER_RANGE = 1024
 
 
 class StatPageIngest(StreamJob):
@@ -34,7 +35,9 @@ class StatPageIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._lines = StoredTable(spark, f"{folder}/lines", _LINES_SCHEMA, "stat_id")
-        self._quarantine = BatchLog(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, "page_id")
+        self._quarantine = StoredTable(
+            spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, "page_id", _PAGES_PER_RANGE
+        )
 
     def prepare(self, pages: DataFrame) -> DataFrame:
         items = json_text.items(F.col("body"), schemas.STAT_LINE, schemas.PAGE_ITEMS_FIELD)
@@ -47,7 +50,7 @@ class StatPageIngest(StreamJob):
         if found["unreadable"]:
             status = document_status(F.col("body"), F.array_size("items"))
             unreadable = pages.where(is_unreadable).withColumn("status", status)
-            self._quarantine.record(unreadable, batch_id)
+            upsert(self._quarantine, unreadable.drop("items"))
         item = F.posexplode("items").alias("item_index", "item")
         items = pages.select("fetched_at", "page_id", item).select(*_RECENCY, "item.*")
         upsert(self._lines, flat_lines(items, *_RECENCY).where("stat_id IS NOT NULL"), _RECENCY)

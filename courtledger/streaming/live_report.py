@@ -12,13 +12,12 @@ from courtledger.defaults import FEATURED_TEAM_IDS
 from courtledger.functions.metrics import METRICS, TOTAL_COLUMNS
 from courtledger.operators import leaders
 from courtledger.operators.records import flat_games, flat_lines
-from courtledger.operators.selection import game_ids, of_games, of_teams
+from courtledger.operators.selection import of_teams
 from courtledger.operators.sides import SIDE_COLUMNS, SIDE_KEYS, sides
-from courtledger.operators.skew import split_crowded
-from courtledger.plans.report.refresh import replace_games
 from courtledger.plans.report.tables import REPORT_SCHEMA, join_report
 from courtledger.stored_tables import StoredTable
 from courtledger.streaming.job import StreamJob
+from courtledger.workspace import checkpoint
 
 _LEADING_SCHEMA = ", ".join(
     [
@@ -86,12 +85,12 @@ class LiveMatchReport(StreamJob):
         return of_teams(_together(as_sides, as_lines), self._team_ids)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = game_ids(batch)
-        nearby = self._digest.update(touched, lambda old: _digested(old, batch), batch_id)
-        digest = of_games(nearby, touched)
+        batch = checkpoint(batch)
+        digest = self._digest.update(batch, lambda old: _digested(old, batch), batch_id)
         side_rows = digest.where("kind = 'side'").select(*SIDE_COLUMNS)
-        by_size = split_crowded(digest.where("kind <> 'side'"), SIDE_KEYS, sized_by=nearby)
-        replace_games(self._report, touched, join_report(side_rows, by_size.apply(leaders.board)))
+        boards = leaders.split_for_board(digest.where("kind <> 'side'")).map(leaders.board)
+        # A side never leaves the digest, so every game with stored rows to replace has one.
+        self._report.update(side_rows, lambda _: join_report(side_rows, boards))
 
     def result(self) -> DataFrame:
         return self._report.read()

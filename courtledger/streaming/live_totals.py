@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.functions.metrics import METRICS, TOTAL_COLUMNS
 from courtledger.operators.leaders import with_keys
-from courtledger.operators.records import flat_games, flat_lines
+from courtledger.operators.records import flat_games, flat_lines, to_front
 from courtledger.operators.sides import SIDE_KEYS, results
-from courtledger.stored_tables import BatchLog
+from courtledger.stored_tables import StoredTable
 from courtledger.streaming.job import StreamJob
-from courtledger.streaming.state import RunningSums, signed_changes
+from courtledger.streaming.state import RunningSums, follow_versions
 
 
 class LiveTeamTotals(StreamJob):
@@ -32,8 +32,8 @@ class LiveTeamTotals(StreamJob):
         return flat_lines(lines, "fetched_at").select("stat_id", *SIDE_KEYS, *METRICS, "fetched_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        versions = BatchLog(self._spark, f"{self._folder}/versions", batch.schema, "stat_id")
-        self._totals.add(with_keys(signed_changes(versions, batch, batch_id)), batch_id)
+        current = StoredTable(self._spark, f"{self._folder}/current", batch.schema, "stat_id")
+        follow_versions(current, batch, lambda moved: self._totals.add(with_keys(moved), batch_id))
 
     def result(self) -> DataFrame:
         totals = [
@@ -57,24 +57,22 @@ class LiveStandings(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._standings = RunningSums(
-            spark,
-            f"{folder}/standings",
-            "season int, team_id bigint",
-            self._AMOUNTS,
-            ids_per_block=1,
-        )
+        keys = "team_id bigint, season int"
+        self._standings = RunningSums(spark, f"{folder}/standings", keys, self._AMOUNTS)
 
     def prepare(self, games: DataFrame) -> DataFrame:
         return flat_games(games, "season", "fetched_at").drop("home_team_name", "visitor_team_name")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        versions = BatchLog(self._spark, f"{self._folder}/versions", batch.schema, "game_id")
-        changes = signed_changes(versions, batch, batch_id).where("season IS NOT NULL")
-        self._standings.add(results(changes, "season", "sign"), batch_id)
+        def count(moved: DataFrame) -> None:
+            decided = results(moved.where("season IS NOT NULL"), "season", "sign")
+            self._standings.add(decided, batch_id)
+
+        current = StoredTable(self._spark, f"{self._folder}/current", batch.schema, "game_id")
+        follow_versions(current, batch, count)
 
     def result(self) -> DataFrame:
-        return self._standings.read()
+        return to_front(self._standings.read(), "season")
 
 
 def stream_team_game_totals(spark: SparkSession, archive: str) -> DataFrame:

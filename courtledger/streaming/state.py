@@ -1,53 +1,53 @@
 """Sums over a feed of versions: what a batch changes, and adding that change exactly once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtledger.operators.records import latest
-from courtledger.stored_tables import BatchLog, StoredTable
+from courtledger.stored_tables import StoredTable
 from courtledger.workspace import checkpoint
 
 
-def signed_changes(versions: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Log a batch of versions and return how it changes the current ones.
+def follow_versions(
+    current: StoredTable, batch: DataFrame, on_change: Callable[[DataFrame], None]
+) -> None:
+    """Merge a batch of versions into the ``current`` ones, after telling ``on_change`` what moves.
 
     A version that becomes current has ``sign`` 1, and the one it displaces has ``sign`` -1. Repeats
-    and versions that arrive after a newer one change nothing and give no row.
+    and versions that arrive after a newer one give no row. The table is committed last, so after a
+    stop ``on_change`` either gets the same rows again or has already finished with them.
     """
-    key = versions.key
-    earlier = versions.record(batch, batch_id)
 
-    def newest(rows: DataFrame, name: str) -> DataFrame:
-        return latest(rows, key).select(key, F.struct(*batch.columns).alias(name))
+    def merge(stored: DataFrame) -> DataFrame:
+        version = F.struct(*stored.columns)
+        new = latest(batch, current.key).select(current.key, version.alias("new"))
+        pairs = new.join(stored.select(current.key, version.alias("old")), current.key, "left")
+        is_newer = "old IS NULL OR new.fetched_at > old.fetched_at"
+        pairs = checkpoint(pairs.selectExpr(f"if({is_newer}, new, NULL) AS new", "old"))
 
-    pairs = newest(batch, "new").join(newest(earlier, "old"), key, "left")
-    changed = pairs.where("old IS NULL OR new.fetched_at > old.fetched_at")
-    signed = changed.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
-    return signed.where("version IS NOT NULL").select("sign", "version.*")
+        changed = pairs.where("new IS NOT NULL")
+        signed = changed.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
+        on_change(signed.where("version IS NOT NULL").select("sign", "version.*"))
+        return pairs.selectExpr("nvl(new, old) AS version").select("version.*")
+
+    current.update(batch, merge)
 
 
 class RunningSums:
     """A stored table of counters per key.
 
-    ``keys`` is a schema in DDL whose first column is the integer that the table is bucketed by.
+    ``keys`` is a schema in DDL whose first column is the integer that the table is cut by.
     ``amounts`` maps each counter to the SQL expression that tells how much an input row adds to it.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        keys: str,
-        amounts: Mapping[str, str],
-        ids_per_block: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, keys: str, amounts: Mapping[str, str]):
         schema = ", ".join([keys, *(f"{name} bigint" for name in amounts)])
         self._keys = StructType.fromDDL(keys).names
         self._amounts = amounts
-        self._table = StoredTable(spark, folder, schema, self._keys[0], ids_per_block)
+        self._table = StoredTable(spark, folder, schema, self._keys[0])
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add the amounts of one batch's ``rows`` to the counters, unless that was done before."""

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from courtledger.operators.skew import CROWDED_SETTING
-from courtledger.stored_tables import BLOCK_SETTING, BUCKETS_SETTING
+from courtledger.stored_tables import RANGE_SETTING
 from tests.awkward import awkward_tables
+from tests.compare import rows
 from tests.feed import write_archive
 
 
@@ -35,6 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the archive sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,6 +56,12 @@ def empty_archive(tmp_path_factory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def result_of(spark, tmp_path):
+    """The rows that a job gives for an archive of the given tables."""
+    return lambda job, **tables: rows(job(spark, write_archive(tmp_path, **tables)))
+
+
 @contextmanager
 def _settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}
@@ -75,9 +84,9 @@ def settings(spark):
 
 
 @pytest.fixture
-def small_blocks(settings):
-    """Spread even the few ids of a test over several buckets of a stored table."""
-    with settings({BUCKETS_SETTING: "3", BLOCK_SETTING: "16"}):
+def small_ranges(settings):
+    """Spread even the few ids of a test over several ranges of a stored table."""
+    with settings({RANGE_SETTING: "32"}):
         yield
 
 

@@ -21,6 +21,11 @@ def at(hours: float) -> datetime:
     return _FIRST_FETCH + timedelta(hours=hours)
 
 
+def on(day: int) -> date:
+    """The date ``day`` days after the opening day."""
+    return OPENING_DAY + timedelta(days=day)
+
+
 def game(game_id, home=1, visitor=14, scores=(90, 80), season=2023, day=0, hour=0, **changes):
     """A fetched game."""
     row = {
@@ -30,7 +35,7 @@ def game(game_id, home=1, visitor=14, scores=(90, 80), season=2023, day=0, hour=
         "visitor_team": {"id": str(visitor), "full_name": f"Team {visitor}"},
         "visitor_team_score": str(scores[1]),
         "season": season,
-        "game_date": OPENING_DAY + timedelta(days=day),
+        "game_date": on(day),
         "fetched_at": at(hour),
     }
     return row | changes

@@ -2,14 +2,18 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from courtledger.operators.joins import BROADCAST_SETTING
+from courtledger.plans.ingest.upserts import upsert_stat_lines
+from courtledger.plans.report.refresh import StoredReport
 from courtledger.sources.filesystem import Folder
-from courtledger.stored_tables import BUCKETS_SETTING, BatchLog, StoredTable
+from courtledger.stored_tables import ROWS_PER_RANGE, StoredTable
 from tests.compare import bag, rows
-from tests.feed import frame
+from tests.feed import frame, game, line, table
 
 SCHEMA = "id bigint, value int"
 FIRST_ROWS = [(1, 1), (2, 2), (11, 3), (-25, 4)]
@@ -17,43 +21,77 @@ FIRST_ROWS = [(1, 1), (2, 2), (11, 3), (-25, 4)]
 
 @pytest.fixture
 def stored(spark, tmp_path) -> StoredTable:
-    table = StoredTable(spark, str(tmp_path), SCHEMA, "id", ids_per_block=10)
-    table.replace(frame(spark, SCHEMA, FIRST_ROWS))
-    return table
+    """A table with one range below the key 2, and one from there on."""
+    created = StoredTable(spark, str(tmp_path), SCHEMA, "id", rows_per_range=3)
+    created.replace(frame(spark, SCHEMA, FIRST_ROWS))
+    return created
 
 
-def _append(spark, table, new_rows, batch_id=None):
+def _append(spark, stored, new_rows, batch_id=None):
     batch = frame(spark, SCHEMA, new_rows)
-    return table.update(batch, lambda old: old.union(batch), batch_id)
+    return stored.update(batch, lambda old: old.union(batch), batch_id)
 
 
 def _files(folder: Path) -> set[Path]:
-    return {path.relative_to(folder) for path in folder.rglob("*.parquet")}
+    return set(folder.rglob("*.parquet"))
 
 
-def test_an_update_writes_only_the_touched_bucket(spark, stored, tmp_path):
-    before = _files(tmp_path)
-    assert rows(_append(spark, stored, [(12, 5)])) == bag((11, 3), (12, 5))
-    assert {path.parts[0] for path in _files(tmp_path) ^ before} == {"bucket=1"}
-    assert rows(StoredTable.open(spark, str(tmp_path)).read()) == bag(*FIRST_ROWS, (12, 5))
+def _rows_written(folder: Path, change) -> int:
+    before = _files(folder)
+    change()
+    return sum(pq.read_metadata(path).num_rows for path in _files(folder) - before)
 
 
-def test_an_update_of_many_buckets_leaves_one_file_in_each(spark, settings, tmp_path):
-    with settings({BUCKETS_SETTING: "20"}):
-        table = StoredTable(spark, str(tmp_path), SCHEMA, "id", ids_per_block=10)
-    batch = spark.range(200).selectExpr("id", "0 AS value").repartition(4)
-    table.update(batch, lambda old: old.union(batch))
-    assert (len(_files(tmp_path)), table.read().count()) == (20, 200)
+def _many(spark, name, record, count):
+    """Copies of a game or line under ``count`` ids, which lie far apart."""
+    ids = F.explode(F.sequence(F.lit(0), F.lit((count - 1) << 40), F.lit(1 << 40)))
+    return table(spark, name, [record]).withColumn("id", ids).withColumn("game", F.struct("id"))
 
 
-def test_an_emptied_bucket_does_not_come_back(spark, stored):
-    stored.update(spark.range(1), lambda old: old.limit(0))
-    assert rows(stored.read()) == bag(*FIRST_ROWS[2:])
+def test_an_update_writes_only_the_touched_range(spark, stored, tmp_path):
+    before = _files(tmp_path)
+    assert rows(_append(spark, stored, [(11, 5)])) == bag((11, 3), (11, 5))
+    assert {path.parts[-3] for path in _files(tmp_path) ^ before} == {"range=2"}
+    assert rows(StoredTable.open(spark, str(tmp_path)).read()) == bag(*FIRST_ROWS, (11, 5))
+
+
+def test_a_growing_table_gets_more_ranges_with_one_file_each(spark, tmp_path):
+    growing = StoredTable(spark, str(tmp_path), SCHEMA, "id", rows_per_range=20)
+    ids = [-(2**63), 2**63 - 1, *range(198)]
+    for start in range(4):
+        _append(spark, growing, [(key, 0) for key in ids[start::4]])
+    per_file = rows(growing.read().select(F.input_file_name()))
+    assert per_file.total() == 200 and max(per_file.values()) <= 20
+    assert len({Path(name).parts[-3] for (name,) in per_file}) == len(per_file)
+
+
+@pytest.mark.parametrize("size", [3 * ROWS_PER_RANGE, 9 * ROWS_PER_RANGE])
+def test_a_single_change_rewrites_a_bounded_number_of_rows(spark, tmp_path, size):
+    games, lines = _many(spark, "games", game(0), size), _many(spark, "stat_lines", line(0), size)
+    key = (size // 2) << 40
+    late = table(spark, "stat_lines", [line(key, key, hour=1, pts=7)])
+    current = upsert_stat_lines(lines, f"{tmp_path}/lines")
+    report = StoredReport(spark, f"{tmp_path}/report")
+    report.build(games, lines)
+
+    for change in (
+        lambda: upsert_stat_lines(late, f"{tmp_path}/lines"),
+        lambda: report.refresh(games, lines.union(late), games.limit(0), late),
+    ):
+        assert 0 < _rows_written(tmp_path, change) <= ROWS_PER_RANGE
+    assert rows(current.read().groupBy("pts").count()) == bag((0, size - 1), (7, 1))
+    # The line's two versions tie in the three other metrics.
+    assert rows(report.read().groupBy("pts_tot").count()) == bag((0, size - 1), (7, 2**3))
+
+
+def test_an_emptied_range_does_not_come_back(spark, stored):
+    stored.update(spark.range(2, 12), lambda old: old.limit(0))
+    assert rows(stored.read()) == bag((1, 1), (-25, 4))
     _append(spark, stored, [(3, 9)])
-    assert rows(stored.read()) == bag(*FIRST_ROWS[2:], (3, 9))
+    assert rows(stored.read()) == bag((1, 1), (-25, 4), (3, 9))
 
 
-def test_replacing_drops_the_buckets_that_get_no_rows(spark, stored):
+def test_replacing_drops_the_ranges_that_get_no_rows(spark, stored):
     stored.replace(frame(spark, SCHEMA, [(5, 0)]))
     assert rows(stored.read()) == bag((5, 0))
 
@@ -85,9 +123,9 @@ def test_a_stop_halfway_through_the_commit_changes_nothing(spark, stored, monkey
     assert rows(stored.read()) == bag(*FIRST_ROWS, (3, 0), (3, 1))
 
 
-def test_rows_outside_the_touched_buckets_are_refused(spark, stored):
+def test_rows_outside_the_touched_ranges_are_refused(spark, stored):
     with pytest.raises(ValueError, match="not touched"):
-        stored.update(spark.range(1), lambda old: old.withColumn("id", F.col("id") + 10))
+        stored.update(spark.range(2), lambda old: old.withColumn("id", F.col("id") + 10))
     assert rows(stored.read()) == bag(*FIRST_ROWS)
 
 
@@ -99,9 +137,12 @@ def test_a_folder_with_other_content_is_refused(spark, tmp_path):
         StoredTable.open(spark, str(tmp_path))
 
 
-def test_a_log_returns_the_earlier_rows_of_a_batchs_keys(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), SCHEMA, "id", ids_per_block=10)
-    assert not rows(log.record(frame(spark, SCHEMA, FIRST_ROWS), 0))
-    for _ in range(2):
-        assert rows(log.record(frame(spark, SCHEMA, [(2, 5), (40, 6)]), 1)) == bag((2, 2))
-    assert rows(log.read()) == bag(*FIRST_ROWS, (2, 5), (40, 6))
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "0"])
+def test_a_batch_of_any_size_gets_just_its_keys_rows(spark, stored, settings, broadcast_bytes):
+    def revise(old):
+        assert rows(old) == bag((2, 2))
+        return old.withColumn("value", F.lit(5))
+
+    with settings({BROADCAST_SETTING: broadcast_bytes}):
+        assert rows(stored.update(spark.range(2, 9), revise)) == bag((2, 5))
+    assert rows(stored.read()) == bag((1, 1), (2, 5), (11, 3), (-25, 4))

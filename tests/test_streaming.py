@@ -1,5 +1,7 @@
 """The streaming jobs resume after a stop without losing or doubling input."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,9 +12,10 @@ from courtledger.streaming.live_health import HourlyFeedHealth
 from courtledger.streaming.live_pages import StatPageIngest
 from courtledger.streaming.live_report import LiveLeaders, LiveMatchReport
 from courtledger.streaming.live_totals import LiveStandings, LiveTeamTotals
+from courtledger.workspace import shared_folder
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, bag, rows
-from tests.feed import game, item, line, page, table, write_archive, write_file
+from tests.feed import game, item, line, on, page, table, write_archive, write_file
 
 STATEMENTS = {
     StatPageIngest: crosscheck_sql.NEWEST_PAGE_LINES,
@@ -29,8 +32,21 @@ def _feed(spark, job, batch_id, *loads):
     job.apply(batch, batch_id)
 
 
+def _feed_until_commit_of(name, monkeypatch, *arguments):
+    write_note = Folder.write_note
+
+    def stop(folder, note, content):
+        if folder.path.endswith(f"/{name}"):
+            raise InterruptedError
+        write_note(folder, note, content)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "write_note", stop)
+        _feed(*arguments)
+
+
 @pytest.mark.parametrize("job_type", STATEMENTS)
-def test_a_stopped_job_resumes(spark, small_blocks, tmp_path, job_type):
+def test_a_stopped_job_resumes(spark, small_ranges, tmp_path, job_type):
     class StopsBeforeSavingProgress(job_type):
         def apply(self, batch, batch_id):
             super().apply(batch, batch_id)
@@ -68,23 +84,74 @@ def test_a_newer_score_overturns_or_withdraws_a_result(spark, tmp_path):
 
 
 def test_lines_wait_for_their_game_across_a_stop_between_two_tables(spark, tmp_path, monkeypatch):
-    write_note = Folder.write_note
-
-    def stop_at_report(folder, name, content):
-        if folder.path.endswith("/report"):
-            raise InterruptedError
-        write_note(folder, name, content)
-
     job = LiveMatchReport(spark, str(tmp_path))
     _feed(spark, job, 0, [], [line(1, pts=5)])
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "write_note", stop_at_report)
-        _feed(spark, job, 1, [game(1)], [line(1, pts=5)])
+    _feed_until_commit_of("report", monkeypatch, spark, job, 1, [game(1)], [line(1, pts=5)])
     assert not rows(job.result())
     _feed(spark, job, 1, [game(1)], [line(1, pts=5)])
     assert rows(job.result(), "team_id", "pts_tot", "best_at_pts") == bag((1, 10, "Ada Berg"))
 
 
+@pytest.mark.parametrize(
+    ("job_type", "tables", "expected"),
+    [
+        (LiveTeamTotals, ["totals", "current"], [(1, 1, 2, 10, 0, 0, 0)]),
+        (HourlyFeedHealth, ["hours", "seen"], [(on(0), 12, 3, 1, 0, 0), (on(0), 13, 1, 0, 0, 0)]),
+    ],
+)
+def test_stops_between_sums_and_versions_lose_and_double_nothing(
+    spark, tmp_path, monkeypatch, job_type, tables, expected
+):
+    job = job_type(spark, str(tmp_path))
+    batch = [line(1, pts=5), line(1, pts=7, hour=1), line(2, pts=3)]
+    _feed(spark, job, 0, batch[:1])
+    for name in tables:
+        _feed_until_commit_of(name, monkeypatch, spark, job, 1, batch)
+    for _ in range(2):
+        _feed(spark, job, 1, batch)
+    assert rows(job.result()) == bag(*expected)
+
+
+@pytest.mark.parametrize("job_type", [LiveTeamTotals, HourlyFeedHealth])
+def test_files_and_scratch_folders_do_not_grow_with_the_batches(spark, tmp_path, job_type):
+    shared, counts = Path(shared_folder(spark)), []
+
+    class Counting(job_type):
+        def apply(self, batch, batch_id):
+            scratch = [*shared.glob("courtledger-*"), *shared.glob("*/rdd-*")]
+            counts.append((len(list(tmp_path.glob("job/**/*.parquet"))), len(scratch)))
+            super().apply(batch, batch_id)
+
+    for hour in range(7):
+        write_file(tmp_path / f"inbox/{hour}.parquet", "stat_lines", [line(hour % 2, hour=hour)])
+    inbox = read_inbox(spark, f"{tmp_path}/inbox", "stat_lines", 1)
+    Counting(spark, f"{tmp_path}/job").catch_up(inbox)
+    assert len(counts) == 7 and len(set(counts[2:])) == 1
+
+
+def test_a_leader_is_overtaken_or_joined_but_not_by_a_lower_correction(spark, tmp_path):
+    job = LiveLeaders(spark, str(tmp_path))
+    _feed(spark, job, 0, [line(1, pts=9, reb=4, ast=3, blk=None), line(9, game_id=None, pts=50)])
+    newcomer = line(2, name=("Zoe", "Berg"), pts=10, reb=4, blk=None)
+    _feed(spark, job, 1, [newcomer, line(1, ast=1, blk=None, hour=1)])
+    assert rows(job.result(), "metric", "player_id", "leader", "metric_value") == bag(
+        ("pts", 2, "Zoe Berg", 10),
+        ("reb", 1, "Ada Berg", 4),
+        ("reb", 2, "Zoe Berg", 4),
+        ("ast", 1, "Ada Berg", 3),
+        ("blk", 1, "Ada Berg", None),
+        ("blk", 2, "Zoe Berg", None),
+    )
+
+
+def test_health_counts_by_utc_hour_and_knows_repeats_from_earlier_batches(spark, tmp_path):
+    job = HourlyFeedHealth(spark, str(tmp_path))
+    sat_out = line(2, hour=11.99, pts=None, reb=None, ast=None, blk=None)
+    _feed(spark, job, 0, [line(1, hour=11), sat_out, line(3, hour=12) | {"player": None}])
+    _feed(spark, job, 1, [sat_out, line(1, hour=11.5, team=None)])
+    assert rows(job.result()) == bag((on(0), 23, 4, 1, 1, 2), (on(1), 0, 1, 0, 1, 0))
+
+
 def test_an_unreadable_page_is_quarantined_once(spark, tmp_path):
     job = StatPageIngest(spark, str(tmp_path))
     # The second page stands for an error message from the feed, made up for the test.

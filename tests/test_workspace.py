@@ -21,6 +21,20 @@ def test_checkpoints_lie_in_the_shared_folder(spark):
     assert len(set(shared.glob("*/rdd-*")) - before) == 1
 
 
+def test_a_scope_removes_all_that_it_made_and_nothing_else(spark):
+    shared = Path(workspace.shared_folder(spark))
+
+    def folders():
+        return {*shared.glob("courtledger-*"), *shared.glob("*/rdd-*")}
+
+    outer, before = workspace.checkpoint(spark.range(3)), folders()
+    with pytest.raises(InterruptedError), workspace.scratch_scope() as keep:
+        kept = keep(workspace.scratch_table(workspace.checkpoint(outer)))
+        assert len(folders() - before) == 3
+        raise InterruptedError
+    assert len(folders() ^ before) == 1 and kept.count() == outer.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
