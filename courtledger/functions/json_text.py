@@ -3,14 +3,24 @@
 A document holds its items in one array: the top-level value of a landed file, or the ``data``
 field of a response page. Spark's JSON parser alone is not exact enough for them. It ignores text
 after the first value, takes a lone object for an array, and gives up on a whole array because of
-one element that is no object. The expressions here close those gaps.
+one element that is no object. Where it reads a number as text, it passes it through a double. The
+expressions here close those gaps.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructType
+
+from courtledger.functions.expressions import let
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FAULT = "_fault"
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FAULT,
+}
 
 _SPACE = r"[ \t\r\n]*+"
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
@@ -18,7 +28,15 @@ _KEY_OR_STRING = rf'("{_REST_OF_STRING}{_SPACE}:)|("){_REST_OF_STRING}'
 # A quote between a word character and a colon can only be the end of a key.
 _PLAIN_VALUE = rf'":(?<=\w":){_SPACE}(?:("){_REST_OF_STRING}|[0-9-][0-9.eE+-]*+)'
 
-_ANY_OBJECT = StructType().add("id", StringType())
+# The parser keeps the digits of an integer, but not those of a decimal or of minus zero.
+_DECIMAL_START = r"(?:-?[0-9]++[.eE]|-0)"
+_ANY_BUT_DECIMAL = rf'[^"0-9-]++|"{_REST_OF_STRING}|(?!{_DECIMAL_START})-?[0-9]++'
+_NEXT_DECIMAL = rf"\G((?:{_ANY_BUT_DECIMAL})*+)([0-9-][0-9.eE+-]*+)"
+
+# A text that no document holds, so that none can imitate what the expressions put around it.
+_MARK = f"mark{uuid.uuid4().hex}"
+
+_ANY_OBJECT = StructType().add("id", LongType())
 
 
 def parse(text: Column | str, data_type: DataType | str) -> Column:
@@ -45,16 +63,40 @@ def is_valid(text: Column) -> Column:
 def items(document: Column, schema: StructType, field: str | None = None) -> Column:
     """The objects of a document's item array, read as ``schema``; null without such an array.
 
-    ``field`` names the array inside a top-level object; without it the document is the array.
+    ``field`` names the array inside a top-level object; without it the document is the array. A
+    number in a text field gives its digits as they are written.
+
+    The document is parsed as the first of a map's two values. If the parser then meets the second
+    key and had nothing to complain of, the document is valid and need not be parsed again.
     """
-    in_one_pass = F.array_compact(_item_array(document, schema, field))
-    one_by_one = F.transform(_object_texts(document, field), lambda text: parse(text, schema))
-    return F.when(is_valid(document), F.coalesce(in_one_pass, one_by_one))
+
+    def checked(wrapper: Column) -> Column:
+        has_both_keys = F.map_keys(wrapper[_MARK]).eqNullSafe(F.lit(["", _MARK]))
+        value = F.get(F.map_values(wrapper[_MARK]), 0)
+        in_one_pass = F.array_compact(value if field is None else value[field])
+        is_flawless = has_both_keys & wrapper[_FAULT].isNull()
+        return F.when(is_flawless | is_valid(document), F.coalesce(in_one_pass, one_by_one))
+
+    exact = _quote_decimals(document, "")
+    one_by_one = F.transform(_object_texts(exact, field), lambda text: parse(text, schema))
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":{{"":'), document, F.lit(f',"{_MARK}":null}}}}'))
+    envelope = StructType().add(_MARK, MapType(StringType(), _document_type(schema, field)))
+    found = let(parse(wrapped, envelope.add(_FAULT, StringType())), checked)
+    if not (names := "|".join(_text_fields(schema))):
+        return found
+    has_decimal_text = document.rlike(rf'"(?:{names})"{_SPACE}:{_SPACE}{_DECIMAL_START}')
+    return F.when(~has_decimal_text, found).when(is_valid(document), one_by_one)
 
 
 def item_texts(document: Column, field: str | None = None) -> Column:
-    """Like ``items``, but each object stays JSON text on one line, with all of its fields."""
-    return F.when(is_valid(document), _object_texts(document, field))
+    """Like ``items``, but each object stays JSON text on one line, with all fields and digits."""
+    exact = F.transform(
+        _object_texts(_quote_decimals(document, _MARK), field),
+        lambda text: F.regexp_replace(text, f'"{_MARK}([^"]*+)"', "$1"),
+    )
+    has_decimal = document.rlike(rf"[:,\[]{_SPACE}{_DECIMAL_START}")
+    texts = F.when(has_decimal, exact).otherwise(_object_texts(document, field))
+    return F.when(is_valid(document), texts)
 
 
 def item_count(document: Column, field: str | None = None) -> Column:
@@ -104,11 +146,25 @@ def merge_objects(text: Column, addition: Column) -> Column:
     return F.concat(F.left(text, F.length(text) - 1), comma, F.substr(addition, F.lit(2)))
 
 
+def _document_type(element: DataType, field: str | None) -> DataType:
+    return ArrayType(element) if field is None else StructType().add(field, ArrayType(element))
+
+
 def _item_array(document: Column, element: DataType, field: str | None) -> Column:
+    parsed = parse(document, _document_type(element, field))
     if field is None:
-        return F.when(document.rlike(rf"\A{_SPACE}\["), parse(document, ArrayType(element)))
-    envelope = StructType().add(field, ArrayType(element))
-    return F.when(document.rlike(rf"\A{_SPACE}\{{"), parse(document, envelope)[field])
+        return F.when(document.rlike(rf"\A{_SPACE}\["), parsed)
+    return F.when(document.rlike(rf"\A{_SPACE}\{{"), parsed[field])
+
+
+def _text_fields(schema: StructType) -> list[str]:
+    names = {field.name for field in schema if isinstance(field.dataType, StringType)}
+    nested = [field.dataType for field in schema if isinstance(field.dataType, StructType)]
+    return sorted(names.union(*map(_text_fields, nested)))
+
+
+def _quote_decimals(valid_json: Column, prefix: str) -> Column:
+    return F.regexp_replace(valid_json, _NEXT_DECIMAL, f'$1"{prefix}$2"')
 
 
 def _object_texts(document: Column, field: str | None) -> Column:

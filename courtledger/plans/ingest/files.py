@@ -10,7 +10,7 @@ from courtledger.operators.records import flat_games, flat_lines, to_front
 from courtledger.sources import schemas
 from courtledger.sources.archive import read_spread, read_table
 from courtledger.sources.json_files import Layout, as_json_line, read_json, write_json_texts
-from courtledger.workspace import new_folder
+from courtledger.workspace import new_folder, scratch_folder
 
 _ORIGIN = StructType().add("run_id", LongType()).add("item_index", IntegerType())
 
@@ -19,9 +19,13 @@ _ITEMS = {"game_files": (schemas.GAME, flat_games), "stat_files": (schemas.STAT_
 
 
 def restore_files(spark: SparkSession, archive: str, table: str) -> str:
-    """Write the file bodies that an archive table keeps to a new folder, and return its path."""
-    folder = new_folder(spark, table)
-    write_json_texts(read_table(spark, archive, table).select("body"), folder)
+    """Write the file bodies that an archive table keeps to a scratch folder, and return its path.
+
+    Many bodies share a file, and readers drop a byte-order mark at the start of a file only. Each
+    body therefore gets a leading space, so that it reads the same in every place.
+    """
+    folder = scratch_folder(spark, table)
+    write_json_texts(read_table(spark, archive, table).selectExpr("' ' || body AS body"), folder)
     return folder
 
 

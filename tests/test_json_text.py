@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from courtledger.functions import json_text
 from courtledger.functions.json_salvage import intact_objects
 from courtledger.plans.quality.documents import field_inventory
+from courtledger.sources import schemas
 from tests.feed import frame, page, table
 
 _TEXTS = ["id", "a b", "", "7", "true", "{", "][", '":5', 'k":"', ":1", "\\", "é\n", "},{", "x!"]
@@ -104,6 +105,22 @@ def test_items_are_the_objects_of_the_array(spark, field):
         assert count == (None if items is None else len(items)), text
 
 
+@pytest.mark.parametrize("field", [None, "data"])
+def test_damage_inside_a_nested_field_or_after_the_end_is_noticed(spark, field):
+    items = '[{"id":1,"game":{"id":2},"pts":"7","player":{"last_name":"a"}},{"id":3,"reb":2.5}]'
+    whole = f'{{"data":{items}}}' if field else items
+    texts = [whole + tail for tail in (',"x":1', '},"x":{"y":1', "}}", ',"":[]', " ")]
+    for at in range(len(whole)):
+        texts += [whole[:at] + extra + whole[at + cut :] for extra in ',]}[{":0' for cut in (0, 1)]
+
+    def read(body):
+        return json_text.items(body, schemas.STAT_LINE, field)
+
+    for text, found in _evaluated(spark, texts, read):
+        expected = _objects(text, field)
+        assert (found and len(found)) == (expected and len(expected)), text
+
+
 def test_salvage_finds_the_objects_before_the_damage(spark):
     texts = [text for text in _documents(None) if text.startswith("[")]
     for text, found in _evaluated(spark, texts, intact_objects):
