@@ -1,15 +1,18 @@
 """Linking the player ids that belong to one person.
 
 A person who is registered anew stops appearing under one id and starts under another. So an id is
-linked to the id of the same name that was last seen just before it first appeared, if their output
-is alike enough. Names are compared without case, accents, spaces and punctuation, and on one team
-they may also differ in a letter.
-
-Siblings stay apart because their first names differ by more than that, and namesakes because their
-careers overlap or because they play elsewhere and differently. Predecessors are found by sorting,
-so the work does not grow with the square of a common name's bearers.
+linked to an earlier one of the same name, if their careers hardly overlap and their output is alike
+enough. Names are compared without case, accents, spaces and punctuation, and on one team they may
+also differ in a letter or in the order of two.
+
+Siblings stay apart because their first names differ by more than that. Namesakes do because they
+meet in a game, play side by side for long, or play elsewhere and differently. The more ids share a
+name, the less it says. An id whose name is so common that no output could make up for it is
+compared with nobody, so the work does not grow with the square of a name's bearers.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,26 +20,29 @@ from courtledger.functions.text import bare_name
 from courtledger.operators.graphs import connected_components
 from courtledger.operators.joins import splittable
 from courtledger.operators.records import current_games, latest
-from courtledger.operators.skew import split_crowded
-from courtledger.operators.timeline import Previous, Timeline
-from courtledger.plans.models.usual_output import LEVEL_SUMS, Spread, learn_spreads, level_sums
+from courtledger.plans.models.usual_output import Spread, learn_spreads, level_sums
 from courtledger.plans.players.directory import SPELLING, agreed_names, named_lines
 from courtledger.sources.archive import read_tables
-from courtledger.workspace import checkpoint
+from courtledger.workspace import checkpoint, cut_after, measured, scratch_scope, scratch_table
 
-# Log odds that an id continues its predecessor, before their output is compared: when it follows
-# on the same team under the same full name, there under a name that differs in one letter, and
-# otherwise under the same name. Each year of absence lowers them.
+# Log odds that an id continues an earlier one, before their output is compared: when it follows on
+# the same team under the same full name, there under a name with one slip, and otherwise under the
+# same name.
 SAME_TEAM_ODDS = 4.0
 RESPELLED_ODDS = -1.0
 ELSEWHERE_ODDS = -3.5
 ODDS_PER_YEAR_ABSENT = -2.0
+ODDS_PER_DAY_OF_OVERLAP = -2.0
+# Each of n namesakes could be followed by any other, which makes about n squared possible pairs.
+ODDS_PER_LOG_NAMESAKES = -2.0
 
 # How far a person's true level may drift between two registrations, as a variance.
 _DRIFT = 0.005
 # Shorter names that differ in a letter, such as Eva and Ava, are more often two names than one.
 _SHORTEST_RESPELLED = 5
-_BLOCK = ["first", "last", "team"]
+# Names are filed by this many letters. Names with one slip still meet, however long they are.
+_FILED_LETTERS = 24
+_PAIR = ["player_id", "previous_id"]
 
 
 def resolve_identities(games: DataFrame, lines: DataFrame) -> DataFrame:
@@ -45,8 +51,11 @@ def resolve_identities(games: DataFrame, lines: DataFrame) -> DataFrame:
     The person id is the lowest of them. An id that continues another names it in
     ``previous_player_id``, with the ``link_probability`` that they are one person.
     """
-    careers = checkpoint(_careers(games, lines))
-    links = checkpoint(_links(careers))
+    with scratch_scope() as keep:
+        dates = splittable(current_games(games).select("game_id", "game_date"))
+        dated = scratch_table(named_lines(lines).join(dates, "game_id", "left"))
+        careers = keep(_careers(dated))
+        links = keep(_without_rivals(_never_together(checkpoint(_likely_pairs(careers)), dated)))
     both_ways = "stack(2, player_id, previous_id, previous_id, player_id) AS (node, neighbour)"
     linked = connected_components(links.selectExpr(both_ways), [])
     lowest = linked.groupBy("component").agg(F.min("node").alias("person_id"))
@@ -69,110 +78,149 @@ def player_identity_resolution(spark: SparkSession, archive: str) -> DataFrame:
     return resolve_identities(*read_tables(spark, archive, "games", "stat_lines"))
 
 
-def _careers(games: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per id: the agreed name, when and where it was first and last seen, and its output."""
-    dates = splittable(current_games(games).select("game_id", "game_date"))
-    by_spelling = named_lines(lines).join(dates, "game_id", "left").groupBy(*SPELLING, "team_id")
-    tallies = checkpoint(
-        by_spelling.agg(
-            F.count("*").alias("lines"),
-            F.min("game_date").alias("first_date"),
-            F.max("game_date").alias("last_date"),
-            *level_sums(),
-        )
-    )
-
-    def sighting(day: str) -> Column:
-        is_placed = F.col(day).isNotNull() & F.col("team_id").isNotNull()
-        return F.when(is_placed, F.struct(day, "team_id"))
-
-    activity = tallies.groupBy("player_id").agg(
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        F.min(sighting("first_date"))["team_id"].alias("first_team_id"),
-        F.max(sighting("last_date"))["team_id"].alias("last_team_id"),
-        *(F.sum(name).alias(name) for name in LEVEL_SUMS),
+def _careers(dated: DataFrame) -> DataFrame:
+    """Per id: the agreed name, its days, its first and last team, and its output."""
+    is_placed = F.col("game_date").isNotNull() & F.col("team_id").isNotNull()
+    sighting = F.when(is_placed, F.struct("game_date", "team_id"))
+    activity = dated.groupBy("player_id").agg(
+        F.min("game_date").alias("first_date"),
+        F.max("game_date").alias("last_date"),
+        F.collect_set("game_date").alias("days"),
+        F.min(sighting)["team_id"].alias("first_team_id"),
+        F.max(sighting)["team_id"].alias("last_team_id"),
+        *level_sums(),
     )
+    names = agreed_names(dated.withColumn("lines", F.lit(1))).select(*SPELLING)
     bare = {"bare_first": bare_name("first_name"), "bare_last": bare_name("last_name")}
-    return agreed_names(tallies).select(*SPELLING).withColumns(bare).join(activity, "player_id")
+    return names.withColumns(bare).join(activity, "player_id")
 
 
-def _successions(careers: DataFrame) -> DataFrame:
-    """Ids that first appear right after a possible predecessor was last seen.
+def _filed(careers: DataFrame, team: str) -> DataFrame:
+    """Each career in every ``block`` where it could meet its other id, with that block's ``prior``.
 
-    That is an id with the same name anywhere, or with either part of the name on the same team.
-    """
-    named = careers.where("first_date IS NOT NULL AND bare_first || bare_last <> ''")
-    events = named.selectExpr(
-        "*",
-        "stack(2, false, first_date, first_team_id, true, last_date, last_team_id)"
-        " AS (is_farewell, day, team_id)",
-    )
-    blocks = """
-        stack(4, bare_first, bare_last, NULL, bare_first, bare_last, team_id,
-            bare_first, NULL, team_id, NULL, bare_last, team_id) AS (first, last, team)
+    Two names with one slip between them become equal when each loses at most one letter.
     """
-    blocked = events.selectExpr("player_id", "is_farewell", "day", blocks)
-
-    def look_back(rows: DataFrame, crowded: bool) -> DataFrame:
-        return Timeline(_BLOCK, ["day", "is_farewell", "player_id"], crowded).look_back(
-            rows, previous_id=Previous("player_id"), after_farewell=Previous("is_farewell")
-        )
-
-    ordered = split_crowded(blocked, _BLOCK).apply(look_back)
-    pairs = ordered.where("after_farewell AND NOT is_farewell")
-    return pairs.select("player_id", "previous_id").distinct()
-
 
-def _prior_odds() -> Column:
-    """What names and teams say about an ``earlier`` and a ``later`` id; null rules a link out."""
+    def block(prior: float, *parts: Column | str) -> Column:
+        return F.struct(F.xxhash64(*parts).alias("block"), F.lit(prior).alias("prior"))
 
-    def same(part: str) -> Column:
-        return F.col(f"earlier.{part}") == F.col(f"later.{part}")
-
-    def respelled(part: str) -> Column:
-        is_long = F.length(f"earlier.{part}") >= _SHORTEST_RESPELLED
-        return is_long & (F.levenshtein(f"earlier.{part}", f"later.{part}", 1) == 1)
+    def respellings(part: str, other: str) -> Column:
+        name = f"left({part}, {_FILED_LETTERS})"
+        shortened = f"left({name}, at) || substr({name}, at + 2)"
+        forms = F.expr(f"array_distinct(transform(sequence(0, length({name})), at -> {shortened}))")
+        return F.transform(forms, lambda one: block(RESPELLED_ODDS, team, F.lit(part), one, other))
 
     first, last = "bare_first", "bare_last"
-    same_name = same(first) & same(last)
-    similar_name = (same(first) & respelled(last)) | (respelled(first) & same(last))
-    has_full_name = (F.col(f"later.{first}") != "") & (F.col(f"later.{last}") != "")
-    stayed = has_full_name & (F.col("earlier.last_team_id") == F.col("later.first_team_id"))
-    return (
-        F.when(same_name & stayed, SAME_TEAM_ODDS)
-        .when(similar_name & stayed, RESPELLED_ODDS)
-        .when(same_name, ELSEWHERE_ODDS)
+    anywhere = F.array(block(ELSEWHERE_ODDS, first, last))
+    on_team = [F.array(block(SAME_TEAM_ODDS, team, first, last))]
+    on_team += [respellings(first, last), respellings(last, first)]
+    is_placed = F.col(team).isNotNull() & (F.col(first) != "") & (F.col(last) != "")
+    blocks = F.when(is_placed, F.concat(anywhere, *on_team)).otherwise(anywhere)
+    named = careers.where("first_date IS NOT NULL AND bare_first || bare_last <> ''")
+    return named.select("*", F.inline(blocks))
+
+
+def _candidates(careers: DataFrame, spreads: dict[str, Spread]) -> DataFrame:
+    """Every pair of ids in one block whose ``name_odds`` leave their output a chance."""
+    crowd = ["block", "prior", "year"]
+    farewells = _filed(careers, "last_team_id").withColumn("year", F.year("last_date"))
+    crowded = farewells.join(splittable(farewells.groupBy(*crowd).count()), crowd)
+    namesakes = F.greatest(F.col("count") - 1, F.lit(1))
+    name_odds = F.col("prior") + ODDS_PER_LOG_NAMESAKES * F.ln(namesakes)
+    at_best = sum(
+        _likelihood_ratio(F.lit(0.0), F.try_divide(F.lit(spread.within), f"{metric}_lines"), spread)
+        for metric, spread in spreads.items()
+    )
+    earlier = crowded.where(name_odds + at_best > 0).select(
+        "block", "prior", F.col("player_id").alias("previous_id"), name_odds.alias("name_odds")
     )
+    later = _filed(careers, "first_team_id").select("block", "prior", "player_id")
+    return later.join(earlier, ["block", "prior"]).where("player_id <> previous_id")
 
 
-def _links(careers: DataFrame) -> DataFrame:
-    """The likely successions, with at most one predecessor and one successor per id."""
-    career = F.struct(*careers.columns)
+def _likely_pairs(careers: DataFrame) -> DataFrame:
+    """The pairs that are more likely one person than two, with their ``odds``."""
+    spreads, career = learn_spreads(careers), F.struct(*careers.columns)
     later = careers.select("player_id", career.alias("later"))
     earlier = careers.select(F.col("player_id").alias("previous_id"), career.alias("earlier"))
-    pairs = _successions(careers).join(later, "player_id").join(earlier, "previous_id")
+    candidates = _candidates(careers, spreads).groupBy(*_PAIR, "prior")
+    pairs = candidates.agg(F.max("name_odds").alias("name_odds"))
+    pairs = pairs.join(later, "player_id").join(earlier, "previous_id")
+
+    def span(who: str) -> Column:
+        return F.struct(*(f"{who}.{name}" for name in ("first_date", "last_date", "player_id")))
 
     years_absent = F.floor(F.months_between("later.first_date", "earlier.last_date") / 12)
     odds = (
-        _prior_odds()
-        + ODDS_PER_YEAR_ABSENT * years_absent
-        + sum(_evidence(metric, spread) for metric, spread in learn_spreads(careers).items())
+        F.col("name_odds")
+        + ODDS_PER_YEAR_ABSENT * F.greatest(years_absent, F.lit(0))
+        + ODDS_PER_DAY_OF_OVERLAP * _days_of_overlap()
+        + sum(_evidence(metric, spread) for metric, spread in spreads.items())
     )
-    likely = pairs.select("player_id", "previous_id", odds.alias("odds")).where("odds > 0")
-    best_predecessors = latest(likely, "player_id", by=("odds", "previous_id"))
-    return latest(best_predecessors, "previous_id", by=("odds", "player_id"))
+    names_fit = (F.col("prior") != RESPELLED_ODDS) | _slipped("bare_first") | _slipped("bare_last")
+    possible = pairs.where((span("earlier") < span("later")) & names_fit)
+    return possible.groupBy(*_PAIR).agg(F.max(odds).alias("odds")).where("odds > 0")
+
+
+def _slipped(part: str) -> Column:
+    """Whether a part of the name differs in one letter, or in the order of two neighbours."""
+    one, other = F.col(f"earlier.{part}"), F.col(f"later.{part}")
+    edits = F.levenshtein(one, other, 2)
+    same_letters = F.array_sort(F.split(one, "")) == F.array_sort(F.split(other, ""))
+    return (F.length(one) >= _SHORTEST_RESPELLED) & ((edits == 1) | ((edits == 2) & same_letters))
+
+
+def _days_of_overlap() -> Column:
+    """The days that the old id came late or, if they are fewer, that the new one came early."""
+    late = "size(filter(earlier.days, day -> day >= later.first_date))"
+    early = "size(filter(later.days, day -> day <= earlier.last_date))"
+    return F.expr(f"least({late}, if(later.last_date > earlier.last_date, {early}, NULL))")
 
 
 def _evidence(metric: str, spread: Spread) -> Column:
-    """Log likelihood ratio of one person against two, given both ids' mean levels of a metric."""
+    """What both ids' mean levels of a metric add to the odds."""
 
     def per_line(career: str, amount: Column) -> Column:
         return F.try_divide(amount, F.col(f"{career}.{metric}_lines"))
 
     means = [per_line(career, F.col(f"{career}.{metric}_total")) for career in ("earlier", "later")]
-    one_person = _DRIFT + sum(per_line(c, F.lit(spread.within)) for c in ("earlier", "later"))
+    noise = sum(per_line(career, F.lit(spread.within)) for career in ("earlier", "later"))
+    return _likelihood_ratio(means[0] - means[1], noise, spread)
+
+
+def _likelihood_ratio(gap: Column, noise: Column, spread: Spread) -> Column:
+    """In logs, one person against two. It is highest without a ``gap`` and with little noise."""
+    one_person = _DRIFT + noise
     two_people = one_person + 2 * spread.between
-    squared_gap = (means[0] - means[1]) ** 2
-    ratio = F.ln(two_people / one_person) - squared_gap * (1 / one_person - 1 / two_people)
+    ratio = F.ln(two_people / one_person) - gap**2 * (1 / one_person - 1 / two_people)
     return F.coalesce(ratio / 2, F.lit(0.0))
+
+
+def _never_together(pairs: DataFrame, dated: DataFrame) -> DataFrame:
+    """The pairs of which no game has a line of both."""
+    played = dated.select("player_id", "game_id")
+    before = played.withColumnRenamed("player_id", "previous_id")
+    met = pairs.join(played, "player_id").join(before, ["previous_id", "game_id"], "left_semi")
+    return pairs.join(met, _PAIR, "left_anti")
+
+
+def _without_rivals(pairs: DataFrame) -> DataFrame:
+    """Each id's likeliest predecessor.
+
+    Two ids may continue the same one only if they are a likely pair themselves. Otherwise the less
+    likely one gives way, and tries its next choice.
+    """
+    choices = pairs = checkpoint(pairs.withColumn("draw", F.xxhash64(*_PAIR)))
+    alike = pairs.selectExpr(
+        "stack(2, player_id, previous_id, previous_id, player_id) AS (player_id, rival_id)"
+    )
+    for step in count():
+        best = latest(choices, "player_id", by=("odds", "draw"))
+        heirs = latest(best, "previous_id", by=("odds", "draw"))
+        rivals = heirs.selectExpr("previous_id", "player_id AS rival_id")
+        contested = best.join(rivals, "previous_id").where("player_id <> rival_id")
+        beaten = contested.join(alike, alike.columns, "left_anti")
+        beaten, found = measured(checkpoint, beaten, pairs=F.count("*"))
+        if not found["pairs"]:
+            return best.drop("draw")
+        choices = cut_after(step)(choices.join(beaten, _PAIR, "left_anti"))
