@@ -38,10 +38,16 @@ def sums_before_each_day(rows: DataFrame, key: str, values: Sequence[str]) -> Da
     )
 
 
-def shrunk_mean(value: str, horizon: str, prior: Column | float, prior_rows: float) -> Column:
-    """The mean of ``value`` over ``horizon``, with ``prior_rows`` imagined rows at ``prior``."""
+def shrunk_mean(
+    value: str, horizon: str, prior: Column | float, prior_rows: float, weight: str | None = None
+) -> Column:
+    """The mean of ``value`` over ``horizon``, with ``prior_rows`` imagined rows at ``prior``.
+
+    Where ``value`` has been multiplied by a ``weight``, each row counts as much as that.
+    """
     total = F.expr(f"nvl({value}_sum_{horizon}, 0)")
-    rows = F.expr(f"nvl({value}_count_{horizon}, 0)")
+    counted = f"{value}_count" if weight is None else f"{weight}_sum"
+    rows = F.expr(f"nvl({counted}_{horizon}, 0)")
     return (total + prior * prior_rows) / (rows + prior_rows)
 
 

@@ -1,7 +1,7 @@
 """The home team's chance of winning, from what both teams did on earlier days."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.defaults import FORECAST_SEASON
@@ -23,8 +23,8 @@ from courtledger.workspace import checkpoint, measured
 _EDGES = ["score_edge", *(f"{metric}_edge" for metric in METRICS)]
 _LEADS = [f"{edge}_{horizon}_lead" for edge in _EDGES for horizon in HORIZONS]
 _SIGN_OF_VENUE = "if(venue = 'home', 1, -1)"
-# Larger edges come from entry errors more often than from strength, so they count as this.
-_LARGEST_EDGE = 50
+# Edges count almost in full up to this many times their median size, and ever less beyond it.
+_LINEAR_MEDIANS = 3.0
 _PRIOR_GAMES = 3.0
 _REGULARISATION = 0.01
 _SMALLEST_CHANCE = 0.001
@@ -36,12 +36,13 @@ def home_win_chances(
     """Learn from the seasons before ``season``, and give a chance for each dated game of it.
 
     The model is a logistic regression on the differences between the two teams' mean edges, over
-    all earlier days and over the recent ones. A new team has no edge either way.
+    all earlier days and over the recent ones. A new team has no edge either way, and neither
+    has any team in an undated game, whose past is unknown.
     """
     is_training = F.col("season") < season
     examples, seen = measured(
         checkpoint,
-        _examples(games, lines),
+        _examples(_softened(_edges(games, lines), is_training)),
         games=F.count_if(is_training),
         home_wins=F.count_if(is_training & F.col("home_won")),
     )
@@ -54,7 +55,7 @@ def home_win_chances(
     else:
         chance = F.lit((seen["home_wins"] + 1) / (seen["games"] + 2))
     bounded = F.least(F.greatest(chance, F.lit(_SMALLEST_CHANCE)), F.lit(1 - _SMALLEST_CHANCE))
-    wanted = examples.where(F.col("season") == season)
+    wanted = examples.where((F.col("season") == season) & F.col("game_date").isNotNull())
     return wanted.select("game_id", "home_won", bounded.alias("home_win_probability"))
 
 
@@ -64,22 +65,31 @@ def home_win_model(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _edges(games: DataFrame, lines: DataFrame) -> DataFrame:
-    dated = results(current_games(games).where("game_date IS NOT NULL"), "season", "game_date")
+    decided = results(current_games(games), "season", "game_date")
     sheet = matchup_sheet(games, lines).drop("season")
-    raw = ["margin", *(f"{_SIGN_OF_VENUE} * {metric}_diff" for metric in METRICS)]
-    edges = [
-        f"sign({edge}) * least(abs({edge}), {_LARGEST_EDGE}) AS {name}"
-        for name, edge in zip(_EDGES, raw)
-    ]
-    return dated.join(sheet, "game_id", "left").selectExpr(*dated.columns, *edges)
+    edges = ["margin", *(f"{_SIGN_OF_VENUE} * {metric}_diff" for metric in METRICS)]
+    named = [f"double({edge}) AS {name}" for name, edge in zip(_EDGES, edges)]
+    return decided.join(sheet, "game_id", "left").selectExpr(*decided.columns, *named)
 
 
-def _examples(games: DataFrame, lines: DataFrame) -> DataFrame:
-    edges = checkpoint(_edges(games, lines))
+def _softened(edges: DataFrame, is_training: Column) -> DataFrame:
+    """Pass the edges through an arctangent, so that no entry error outweighs a team's games."""
+
+    def median_size(edge: str) -> Column:
+        return F.percentile_approx(F.when(is_training & (F.col(edge) != 0), F.abs(edge)), 0.5)
+
+    edges, sizes = measured(checkpoint, edges, **{edge: median_size(edge) for edge in _EDGES})
+    return edges.withColumns(
+        {edge: F.atan(F.col(edge) / (_LINEAR_MEDIANS * (sizes[edge] or 1))) for edge in _EDGES}
+    )
+
+
+def _examples(edges: DataFrame) -> DataFrame:
     means = [shrunk_mean(edge, span, 0.0, _PRIOR_GAMES) for edge in _EDGES for span in HORIZONS]
-    forms = sums_before_each_day(edges, "team_id", _EDGES).withColumns(dict(zip(_LEADS, means)))
-    both_sides = edges.join(forms, ["team_id", "game_date"])
-    return both_sides.groupBy("game_id", "season").agg(
+    pasts = sums_before_each_day(edges.where("game_date IS NOT NULL"), "team_id", _EDGES)
+    forms = pasts.withColumns(dict(zip(_LEADS, means)))
+    both_sides = edges.join(forms, ["team_id", "game_date"], "left")
+    return both_sides.groupBy("game_id", "season", "game_date").agg(
         F.expr("bool_or(won AND venue = 'home') AS home_won"),
-        *(F.expr(f"sum({_SIGN_OF_VENUE} * {name}) AS {name}") for name in _LEADS),
+        *(F.expr(f"nvl(sum({_SIGN_OF_VENUE} * {name}), 0) AS {name}") for name in _LEADS),
     )

@@ -1,5 +1,7 @@
 """A player's points in a game, from what they scored on earlier days."""
 
+import math
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +17,11 @@ from courtledger.plans.models.features import (
 from courtledger.sources.archive import read_tables
 from courtledger.workspace import checkpoint, measured
 
-# A career starts from the league's mean, and a season from the career's, with these weights.
+# A career starts from the league's median, and a season from the career's mean, with these weights.
 _CAREER_PRIOR_GAMES = 1.0
 _SEASON_PRIOR_GAMES = 5.0
-# More points than this are an entry error, and a single one must not move every forecast.
-_MOST_POINTS = 100
+# A line has half its weight this many times the span of the middle 80% away from the median.
+_HALF_WEIGHT_SPANS = 4.0
 _FEATURES = ["career", "recent"]
 _REGULARISATION = 0.001
 
@@ -28,27 +30,34 @@ def forecast_points(games: DataFrame, lines: DataFrame, season: int = FORECAST_S
     """Learn from the seasons before ``season``, and forecast the points of each line of it.
 
     A linear regression weighs the player's career mean against their recent mean. A new player is
-    expected to score like the league.
+    expected to score like the league. Means and regression are robust: a line's weight falls
+    smoothly with its distance from the usual points, so an entry error counts for next to nothing.
     """
     scored = current_lines(lines).select("stat_id", "game_id", "player_id", "pts").dropna()
-    credible = F.least(F.greatest("pts", F.lit(0)), F.lit(_MOST_POINTS))
     is_training = F.col("season") < season
     dated, seen = measured(
         checkpoint,
-        with_game_facts(scored, games, "season", "game_date").withColumn("label", credible),
-        mean=F.avg(F.when(is_training, F.col("label"))),
-        spread=F.stddev_pop(F.when(is_training, F.col("label"))),
+        with_game_facts(scored, games, "season", "game_date"),
+        deciles=F.percentile_approx(F.when(is_training, F.col("pts")), [0.1, 0.5, 0.9]),
+        spread=F.stddev_pop(F.when(is_training, F.col("pts"))),
     )
-    career = shrunk_mean("label", "ever", seen["mean"] or 0.0, _CAREER_PRIOR_GAMES)
-    recent = shrunk_mean("label", "recent", career, _SEASON_PRIOR_GAMES)
-    pasts = sums_before_each_day(dated, "player_id", ["label"]).select(
+    low, median, high = seen["deciles"] or (0, 0, math.inf)
+    oddness = (F.col("pts") - float(median)) / (_HALF_WEIGHT_SPANS * max(high - low, median, 1))
+    weight = 1 / (1 + oddness**4)
+    dated = dated.withColumns({"weight": weight, "weighted": weight * F.col("pts")})
+
+    career = shrunk_mean("weighted", "ever", float(median), _CAREER_PRIOR_GAMES, "weight")
+    recent = shrunk_mean("weighted", "recent", career, _SEASON_PRIOR_GAMES, "weight")
+    pasts = sums_before_each_day(dated, "player_id", ["weighted", "weight"]).select(
         "player_id", "game_date", career.alias("career"), recent.alias("recent")
     )
     examples = checkpoint(dated.join(pasts, ["player_id", "game_date"]))
 
     if seen["spread"]:
         training = examples.where(is_training).withColumn("features", feature_vector(_FEATURES))
-        regression = LinearRegression(regParam=_REGULARISATION, solver="normal")
+        regression = LinearRegression(
+            labelCol="pts", weightCol="weight", regParam=_REGULARISATION, solver="normal"
+        )
         forecast = linear_score(regression.fit(training), _FEATURES)
     else:
         forecast = F.col("recent")

@@ -1,5 +1,7 @@
 """Playing styles: clusters of players with similar average lines."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ _MAX_PASSES = 60
 # In standard deviations: k-means stops once no centre moves further than this.
 _SETTLED = 0.01
 
+_log = logging.getLogger(__name__)
+
 
 def cluster_styles(lines: DataFrame, styles: int = STYLES, min_lines: int = MIN_LINES) -> DataFrame:
     """Give each player with enough complete lines their four means and a ``style``.
@@ -46,6 +50,8 @@ def cluster_styles(lines: DataFrame, styles: int = STYLES, min_lines: int = MIN_
     k_means = KMeans(k=styles, maxIter=_MAX_PASSES, tol=_SETTLED, predictionCol="style")
     models = [k_means.setSeed(seed).fit(points) for seed in _SEEDS]
     tightest = min(models, key=lambda model: model.summary.trainingCost)
+    if tightest.summary.numIter >= _MAX_PASSES:
+        _log.warning("The styles were still moving after %d passes", _MAX_PASSES)
     return tightest.transform(points).drop("features")
 
 

@@ -102,6 +102,27 @@ def test_predictions_do_not_see_their_own_day(spark, predict, key, prediction):
     assert predictions(other_games, other_lines) == pytest.approx(predictions(games, lines))
 
 
+def test_undated_games_of_earlier_seasons_are_learned_from(spark):
+    def chance(home_wins):
+        scores = [(2, 1)] * home_wins + [(1, 2)] * (10 - home_wins)
+        games = [game(at, 1, 2, pair, 2023, game_date=None) for at, pair in enumerate(scores)]
+        games.append(game(10, season=2024))
+        given = table(spark, "games", games), table(spark, "stat_lines", [])
+        return home_win.home_win_chances(*given).first().home_win_probability
+
+    assert [chance(2), chance(9)] == pytest.approx([0.2, 0.9], abs=0.01)
+
+
+def test_forecasts_follow_the_scale_of_the_points(spark):
+    def forecasts(factor):
+        scaled = [row | {"pts": factor * row["pts"]} for row in lines]
+        given = table(spark, "games", games), table(spark, "stat_lines", scaled)
+        return _pandas(points_forecast.forecast_points(*given)).sort_values("stat_id").predicted_pts
+
+    games, lines = league()
+    assert forecasts(1000).to_numpy() == pytest.approx(1000 * forecasts(1).to_numpy(), rel=0.01)
+
+
 def test_styles_recover_the_roles_of_the_league(spark, league_archive):
     found = _pandas(styles.player_style_clusters(spark, league_archive))
     by_role = {tuple(player_id(team, role) for team in TEAMS) for role in range(len(ROLES))}
@@ -184,6 +205,48 @@ def test_new_registrations_are_linked_but_siblings_and_namesakes_are_not(spark):
     )
 
 
+def test_links_survive_namesakes_stray_lines_and_slips(spark):
+    games, lines = league()
+    games += [game(_ODD + day, day=day) for day in range(100)] + [game(2 * _ODD, day=20)]
+    star, substitute = {"pts": 25, "reb": 9, "ast": 6}, {"pts": 1}
+    # Player id: the person it stands for, name, team, games by their day, and output.
+    careers = {
+        901: (901, ("Ina", "Moe"), 1, range(20), star),
+        902: (902, ("Ina", "Moe"), 1, range(25, 60), substitute),
+        903: (901, ("Ina", "Moe"), 1, range(30, 50), star),
+        911: (911, ("Per", "Aas"), 2, [*range(20), 90], star),
+        912: (911, ("Per", "Aas"), 2, range(30, 50), star),
+        921: (921, ("Liv", "Ruud"), 3, range(21), star),
+        922: (921, ("Liv", "Ruud"), 3, [_ODD, *range(21, 40)], star),
+        931: (931, ("Tor", "Holmberg"), 4, range(20), star),
+        932: (931, ("Tor", "Holmbreg"), 4, range(30, 50), star),
+        941: (941, ("Une", "Vik"), 5, range(21), star),
+        942: (942, ("Une", "Vik"), 5, range(20, 40), star),
+        951: (951, ("Jon", "Eide"), 6, range(0, 60, 2), star),
+        952: (952, ("Jon", "Eide"), 6, range(1, 60, 2), star),
+        961: (961, ("Siv", "Berge"), 7, range(20), star),
+        962: (961, ("Siv", "Berge"), 7, range(30, 60), star),
+        963: (963, ("Siv", "Berge"), 7, range(30, 35), star),
+    }
+    for player, (_, name, team, days, output) in careers.items():
+        for day in days:
+            lines.append(line(len(lines), _ODD + day, team, player, name, **output))
+
+    given = table(spark, "games", games), table(spark, "stat_lines", lines)
+    found = identities.resolve_identities(*given)
+    assert rows(found.where("player_id > 900"), "player_id", "person_id") == bag(
+        *((player, career[0]) for player, career in careers.items())
+    )
+
+
+def test_a_name_with_very_many_bearers_links_nobody_and_makes_no_pairs(spark):
+    games, lines = league()
+    lines += [line(_ODD + at, at % 500, player=_ODD + at, pts=9) for at in range(50_000)]
+    given = table(spark, "games", games), table(spark, "stat_lines", lines)
+    found = identities.resolve_identities(*given)
+    assert not rows(found.where("player_id <> person_id"))
+
+
 def test_strengths_solve_their_equations(spark, awkward_archive):
     results = run_duckdb(f"{WITH_RECORDS} FROM results WHERE season IS NOT NULL", awkward_archive)
     teams = sorted(set(rows(results, "season", "team_id")))
