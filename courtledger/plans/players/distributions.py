@@ -1,11 +1,15 @@
 """Quick profiles of all fetched stat lines, from summaries that merge without moving the lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions.metrics import METRICS
+from courtledger.operators.joins import join_null_safe, splittable
 from courtledger.operators.records import flat_lines, with_game_facts
+from courtledger.operators.skew import split_crowded
+from courtledger.operators.timeline import Earlier, Timeline
 from courtledger.sources.archive import read_table, read_tables
+from courtledger.workspace import checkpoint
 
 # A HyperLogLog sketch with 2**14 registers has a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -32,7 +36,7 @@ def metric_quantiles(lines: DataFrame) -> DataFrame:
     """Extremes and percentiles of each metric per team and, under a null team id, overall.
 
     Metrics are counts with few different values, so a histogram is as small as a quantile sketch
-    would be, merges by addition, and has no error at all.
+    would be, merges by addition, and has no error at all. A long one is summed in slices.
     """
     own = flat_lines(lines).where("team_id IS NOT NULL")
     values = own.unpivot("team_id", list(METRICS), "metric", "value").where("value IS NOT NULL")
@@ -40,12 +44,13 @@ def metric_quantiles(lines: DataFrame) -> DataFrame:
     levels = [["team_id", "metric", "value"], ["metric", "value"]]
     histogram = per_team.groupingSets(levels, *levels[0]).agg(F.sum("count").alias("count"))
 
-    group = Window.partitionBy("team_id", "metric")
-    cumulative = histogram.select(
-        "*",
-        F.sum("count").over(group.orderBy("value")).alias("up_to_here"),
-        F.sum("count").over(group).alias("value_count"),
-    )
+    def accumulate(bars: DataFrame, crowded: bool) -> DataFrame:
+        summed = Timeline(group, ["value"], crowded).look_back(bars, below=Earlier("sum", "count"))
+        return summed.selectExpr(*group, "value", "nvl(below, 0) + count AS up_to_here")
+
+    group, histogram = ["team_id", "metric"], checkpoint(histogram)
+    totals = splittable(histogram.groupBy(*group).agg(F.sum("count").alias("value_count")))
+    cumulative = join_null_safe(split_crowded(histogram, group).apply(accumulate), totals, group)
     percentiles = [
         F.expr(f"min(value) FILTER (WHERE 100 * up_to_here >= {share} * value_count) AS p{share}")
         for share in PERCENTILES

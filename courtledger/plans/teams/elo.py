@@ -2,19 +2,21 @@
 
 A month's games all use the ratings at its start, so the months form a sequence while everything
 within one runs in parallel. Games are first summed per month and pair of teams, and each step
-reads only its own month of those sums.
+reads only its own month of those sums and adds one folder to the table of ratings.
 """
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.operators.joins import broadcast_if_small
+from courtledger.operators.joins import broadcast_within_limit, bytes_in_memory
 from courtledger.operators.records import current_games
 from courtledger.operators.sides import results
+from courtledger.operators.skew import crowded_group_rows
 from courtledger.sources.archive import read_table
-from courtledger.workspace import cut_after, scratch_table
+from courtledger.sources.parquet_tables import replace_table
+from courtledger.workspace import measured, scratch_folder, scratch_table
 
 START_RATING = 1500.0
 # A lead of this many points makes a win ten times as likely as a loss.
@@ -22,6 +24,8 @@ TENFOLD_LEAD = 400.0
 # A rating moves by this much times the month's mean of result minus expectation.
 MONTHLY_WEIGHT = 64.0
 
+_LIST_SCHEMA = "team_id bigint, month_start date, games bigint, rating double"
+
 
 def elo_ratings(games: DataFrame) -> DataFrame:
     """Each team's rating at the end of every month in which it played a decided game."""
@@ -31,15 +35,20 @@ def elo_ratings(games: DataFrame) -> DataFrame:
         F.count("*").alias("games"), F.count_if("won").alias("wins")
     )
     pairings = scratch_table(pairings, "month_start")
-    months = sorted(month for (month,) in pairings.select("month_start").distinct().collect())
+    months = sorted(pairings.groupBy("month_start").count().collect())
 
-    unrated = pairings.limit(0).selectExpr("team_id", "month_start", "games", "0d AS rating")
-    ratings, lists = unrated, [unrated]
-    for step, month in enumerate(months):
+    spark, folder = games.sparkSession, scratch_folder(games.sparkSession, "ratings")
+    ratings, teams = spark.createDataFrame([], _LIST_SCHEMA).limit(0), 0
+    for month, pairs in months:
         played = pairings.where(F.col("month_start") == month)
-        ratings = broadcast_if_small(_after_month(ratings, played), cut_after(step))
-        lists.append(ratings.where("games IS NOT NULL").withColumn("month_start", F.lit(month)))
-    return reduce(DataFrame.unionByName, lists)
+        is_small = teams + pairs <= crowded_group_rows(spark)
+        after = _after_month(ratings, played, is_small).withColumn("month_start", F.lit(month))
+        store = partial(replace_table, folder=f"{folder}/{month}")
+        after, found = measured(store, after, teams=F.count("*"), size=bytes_in_memory(after))
+        ratings, teams = broadcast_within_limit(after, found["size"]), found["teams"]
+    if months:
+        ratings = spark.read.schema(_LIST_SCHEMA).parquet(folder, recursiveFileLookup=True)
+    return ratings.where("games IS NOT NULL")
 
 
 def team_elo_ratings(spark: SparkSession, archive: str) -> DataFrame:
@@ -47,8 +56,11 @@ def team_elo_ratings(spark: SparkSession, archive: str) -> DataFrame:
     return elo_ratings(read_table(spark, archive, "games"))
 
 
-def _after_month(ratings: DataFrame, played: DataFrame) -> DataFrame:
-    """The ratings of all teams seen so far; ``games`` is null for those that rested."""
+def _after_month(ratings: DataFrame, played: DataFrame, is_small: bool) -> DataFrame:
+    """The ratings of all teams seen so far; ``games`` is null for those that rested.
+
+    A month that ``is_small`` enough for one task is summed there, which saves its shuffle.
+    """
     own = ratings.selectExpr("team_id", "rating AS own")
     other = ratings.selectExpr("team_id AS opponent_id", "rating AS other")
     deficit = f"nvl(other, {START_RATING}) - nvl(own, {START_RATING})"
@@ -60,7 +72,8 @@ def _after_month(ratings: DataFrame, played: DataFrame) -> DataFrame:
     )
     both = surprises.unionByName(ratings.select("team_id", "rating"), allowMissingColumns=True)
     move = f"{MONTHLY_WEIGHT} * sum(surprise) / sum(games)"
-    return both.groupBy("team_id").agg(
+    by_team = (both.coalesce(1) if is_small else both).groupBy("team_id")
+    return by_team.agg(
         F.expr("sum(games) AS games"),
         F.expr(f"nvl(max(rating), {START_RATING}) + nvl({move}, 0) AS rating"),
     )
