@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.defaults import FEATURED_SEASON, FEATURED_TEAM_IDS, FEATURED_TEAM_NAMES
-from courtledger.plans.ingest import backfill, extraction, files, pages, upserts
+from courtledger.plans.ingest import backfill, consolidation, extraction, files, pages, upserts
 from courtledger.plans.models import anomalies, home_win, identities, points_forecast, styles
 from courtledger.plans.players import directory, distributions, history, totals
 from courtledger.plans.quality import consistency, deliveries, documents, report_audits, validation
@@ -155,6 +155,11 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     backfill.land_seasons(*feed, args.out, args.seasons)
 
 
+def _consolidate(spark: SparkSession, args: Arguments) -> None:
+    """Merge typed records, pages and landed files into one archive of current games and lines."""
+    consolidation.consolidate_feed(spark, args.archive, args.out)
+
+
 def _upsert(spark: SparkSession, args: Arguments) -> None:
     """Merge a load of games or stat lines into the stored table of current versions."""
     merge = upserts.upsert_games if args.table == "games" else upserts.upsert_stat_lines
@@ -284,6 +289,7 @@ _COMMANDS = {
         _backfill,
         [_ARCHIVE, _option("--seasons", "replace only these seasons", type=int, nargs="+")],
     ),
+    "consolidate": (_consolidate, [_ARCHIVE]),
     "upsert": (
         _upsert,
         [_option("table", "what to merge", choices=["games", "stat_lines"]), _ARCHIVE, _SNAPSHOT],

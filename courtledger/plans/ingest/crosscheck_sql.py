@@ -6,6 +6,7 @@ from courtledger.sources.crosscheck_sql import (
     LINE_COLUMNS,
     WITH_DOCUMENTS,
     WITH_RECORDS,
+    each_metric,
 )
 
 _IS_CHOSEN_GAME = """
@@ -32,11 +33,13 @@ SEASON_STAT_LINES = f"""{_WITH_CHOSEN_GAMES}
     SELECT {LINE_COLUMNS} FROM all_lines WHERE game_id IN (SELECT game_id FROM chosen)
 """
 
-PAGE_GAMES = rf"""{WITH_DOCUMENTS}
-    SELECT page_id, item_index, game_id, season,
-        CASE WHEN regexp_full_match(date_text, '\d\d\d\d-\d\d-\d\d') AND date_text >= '0001'
-            THEN try_cast(date_text AS DATE) END AS game_date,
-        {GAME_SIDE_COLUMNS}
+_ITEM_DATE = r"""
+    CASE WHEN regexp_full_match(date_text, '\d\d\d\d-\d\d-\d\d') AND date_text >= '0001'
+        THEN try_cast(date_text AS DATE) END
+"""
+
+PAGE_GAMES = f"""{WITH_DOCUMENTS}
+    SELECT page_id, item_index, game_id, season, {_ITEM_DATE} AS game_date, {GAME_SIDE_COLUMNS}
     FROM page_games
 """
 
@@ -92,3 +95,26 @@ LISTING_PROGRESS = f"""{WITH_DOCUMENTS},
     FROM asked LEFT JOIN usable USING (source, listing_id, page_cursor)
     GROUP BY source, listing_id
 """
+
+
+def _winners(table: str, kind: str, key: str) -> str:
+    return f"""
+        SELECT DISTINCT ON ({key}) * FROM (
+            SELECT *, '{table}' AS source, 2 AS trust FROM ({WITH_RECORDS} FROM all_{kind})
+            UNION ALL BY NAME SELECT *, 1 AS trust FROM page_{kind}
+            UNION ALL BY NAME SELECT *, 0 AS trust, landed_at AS fetched_at FROM file_{kind}
+        )
+        WHERE {key} IS NOT NULL
+        ORDER BY {key}, fetched_at DESC, trust DESC, page_id DESC, run_id DESC, item_index DESC"""
+
+
+CONSOLIDATED_GAMES = f"""{WITH_DOCUMENTS},
+    sums AS (
+        SELECT game_id, count(*) AS lines, {each_metric("sum({m})::BIGINT AS {m}")}
+        FROM ({_winners("stat_lines", "lines", "stat_id")}) GROUP BY game_id
+    )
+    SELECT game_id, source, make_timestamp(epoch_us(fetched_at)) AS fetched_at, season,
+        coalesce(game_date, {_ITEM_DATE}) AS game_date, {GAME_SIDE_COLUMNS},
+        coalesce(lines, 0) AS lines, pts, reb, ast, blk
+    FROM ({_winners("games", "games", "game_id")}) LEFT JOIN sums USING (game_id)
+"""

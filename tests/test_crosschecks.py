@@ -3,7 +3,7 @@
 import pytest
 
 from courtledger.operators.joins import BROADCAST_SETTING
-from courtledger.plans.ingest import backfill, extraction, files, pages, upserts
+from courtledger.plans.ingest import backfill, consolidation, extraction, files, pages, upserts
 from courtledger.plans.ingest import crosscheck_sql as ingest_sql
 from courtledger.plans.players import crosscheck_sql as players_sql
 from courtledger.plans.players import directory, distributions, history, totals
@@ -44,6 +44,7 @@ STATEMENTS = {
     files.game_files_flatten: ingest_sql.FILE_GAMES,
     files.stat_files_flatten: ingest_sql.FILE_STAT_LINES,
     backfill.season_feed_backfill: ingest_sql.SEASON_CONTROL_FIGURES,
+    consolidation.feed_consolidation: ingest_sql.CONSOLIDATED_GAMES,
     upserts.games_upsert: ingest_sql.CURRENT_GAMES,
     upserts.stat_lines_upsert: ingest_sql.CURRENT_STAT_LINES,
     documents.raw_document_audit: quality_sql.DOCUMENT_STATUSES,
@@ -101,6 +102,8 @@ JOBS_THAT_SPREAD_CROWDED_KEYS = [
     totals.player_leader_counts,
     history.player_recent_form,
     history.player_team_spells,
+    distributions.approx_metric_quantiles,
+    elo.team_elo_ratings,
 ]
 
 JOBS_THAT_BROADCAST = [

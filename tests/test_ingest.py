@@ -6,14 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from courtledger.plans.ingest import backfill, crosscheck_sql, files, pages, upserts
+from courtledger.plans.ingest import backfill, consolidation, crosscheck_sql, files, pages, upserts
 from courtledger.plans.ingest.extraction import LandedFeed, extract_feed
+from courtledger.plans.quality.documents import raw_document_audit
 from courtledger.sources import schemas
 from courtledger.sources.archive import read_tables
 from courtledger.sources.json_files import read_json
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, bag, rows
-from tests.feed import game, item, landed_file, line, page, table, write_archive
+from tests.feed import at, game, item, landed_file, line, on, page, table, write_archive
 
 
 def _records(folder: Path | str) -> list[dict]:
@@ -43,6 +44,72 @@ def test_extraction_lands_whole_items_and_a_rerun_replaces_them(spark, tmp_path)
     assert (_records(feed.games_folder), _records(feed.stats_folder)) == (games[2:], lines[2:])
 
 
+def test_landed_numbers_keep_their_digits_and_their_type(spark, tmp_path):
+    numbers = '[0.12345678901234567890123,1e400,-0,1.50,-2E-7,12345678901234567890123,"1.50"]'
+    text = f'{{"id":1,"season":2023,"home_team":{{"id":1}},"home_team_score":1e2,"x":{numbers}}}'
+    teams = table(spark, "team_pages", [page(1, [{"id": 1, "full_name": "Owls"}])])
+    games = table(spark, "game_pages", [page(1, body=f'{{"data": [{text}], "took": 0.10}}')])
+    feed = LandedFeed(f"{tmp_path}/feed")
+    extract_feed(teams, games, table(spark, "stat_pages", []), feed, ["Owls"], 2023)
+    assert "".join(part.read_text() for part in tmp_path.glob("feed/games/part-*")) == f"{text}\n"
+    for loaded in (feed.games(spark), pages.load_game_pages(games, f"{tmp_path}/table")):
+        assert rows(loaded, "home_team_score") == bag(("1e2",))
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_byte_order_mark_makes_a_body_unreadable_in_any_place(result_of, order):
+    # The mark before the first body is put there for the test.
+    bodies = ["\N{BYTE ORDER MARK}" + json.dumps([item(line(1))]), json.dumps([item(line(2))])]
+    landed = [landed_file(*pair) for pair in enumerate(bodies)][::order]
+    assert [row[0] for row in result_of(files.stat_files_flatten, stat_files=landed)] == [2]
+    statuses = result_of(raw_document_audit, stat_files=landed)
+    assert sum("invalid_json" in row for row in statuses) == 1
+
+
+def test_consolidation_keeps_the_winner_of_each_id_and_a_rerun_replaces_it(spark, tmp_path):
+    def games(*scored):
+        return [item(game(game_id, scores=(score, 0))) for game_id, score in scored]
+
+    undated = item(game(6), date="2023-02-30", home_team={"id": " 7"})
+    undated |= {"home_team_score": 5, "season": "x"}
+    archive = write_archive(
+        tmp_path / "archive",
+        games=[game(1, hour=1), game(2, hour=1)],
+        game_pages=[
+            page(9, games((1, 11), (3, 12), (4, 13), (4, 14), (None, 15)), hour=1),
+            page(8, games((3, 16), (4, 17)), hour=1),
+        ],
+        game_files=[
+            landed_file(1, json.dumps([*games((3, 18)), undated])),
+            landed_file(2, json.dumps(games((2, 19)))),
+            landed_file(3, json.dumps(games((1, 20)))[:-1]),
+        ],
+        stat_lines=[line(1, pts=5), line(2, pts=6), line(3, game_id=99)],
+        stat_pages=[page(1, [item(line(2, game_id=2, pts=None))], hour=1)],
+        stat_files=[
+            landed_file(0, json.dumps([item(line(1, pts=50)), item(line(4, team=9, pts=1))]))
+        ],
+    )
+    for _ in range(2):
+        found = consolidation.consolidate_feed(spark, archive, f"{tmp_path}/out")
+    columns = "game_id", "source", "season", "game_date", "home_team_id", "home_team_score"
+    assert rows(found, *columns, "lines", "pts") == bag(
+        (1, "games", 2023, on(0), 1, "90", 2, 6),
+        (2, "game_files", 2023, on(0), 1, "19", 1, None),
+        (3, "game_pages", 2023, on(0), 1, "12", 0, None),
+        (4, "game_pages", 2023, on(0), 1, "14", 0, None),
+        (6, "game_files", None, None, 7, "5", 0, None),
+    )
+    noon, one = (at(hour).replace(tzinfo=None) for hour in (0, 1))
+    stored = spark.read.parquet(f"{tmp_path}/out/stat_lines.parquet")
+    assert rows(stored, "id", "source", "fetched_at") == bag(
+        (1, "stat_lines", noon),
+        (2, "stat_pages", one),
+        (3, "stat_lines", noon),
+        (4, "stat_files", noon),
+    )
+
+
 @pytest.mark.parametrize(
     ("load", "name", "record"),
     [(pages.load_game_pages, "game_pages", game), (pages.land_stat_pages, "stat_pages", line)],
@@ -86,10 +153,10 @@ def test_salvaged_games_are_those_that_end_before_the_cut(spark, tmp_path):
     cut_files = [landed_file(length, body[:length]) for length in range(len(body))]
     found = files.game_files_salvage(spark, write_archive(tmp_path, game_files=cut_files))
     expected = [
-        (length, at, *ids)
-        for at, ids in enumerate([(1, 14), (2**40, 1)])
+        (length, place, *ids)
+        for place, ids in enumerate([(1, 14), (2**40, 1)])
         for length in range(len(body))
-        if texts[at] in body[:length]
+        if texts[place] in body[:length]
     ]
     assert rows(found, "run_id", "item_index", "game_id", "home_team_id") == bag(*expected)
 
@@ -123,7 +190,7 @@ def test_landing_some_seasons_again_leaves_the_others_alone(spark, tmp_path):
     ],
     ids=["games", "stat_lines"],
 )
-def test_upserts_ignore_order_and_replays(spark, small_blocks, tmp_path, upsert, name, statement):
+def test_upserts_ignore_order_and_replays(spark, small_ranges, tmp_path, upsert, name, statement):
     records = awkward_tables(seed=2)[name]
     archive = write_archive(tmp_path / "archive", **{name: records})
     random.Random(0).shuffle(records)
