@@ -1,8 +1,9 @@
 """Turning a text into its template, in which numbers, names and units are typed placeholders.
 
-A token is coded as a 64-bit hash of its case-folded letters or digits, whose lowest two bits give
-its kind. Punctuation is no token. A name is a capitalised word that is not listed as an ordinary
-one, and neighbouring tokens of one kind, as in "Mary Ann" or "twenty five", fill a single slot.
+A token is coded as a 64-bit hash of its case-folded letters or digits, whose lowest bits give its
+kind and say whether punctuation follows. A name is a capitalised word that is not listed as an
+ordinary one. Tokens of one kind with nothing between them, as in "Mary Ann" or "twenty five", fill
+a single slot.
 """
 
 import re
@@ -15,6 +16,7 @@ from xxhash import xxh3_64_intdigest
 from courtledger.llm.workers import BoundedCache
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
+_KIND, _BEFORE_PUNCTUATION, _FLAG_BITS = 0b011, 0b100, 3
 
 # English words for numbers, for units of measure and money, and that often open a sentence.
 NUMBER_WORDS = frozenset(
@@ -30,11 +32,12 @@ UNIT_WORDS = frozenset(
     dollar cent euro yen rupee usd eur gbp $ € £ ¥ percent %""".split()
 )
 ORDINARY_WORDS = frozenset(
-    """a about after all also an and answer any are as assume at because before both but by
-    calculate can choose compute consider describe determine did do does during each every explain
-    find for from given he her his how however i if in is it its let my no not now of on or our
-    question she since so solve some suppose that the their then there these they this those to was
-    we were what when where which while who why will with write yes you your""".split()
+    """a about after all also an and another answer any are as assume at because before both but by
+    calculate can choose compute consider describe determine did do does during each every example
+    exercise explain finally find first for from given he her his how however i if in is it its last
+    later let meanwhile my next no not now of on or our problem question she since so solve some
+    suppose that the their then there these they this those to today was we were what when where
+    which while who why will with write yes yesterday you your""".split()
 )
 
 # Japanese and Chinese are written without spaces, so each of their characters is a token.
@@ -70,24 +73,27 @@ class TokenCoder:
 
 
 def wording(codes: np.ndarray) -> np.ndarray:
-    """The codes without their kinds, which are the same however a text is capitalised."""
-    return codes >> 2
+    """The bare hashes, which are the same however a text is capitalised and punctuated."""
+    return codes >> _FLAG_BITS
 
 
 def template(codes: np.ndarray) -> Template:
     """The template of a text with these token ``codes``."""
-    kinds = codes & 3
+    kinds = codes & _KIND
     opens = kinds == LITERAL
-    opens[1:] |= kinds[1:] != kinds[:-1]
+    opens[1:] |= kinds[1:] != codes[:-1] & (_KIND | _BEFORE_PUNCTUATION)
     opens[:1] = True
     starts = np.flatnonzero(opens)
-    merged, kinds = np.add.reduceat(codes, starts), kinds[starts]
+    merged, kinds = np.add.reduceat(wording(codes), starts), kinds[starts]
     return Template(np.where(kinds, kinds, merged), np.where(kinds, merged, 0))
 
 
 def _packed_codes(word: str) -> bytes:
-    tokens = _TOKEN.findall(unicodedata.normalize("NFKC", word))
-    return b"".join([_code(token).to_bytes(8, "little") for token in tokens])
+    word = unicodedata.normalize("NFKC", word)
+    codes = [_code(token) for token in _TOKEN.findall(word)]
+    if codes and not word[-1].isalnum():
+        codes[-1] |= _BEFORE_PUNCTUATION
+    return b"".join([code.to_bytes(8, "little") for code in codes])
 
 
 def _code(token: str) -> int:
@@ -100,4 +106,4 @@ def _code(token: str) -> int:
         kind = NAME
     else:
         kind = LITERAL
-    return xxh3_64_intdigest(folded.encode()) & ~3 | kind
+    return xxh3_64_intdigest(folded.encode()) >> _FLAG_BITS << _FLAG_BITS | kind
