@@ -5,7 +5,6 @@ they are called. A null text counts as an empty one. An id may be null or repeat
 their way back to the documents by ``document_key``, and not by the id alone.
 """
 
-from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,15 +38,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row.
-
-    Spark shares no subexpressions with or within a lambda, so an array that a lambda refers to
-    would otherwise be built again for each element.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def document_key(documents: DataFrame) -> Column:
     """``doc_key``: the id and a digest of text, language and source. It is never null.
 

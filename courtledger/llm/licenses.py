@@ -6,14 +6,14 @@ regular expression. For those that are, each word is followed by its index, and
 tells which words it covers. Texts are not shuffled.
 """
 
-import json
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.llm.corpus import ascii_lower, let, whole_text
+from courtledger.functions.expressions import constant, let
+from courtledger.llm.corpus import ascii_lower, whole_text
 from courtledger.llm.license_rules import DENIAL, GRANT, GRANTED_CONFIDENCE, RULES, Evidence, Rule
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -48,10 +48,10 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
 
     def scan(words: Column) -> Column:
         present = F.transform(
-            F.array_intersect(words, _constant(keywords, "array<string>")),
+            F.array_intersect(words, constant(keywords, "array<string>")),
             lambda keyword: F.when(keyword == "licence", "license").otherwise(keyword),
         )
-        table = _constant(compiled, _COMPILED)
+        table = constant(compiled, _COMPILED)
         tried = let(present, lambda found: F.filter(table, lambda rule: passes(found, rule)))
         detections = let(tried, lambda chosen: _detections(words, chosen))
         return let(detections, lambda found: _findings(words, found))
@@ -92,10 +92,6 @@ def _numbered(pattern: str) -> str:
     return pattern.replace(" ", r":\d+ ")
 
 
-def _constant(value: list, spark_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), spark_type)
-
-
 def _detections(words: Column, rules: Column) -> Column:
     """All matches of ``rules``, by first word, then longest first, then by priority."""
 

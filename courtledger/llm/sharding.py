@@ -38,8 +38,8 @@ def assign_shards(
 
     Null metadata sorts first, and ties at a median are divided by hash, so a source that holds most
     rows is split like any other. Equal texts go to one shard, at their lowest metadata, unless they
-    are too many to keep shards even. Slots count from 0 in the order of ids, and each repeated row
-    has its own. A shard is empty only if there are fewer texts than shards.
+    are too many to keep shards even. Slots count from 0 in the order of ids. The repeats of a row
+    share a shard, with a slot each. A shard is empty only if there are fewer texts than shards.
     """
     if min(target_bytes, 1 if shards is None else shards) < 1 or not dimensions:
         raise ValueError("Sharding needs a positive size or number of shards, and a dimension.")

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from courtledger.llm.corpus import BLANKS, document_key, let
+from courtledger.functions.expressions import let
+from courtledger.llm.corpus import BLANKS, document_key
 from courtledger.llm.suffix_automaton import SuffixAutomaton
 from courtledger.llm.suspect_passages import PLACE, merged, suspect_passages
 from courtledger.operators.joins import broadcast_if_small
@@ -80,7 +81,8 @@ def remove_repeats(
         "document.*", "nvl(spans, array()) AS removed"
     )
     text, removed = F.col("text"), F.col("removed")
-    return marked.withColumn("text", F.when(F.size(removed) > 0, _cut(text, removed)).otherwise(text))
+    cleaned = F.when(F.size(removed) > 0, _cut(text, removed)).otherwise(text)
+    return marked.withColumn("text", cleaned)
 
 
 def _repeated_spans(passages: DataFrame, min_words: int, shards: ShardSizes) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from courtledger.llm.corpus import let, words
+from courtledger.functions.expressions import let
+from courtledger.llm.corpus import words
 from courtledger.llm.workers import per_text, window_hasher
 from courtledger.operators.joins import broadcast_if_small
 from courtledger.operators.skew import split_crowded

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from courtledger.llm.corpus import BLANKS, let, words
+from courtledger.functions.expressions import let
+from courtledger.llm.corpus import BLANKS, words
 
 # Windows are hashed by doubling their width, from one word to eight.
 _DOUBLED_WIDTHS = (1, 2, 4)

@@ -14,7 +14,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.llm.corpus import ascii_lower, let
+from courtledger.functions.expressions import let
+from courtledger.llm.corpus import ascii_lower
 from courtledger.operators.joins import broadcast_if_small, splittable
 from courtledger.workspace import measured, scratch_scope, scratch_table
 
