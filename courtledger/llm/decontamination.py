@@ -5,7 +5,9 @@ windows meet in a hash join, and those at the same offset make up one match. A t
 only if its slots are consistent: what was one name in the item must be one name in the document.
 
 A Bloom filter of the benchmark's windows, whose size is bounded, stops nearly all windows of the
-corpus inside the task that made them. Texts are not shuffled.
+corpus inside the task that made them, so texts are not shuffled. What a document shares with the
+benchmark is its trace, and each distinct trace is matched once. A passage that many documents and
+many items have in common therefore makes no pairs between them.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -20,7 +22,7 @@ from courtledger.llm.corpus import document_key, without
 from courtledger.llm.templates import TokenCoder, template, wording
 from courtledger.llm.workers import per_text, window_hasher
 from courtledger.operators.joins import broadcast_within_limit, bytes_in_memory, splittable
-from courtledger.workspace import checkpoint, measured
+from courtledger.workspace import checkpoint, measured, scratch_table
 
 # The filter has a 64-bit cell per window, up to 32 MiB. Four slices of a hash pick bits in a cell.
 _MOST_CELLS = 1 << 22
@@ -48,12 +50,12 @@ class MatchRules:
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
-    """One row for each place at which a document holds an item of ``benchmark``.
+    """One row for each document that holds an item of ``benchmark``, or ``n_items`` of them.
 
-    Columns: ``doc_key``, ``item_id``, whether the match is ``verbatim`` or by template, the share
-    of the item that it has ``covered``, and the ``consistency`` of its slots. Case, punctuation and
-    spacing are ignored. The smallest id stands for items with the same wording or template. Null
-    and empty texts on either side match nothing, and so does an empty benchmark.
+    Beside ``doc_key`` it describes the fullest match: the ``item_id``, whether it is ``verbatim``
+    or by template, the share of the item that is ``covered``, and the ``consistency`` of its slots.
+    Case, punctuation and spacing are ignored. The smallest id stands for items with the same
+    wording or template. Null and empty texts match nothing, and neither does an empty benchmark.
     """
     index = _item_windows(benchmark, rules)
     index, found = measured(
@@ -73,11 +75,18 @@ def find_leaks(
     windows = F.inline(per_text(F.col("text"), _WINDOWS, prepare))
     suspects = documents.select(document_key(documents), "text").select("doc_key", windows)
     index = broadcast_within_limit(index, found["size"])
-    matches = _aligned(suspects.drop("width").join(index, "hash"))
+    traces = scratch_table(_traces(suspects.join(index, "hash", "left_semi")))
+    distinct = traces.dropDuplicates(["trace"]).select("trace", F.inline("windows"))
+
     long_enough = F.col("tokens") >= F.least("item_tokens", F.lit(rules.min_tokens))
-    return matches.where(long_enough & (F.col("consistency") >= rules.min_consistency)).selectExpr(
-        "doc_key", "item_id", "verbatim", "tokens / item_tokens AS covered", "consistency"
+    consistent = F.col("consistency") >= rules.min_consistency
+    matches = _aligned(distinct.join(index, "hash")).where(long_enough & consistent)
+    ranking = "struct(-covered, NOT verbatim, item_id, verbatim, covered, consistency)"
+    fullest = matches.groupBy("trace").agg(
+        F.expr(f"min({ranking}) AS best"), F.expr("count(DISTINCT struct(item_id)) AS n_items")
     )
+    described = [f"best.{name}" for name in ("item_id", "verbatim", "covered", "consistency")]
+    return traces.join(splittable(fullest), "trace").select("doc_key", "n_items", *described)
 
 
 def flag_leaks(
@@ -85,25 +94,17 @@ def flag_leaks(
 ) -> DataFrame:
     """For each row of ``documents``, repeats included, whether it is ``contaminated``.
 
-    ``item_ids`` lists the items found and ``covered`` is the largest share of one. A document is
+    ``n_items``, ``item_id`` and ``covered`` are those of ``find_leaks``. A document is
     ``reparameterised`` if it holds more of an item's template than of any item's wording.
     """
-    leaks = (
-        find_leaks(documents, benchmark, rules)
-        .groupBy("doc_key")
-        .agg(
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-            F.max("covered").alias("covered"),
-            F.max(F.when(F.col("verbatim"), F.col("covered"))).alias("worded"),
-        )
-    )
     keys = documents.select(document_key(documents))
-    return keys.join(splittable(leaks), "doc_key", "left").selectExpr(
+    return keys.join(find_leaks(documents, benchmark, rules), "doc_key", "left").selectExpr(
         "doc_key.doc_id",
-        "covered IS NOT NULL AS contaminated",
-        "nvl(item_ids, array()) AS item_ids",
+        "n_items IS NOT NULL AS contaminated",
+        "nvl(n_items, 0) AS n_items",
+        "item_id",
         "nvl(covered, 0) AS covered",
-        "nvl(covered, 0) > nvl(worded, 0) AS reparameterised",
+        "nvl(NOT verbatim, false) AS reparameterised",
     )
 
 
@@ -183,17 +184,26 @@ def _passing(hashes: np.ndarray, cells: np.ndarray) -> list[int]:
     return np.flatnonzero(np.bitwise_and.reduce(present) & 1).tolist()
 
 
+def _traces(hits: DataFrame) -> DataFrame:
+    """Each document's ``windows``, placed from the first of them, and their digest ``trace``."""
+    in_order = F.sort_array(F.collect_set(F.struct("start", "hash", "slots"))).alias("hits")
+    moved = "transform(hits, at -> struct(at.start - hits[0].start AS start, at.hash, at.slots))"
+    gathered = hits.groupBy("doc_key").agg(in_order).selectExpr("doc_key", f"{moved} AS windows")
+    return gathered.withColumn("trace", F.xxhash64("windows"))
+
+
 def _aligned(pairs: DataFrame) -> DataFrame:
-    """Join up the equal windows of a document and an item; a match is no longer than its item."""
+    """Join up the equal windows of a trace and an item; a match is no longer than its item."""
     offset = (F.col("start") - F.col("item_start")).alias("offset")
-    matches = pairs.groupBy("doc_key", "form", "item_id", "verbatim", "item_tokens", offset).agg(
+    matches = pairs.groupBy("trace", "form", "item_id", "verbatim", "item_tokens", offset).agg(
         F.size(_union(F.expr("sequence(item_start, item_start + width - 1)"))).alias("tokens"),
         _union(F.arrays_zip("item_slots", "slots")).alias("bindings"),
     )
     # With one value in the document for each value in the item, all three counts are the same.
     values = [F.size(F.array_distinct(f"bindings.{side}")) for side in ("item_slots", "slots")]
     consistency = F.coalesce(F.try_divide(F.least(*values), F.size("bindings")), F.lit(1.0))
-    return matches.withColumn("consistency", consistency)
+    covered = F.col("tokens") / F.col("item_tokens")
+    return matches.withColumns({"covered": covered, "consistency": consistency})
 
 
 def _union(arrays: Column) -> Column:

@@ -18,7 +18,8 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 # Names that the operators give to their own columns, and one that needs quoting.
 CLASHING = """doc_key document digest doc start end first words size weight count kept shard slot
     position fingerprint hash item_id stratum vector n_words n_tokens removed spans licenses
-    mentions row_id target epoch unit point host rule verdict tokens key state segments a.b""".split()
+    mentions row_id target epoch unit point host rule verdict tokens key state segments
+    a.b""".split()
 
 _SYLLABLES = "ba de ki lo mu ná pe ri so tü va we".split()
 

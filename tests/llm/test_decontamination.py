@@ -38,20 +38,20 @@ def _inside(passage: str) -> str:
     return f"{prose(1, 30)} {passage} {prose(2, 30).lower()}"
 
 
-# A passage, the items that it gives away, and whether it does so with other parameters.
+# A passage, the item that it gives away, and whether it does so with other parameters.
 CASES = [
-    (ITEM, (7,), False),
-    (ITEM.upper(), (7,), False),
-    (ITEM.lower().replace(" ", " \n ").replace(".", "!!"), (7,), False),
-    (QUESTION.format("Li Na", "Osk", "Li Na", "1,500", "twenty six", "feet", "Li Na"), (7,), True),
-    (QUESTION.format("Mara", "Tobin", "Mara", 3.5, 2, "meters", "Mara"), (7,), True),
-    (QUESTION.format("Ann", "Bo", "Cem", 9, 4, "feet", "Dov"), (), False),
-    (" ".join(ITEM.split()[4:17]), (7,), False),
-    (" ".join(ITEM.split()[4:16]), (), False),
-    (ITEM.replace("some", "even"), (7,), False),
-    (" ".join(reversed(ITEM.split())), (), False),
-    (SHORT_ITEM, (8,), False),
-    ("Say hello.", (), False),
+    (ITEM, 7, False),
+    (ITEM.upper(), 7, False),
+    (ITEM.lower().replace(" ", " \n ").replace(".", "!!"), 7, False),
+    (QUESTION.format("Li Na", "Osk", "Li Na", "1,500", "twenty six", "feet", "Li Na"), 7, True),
+    (QUESTION.format("Mara", "Tobin", "Mara", 3.5, 2, "meters", "Mara"), 7, True),
+    (QUESTION.format("Ann", "Bo", "Cem", 9, 4, "feet", "Dov"), None, False),
+    (" ".join(ITEM.split()[4:17]), 7, False),
+    (" ".join(ITEM.split()[4:16]), None, False),
+    (ITEM.replace("some", "even"), 7, False),
+    (" ".join(reversed(ITEM.split())), None, False),
+    (SHORT_ITEM, 8, False),
+    ("Say hello.", None, False),
 ]
 
 
@@ -60,8 +60,8 @@ def test_what_counts_as_a_leak(spark, settings, broadcast_bytes):
     given = documents(spark, numbered(_inside(passage) for passage, *_ in CASES))
     with settings({BROADCAST_SETTING: broadcast_bytes}):
         flags = flag_leaks(given, _benchmark(spark))
-        found = rows(flags, "doc_id", "contaminated", "item_ids", "reparameterised")
-    assert_same(found, bag(*((at, bool(ids), ids, new) for at, (_, ids, new) in enumerate(CASES))))
+        found = rows(flags, "doc_id", "contaminated", "item_id", "reparameterised")
+    assert_same(found, bag(*((at, bool(one), one, new) for at, (_, one, new) in enumerate(CASES))))
 
 
 def test_variants_of_one_template_are_matched_once(spark):
@@ -71,6 +71,15 @@ def test_variants_of_one_template_are_matched_once(spark):
     assert rows(leaks, "item_id", "verbatim", "covered", "consistency") == bag((0, False, 1, 1))
 
 
+def test_a_passage_of_many_items_and_many_documents_is_not_paired_up(spark):
+    # Pairing each document with each item would take over half a billion rows.
+    preamble = prose(3, 30).lower()
+    items = [(at, f"{preamble} {prose(10_000 + at, 20)}") for at in range(2000)]
+    given = numbered(f"{'pad ' * (at % 50)}{preamble}" for at in range(6000))
+    leaks = find_leaks(documents(spark, given), _benchmark(spark, items))
+    assert rows(leaks, "n_items", "item_id", "covered") == {(2000, 0, 0.6): 6000}
+
+
 def test_odd_rows_stay_unless_they_leak(spark):
     at_the_end = document(5, f"{prose(5, 50_000)} {ITEM}")
     leaking = [document(None, ITEM), document(1010, ITEM), at_the_end]
