@@ -1,13 +1,16 @@
 """Cutting texts where a tokenizer never merges, for the two kinds of tokenizer file."""
 
-import re
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_SPACE_AFTER_WORD = re.compile(r"(?<=[^ ]) ")
+_NEVER_IN_UTF8 = 0xFF
+_PRE_TOKENS = pa.list_(pa.binary())
 
 # Characters that one or another of SentencePiece's normalisation rules would change.
 _NORMALISATION_PROBE = " A  b\t\n\x01\N{LATIN SMALL LIGATURE FI}e\N{COMBINING ACUTE ACCENT}é "
@@ -16,13 +19,13 @@ _NORMALISATION_PROBE = " A  b\t\n\x01\N{LATIN SMALL LIGATURE FI}e\N{COMBINING AC
 class Splitter(Protocol):
     """A tokenizer, seen as something that counts."""
 
-    def split(self, text: str) -> list[str] | None:
-        """Pre-tokens whose lengths sum to the count of ``text``; None if it can't be cut safely."""
+    def split(self, texts: pa.BinaryArray) -> pa.ListArray:
+        """Pre-tokens whose lengths sum to each text's count; null if it cannot be cut safely."""
 
-    def length(self, pre_token: str) -> int:
+    def length(self, pre_token: bytes) -> int:
         """The number of tokens of one pre-token."""
 
-    def count(self, text: str) -> int:
+    def count(self, text: bytes) -> int:
         """The number of tokens of a whole text."""
 
 
@@ -48,20 +51,28 @@ class _SentencePiece:
         self._can_cut = self._model.normalize(_NORMALISATION_PROBE) == as_it_is and not any(
             _SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces
         )
-        self._lead_tokens = self.count("a")
-
-    def split(self, text: str) -> list[str] | None:
-        if not text or not self._can_cut:
-            return None
-        text = text.replace(_SPACE_MARK, " ")
-        has_runs = text[0] == " " or "  " in text
-        return _SPACE_AFTER_WORD.split(text) if has_runs else text.split(" ")
-
-    def length(self, pre_token: str) -> int:
+        self._lead_tokens = self.count(b"a")
+
+    def split(self, texts: pa.BinaryArray) -> pa.ListArray:
+        texts = pc.replace_substring(texts, _SPACE_MARK, " ")
+        offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1)
+        data = np.frombuffer(texts.buffers()[2], np.uint8, offsets[-1]).copy()
+        if not self._can_cut or _NEVER_IN_UTF8 in data:
+            return pa.nulls(len(texts), _PRE_TOKENS)
+        is_space = data == ord(" ")
+        after_other = np.r_[False, ~is_space]
+        after_other[offsets] = False
+        data[is_space & after_other[:-1]] = _NEVER_IN_UTF8
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        marked = pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+        unless_empty = pc.if_else(np.diff(offsets) > 0, marked, None)
+        return pc.split_pattern(unless_empty, bytes([_NEVER_IN_UTF8]))
+
+    def length(self, pre_token: bytes) -> int:
         # Behind a word, even an empty pre-token keeps its space.
-        return self.count(f"a {pre_token}") - self._lead_tokens
+        return self.count(b"a " + pre_token) - self._lead_tokens
 
-    def count(self, text: str) -> int:
+    def count(self, text: bytes) -> int:
         return len(self._model.encode(text))
 
 
@@ -74,15 +85,19 @@ class _Tokenizers:
         self._tokenizer.no_padding()
         self._added = [one.content for one in self._tokenizer.get_added_tokens_decoder().values()]
 
-    def split(self, text: str) -> list[str] | None:
+    def split(self, texts: pa.BinaryArray) -> pa.ListArray:
+        decoded = (text.as_py().decode(errors="replace") for text in texts)
+        return pa.array(map(self._pre_tokens, decoded), _PRE_TOKENS)
+
+    def length(self, pre_token: bytes) -> int:
+        return len(self._tokenizer.model.tokenize(pre_token.decode()))
+
+    def count(self, text: bytes) -> int:
+        return len(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False))
+
+    def _pre_tokens(self, text: str) -> list[str] | None:
         normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         plain = text if normalizer is None else normalizer.normalize_str(text)
         if pre_tokenizer is None or any(added in text or added in plain for added in self._added):
             return None
         return [pre_token for pre_token, _ in pre_tokenizer.pre_tokenize_str(plain)]
-
-    def length(self, pre_token: str) -> int:
-        return len(self._tokenizer.model.tokenize(pre_token))
-
-    def count(self, text: str) -> int:
-        return len(self._tokenizer.encode(text, add_special_tokens=False))

@@ -8,19 +8,17 @@ Neither texts nor pre-tokens are shuffled.
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.llm.corpus import whole_text
 from courtledger.llm.pre_tokens import load_splitter
-from courtledger.llm.workers import LONGEST_CACHED, BoundedCache, per_text
-
-# The table is drawn from this many places of the corpus, each read by one task.
-_SAMPLED_PLACES = 4
+from courtledger.llm.workers import LONGEST_CACHED, BoundedCache, per_slice, slices
 
 
 def count_tokens(
@@ -28,7 +26,7 @@ def count_tokens(
     tokenizer_file: str | Path,
     table_entries: int = 1 << 16,
     cache_entries: int = 1 << 18,
-    sample_bytes: int = 16 << 20,
+    sampled_documents: int = 4096,
 ) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of each whole text, replacing columns of those names.
 
@@ -36,71 +34,66 @@ def count_tokens(
     or padding token is counted, and a null or empty text has no tokens. Every row is counted on its
     own, so repeats stay and an empty table gives an empty one.
 
-    The table holds the ``table_entries`` most frequent short pre-tokens of about ``sample_bytes``
-    of text. Like ``cache_entries``, these bound memory and affect speed, but never a count.
+    The table holds the ``table_entries`` most frequent short pre-tokens of ``sampled_documents``.
+    Like ``cache_entries``, these bound memory and affect speed, but never a count.
     """
     path = Path(tokenizer_file)
     tokenizer = (path.suffix, path.read_bytes())
-    table = _frequent_lengths(documents, tokenizer, table_entries, sample_bytes)
+    table = _frequent_lengths(documents, tokenizer, table_entries, sampled_documents)
     shared = documents.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer, "table": table})
 
-    def prepare() -> Callable[[bytes], int]:
+    def prepare() -> Callable[[pa.BinaryArray], list[int]]:
         # A worker keeps a broadcast value between tasks, and with it the cache stored here.
         held = shared.value
-        if "lengths" not in held:
-            held["lengths"] = _Lengths(held["tokenizer"], held["table"], cache_entries)
-        return held["lengths"].count
+        if "counter" not in held:
+            held["counter"] = _Counter(held["tokenizer"], held["table"], cache_entries)
+        return held["counter"].count
 
     return documents.withColumns(
         {
             "n_bytes": F.octet_length(whole_text()).cast("bigint"),
-            "n_tokens": per_text(F.col("text"), "bigint", prepare),
+            "n_tokens": per_slice(F.col("text"), "bigint", prepare),
         }
     )
 
 
-class _Lengths(dict):
-    """The table of frequent pre-tokens, which hands any other one to the worker's cache."""
+class _Counter:
+    """Looks pre-tokens up in the table by hash, and hands the misses to the worker's cache."""
 
-    def __init__(self, tokenizer: tuple[str, bytes], table: dict[str, int], cache_entries: int):
-        super().__init__(table)
-        self._splitter = load_splitter(*tokenizer)
+    def __init__(self, tokenizer: tuple[str, bytes], table: pa.RecordBatch, cache_entries: int):
+        self._splitter, self._table = load_splitter(*tokenizer), table
         self._cache = BoundedCache(self._splitter.length, cache_entries)
 
-    def __missing__(self, pre_token: str) -> int:
-        return self._cache[pre_token]
+    def count(self, texts: pa.BinaryArray) -> list[int]:
+        """The number of tokens of each whole text."""
+        cut = self._splitter.split(texts)
+        pre_tokens = cut.flatten()
+        known = self._table["length"].take(pc.index_in(pre_tokens, self._table["pre_token"]))
+        missed = self._cache.look_up(pre_tokens.filter(known.is_null()), pa.int64())
+        lengths = pc.replace_with_mask(known.cast(pa.int64()), known.is_null(), missed)
 
-    def count(self, data: bytes) -> int:
-        """The number of tokens of a whole text."""
-        text = data.decode(errors="replace")
-        pre_tokens = self._splitter.split(text)
-        if pre_tokens is None:
-            return self._splitter.count(text)
-        return sum(map(self.__getitem__, pre_tokens))
+        counts = np.diff(np.r_[0, np.cumsum(lengths.to_numpy())][cut.offsets.to_numpy()]).tolist()
+        for uncut in pc.indices_nonzero(cut.is_null()).to_pylist():
+            counts[uncut] = self._splitter.count(texts[uncut].as_py())
+        return counts
 
 
 def _frequent_lengths(
-    documents: DataFrame, tokenizer: tuple[str, bytes], entries: int, sample_bytes: int
-) -> dict[str, int]:
-    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, counts = load_splitter(*tokenizer).split, Counter()
-        wanted = sample_bytes // _SAMPLED_PLACES
-        for value in chain.from_iterable(batch[0] for batch in batches):
-            data = value.as_py()
-            counts.update(split(data.decode(errors="replace")) or ())
-            if (wanted := wanted - len(data)) <= 0:
-                break
-        short = [key for key, _ in counts.most_common(entries) if len(key) <= LONGEST_CACHED]
-        yield pa.record_batch(
-            {
-                "pre_token": pa.array(short, pa.string()),
-                "uses": pa.array([counts[key] for key in short], pa.int64()),
-            }
-        )
-
-    splitter, totals = load_splitter(*tokenizer), Counter()
-    places = documents.select(whole_text().cast("binary").alias("text")).coalesce(_SAMPLED_PLACES)
-    found = places.mapInArrow(most_frequent, "pre_token string, uses bigint").toArrow()
-    for pre_token, uses in zip(found["pre_token"].to_pylist(), found["uses"].to_pylist()):
-        totals[pre_token] += uses
-    return {pre_token: splitter.length(pre_token) for pre_token, _ in totals.most_common(entries)}
+    documents: DataFrame, tokenizer: tuple[str, bytes], entries: int, sampled: int
+) -> pa.RecordBatch:
+    """The table: all ``pre_token``s in one buffer, and a byte for the ``length`` of each."""
+
+    def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter, uses = load_splitter(*tokenizer), Counter()
+        for texts in slices(batch["text"] for batch in batches):
+            pre_tokens = splitter.split(texts).flatten()
+            short = pre_tokens.filter(pc.less_equal(pc.binary_length(pre_tokens), LONGEST_CACHED))
+            uses.update(dict(zip(*(part.to_pylist() for part in short.value_counts().flatten()))))
+            uses = Counter(dict(uses.most_common(entries)))
+        lengths = pa.array(map(splitter.length, uses), pa.int8())
+        yield pa.record_batch({"pre_token": pa.array(list(uses), pa.binary()), "length": lengths})
+
+    # A single task reads on until it has its sample, so the rest of the corpus is never opened.
+    sample = documents.select(whole_text().cast("binary").alias("text")).coalesce(1).limit(sampled)
+    table = sample.mapInArrow(tabulate, "pre_token binary, length tinyint").toArrow()
+    return pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)

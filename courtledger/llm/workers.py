@@ -1,10 +1,12 @@
 """Running a small Python function over every text, inside Spark's tasks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -12,32 +14,54 @@ from pyspark.sql.types import DataType
 
 LONGEST_CACHED = 64
 
+_SLICE_BYTES = 4 << 20
 
-def per_text(text: Column, returns: str, prepare: Callable[[], Callable[[bytes], Any]]) -> Column:
-    """Apply a function to the UTF-8 bytes of each ``text``, which are empty for a null.
 
-    ``prepare`` is called once in each task and gives the function, whose result has type
-    ``returns``. Texts arrive in Arrow batches, and only one at a time becomes a Python object.
+def per_slice(
+    text: Column, returns: str, prepare: Callable[[], Callable[[pa.BinaryArray], Iterable]]
+) -> Column:
+    """Apply a function to ``slices`` of the UTF-8 bytes of ``text``, which are empty for a null.
+
+    ``prepare`` is called once in each task. It gives the function, which returns a value of type
+    ``returns`` for each text.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
-        for texts in batches:
-            yield pa.array([function(value.as_py() or b"") for value in texts], arrow_type)
+        for texts in slices(batches):
+            yield pa.array(list(function(texts)), arrow_type)
+
+    return F.arrow_udf(apply, spark_type)(F.coalesce(text, F.lit("")).cast("binary"))
 
-    return F.arrow_udf(apply, spark_type)(text.cast("binary"))
+
+def per_text(text: Column, returns: str, prepare: Callable[[], Callable[[bytes], Any]]) -> Column:
+    """Like ``per_slice``, for a function of one text."""
+
+    def for_slices() -> Callable[[pa.BinaryArray], Iterable]:
+        function = prepare()
+        return lambda texts: (function(one.as_py()) for one in texts)
+
+    return per_slice(text, returns, for_slices)
+
+
+def slices(batches: Iterable[pa.Array]) -> Iterator[pa.BinaryArray]:
+    """The whole texts of ``batches`` a few megabytes at a time, which bounds a worker's memory."""
+    for texts in batches:
+        filled = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(filled)) + 1, len(texts)]):
+            yield texts[start:end].cast(pa.binary())
 
 
 class BoundedCache(dict):
     """Remembers ``compute(key)`` for short keys, and starts afresh once it holds ``entries``."""
 
-    def __init__(self, compute: Callable[[str], Any], entries: int):
+    def __init__(self, compute: Callable[[bytes], Any], entries: int):
         super().__init__()
         self._compute, self._entries = compute, entries
 
-    def __missing__(self, key: str) -> Any:
+    def __missing__(self, key: bytes) -> Any:
         value = self._compute(key)
         if len(key) <= LONGEST_CACHED:
             if len(self) >= self._entries:
@@ -45,6 +69,12 @@ class BoundedCache(dict):
             self[key] = value
         return value
 
+    def look_up(self, keys: pa.BinaryArray, value_type: pa.DataType) -> pa.Array:
+        """The value of each of ``keys``, of which only the distinct ones become Python objects."""
+        distinct = keys.dictionary_encode()
+        values = [self[key] for key in distinct.dictionary.to_numpy(zero_copy_only=False)]
+        return pa.array(values, value_type).take(distinct.indices)
+
 
 def window_hasher(width: int, seed: int) -> Callable[[np.ndarray], np.ndarray]:
     """A function from the 64-bit hashes of some words to those of all runs of ``width`` of them."""

@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from courtledger.llm import queries
 from courtledger.llm.pre_tokens import load_splitter
 from courtledger.llm.token_counts import count_tokens
-from courtledger.llm.workers import LONGEST_CACHED, BoundedCache
+from courtledger.llm.workers import LONGEST_CACHED, BoundedCache, slices
 from tests.compare import bag, physical_plan, rows
 from tests.llm.samples import ODD_DOCUMENTS, assert_same, assert_untouched, documents, numbered
 
@@ -42,7 +43,9 @@ def _jumbles(count: int) -> list[str]:
 def test_pre_token_lengths_add_up_to_the_count(name):
     splitter = load_splitter(_path(name).suffix, _path(name).read_bytes())
     count = _whole_counter(name)
-    cut = {text: parts for text in _jumbles(3000) if (parts := splitter.split(text))}
+    texts = _jumbles(3000)
+    split = splitter.split(pa.array(texts, pa.binary())[1:]).to_pylist()
+    cut = {text: parts for text, parts in zip(texts[1:], split) if parts}
     assert len(cut) > 1500
     for text, parts in cut.items():
         assert sum(map(splitter.length, parts)) == count(text), text
@@ -62,8 +65,15 @@ def test_odd_rows_are_counted_like_whole_texts(spark, name, sizes):
 
 def test_an_empty_table_gives_no_rows_and_nothing_is_shuffled(spark):
     assert not rows(count_tokens(documents(spark, []), _path(FILES[0])))
-    counted = count_tokens(documents(spark, numbered(["a b"])), _path(FILES[0]))
-    assert "Exchange" not in physical_plan(counted)
+    counted = count_tokens(documents(spark, numbered([None])), _path(FILES[0]))
+    assert "Exchange" not in physical_plan(counted) and rows(counted, "n_tokens") == bag((0,))
+
+
+def test_the_table_is_drawn_without_reading_the_whole_corpus(spark):
+    unreadable_later = spark.range(0, 100_000, numPartitions=20).selectExpr(
+        "if(id < 5000, 'some words', raise_error('read too far')) AS text"
+    )
+    assert count_tokens(unreadable_later, _path(FILES[0])).columns[-1] == "n_tokens"
 
 
 def test_the_job_flags_long_documents(spark, sample_archive):
@@ -74,6 +84,12 @@ def test_the_job_flags_long_documents(spark, sample_archive):
     assert_same(found, expected)
 
 
+def test_slices_are_small_but_never_cut_a_text():
+    texts = pa.array([b"a" * (size << 20) for size in (1, 1, 1, 9, 0, 3, 3)])
+    parts = list(slices([texts]))
+    assert pa.concat_arrays(parts) == texts and [len(part) for part in parts] == [3, 3, 1]
+
+
 def test_the_cache_stays_within_its_bounds():
     cache = BoundedCache(len, entries=3)
     assert [cache["a" * length] for length in (1, 2, 3, 4, 500)] == [1, 2, 3, 4, 500]
