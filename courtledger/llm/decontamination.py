@@ -10,7 +10,7 @@ benchmark is its trace, and each distinct trace is matched once. A passage that
 many items have in common therefore makes no pairs between them.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 
 from courtledger.llm.corpus import document_key, without
 from courtledger.llm.templates import TokenCoder, template, wording
-from courtledger.llm.workers import per_text, window_hasher
+from courtledger.llm.workers import per_slice, window_hasher
 from courtledger.operators.joins import broadcast_within_limit, bytes_in_memory, splittable
 from courtledger.workspace import checkpoint, measured, scratch_table
 
@@ -68,11 +68,8 @@ def find_leaks(
     context = documents.sparkSession.sparkContext
     cells, widths = context.broadcast(_bloom_filter(index, found["windows"])), list(found["widths"])
 
-    def prepare() -> Callable[[bytes], list[tuple]]:
-        cutter = _WindowCutter(rules)
-        return lambda text: list(cutter.suspects(text, widths, cells.value))
-
-    windows = F.inline(per_text(F.col("text"), _WINDOWS, prepare))
+    cutter = _WindowCutter(rules)
+    windows = _rows_per_text(lambda tokens: cutter.suspects(tokens, widths, cells.value), _WINDOWS)
     suspects = documents.select(document_key(documents), "text").select("doc_key", windows)
     index = broadcast_within_limit(index, found["size"])
     traces = scratch_table(_traces(suspects.join(index, "hash", "left_semi")))
@@ -119,13 +116,13 @@ class _WindowCutter:
     """Cuts texts into rows of ``_WINDOWS``, inside a task."""
 
     def __init__(self, rules: MatchRules):
-        self._rules, self._code = rules, TokenCoder()
+        self._rules = rules
         self._hash_wording = {n: window_hasher(n, seed=0) for n in range(1, rules.window + 1)}
         self._hash_template = window_hasher(rules.window, seed=1)
 
-    def forms(self, item: bytes) -> Iterator[tuple]:
+    def forms(self, tokens: np.ndarray) -> Iterator[tuple]:
         """An item's wording and its template, each with a digest and with its windows."""
-        tokens, window = self._code(item), self._rules.window
+        window = self._rules.window
         if len(tokens) < max(self._rules.shortest_item, 1):
             return
         worded, width = wording(tokens), min(len(tokens), window)
@@ -140,9 +137,8 @@ class _WindowCutter:
         digest = xxh3_128_digest(codes.tobytes() + first_uses[uses].tobytes())
         yield digest, False, len(codes), [row for row in windows if 2 * len(row[-1]) <= window]
 
-    def suspects(self, text: bytes, widths: Sequence[int], cells: np.ndarray) -> Iterator[tuple]:
+    def suspects(self, tokens: np.ndarray, widths: list[int], cells: np.ndarray) -> Iterator[tuple]:
         """The windows of a document that pass the Bloom filter ``cells``."""
-        tokens = self._code(text)
         for width in widths:
             hashes = self._hash_wording[width](wording(tokens))
             for start in _passing(hashes, cells):
@@ -157,12 +153,18 @@ class _WindowCutter:
         return int(hashes[start]), start, self._rules.window, [value for value in inside if value]
 
 
-def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    def prepare() -> Callable[[bytes], list[tuple]]:
-        cutter = _WindowCutter(rules)
-        return lambda item: list(cutter.forms(item))
+def _rows_per_text(cut: Callable[[np.ndarray], Iterator[tuple]], returns: str) -> Column:
+    """A generator of the rows that ``cut`` makes from the token codes of each text."""
+
+    def prepare() -> Callable:
+        code = TokenCoder()
+        return lambda texts: [list(cut(tokens)) for tokens in code(texts)]
 
-    forms = benchmark.select("item_id", F.inline(per_text(F.col("text"), _FORMS, prepare)))
+    return F.inline(per_slice(F.col("text"), returns, prepare))
+
+
+def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
+    forms = benchmark.select("item_id", _rows_per_text(_WindowCutter(rules).forms, _FORMS))
     first = F.min(F.struct(F.isnull("item_id"), "item_id", "windows")).alias("first")
     distinct = forms.groupBy("form", "verbatim", "item_tokens").agg(first)
     windows = distinct.select("*", "first.item_id", F.inline("first.windows")).drop("first")

@@ -25,7 +25,7 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
     joined by spaces and hashed with XXH64; a shorter text is a single run. A bit is set if it is
     set in more than half of the hashes, so a null or wordless text has fingerprint 0.
     """
-    return per_text(text, "bigint", lambda: partial(_fingerprint, shingle_words))
+    return per_text(text, "bigint", partial(_fingerprint, shingle_words))
 
 
 def group_near_duplicates(

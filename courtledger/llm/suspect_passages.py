@@ -98,7 +98,7 @@ def _with_first_block(anchors: DataFrame, crowded: bool) -> DataFrame:
 def _anchors(passages: DataFrame, window: int, anchor_words: int, seed: int) -> DataFrame:
     """Each anchor's ``fingerprint``, and the ``windows`` that it stands for from ``first`` on."""
     winnow = partial(_winnow, window_hasher(anchor_words, seed), window - anchor_words + 1)
-    found = passages.select(*PLACE, per_text(F.col("text"), _ANCHORS, lambda: winnow).alias("its"))
+    found = passages.select(*PLACE, per_text(F.col("text"), _ANCHORS, winnow).alias("its"))
     return found.selectExpr(*PLACE, "inline(arrays_zip(its.fingerprint, its.first, its.windows))")
 
 

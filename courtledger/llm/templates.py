@@ -8,9 +8,12 @@ a single slot.
 
 import re
 import unicodedata
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 from courtledger.llm.workers import BoundedCache
@@ -67,9 +70,12 @@ class TokenCoder:
     def __init__(self):
         self._words = BoundedCache(_packed_codes, _CACHED_WORDS)
 
-    def __call__(self, text: bytes) -> np.ndarray:
-        packed = map(self._words.__getitem__, text.decode(errors="replace").split())
-        return np.frombuffer(b"".join(packed), "<i8")
+    def __call__(self, texts: pa.BinaryArray) -> Iterator[np.ndarray]:
+        words = pc.ascii_split_whitespace(texts.view(pa.string()))
+        packed = self._words.look_up(words.flatten().view(pa.binary()), pa.large_binary())
+        nothing = pa.scalar(b"", pa.large_binary())
+        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, packed), nothing)
+        return (np.frombuffer(codes.as_py(), "<i8") for codes in joined)
 
 
 def wording(codes: np.ndarray) -> np.ndarray:
@@ -88,8 +94,8 @@ def template(codes: np.ndarray) -> Template:
     return Template(np.where(kinds, kinds, merged), np.where(kinds, merged, 0))
 
 
-def _packed_codes(word: str) -> bytes:
-    word = unicodedata.normalize("NFKC", word)
+def _packed_codes(data: bytes) -> bytes:
+    word = unicodedata.normalize("NFKC", data.decode(errors="replace"))
     codes = [_code(token) for token in _TOKEN.findall(word)]
     if codes and not word[-1].isalnum():
         codes[-1] |= _BEFORE_PUNCTUATION

@@ -36,14 +36,9 @@ def per_slice(
     return F.arrow_udf(apply, spark_type)(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-def per_text(text: Column, returns: str, prepare: Callable[[], Callable[[bytes], Any]]) -> Column:
+def per_text(text: Column, returns: str, function: Callable[[bytes], Any]) -> Column:
     """Like ``per_slice``, for a function of one text."""
-
-    def for_slices() -> Callable[[pa.BinaryArray], Iterable]:
-        function = prepare()
-        return lambda texts: (function(one.as_py()) for one in texts)
-
-    return per_slice(text, returns, for_slices)
+    return per_slice(text, returns, lambda: lambda texts: (function(one.as_py()) for one in texts))
 
 
 def slices(batches: Iterable[pa.Array]) -> Iterator[pa.BinaryArray]:
