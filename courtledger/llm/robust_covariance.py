@@ -6,7 +6,7 @@ which lowers the determinant. As in Boudt, Rousseeuw, Vanduffel and Verdonck (20
 diagonal is added, so that a coordinate that is the same in most points cannot make it singular.
 
 A step is one aggregation. Points are summed into thin rings of equal distance before the shuffle,
-so the size of a group does not matter, and no estimate is brought to the driver.
+so the size of a group does not matter, and no estimate is ever collected.
 """
 
 import logging
@@ -17,7 +17,12 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.joins import broadcast_if_small, broadcast_within_limit, bytes_in_memory
+from courtledger.operators.joins import (
+    broadcast_if_small,
+    broadcast_within_limit,
+    bytes_in_memory,
+    join_null_safe,
+)
 from courtledger.workspace import cut_after, measured
 
 _RINGS_PER_LOG_UNIT = 64
@@ -83,7 +88,9 @@ def with_squared_distance(
     )
     offsets = [f"vector[{i}] - centre_{i} AS offset_{i}" for i in range(size)]
     terms = " + ".join(f"factor_{i}_{j} * offset_{i} * offset_{j}" for i, j in _pairs(size))
-    joined = points.join(flat, "stratum", how).selectExpr("*", *offsets)
+    # No stratum is null. Joining as if one might be keeps the next step from relying on this join's
+    # partitions, so those of a large stratum can be split when the estimates are too many to send.
+    joined = join_null_safe(points, flat, ["stratum"], how).selectExpr("*", *offsets)
     return joined.selectExpr(*points.columns, "log_determinant", f"{terms} AS squared_distance")
 
 

@@ -7,8 +7,12 @@ import pytest
 
 from courtledger.llm import crosscheck_sql, queries
 from courtledger.llm.quality import drop_low_quality, judge_quality
-from courtledger.llm.robust_covariance import chi_square_quantile, fit_estimates
-from tests.compare import bag, rows
+from courtledger.llm.robust_covariance import (
+    chi_square_quantile,
+    fit_estimates,
+    with_squared_distance,
+)
+from tests.compare import bag, physical_plan, rows
 from tests.feed import frame
 from tests.llm.samples import (
     ODD_DOCUMENTS,
@@ -58,6 +62,23 @@ def test_estimates_find_the_bulk_when_a_quarter_lies_elsewhere(spark):
     assert distances.min() > chi_square_quantile(0.9999, 3)
 
 
+def test_a_hot_stratum_is_split_when_the_estimates_are_not_broadcast(spark, settings):
+    points = spark.range(0, 200_000, numPartitions=8).selectExpr(
+        "if(id < 100, id, 0) AS stratum", "array(id) AS vector"
+    )
+    estimates = spark.range(100).selectExpr(
+        "id AS stratum", "array(0) centre", "array(array(1)) precision", "0 log_determinant"
+    )
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    }
+    with settings(scaled_down):
+        sums = with_squared_distance(points, estimates, 1).groupBy("stratum").sum()
+        assert len(sums.collect()) == 100 and "skew=true" in physical_plan(sums)
+
+
 def test_quantiles_are_those_of_the_tables():
     assert chi_square_quantile(0.975, 2) == pytest.approx(7.378, abs=1e-3)
     assert chi_square_quantile(0.999, 7) == pytest.approx(24.322, abs=1e-3)
