@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtledger.llm.chat import format_conversations
 from courtledger.llm.corpus import read_corpus, whole_text, words
 from courtledger.llm.decontamination import flag_leaks
 from courtledger.llm.licenses import scan_licenses
@@ -83,6 +84,11 @@ def url_filter(spark: SparkSession, corpus: str) -> DataFrame:
     return judge_urls(pages, mine_rules(examples), SITES).drop("url")
 
 
+def chat_examples(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each conversation as a training example, with its loss flags and whether it is valid."""
+    return format_conversations(read_corpus(spark, corpus, "conversations"))
+
+
 def quality_rules(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's statistics, and whether it passes the fixed rules and is no outlier."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

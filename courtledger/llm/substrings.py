@@ -1,13 +1,13 @@
 """Removing every long passage that the corpus has already had.
 
-The first occurrences of all passages that may repeat are the reference. It is cut into shards of
-bounded size, each of which becomes a suffix automaton. Documents are streamed through the automata
-for their matching statistics, and each maximal span that is long enough and occurs earlier is cut.
+The first occurrences of all passages that may repeat are dealt into reference shards of bounded
+size, each of which becomes a suffix automaton. Documents are streamed through the automata for
+their matching statistics, and each maximal span that is long enough and occurs earlier is cut.
 
 Anchors (see ``suspect_passages``) say which shard a stretch of a document has to meet, so the work
 does not grow with the number of shards. They never decide what is removed: automata compare words.
 The automata of the most repeated passages are broadcast, and what repeats them stays where it is.
-The rest of the reference grows with the corpus, and so meets its documents in a shuffle.
+The other shards grow in number with the corpus, and so meet their documents in a shuffle.
 """
 
 import pickle
@@ -88,7 +88,7 @@ def remove_repeats(
 def _repeated_spans(passages: DataFrame, min_words: int, shards: ShardSizes) -> DataFrame:
     """Match in passes, until no stretch is open.
 
-    A window can share its anchor with the reference and still differ from it. Such windows can only
+    A window can share its anchor with its origin and still differ from it. Such windows can only
     repeat each other, so they are the input of a second pass, where a whole window is its anchor.
     A third follows only if two hashes collide.
     """
@@ -157,7 +157,7 @@ def _match_shuffled(routed: DataFrame, min_words: int, shards: int) -> DataFrame
         automaton = _automaton(passages.filter(passages["is_reference"]))
         return pa.table(_outcomes(passages, lambda _: automaton, min_words))
 
-    # The reference of an origin goes down all its lanes, and each of its repeats down one.
+    # An origin's own passages go down all its lanes, and each of their repeats down one.
     lanes = F.coalesce("lanes", F.lit(1))
     taken = F.when(F.col("is_reference"), F.sequence(F.lit(0), lanes - 1)).otherwise(
         F.array(F.pmod(F.hash(*PLACE), lanes))
