@@ -78,4 +78,7 @@ def match_report_changes(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _report_of(games: DataFrame, lines: DataFrame, ids: DataFrame) -> DataFrame:
-    return build_report(of_games(flat_games(games), ids), of_games(flat_lines(lines), ids)).report
+    # The span of the ids reaches the scans, which then skip the row groups of all other games.
+    in_span = F.col("game_id").between(*ids.agg(F.min("game_id"), F.max("game_id")).first())
+    feed = (of_games(rows.where(in_span), ids) for rows in (flat_games(games), flat_lines(lines)))
+    return build_report(*feed).report
