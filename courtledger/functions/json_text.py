@@ -70,33 +70,36 @@ def items(document: Column, schema: StructType, field: str | None = None) -> Col
     key and had nothing to complain of, the document is valid and need not be parsed again.
     """
 
+    def has_passed_a_double(item: Column) -> Column:
+        return F.exists(F.array(F.lit(""), *_text_values(item, schema)), _is_double)
+
     def checked(wrapper: Column) -> Column:
         has_both_keys = F.map_keys(wrapper[_MARK]).eqNullSafe(F.lit(["", _MARK]))
-        value = F.get(F.map_values(wrapper[_MARK]), 0)
-        in_one_pass = F.array_compact(value if field is None else value[field])
         is_flawless = has_both_keys & wrapper[_FAULT].isNull()
-        return F.when(is_flawless | is_valid(document), F.coalesce(in_one_pass, one_by_one))
-
-    exact = _quote_decimals(document, "")
-    one_by_one = F.transform(_object_texts(exact, field), lambda text: parse(text, schema))
+        value = F.get(F.map_values(wrapper[_MARK]), 0)
+        in_one_pass = value if field is None else value[field]
+        is_inexact = F.exists(in_one_pass, has_passed_a_double)
+        redone = F.when(in_one_pass.isNull() | is_inexact, one_by_one)
+        found = redone.otherwise(F.array_compact(in_one_pass))
+        return F.when(is_flawless | is_valid(document), found)
+
+    exact = let(_quote_decimals(document, ""), lambda quoted: _object_texts(quoted, field))
+    one_by_one = F.transform(exact, lambda text: parse(text, schema))
     wrapped = F.concat(F.lit(f'{{"{_MARK}":{{"":'), document, F.lit(f',"{_MARK}":null}}}}'))
     envelope = StructType().add(_MARK, MapType(StringType(), _document_type(schema, field)))
-    found = let(parse(wrapped, envelope.add(_FAULT, StringType())), checked)
-    if not (names := "|".join(_text_fields(schema))):
-        return found
-    has_decimal_text = document.rlike(rf'"(?:{names})"{_SPACE}:{_SPACE}{_DECIMAL_START}')
-    return F.when(~has_decimal_text, found).when(is_valid(document), one_by_one)
+    return let(parse(wrapped, envelope.add(_FAULT, StringType())), checked)
 
 
 def item_texts(document: Column, field: str | None = None) -> Column:
     """Like ``items``, but each object stays JSON text on one line, with all fields and digits."""
-    exact = F.transform(
-        _object_texts(_quote_decimals(document, _MARK), field),
-        lambda text: F.regexp_replace(text, f'"{_MARK}([^"]*+)"', "$1"),
-    )
-    has_decimal = document.rlike(rf"[:,\[]{_SPACE}{_DECIMAL_START}")
-    texts = F.when(has_decimal, exact).otherwise(_object_texts(document, field))
-    return F.when(is_valid(document), texts)
+
+    def checked(texts: Column) -> Column:
+        is_suspect = F.exists(texts, _may_hold_double) | document.contains("-0")
+        return F.when(is_suspect & _has_decimal(document), exact).otherwise(texts)
+
+    marked = let(_quote_decimals(document, _MARK), lambda quoted: _object_texts(quoted, field))
+    exact = F.transform(marked, lambda text: F.regexp_replace(text, f'"{_MARK}([^"]*+)"', "$1"))
+    return F.when(is_valid(document), let(_object_texts(document, field), checked))
 
 
 def item_count(document: Column, field: str | None = None) -> Column:
@@ -157,10 +160,23 @@ def _item_array(document: Column, element: DataType, field: str | None) -> Colum
     return F.when(document.rlike(rf"\A{_SPACE}\{{"), parsed[field])
 
 
-def _text_fields(schema: StructType) -> list[str]:
-    names = {field.name for field in schema if isinstance(field.dataType, StringType)}
-    nested = [field.dataType for field in schema if isinstance(field.dataType, StructType)]
-    return sorted(names.union(*map(_text_fields, nested)))
+def _text_values(item: Column, data_type: DataType) -> list[Column]:
+    if not isinstance(data_type, StructType):
+        return [item] if isinstance(data_type, StringType) else []
+    return [text for part in data_type for text in _text_values(item[part.name], part.dataType)]
+
+
+def _may_hold_double(text: Column) -> Column:
+    """A cheap test of what the parser wrote, which spares most texts a regular expression."""
+    return text.contains(".") | text.contains("Infinity")
+
+
+def _is_double(text: Column) -> Column:
+    return _may_hold_double(text) & text.rlike(r"\A-?(?:[0-9]++\.[0-9E-]++|Infinity)\z")
+
+
+def _has_decimal(document: Column) -> Column:
+    return document.rlike(rf"[:,\[]{_SPACE}{_DECIMAL_START}")
 
 
 def _quote_decimals(valid_json: Column, prefix: str) -> Column:
