@@ -21,7 +21,7 @@ from courtledger.functions.metrics import (
 from courtledger.functions.text import player_label
 from courtledger.operators.joins import broadcast_if_small, join_null_safe
 from courtledger.operators.sides import SIDE_KEYS
-from courtledger.operators.skew import SplitRows, crowded_group_rows, keys_beyond, split_crowded
+from courtledger.operators.skew import Alike, SplitRows, crowded_group_rows, split_crowded
 from courtledger.workspace import checkpoint, measured
 
 # Lines of a game and team that agree in these columns are one leader, whatever their line ids.
@@ -29,7 +29,6 @@ LINE_COLUMNS = ["player_id", "player_last_name", "player_first_name", *METRICS]
 LEAD_FLAGS = [f"leads_{metric}" for metric in METRICS]
 
 _MARKED_COLUMNS = [*SIDE_KEYS, *LINE_COLUMNS, *TOTAL_COLUMNS.values(), *LEAD_FLAGS]
-_SAMPLED_NAMESAKES = 6
 
 Label = Callable[[str, str], Column]
 
@@ -93,9 +92,7 @@ def split_for_board(lines: DataFrame) -> SplitRows:
     Lines tie only if they share a last name, and n that tie in every metric make n**4 choices.
     """
     namesakes = math.ceil(crowded_group_rows(lines.sparkSession) ** (1 / len(METRICS)))
-    named = lines.withColumn("name", F.hash("player_last_name"))
-    may_tie = keys_beyond(named, [*SIDE_KEYS, "name"], namesakes, _SAMPLED_NAMESAKES)
-    return split_crowded(lines, SIDE_KEYS, also=may_tie)
+    return split_crowded(lines, SIDE_KEYS, alike=Alike("player_last_name", namesakes))
 
 
 def board(leading: DataFrame, crowded: bool, label: Label = player_label) -> DataFrame:

@@ -20,12 +20,21 @@ CROWDED_GROUP_ROWS = 100_000
 
 # Sizes are estimated from this many rows of a group at the limit, which is good to about a tenth.
 _ROWS_PER_ESTIMATE = 100
+# Limits on rows that are alike are low, so a coarser estimate has to do for them.
+_ALIKE_PER_ESTIMATE = 6
 
 _log = logging.getLogger(__name__)
 
 Step = Callable[[DataFrame, bool], DataFrame]
 
 
+class Alike(NamedTuple):
+    """A ``limit`` on the rows of a group that have the same value in ``column``."""
+
+    column: str
+    limit: int
+
+
 class SplitRows(NamedTuple):
     """The rows of the ordinary groups and, if there are any, those of the crowded groups."""
 
@@ -56,19 +65,17 @@ def split_crowded(
     keys: Sequence[str],
     sized_by: DataFrame | None = None,
     limit: int | None = None,
-    also: DataFrame | None = None,
+    alike: Alike | None = None,
 ) -> SplitRows:
     """Separate the groups with more than about ``limit`` rows, by default ``crowded_group_rows``.
 
     Sizes are estimated at once, in a pass over the key columns that shuffles next to nothing. The
     estimate only picks a group's path; every row is in exactly one of the two parts. Where ``rows``
     is costly to compute, ``sized_by`` names a cheaper frame with at least as many rows per key.
-    The keys in ``also`` are crowded whatever their size.
+    A group with too many rows that are ``alike`` is crowded whatever its size.
     """
     limit = limit or crowded_group_rows(rows.sparkSession)
-    estimated = keys_beyond(rows if sized_by is None else sized_by, keys, limit)
-    if also is not None:
-        estimated = estimated.union(also.select(*keys))
+    estimated = _keys_beyond(rows if sized_by is None else sized_by, keys, limit, alike)
     crowded_keys, found = measured(checkpoint, estimated, size=bytes_in_memory(estimated))
     if not found["size"]:
         return SplitRows(rows, None)
@@ -82,10 +89,16 @@ def split_crowded(
     )
 
 
-def keys_beyond(
-    rows: DataFrame, keys: Sequence[str], limit: int, sampled: int = _ROWS_PER_ESTIMATE
+def _keys_beyond(
+    rows: DataFrame, keys: Sequence[str], limit: int, alike: Alike | None
 ) -> DataFrame:
-    """The keys with more than about ``limit`` rows, of which about ``sampled`` are looked at."""
-    expected = min(limit, sampled)
-    sizes = rows.select(*keys).sample(expected / limit, seed=0).groupBy(*keys).count()
-    return sizes.where(F.col("count") > expected).select(*keys)
+    """One draw per row enters it in its group's sample, in that of its likes, or in neither."""
+    expected = min(limit, _ROWS_PER_ESTIMATE)
+    share, sample = expected / limit, f"array({expected}, NULL)"
+    if alike is not None:
+        few = min(alike.limit, _ALIKE_PER_ESTIMATE)
+        sample = f"if(_draw < {share}D, {sample}, array({few}, hash(`{alike.column}`)))"
+        share += few / alike.limit
+    drawn = rows.withColumn("_draw", F.rand(seed=0)).where(F.col("_draw") < share)
+    entered = drawn.selectExpr(*keys, f"{sample}[0] AS _expected", f"{sample}[1] AS _likes")
+    return entered.groupBy(*entered.columns).count().where("count > _expected").select(*keys)
