@@ -2,10 +2,12 @@
 
 A month's games all use the ratings at its start, so the months form a sequence while everything
 within one runs in parallel. Games are first summed per month and pair of teams, and each step
-reads only its own month of those sums and adds one folder to the table of ratings.
+reads only its own month of those sums. Every few months, the new lists are added to one table and
+the steps that led to them are removed.
 """
 
-from functools import partial
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,7 @@ from courtledger.operators.records import current_games
 from courtledger.operators.sides import results
 from courtledger.operators.skew import crowded_group_rows
 from courtledger.sources.archive import read_table
-from courtledger.sources.parquet_tables import replace_table
-from courtledger.workspace import measured, scratch_folder, scratch_table
+from courtledger.workspace import checkpoint, measured, scratch_folder, scratch_scope, scratch_table
 
 START_RATING = 1500.0
 # A lead of this many points makes a win ten times as likely as a loss.
@@ -24,6 +25,7 @@ TENFOLD_LEAD = 400.0
 # A rating moves by this much times the month's mean of result minus expectation.
 MONTHLY_WEIGHT = 64.0
 
+_MONTHS_PER_WRITE = 7
 _LIST_SCHEMA = "team_id bigint, month_start date, games bigint, rating double"
 
 
@@ -39,16 +41,20 @@ def elo_ratings(games: DataFrame) -> DataFrame:
 
     spark, folder = games.sparkSession, scratch_folder(games.sparkSession, "ratings")
     ratings, teams = spark.createDataFrame([], _LIST_SCHEMA).limit(0), 0
-    for month, pairs in months:
-        played = pairings.where(F.col("month_start") == month)
-        is_small = teams + pairs <= crowded_group_rows(spark)
-        after = _after_month(ratings, played, is_small).withColumn("month_start", F.lit(month))
-        store = partial(replace_table, folder=f"{folder}/{month}")
-        after, found = measured(store, after, teams=F.count("*"), size=bytes_in_memory(after))
-        ratings, teams = broadcast_within_limit(after, found["size"]), found["teams"]
-    if months:
-        ratings = spark.read.schema(_LIST_SCHEMA).parquet(folder, recursiveFileLookup=True)
-    return ratings.where("games IS NOT NULL")
+    if not months:
+        return ratings
+    for stretch in batched(months, _MONTHS_PER_WRITE):
+        lists, last_month = [], stretch[-1].month_start
+        with scratch_scope() as keep:
+            for month, pairs in stretch:
+                played = pairings.where(F.col("month_start") == month)
+                after = _after_month(ratings, played, teams + pairs <= crowded_group_rows(spark))
+                cut = keep if month == last_month else checkpoint
+                after, found = measured(cut, after, teams=F.count("*"), size=bytes_in_memory(after))
+                ratings, teams = broadcast_within_limit(after, found["size"]), found["teams"]
+                lists.append(after.dropna().withColumn("month_start", F.lit(month)))
+            reduce(DataFrame.union, lists).write.mode("append").parquet(folder)
+    return spark.read.schema(_LIST_SCHEMA).parquet(folder)
 
 
 def team_elo_ratings(spark: SparkSession, archive: str) -> DataFrame:
