@@ -2,7 +2,7 @@
 
 Items and documents are cut into windows of tokens, both as they are worded and as templates. Equal
 windows meet in a hash join, and those at the same offset make up one match. A template match counts
-only if its slots are consistent: what was one name in the item must be one name in the document.
+only if its slots are consistent: what was one value in the item must be one in the document.
 
 A Bloom filter of the benchmark's windows, whose size is bounded, stops nearly all windows of the
 corpus inside the task that made them, so texts are not shuffled. What a document shares with the
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from courtledger.llm.corpus import document_key, without
-from courtledger.llm.templates import TokenCoder, template, wording
+from courtledger.llm.templates import NAME, TokenCoder, template, wording
 from courtledger.llm.workers import per_slice, window_hasher
 from courtledger.operators.joins import broadcast_within_limit, bytes_in_memory, splittable
 from courtledger.workspace import checkpoint, measured, scratch_table
@@ -39,12 +39,15 @@ class MatchRules:
     Windows of ``window`` tokens must cover ``min_tokens`` of the item, or all of a shorter one. An
     item of less than a window must appear whole and in its own words, and one of less than
     ``shortest_item`` tokens proves nothing. A template window must be at least half literal.
+
+    Consistency is 1 if each of the item's values has a single counterpart in the document, and no
+    two names share theirs. It falls with every pair of values beyond that.
     """
 
     window: int = 8
     min_tokens: int = 13
     shortest_item: int = 5
-    min_consistency: float = 0.75
+    min_consistency: float = 1.0
 
 
 def find_leaks(
@@ -201,8 +204,10 @@ def _aligned(pairs: DataFrame) -> DataFrame:
         F.size(_union(F.expr("sequence(item_start, item_start + width - 1)"))).alias("tokens"),
         _union(F.arrays_zip("item_slots", "slots")).alias("bindings"),
     )
-    # With one value in the document for each value in the item, all three counts are the same.
-    values = [F.size(F.array_distinct(f"bindings.{side}")) for side in ("item_slots", "slots")]
+    # Two numbers or units may well become the same, so only names are counted on both sides.
+    counterpart = f"if((pair.slots & 3) = {NAME}, pair.slots, xxhash64(pair))"
+    sides = "bindings.item_slots", f"transform(bindings, pair -> {counterpart})"
+    values = [F.expr(f"size(array_distinct({side}))") for side in sides]
     consistency = F.coalesce(F.try_divide(F.least(*values), F.size("bindings")), F.lit(1.0))
     covered = F.col("tokens") / F.col("item_tokens")
     return matches.withColumns({"covered": covered, "consistency": consistency})

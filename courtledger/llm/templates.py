@@ -57,7 +57,7 @@ _CACHED_WORDS = 1 << 19
 class Template(NamedTuple):
     """A text's ``codes``, with the kind in place of each slot, and the ``values`` that filled them.
 
-    The value of a literal token is 0.
+    A value ends in the two bits of its kind, and a literal token has the value 0.
     """
 
     codes: np.ndarray
@@ -90,8 +90,10 @@ def template(codes: np.ndarray) -> Template:
     opens[1:] |= kinds[1:] != codes[:-1] & (_KIND | _BEFORE_PUNCTUATION)
     opens[:1] = True
     starts = np.flatnonzero(opens)
-    merged, kinds = np.add.reduceat(wording(codes), starts), kinds[starts]
-    return Template(np.where(kinds, kinds, merged), np.where(kinds, merged, 0))
+    hashes, kinds = wording(codes), kinds[starts]
+    # A name goes by its last word, since a title or heading may stand before it only once.
+    filling = np.where(kinds == NAME, hashes[np.roll(opens, -1)], np.add.reduceat(hashes, starts))
+    return Template(np.where(kinds, kinds, filling), np.where(kinds, filling << 2 | kinds, 0))
 
 
 def _packed_codes(data: bytes) -> bytes:
@@ -107,7 +109,7 @@ def _code(token: str) -> int:
     if folded[0].isdigit() or folded in NUMBER_WORDS:
         kind = NUMBER
     elif folded in UNIT_WORDS or folded.removesuffix("s") in UNIT_WORDS:
-        kind = UNIT
+        kind, folded = UNIT, folded.removesuffix("s")
     elif token[0].isupper() and not token.isupper() and folded not in ORDINARY_WORDS:
         kind = NAME
     else:

@@ -46,6 +46,10 @@ CASES = [
     (QUESTION.format("Li Na", "Osk", "Li Na", "1,500", "twenty six", "feet", "Li Na"), 7, True),
     (QUESTION.format("Mara", "Tobin", "Mara", 3.5, 2, "meters", "Mara"), 7, True),
     (QUESTION.format("Ann", "Bo", "Cem", 9, 4, "feet", "Dov"), None, False),
+    (QUESTION.format("Ann", "Bo", "Ann", 9, 4, "feet", "Dov"), None, False),
+    (QUESTION.format("Ann", "Ann", "Ann", 9, 4, "feet", "Ann"), None, False),
+    (QUESTION.format("Easy Sums\nAnn", "Bo", "Ann", 4, 4, "yards", "Ann"), 7, True),
+    (QUESTION.format("Ann", "Bo", "Ann", 4, 1, "miles", "Ann").replace("es to", "e to"), 7, True),
     (" ".join(ITEM.split()[4:17]), 7, False),
     (" ".join(ITEM.split()[4:16]), None, False),
     (ITEM.replace("some", "even"), 7, False),
