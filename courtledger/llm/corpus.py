@@ -16,6 +16,8 @@ from courtledger.sources.archive import spread, table_path
 BLANKS = r"\x20\x09-\x0D"
 
 _IDENTIFYING = ("text", "lang", "source")
+# The very type that a key has when it is read back, so that no join needs a shuffle to cast it.
+_KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
 
 
 def read_corpus(spark: SparkSession, corpus: str, name: str) -> DataFrame:
@@ -44,8 +46,7 @@ def document_key(documents: DataFrame) -> Column:
     Rows with the same key are repeats of one document.
     """
     digest = F.xxhash64(*(name for name in _IDENTIFYING if name in documents.columns))
-    doc_id = F.col("doc_id").cast("bigint")
-    return F.struct(doc_id.alias("doc_id"), digest.alias("digest")).alias("doc_key")
+    return F.struct("doc_id", digest).cast(_KEY_TYPE).alias("doc_key")
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:

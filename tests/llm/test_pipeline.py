@@ -3,8 +3,9 @@
 from pathlib import Path
 
 import corpus_pipeline
-from courtledger.workspace import shared_folder
-from tests.compare import rows
+from courtledger.llm.corpus import attach, document_key
+from courtledger.workspace import scratch_table, shared_folder
+from tests.compare import physical_plan, rows
 from tests.feed import frame
 from tests.llm.samples import ODD_DOCUMENTS, assert_untouched, document, documents, prose
 
@@ -49,3 +50,10 @@ def test_an_empty_corpus_keeps_its_columns_through_every_stage(spark, tmp_path):
     corpus = _corpus(spark, tmp_path, [])
     shards = corpus_pipeline.run(spark, corpus)
     assert not rows(shards) and sorted(shards.columns) == sorted(documents(spark, []).columns)
+
+
+def test_texts_are_shuffled_once_to_meet_their_results(spark, settings):
+    given = documents(spark, ODD_DOCUMENTS)
+    results = scratch_table(given.select(document_key(given)))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert physical_plan(attach(given, results)).count("Exchange") == 2
