@@ -6,8 +6,9 @@ token, so a URL is compared only with the rules that one of its own tokens leads
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -39,15 +40,15 @@ class MiningRules:
 
     One must occur in ``min_examples`` and in the share ``min_support`` of the bad URLs, and the
     share ``min_confidence`` of all URLs that have it must be bad. FP-growth would list every subset
-    of a long URL, so it is shown the ``mined_tokens`` most telling tokens of each. Support and
-    confidence are then counted over all tokens of all examples.
+    of a long URL, so those with more than ``tree_tokens`` frequent tokens are mined level by level
+    instead. That limit bounds the work and never changes the rules.
     """
 
     min_support: float = 0.01
     min_examples: int = 10
     min_confidence: float = 0.9
     max_tokens: int = 3
-    mined_tokens: int = 10
+    tree_tokens: int = 10
 
 
 def url_part(url: Column, part: Literal["host", "path", "query"]) -> Column:
@@ -99,7 +100,7 @@ def mine_rules(examples: DataFrame, mining: MiningRules = MiningRules()) -> Data
         if found["bad"] < needed:
             return examples.sparkSession.createDataFrame([], RULE_SCHEMA)
 
-        candidates = _frequent_combinations(baskets, needed, found["bad"], mining)
+        candidates = _candidates(baskets, needed, mining)
         counted = (
             _matches(baskets, candidates)
             .groupBy("key", "combination")
@@ -107,13 +108,7 @@ def mine_rules(examples: DataFrame, mining: MiningRules = MiningRules()) -> Data
         )
         is_strong = (F.col("support") >= needed) & (F.col("confidence") >= mining.min_confidence)
         strong = scratch_table(counted.where(is_strong))
-        wholes = strong.selectExpr("combination AS tokens", "confidence AS whole_confidence")
-        needless = (
-            _matches(wholes, strong)
-            .where("size(combination) < size(tokens) AND confidence >= whole_confidence")
-            .selectExpr("tokens AS combination")
-        )
-        return keep(strong.join(needless, "combination", "left_anti").select(*strong.columns))
+        return keep(strong.join(_needless(strong), "combination", "left_anti")[strong.columns])
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, sites: Sequence[ListedSite] = ()) -> DataFrame:
@@ -152,28 +147,74 @@ def _share_bad() -> Column:
     return (F.count_if("bad") + 1) / (F.count("*") + 2)
 
 
-def _frequent_combinations(
-    baskets: DataFrame, needed: int, bad_urls: int, mining: MiningRules
-) -> DataFrame:
-    """The inverted index of the combinations that FP-growth finds among the bad URLs."""
+def _candidates(baskets: DataFrame, needed: int, mining: MiningRules) -> DataFrame:
+    """An inverted index that has every combination which may become a rule."""
     uses = baskets.select("url", "bad", F.explode("tokens").alias("token"))
     counts = uses.groupBy("token").agg(
-        F.count("*").alias("urls"), F.count_if("bad").alias("support"), _share_bad().alias("share")
+        F.count("*").alias("urls"), F.count_if("bad").alias("support")
     )
     frequent = broadcast_if_small(counts.where(F.col("support") >= needed))
 
-    by_share = F.sort_array(F.collect_list(F.struct("share", "token")), asc=False)
-    telling = F.slice(by_share, 1, mining.mined_tokens)["token"].alias("items")
-    shown = scratch_table(uses.where("bad").join(frequent, "token").groupBy("url").agg(telling))
-    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    growth = FPGrowth(minSupport=(needed - 0.5) / bad_urls, numPartitions=partitions)
-    found = growth.fit(shown).freqItemsets.where(F.size("items") <= mining.max_tokens)
+    # A token that no good URL has is at least as confident alone as in any combination.
+    doubtful = uses.where("bad").join(frequent.where("support < urls"), "token")
+    items = doubtful.groupBy("url").agg(F.sort_array(F.collect_list("token")).alias("items"))
+    longer = _frequent_combinations(items.drop("url"), needed, mining)
+    found = reduce(DataFrame.union, longer, frequent.selectExpr("array(token) AS combination"))
 
-    members = found.selectExpr("array_sort(items) AS combination", "explode(items) AS token")
+    members = found.selectExpr("combination", "explode(combination) AS token")
     rarest = F.min(F.struct("urls", "token"))["token"].alias("key")
     return members.join(frequent, "token").groupBy("combination").agg(rarest)
 
 
+def _frequent_combinations(
+    baskets: DataFrame, needed: int, mining: MiningRules
+) -> Iterator[DataFrame]:
+    """At least those combinations of ``items`` that ``needed`` of the ``baskets`` have.
+
+    Short and long baskets are mined apart (Savasere, Omiecinski and Navathe, 1995). Nothing is
+    missed: what has no more than ``spare`` uses among the long ones has the rest among the short.
+    """
+    is_long = F.size("items") > mining.tree_tokens
+    baskets, found = measured(
+        scratch_table, baskets, long=F.count_if(is_long), short=F.count_if(~is_long)
+    )
+    spare = min(found["long"], needed // 2)
+    if found["short"] >= needed - spare:
+        growth = FPGrowth(
+            minSupport=(needed - spare - 0.5) / found["short"],
+            numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+        )
+        itemsets = growth.fit(baskets.where(~is_long)).freqItemsets
+        short_enough = itemsets.where(F.size("items") <= mining.max_tokens)
+        yield short_enough.selectExpr("array_sort(items) AS combination")
+    if found["long"] > spare:
+        yield from _level_by_level(baskets.where(is_long), spare + 1, mining.max_tokens)
+
+
+def _level_by_level(baskets: DataFrame, needed: int, levels: int) -> Iterator[DataFrame]:
+    """The frequent combinations of each length, grown from those that are one token shorter."""
+    grown = baskets.groupBy("items").count().selectExpr("*", "slice(items, 1, 0) AS combination")
+    for _ in range(levels):
+        grown = grown.selectExpr("*", "posexplode(items)").selectExpr(
+            "slice(items, pos + 2, size(items)) AS items",
+            "count",
+            "array_append(combination, col) AS combination",
+        )
+        counted = grown.groupBy("combination").agg(F.sum("count").alias("uses"))
+        frequent = broadcast_if_small(counted.where(F.col("uses") >= needed).drop("uses"))
+        yield frequent
+        grown = grown.join(frequent, "combination", "left_semi")
+
+
+def _needless(rules: DataFrame) -> DataFrame:
+    """Each ``combination`` of ``rules`` that has a part which is at least as confident."""
+    masks = "sequence(1, shiftleft(1, size(combination)) - 2)"
+    parts = f"transform({masks}, mask -> filter(combination, (token, at) -> bit_get(mask, at) = 1))"
+    wholes = rules.where("size(combination) > 1").selectExpr("*", f"explode({parts}) AS part")
+    simpler = rules.selectExpr("combination AS part", "confidence AS part_confidence")
+    return wholes.join(simpler, "part").where("part_confidence >= confidence").select("combination")
+
+
 def _matches(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Each row with each ``combination`` of ``index`` that is wholly among its ``tokens``."""
     looked_up = rows.withColumn("key", F.explode("tokens")).join(broadcast_if_small(index), "key")

@@ -38,11 +38,11 @@ def mined(spark, noisy_examples):
     return mine_rules(with_clashes(frame(spark, EXAMPLE, noisy_examples + odd)))
 
 
-def test_rules_equal_those_of_counting_every_combination(mined, noisy_examples):
+def _rules_by_counting(examples: list[tuple[str, bool]]) -> Counter:
     urls, bad_urls = Counter(), Counter()
-    for url, bad in noisy_examples:
-        site, domain, section = re.findall("[a-z]+", url)[1:]
-        tokens = sorted([f"host:{site}", f"host:{domain}", f"path:{section}"])
+    for url, bad in examples:
+        site, domain, *sections = re.findall("[a-z]+", url)[1:]
+        tokens = sorted({f"host:{site}", f"host:{domain}", *(f"path:{name}" for name in sections)})
         for combination in (chosen for size in (1, 2, 3) for chosen in combinations(tokens, size)):
             urls[combination] += 1
             bad_urls[combination] += bad
@@ -53,7 +53,24 @@ def test_rules_equal_those_of_counting_every_combination(mined, noisy_examples):
         for rule in strong
         if not any(set(part) < set(rule) and strong[part] >= strong[rule] for part in strong)
     ]
-    assert_same(rows(mined, "combination", "support"), bag(*expected))
+    return bag(*expected)
+
+
+def test_rules_equal_those_of_counting_every_combination(mined, noisy_examples):
+    assert_same(rows(mined, "combination", "support"), _rules_by_counting(noisy_examples))
+
+
+@pytest.mark.parametrize("long_urls", [5, 6])
+def test_a_rule_is_found_however_its_examples_divide_into_long_and_short(spark, long_urls):
+    # Made-up URLs. Three sections are bad only together, and each says less than the padding does.
+    padding = "/".join("abcdefghijkl")
+    bad = [f"win/cash/now/{padding * (at < long_urls)}" for at in range(10)] + [padding] * 10
+    good = ["win/cash", "win/now", "cash/now"] * 30 + [padding] * 3
+    paths = enumerate(bad + good)
+    examples = [(f"http://x.example/{path}/{at}", at < len(bad)) for at, path in paths]
+    found = rows(mine_rules(frame(spark, EXAMPLE, examples)), "combination", "support")
+    assert (("path:cash", "path:now", "path:win"), 10) in found
+    assert_same(found, _rules_by_counting(examples))
 
 
 def test_held_out_urls_are_all_judged_rightly(spark, mined):
@@ -61,10 +78,24 @@ def test_held_out_urls_are_all_judged_rightly(spark, mined):
     assert set(rows(judged, "bad", "verdict")) == {(True, "block"), (False, "allow")}
 
 
-def test_long_urls_that_share_all_tokens_do_not_blow_up(spark):
-    path = "/".join(first + second for first in "abcdefgh" for second in "abcdefgh")
-    examples = frame(spark, EXAMPLE, [(f"http://x/{path}/{at}", True) for at in range(50)])
-    assert mine_rules(examples).count() == MiningRules().mined_tokens
+@pytest.mark.parametrize("tree_tokens", [0, 7, 11, 20])
+def test_the_limit_on_the_tree_does_not_change_the_rules(spark, tree_tokens):
+    chance, examples = random.Random(3), []
+    for number in range(400):
+        sections = chance.sample("abcdefghij", round(chance.triangular(0, 10)))
+        is_bad = any(set(telling) <= set(sections) for telling in ("ab", "cde"))
+        examples.append((f"http://x.example/{'/'.join(sections)}/{number}", is_bad))
+    rules = mine_rules(frame(spark, EXAMPLE, examples), MiningRules(tree_tokens=tree_tokens))
+    assert_same(rows(rules, "combination", "support"), _rules_by_counting(examples))
+
+
+@pytest.mark.parametrize("good_urls", [0, 1])
+def test_long_urls_that_share_all_tokens_do_not_blow_up(spark, good_urls):
+    sections = [first + second for first in "abcdefgh" for second in "abcdefgh"]
+    examples = [(f"http://x/{'/'.join(sections)}/{at}", at >= good_urls) for at in range(50)]
+    rules = mine_rules(frame(spark, EXAMPLE, examples))
+    tokens = ["host:x", *(f"path:{section}" for section in sections)]
+    assert_same(rows(rules, "combination"), bag(*(((token,),) for token in tokens)))
 
 
 def test_the_longest_listed_site_decides_before_any_mined_rule(spark):
