@@ -10,14 +10,18 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.operators.joins import broadcast_if_small
+from courtledger.operators.joins import broadcast_if_small, broadcast_within_limit, bytes_in_memory
+from courtledger.operators.timeline import Earlier, Timeline
 from courtledger.sources.archive import spread, table_path
+from courtledger.workspace import checkpoint, measured
 
 BLANKS = r"\x20\x09-\x0D"
 
 _IDENTIFYING = ("text", "lang", "source")
 # The very type that a key has when it is read back, so that no join needs a shuffle to cast it.
 _KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
+# The repeats of a document meet their results this many at a time.
+_REPEATS_PER_BLOCK = 1024
 
 
 def read_corpus(spark: SparkSession, corpus: str, name: str) -> DataFrame:
@@ -45,7 +49,9 @@ def document_key(documents: DataFrame) -> Column:
 
     Rows with the same key are repeats of one document.
     """
-    digest = F.xxhash64(*(name for name in _IDENTIFYING if name in documents.columns))
+    present = [name for name in _IDENTIFYING if name in documents.columns]
+    # The hash skips nulls, so it is also told where they are.
+    digest = F.xxhash64(*present, *map(F.isnull, present))
     return F.struct("doc_id", digest).cast(_KEY_TYPE).alias("doc_key")
 
 
@@ -55,15 +61,57 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return _packed(documents).join(keys, "doc_key", "left_anti").select("document.*")
 
 
+def one_of_each(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of ``documents`` for each ``doc_key`` of ``chosen``, the same in any row order."""
+    first = F.min_by("document", _variant()).alias("document")
+    distinct = _packed(documents).groupBy("doc_key").agg(first)
+    return distinct.join(chosen.select("doc_key").distinct(), "doc_key").select("document.*")
+
+
 def attach(documents: DataFrame, results: DataFrame) -> DataFrame:
-    """For each row of ``results``, its document followed by its columns other than ``doc_key``.
+    """Add to each row of ``results`` its own row of ``documents``, as the struct ``document``.
 
-    These replace document columns of the same names. One row stands for all repeats of a document.
+    ``results`` is read more than once. No two of its rows are equal, and it has each ``doc_key`` as
+    often as ``documents`` does. The repeats of a key may differ in other columns, so they are
+    paired off one to one, and spread over tasks however many they are.
     """
-    added = [name for name in results.columns if name != "doc_key"]
-    distinct = _packed(documents.drop(*added)).dropDuplicates(["doc_key"])
-    return distinct.join(results, "doc_key").select("document.*", *added)
+    packed = _packed(documents)
+    repeated = results.groupBy("doc_key").count().where("count > 1").drop("count")
+    repeated, found = measured(checkpoint, repeated, size=bytes_in_memory(repeated))
+    if not found["size"]:
+        return packed.join(results, "doc_key")
+
+    def of_repeats(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(broadcast_within_limit(repeated, found["size"]), "doc_key", how)
+
+    single = of_repeats(packed, "left_anti").join(of_repeats(results, "left_anti"), "doc_key")
+    repeats = of_repeats(packed, "left_semi").withColumn("variant", _variant())
+    return single.union(_paired_off(repeats, of_repeats(results, "left_semi"))[single.columns])
+
+
+def _paired_off(repeats: DataFrame, results: DataFrame) -> DataFrame:
+    """Number the results of each key, and give each ``variant`` as many of them as it has rows."""
+    variants = repeats.groupBy("doc_key", "variant").agg(
+        F.first("document").alias("document"), F.count("*").alias("copies")
+    )
+    blocks = f"sequence(low div {_REPEATS_PER_BLOCK}, high div {_REPEATS_PER_BLOCK})"
+    claims = (
+        Timeline(["doc_key"], ["variant"], crowded=True)
+        .look_back(variants, before=Earlier("sum", "copies"))
+        .selectExpr("*", "nvl(before, 0) + 1 AS low", "nvl(before, 0) + copies AS high")
+        .selectExpr("doc_key", "document", "low", "high", f"explode({blocks}) AS block")
+    )
+    numbered = Timeline(["doc_key"], results.drop("doc_key").columns, True).look_back(results)
+    offers = numbered.selectExpr("*", f"position div {_REPEATS_PER_BLOCK} AS block")
+    return claims.join(offers, ["doc_key", "block"]).where("position BETWEEN low AND high")
 
 
 def _packed(documents: DataFrame) -> DataFrame:
     return documents.select(document_key(documents), F.struct("*").alias("document"))
+
+
+def _variant() -> Column:
+    """A digest of what the key leaves out of a packed ``document``, whatever the types in it."""
+    rest = F.col("document").dropFields(*_IDENTIFYING)
+    # JSON tells nulls and borders apart, but rounds times, which the plain text does not.
+    return F.xxhash64(F.to_json(rest), rest.cast("string"))

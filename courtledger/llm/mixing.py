@@ -35,9 +35,12 @@ class Mix(NamedTuple):
 
     def whole_documents(self, documents: DataFrame) -> DataFrame:
         """A row of ``documents`` for each epoch in which the mix takes at least half of it."""
-        uses = self.pieces.groupBy("row_id", "doc_key", "size", "epoch")
+        uses = self.pieces.repartition("row_id").groupBy("row_id", "size", "epoch")
         taken = uses.agg(F.sum("tokens").alias("taken")).where("2 * taken >= size")
-        return attach(documents, taken.select("doc_key"))
+        counted = self.rows.join(taken.groupBy("row_id").count(), "row_id", "left")
+        times = scratch_table(counted.select("doc_key", "count", "row_id"))
+        copies = attach(documents, times).selectExpr("document", "explode(sequence(1, count))")
+        return copies.select("document.*")
 
 
 def weights_by_name(weights: Mapping[str | None, float], otherwise: float = 0) -> Column:

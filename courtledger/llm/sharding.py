@@ -72,7 +72,8 @@ def shard_documents(
 ) -> DataFrame:
     """Every row of ``documents`` with its ``shard`` and ``slot``, which replace such columns."""
     manifest = assign_shards(documents, shards, target_bytes, dimensions)
-    return attach(documents, manifest.select("doc_key", "shard", "slot"))
+    placed = attach(documents.drop("shard", "slot"), manifest.select("doc_key", "shard", "slot"))
+    return placed.select("document.*", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

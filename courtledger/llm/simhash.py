@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from courtledger.llm.corpus import attach, document_key
+from courtledger.llm.corpus import document_key, one_of_each
 from courtledger.llm.multi_index import spanning_links
 from courtledger.llm.workers import per_text
 from courtledger.operators.graphs import connected_components
@@ -65,7 +65,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of ``documents``, with all its columns, for each component."""
     groups = group_near_duplicates(documents, shingle_words, max_distance)
-    return attach(documents, groups.where("kept").select("doc_key").distinct())
+    return one_of_each(documents, groups.where("kept"))
 
 
 def _fingerprint(shingle_words: int, text: bytes) -> int:

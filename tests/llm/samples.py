@@ -60,12 +60,21 @@ ODD_DOCUMENTS = [
     (None, None, None, None, None),
 ]
 
+CRAWLS = [(1, 1), (1, 2), (1, 2), (1, None), (2, 1), (3, 1), *[(3, 2)] * 2500, (3, 3)]
+
 
 def documents(spark: SparkSession, given: list[tuple]) -> DataFrame:
     """Rows of ``SCHEMA``, with extra columns whose names clash."""
     return with_clashes(frame(spark, SCHEMA, given))
 
 
+def crawled(spark: SparkSession, crawls: list[tuple[int, int | None]]) -> DataFrame:
+    """A row for each ``doc_id`` and ``crawl``; those of one id differ only in extra columns."""
+    given = [(*document(doc_id, prose(doc_id, 30)), crawl) for doc_id, crawl in crawls]
+    table = frame(spark, f"{SCHEMA}, crawl int", given)
+    return with_clashes(table.selectExpr("*", "map('crawl', crawl) AS headers"))
+
+
 def with_clashes(table: DataFrame) -> DataFrame:
     """``table`` with each of ``CLASHING`` that it lacks, as a column that holds its own name."""
     added = [F.lit(name).alias(name) for name in CLASHING if name not in table.columns]

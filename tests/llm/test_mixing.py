@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from courtledger.llm import queries
 from courtledger.llm.mixing import mix_sources, weights_by_name
 from tests.compare import bag, rows
-from tests.llm.samples import ODD_DOCUMENTS, assert_same, assert_untouched, document, documents
+from tests.llm.samples import (
+    CRAWLS,
+    ODD_DOCUMENTS,
+    assert_same,
+    assert_untouched,
+    crawled,
+    document,
+    documents,
+)
 
 WEIGHTS = {"books": 5, "code": 2, None: 1, "unwanted": 0}
 
@@ -106,6 +114,12 @@ def test_a_budget_beyond_all_room_takes_every_document_in_every_epoch(spark):
     assert_untouched(mixed)
 
 
+def test_repeats_of_a_document_keep_their_own_extra_columns(spark):
+    given = crawled(spark, CRAWLS)
+    mixed = mix_sources(given, F.lit(1), budget_share=2, max_epochs=2).whole_documents(given)
+    assert_same(rows(mixed, "doc_id", "crawl"), bag(*2 * CRAWLS))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not rows(queries.training_mix(documents(spark, [])).usage())
 

@@ -10,7 +10,15 @@ import pytest
 from courtledger.llm import queries
 from courtledger.llm.sharding import assign_shards, shard_documents, write_shards
 from tests.compare import bag, rows
-from tests.llm.samples import ODD_DOCUMENTS, assert_same, assert_untouched, document, documents
+from tests.llm.samples import (
+    CRAWLS,
+    ODD_DOCUMENTS,
+    assert_same,
+    assert_untouched,
+    crawled,
+    document,
+    documents,
+)
 
 
 def _bytes_by_shard(manifest) -> Counter:
@@ -65,6 +73,18 @@ def test_every_odd_row_is_written_once_in_the_order_of_slots(spark, tmp_path):
         assert slots == list(range(len(slots)))
 
 
+def test_repeats_of_a_document_keep_their_own_extra_columns(spark):
+    sharded = shard_documents(crawled(spark, CRAWLS), 2).toArrow()
+    assert_same(rows(sharded, "doc_id", "crawl"), bag(*CRAWLS))
+    assert len(rows(sharded, "shard", "slot")) == len(CRAWLS)
+
+
+def test_rows_that_differ_only_in_which_column_is_null_stay_apart(spark):
+    given = [document(1, "same", "en", None), document(1, "same", None, "en")]
+    sharded = shard_documents(documents(spark, given), 1)
+    assert rows(sharded, "lang", "source") == bag(("en", None), (None, "en"))
+
+
 @pytest.mark.parametrize("given", [[], [document(1, None)]])
 def test_fewer_rows_than_shards(spark, given):
     assert _bytes_by_shard(assign_shards(documents(spark, given), 2)).total() == 16 * len(given)

@@ -13,9 +13,11 @@ from courtledger.llm.simhash import drop_near_duplicates, group_near_duplicates
 from tests.compare import bag, rows
 from tests.feed import frame
 from tests.llm.samples import (
+    CRAWLS,
     ODD_DOCUMENTS,
     assert_same,
     assert_untouched,
+    crawled,
     document,
     documents,
     prose,
@@ -78,6 +80,14 @@ def test_odd_rows_have_components_and_one_row_of_each_stays(spark):
     assert_untouched(kept)
 
 
+def test_the_repeat_that_stays_does_not_depend_on_the_order_of_rows(spark):
+    forwards, backwards = (
+        rows(drop_near_duplicates(crawled(spark, given)), "doc_id", "crawl")
+        for given in (CRAWLS, CRAWLS[::-1])
+    )
+    assert forwards == backwards and forwards.total() == 3
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not rows(drop_near_duplicates(documents(spark, [])))
 
