@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from courtledger.operators.joins import broadcast_if_small
 from courtledger.operators.records import current_games
 from courtledger.sources.archive import read_tables
+from courtledger.sources.filesystem import replacing
 from courtledger.sources.json_files import as_json_line
 from courtledger.workspace import new_folder
 
@@ -39,12 +40,11 @@ def land_seasons(
 
     records = as_feed(games, "games", "id").unionByName(as_feed(lines, "stats", "game.id"))
     if seasons is None:
-        writer = records.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("feed_season", "feed").text(folder)
+        replacing(records, folder).partitionBy("feed_season", "feed").text(folder)
     for season in seasons or ():
         own = records.where(F.col("feed_season").eqNullSafe(F.lit(season))).drop("feed_season")
-        writer = own.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("feed").text(season_folder(folder, season))
+        own_folder = season_folder(folder, season)
+        replacing(own, own_folder).partitionBy("feed").text(own_folder)
 
 
 def summarise_seasons(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from courtledger.sources.filesystem import Folder
+from courtledger.sources.filesystem import Folder, replacing
 
 SEPARATOR = ";"
 SINGLE_FILE_NAME = "final.csv"
@@ -28,7 +28,7 @@ def write_csv(
     but one task writes them all to ``final.csv``, so ask for it only for small results.
     """
     parts = rows.repartition(1) if single_file else rows
-    parts.write.mode("overwrite").options(sep=separator, **_FORMAT).csv(folder)
+    replacing(parts, folder, SINGLE_FILE_NAME).options(sep=separator, **_FORMAT).csv(folder)
     if single_file:
         written = Folder(rows.sparkSession, folder)
         (part,) = (name for name in written.names() if name.startswith("part-"))

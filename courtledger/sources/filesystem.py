@@ -1,13 +1,20 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import json
+import re
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # How a file system that keeps checksums reports a file whose writer stopped halfway.
 _CUT_SHORT = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
 
+# What Spark's writers leave in a folder: parts, partitions, markers, checksums and staged work.
+_WRITTEN_BY_SPARK = re.compile(
+    r"part-\d.*|\w+=.*|_SUCCESS|_(common_)?metadata|\..*\.crc"
+    r"|_temporary|__magic.*|\.spark-staging.*"
+)
+
 
 class Folder:
     """A folder on the file system that its path names, which need not exist yet."""
@@ -62,3 +69,15 @@ class Folder:
 
     def _inside(self, name: str):
         return self._to_path(f"{self.path}/{name}")
+
+
+def replacing(rows: DataFrame, folder: str, *renamed_parts: str) -> DataFrameWriter:
+    """A writer of ``rows`` that takes the place of earlier output in ``folder``.
+
+    Spark empties the folder first. One that holds anything but a job's output is therefore refused,
+    so that a mistaken path cannot cost an archive, a stored table or someone's own files.
+    """
+    names = set(Folder(rows.sparkSession, folder).names()).difference(renamed_parts)
+    if foreign := sorted(name for name in names if not _WRITTEN_BY_SPARK.fullmatch(name)):
+        raise FileExistsError(f"{folder} is not replaced, since it holds {foreign[0]}.")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

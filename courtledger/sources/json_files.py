@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtledger.functions import json_text
+from courtledger.sources.filesystem import replacing
 
 # Spark's default format would cut timestamps to milliseconds.
 _EXACT_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -52,7 +53,7 @@ def as_json_line(*columns: str) -> Column:
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with one JSON record per row."""
-    rows.write.mode("overwrite").options(**_EXACT_TIMESTAMPS).json(folder)
+    replacing(rows, folder).options(**_EXACT_TIMESTAMPS).json(folder)
 
 
 def write_json_texts(texts: DataFrame, folder: str) -> None:
@@ -63,4 +64,4 @@ def write_json_texts(texts: DataFrame, folder: str) -> None:
     """
     (text,) = texts.columns
     one_line = F.replace(F.replace(text, F.lit("\r"), F.lit("\t")), F.lit("\n"), F.lit("\t"))
-    texts.dropna().select(one_line).write.mode("overwrite").text(folder)
+    replacing(texts.dropna().select(one_line), folder).text(folder)

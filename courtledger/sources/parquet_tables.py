@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from courtledger.sources.filesystem import replacing
+
 
 def replace_table(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
     """Replace ``folder`` with ``rows`` and return them as read from there."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(folder)
+    replacing(rows, folder).partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtledger.sources import archive
 from courtledger.sources.csv_files import read_csv, write_csv
 from courtledger.sources.json_files import read_json, write_json_lines
+from courtledger.sources.parquet_tables import replace_table
 from tests.compare import bag, rows
 from tests.feed import frame, line, write_archive
 
@@ -40,6 +41,23 @@ def test_json_lines_change_nothing(spark, texts, tmp_path):
     assert rows(read_json(spark, str(tmp_path), written.schema)) == bag(*texts)
 
 
+@pytest.mark.parametrize("write", [write_csv, write_json_lines, replace_table])
+@pytest.mark.parametrize("name", ["games.parquet", "_layout.json", ".profile"])
+def test_other_files_are_never_replaced(spark, tmp_path, write, name):
+    (tmp_path / name).write_text("keep me")
+    for target in (tmp_path, tmp_path / name):
+        with pytest.raises(FileExistsError, match=name):
+            write(spark.range(1), str(target))
+    assert (tmp_path / name).read_text() == "keep me"
+
+
+def test_earlier_output_is_replaced_even_if_its_job_stopped(spark, tmp_path):
+    write_csv(spark.range(5), str(tmp_path), single_file=True)
+    (tmp_path / "_temporary").mkdir()
+    write_csv(spark.range(1), str(tmp_path))
+    assert rows(read_csv(spark, str(tmp_path), "id bigint")) == bag((0,))
+
+
 def test_a_small_table_is_spread_even_if_it_has_one_id(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archive, "useful_tasks", lambda *_: 4)
     folder = write_archive(tmp_path, stat_lines=[line(1)] * 1000)
