@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.operators.joins import broadcast_if_small, broadcast_within_limit, bytes_in_memory
+from courtledger.operators.skew import crowded_group_rows
 from courtledger.operators.timeline import Earlier, Timeline
 from courtledger.sources.archive import spread, table_path
 from courtledger.workspace import checkpoint, measured
@@ -71,22 +72,24 @@ def one_of_each(documents: DataFrame, chosen: DataFrame) -> DataFrame:
 def attach(documents: DataFrame, results: DataFrame) -> DataFrame:
     """Add to each row of ``results`` its own row of ``documents``, as the struct ``document``.
 
-    ``results`` is read more than once. No two of its rows are equal, and it has each ``doc_key`` as
-    often as ``documents`` does. The repeats of a key may differ in other columns, so they are
-    paired off one to one, and spread over tasks however many they are.
+    No two rows of ``results`` are equal, and it has each ``doc_key`` as often as ``documents``
+    does. One row stands for all its exact repeats. Repeats that differ in other columns, or are too
+    many for one task, are instead paired off with their results one to one.
     """
-    packed = _packed(documents)
-    repeated = results.groupBy("doc_key").count().where("count > 1").drop("count")
-    repeated, found = measured(checkpoint, repeated, size=bytes_in_memory(repeated))
+    packed, limit = _packed(documents), crowded_group_rows(documents.sparkSession)
+    is_special = (F.min(_variant()) < F.max(_variant())) | (F.count("*") > limit)
+    special = packed.groupBy("doc_key").agg(is_special.alias("special")).where("special")
+    special, found = measured(checkpoint, special, size=bytes_in_memory(special))
     if not found["size"]:
-        return packed.join(results, "doc_key")
+        return packed.dropDuplicates(["doc_key"]).join(results, "doc_key")
 
-    def of_repeats(rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(broadcast_within_limit(repeated, found["size"]), "doc_key", how)
+    def of_special(rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(broadcast_within_limit(special, found["size"]), "doc_key", how)
 
-    single = of_repeats(packed, "left_anti").join(of_repeats(results, "left_anti"), "doc_key")
-    repeats = of_repeats(packed, "left_semi").withColumn("variant", _variant())
-    return single.union(_paired_off(repeats, of_repeats(results, "left_semi"))[single.columns])
+    plain = of_special(packed, "left_anti").dropDuplicates(["doc_key"])
+    plain = plain.join(of_special(results, "left_anti"), "doc_key")
+    repeats = of_special(packed, "left_semi").withColumn("variant", _variant())
+    return plain.union(_paired_off(repeats, of_special(results, "left_semi"))[plain.columns])
 
 
 def _paired_off(repeats: DataFrame, results: DataFrame) -> DataFrame:

@@ -79,6 +79,13 @@ def test_repeats_of_a_document_keep_their_own_extra_columns(spark):
     assert len(rows(sharded, "shard", "slot")) == len(CRAWLS)
 
 
+def test_a_crowd_of_exact_repeats_is_whole_and_spread_over_tasks(spark, crowded):
+    sharded = shard_documents(crawled(spark, [(1, 1)] * 8000), 1)
+    found = sharded.selectExpr("slot", "spark_partition_id() AS task").toArrow()
+    assert sorted(found["slot"].to_pylist()) == list(range(8000))
+    assert len(rows(found, "task")) > 1
+
+
 def test_rows_that_differ_only_in_which_column_is_null_stay_apart(spark):
     given = [document(1, "same", "en", None), document(1, "same", None, "en")]
     sharded = shard_documents(documents(spark, given), 1)
