@@ -8,6 +8,7 @@ expressions here close those gaps.
 """
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -70,21 +71,29 @@ def items(document: Column, schema: StructType, field: str | None = None) -> Col
     key and had nothing to complain of, the document is valid and need not be parsed again.
     """
 
-    def has_passed_a_double(item: Column) -> Column:
-        return F.exists(F.array(F.lit(""), *_text_values(item, schema)), _is_double)
+    def any_text(found: Column, test: Callable[[Column], Column]) -> Column:
+        return F.exists(
+            found, lambda item: F.exists(F.array(F.lit(""), *_text_values(item, schema)), test)
+        )
 
     def checked(wrapper: Column) -> Column:
         has_both_keys = F.map_keys(wrapper[_MARK]).eqNullSafe(F.lit(["", _MARK]))
         is_flawless = has_both_keys & wrapper[_FAULT].isNull()
         value = F.get(F.map_values(wrapper[_MARK]), 0)
         in_one_pass = value if field is None else value[field]
-        is_inexact = F.exists(in_one_pass, has_passed_a_double)
+        has_zero = any_text(in_one_pass, lambda text: text == "0")
+        has_lost_a_sign = has_zero & document.rlike(f":{_SPACE}-0")
+        is_inexact = any_text(in_one_pass, _is_double) | has_lost_a_sign
         redone = F.when(in_one_pass.isNull() | is_inexact, one_by_one)
         found = redone.otherwise(F.array_compact(in_one_pass))
         return F.when(is_flawless | is_valid(document), found)
 
-    exact = let(_quote_decimals(document, ""), lambda quoted: _object_texts(quoted, field))
-    one_by_one = F.transform(exact, lambda text: parse(text, schema))
+    def exactly(marked: Column) -> Column:
+        spellings = F.array(_unquoted(marked), F.replace(marked, F.lit(_MARK)))
+        both = F.transform(spellings, lambda text: parse(text, schema))
+        return let(both, lambda read: _with_texts_of(read[0], read[1], schema))
+
+    one_by_one = F.transform(_marked_objects(document, field), exactly)
     wrapped = F.concat(F.lit(f'{{"{_MARK}":{{"":'), document, F.lit(f',"{_MARK}":null}}}}'))
     envelope = StructType().add(_MARK, MapType(StringType(), _document_type(schema, field)))
     return let(parse(wrapped, envelope.add(_FAULT, StringType())), checked)
@@ -97,8 +106,7 @@ def item_texts(document: Column, field: str | None = None) -> Column:
         is_suspect = F.exists(texts, _may_hold_double) | document.contains("-0")
         return F.when(is_suspect & _has_decimal(document), exact).otherwise(texts)
 
-    marked = let(_quote_decimals(document, _MARK), lambda quoted: _object_texts(quoted, field))
-    exact = F.transform(marked, lambda text: F.regexp_replace(text, f'"{_MARK}([^"]*+)"', "$1"))
+    exact = F.transform(_marked_objects(document, field), _unquoted)
     return F.when(is_valid(document), let(_object_texts(document, field), checked))
 
 
@@ -166,6 +174,17 @@ def _text_values(item: Column, data_type: DataType) -> list[Column]:
     return [text for part in data_type for text in _text_values(item[part.name], part.dataType)]
 
 
+def _with_texts_of(item: Column, other: Column, data_type: DataType) -> Column:
+    """``item``, with the text fields of ``other`` in place of its own."""
+    if not isinstance(data_type, StructType):
+        return other if isinstance(data_type, StringType) else item
+    fields = [
+        _with_texts_of(item[part.name], other[part.name], part.dataType).alias(part.name)
+        for part in data_type
+    ]
+    return F.when(item.isNotNull(), F.struct(*fields))
+
+
 def _may_hold_double(text: Column) -> Column:
     """A cheap test of what the parser wrote, which spares most texts a regular expression."""
     return text.contains(".") | text.contains("Infinity")
@@ -179,8 +198,14 @@ def _has_decimal(document: Column) -> Column:
     return document.rlike(rf"[:,\[]{_SPACE}{_DECIMAL_START}")
 
 
-def _quote_decimals(valid_json: Column, prefix: str) -> Column:
-    return F.regexp_replace(valid_json, _NEXT_DECIMAL, f'$1"{prefix}$2"')
+def _marked_objects(valid_json: Column, field: str | None) -> Column:
+    """The items as texts in which each decimal is a string that starts with the mark."""
+    quoted = F.regexp_replace(valid_json, _NEXT_DECIMAL, f'$1"{_MARK}$2"')
+    return let(quoted, lambda document: _object_texts(document, field))
+
+
+def _unquoted(marked: Column) -> Column:
+    return F.regexp_replace(marked, f'"{_MARK}([^"]*+)"', "$1")
 
 
 def _object_texts(document: Column, field: str | None) -> Column:

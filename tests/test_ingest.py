@@ -56,6 +56,13 @@ def test_landed_numbers_keep_their_digits_and_their_type(spark, tmp_path):
         assert rows(loaded, "home_team_score") == bag(("1e2",))
 
 
+def test_minus_zero_keeps_its_sign_in_a_text_field(spark, tmp_path):
+    text = '{"id": 1, "season": -0, "home_team_score": -0, "visitor_team_score": 0}'
+    games = table(spark, "game_pages", [page(1, body=f'{{"data": [{text}]}}')])
+    loaded = pages.load_game_pages(games, f"{tmp_path}/table")
+    assert rows(loaded, "season", "home_team_score", "visitor_team_score") == bag((0, "-0", "0"))
+
+
 @pytest.mark.parametrize("order", [1, -1])
 def test_a_byte_order_mark_makes_a_body_unreadable_in_any_place(result_of, order):
     # The mark before the first body is put there for the test.
