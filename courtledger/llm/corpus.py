@@ -62,11 +62,21 @@ def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return _packed(documents).join(keys, "doc_key", "left_anti").select("document.*")
 
 
-def one_of_each(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``documents`` for each ``doc_key`` of ``chosen``, the same in any row order."""
-    first = F.min_by("document", _variant()).alias("document")
-    distinct = _packed(documents).groupBy("doc_key").agg(first)
-    return distinct.join(chosen.select("doc_key").distinct(), "doc_key").select("document.*")
+def one_of_each(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``documents`` for each ``doc_key`` that is ``kept``, the same in any row order.
+
+    ``verdicts`` has each key as often as ``documents`` does, so only repeats have to be gathered.
+    """
+    unusual = verdicts.groupBy("doc_key", "kept").count().where("NOT kept OR count > 1")
+    unusual, found = measured(
+        checkpoint, unusual, repeated=F.count_if("kept"), size=bytes_in_memory(unusual)
+    )
+    packed, unusual = _packed(documents), broadcast_within_limit(unusual, found["size"])
+    chosen = packed.join(unusual, "doc_key", "left_anti")
+    if found["repeated"]:
+        repeats = packed.join(unusual.where("kept"), "doc_key", "left_semi")
+        chosen = chosen.union(repeats.groupBy("doc_key").agg(F.min_by("document", _variant())))
+    return chosen.select("document.*")
 
 
 def attach(documents: DataFrame, results: DataFrame) -> DataFrame:

@@ -64,8 +64,7 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
     """Exactly one row of ``documents``, with all its columns, for each component."""
-    groups = group_near_duplicates(documents, shingle_words, max_distance)
-    return one_of_each(documents, groups.where("kept"))
+    return one_of_each(documents, group_near_duplicates(documents, shingle_words, max_distance))
 
 
 def _fingerprint(shingle_words: int, text: bytes) -> int:

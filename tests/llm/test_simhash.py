@@ -10,7 +10,8 @@ from xxhash import xxh64
 from courtledger.llm import queries
 from courtledger.llm.multi_index import spanning_links
 from courtledger.llm.simhash import drop_near_duplicates, group_near_duplicates
-from tests.compare import bag, rows
+from courtledger.operators.joins import BROADCAST_SETTING
+from tests.compare import bag, physical_plan, rows
 from tests.feed import frame
 from tests.llm.samples import (
     CRAWLS,
@@ -88,6 +89,17 @@ def test_the_repeat_that_stays_does_not_depend_on_the_order_of_rows(spark):
     assert forwards == backwards and forwards.total() == 3
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "shuffles"), [("1000000", 0), ("0", 2)])
+def test_texts_without_repeats_are_never_aggregated(spark, settings, broadcast_bytes, shuffles):
+    given = documents(spark, [document(at, prose(at % 3, 30)) for at in range(6)])
+    limits = {BROADCAST_SETTING: broadcast_bytes, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(limits):
+        kept = drop_near_duplicates(given)
+        plan = physical_plan(kept)
+        assert rows(kept, "doc_id") == bag((0,), (1,), (2,))
+    assert "Aggregate" not in plan and plan.count("Exchange hashpartitioning") == shuffles
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert not rows(drop_near_duplicates(documents(spark, [])))
 
