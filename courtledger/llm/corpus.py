@@ -87,6 +87,9 @@ def attach(documents: DataFrame, results: DataFrame) -> DataFrame:
     many for one task, are instead paired off with their results one to one.
     """
     packed, limit = _packed(documents), crowded_group_rows(documents.sparkSession)
+    if results.groupBy("doc_key").count().where("count > 1").isEmpty():
+        return packed.join(broadcast_if_small(results), "doc_key")
+
     is_special = (F.min(_variant()) < F.max(_variant())) | (F.count("*") > limit)
     special = packed.groupBy("doc_key").agg(is_special.alias("special")).where("special")
     special, found = measured(checkpoint, special, size=bytes_in_memory(special))

@@ -2,10 +2,13 @@
 
 from pathlib import Path
 
+import pytest
+
 import corpus_pipeline
 from courtledger.llm.corpus import attach, document_key
+from courtledger.operators.joins import BROADCAST_SETTING
 from courtledger.workspace import scratch_table, shared_folder
-from tests.compare import physical_plan, rows
+from tests.compare import bag, physical_plan, rows
 from tests.feed import frame
 from tests.llm.samples import ODD_DOCUMENTS, assert_untouched, document, documents, prose
 
@@ -57,3 +60,16 @@ def test_texts_are_shuffled_once_to_meet_their_results(spark, settings):
     results = scratch_table(given.select(document_key(given)))
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert physical_plan(attach(given, results)).count("Exchange") == 2
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "shuffles"), [("1000000", 0), ("0", 2)])
+def test_texts_without_repeats_need_only_a_join(spark, settings, broadcast_bytes, shuffles):
+    distinct = list(dict.fromkeys(ODD_DOCUMENTS))
+    given = documents(spark, distinct)
+    results = scratch_table(given.select(document_key(given), "n_chars"))
+    limits = {BROADCAST_SETTING: broadcast_bytes, "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(limits):
+        joined = attach(given, results)
+        plan, found = physical_plan(joined), rows(joined.select("document.doc_id", "n_chars"))
+    assert found == bag(*((doc_id, n_chars) for doc_id, *_, n_chars in distinct))
+    assert "Aggregate" not in plan and plan.count("Exchange hashpartitioning") == shuffles
