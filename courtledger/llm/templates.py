@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from courtledger.llm.workers import BoundedCache
+from courtledger.llm.workers import BoundedCache, slices
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
 _KIND, _BEFORE_PUNCTUATION, _FLAG_BITS = 0b011, 0b100, 3
@@ -52,6 +52,8 @@ _TOKEN = re.compile(
 )
 
 _CACHED_WORDS = 1 << 19
+# Cutting texts into words takes over ten times their room, so few are coded at once.
+_CODED_BYTES = 1 << 20
 
 
 class Template(NamedTuple):
@@ -71,6 +73,10 @@ class TokenCoder:
         self._words = BoundedCache(_packed_codes, _CACHED_WORDS)
 
     def __call__(self, texts: pa.BinaryArray) -> Iterator[np.ndarray]:
+        for few in slices([texts], _CODED_BYTES):
+            yield from self._coded(few)
+
+    def _coded(self, texts: pa.BinaryArray) -> Iterator[np.ndarray]:
         words = pc.ascii_split_whitespace(texts.view(pa.string()))
         packed = self._words.look_up(words.flatten().view(pa.binary()), pa.large_binary())
         nothing = pa.scalar(b"", pa.large_binary())

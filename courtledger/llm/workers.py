@@ -41,10 +41,10 @@ def per_text(text: Column, returns: str, function: Callable[[bytes], Any]) -> Co
     return per_slice(text, returns, lambda: lambda texts: (function(one.as_py()) for one in texts))
 
 
-def slices(batches: Iterable[pa.Array]) -> Iterator[pa.BinaryArray]:
-    """The whole texts of ``batches`` a few megabytes at a time, which bounds a worker's memory."""
+def slices(batches: Iterable[pa.Array], size: int = _SLICE_BYTES) -> Iterator[pa.BinaryArray]:
+    """The whole texts of ``batches``, about ``size`` bytes at a time, which bounds memory."""
     for texts in batches:
-        filled = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
+        filled = np.cumsum(pc.binary_length(texts).to_numpy()) // size
         for start, end in pairwise([0, *np.flatnonzero(np.diff(filled)) + 1, len(texts)]):
             yield texts[start:end].cast(pa.binary())
 
