@@ -28,8 +28,10 @@ from courtledger.workspace import checkpoint, measured, scratch_table
 _MOST_CELLS = 1 << 22
 _BIT_SHIFTS = (40, 46, 52, 58)
 
-_WINDOWS = "array<struct<hash: bigint, start: int, width: int, slots: array<bigint>>>"
-_FORMS = f"array<struct<form: binary, verbatim: boolean, item_tokens: int, windows: {_WINDOWS}>>"
+_WINDOW = "hash: bigint, start: int, width: int, slots: array<bigint>"
+_WINDOWS = f"array<struct<{_WINDOW}>>"
+_PLACED = f"array<struct<{_WINDOW}, slot_places: array<int>>>"
+_FORMS = f"array<struct<form: binary, verbatim: boolean, item_tokens: int, windows: {_PLACED}>>"
 
 
 @dataclass(frozen=True)
@@ -37,8 +39,9 @@ class MatchRules:
     """What it takes for an item to be found in a document.
 
     Windows of ``window`` tokens must cover ``min_tokens`` of the item, or all of a shorter one. An
-    item of less than a window must appear whole and in its own words, and one of less than
-    ``shortest_item`` tokens proves nothing. A template window must be at least half literal.
+    item of less than a window must appear whole and in its own words, and a wording or template of
+    less than ``shortest_item`` tokens proves nothing. A whole template counts however many slots it
+    has. A part of one needs half a window of literal tokens, or any list of numbers would match.
 
     Consistency is 1 if each of the item's values has a single counterpart in the document, and no
     two names share theirs. It falls with every pair of values beyond that.
@@ -65,22 +68,25 @@ def find_leaks(
         checkpoint,
         index,
         windows=F.count("*"),
-        widths=F.collect_set("width"),
+        widths=F.collect_set(F.when(F.col("verbatim"), F.col("width"))),
+        template_widths=F.collect_set(F.when(~F.col("verbatim"), F.col("width"))),
         size=bytes_in_memory(index),
     )
     context = documents.sparkSession.sparkContext
-    cells, widths = context.broadcast(_bloom_filter(index, found["windows"])), list(found["widths"])
+    cells = context.broadcast(_bloom_filter(index, found["windows"]))
+    widths = list(found["widths"]), list(found["template_widths"])
 
     cutter = _WindowCutter(rules)
-    windows = _rows_per_text(lambda tokens: cutter.suspects(tokens, widths, cells.value), _WINDOWS)
+    windows = _rows_per_text(lambda tokens: cutter.suspects(tokens, *widths, cells.value), _WINDOWS)
     suspects = documents.select(document_key(documents), "text").select("doc_key", windows)
     index = broadcast_within_limit(index, found["size"])
     traces = scratch_table(_traces(suspects.join(index, "hash", "left_semi")))
     distinct = traces.dropDuplicates(["trace"]).select("trace", F.inline("windows"))
 
     long_enough = F.col("tokens") >= F.least("item_tokens", F.lit(rules.min_tokens))
+    telling = (F.col("tokens") == F.col("item_tokens")) | (2 * F.col("literals") >= rules.window)
     consistent = F.col("consistency") >= rules.min_consistency
-    matches = _aligned(distinct.join(index, "hash")).where(long_enough & consistent)
+    matches = _aligned(distinct.join(index, "hash")).where(long_enough & telling & consistent)
     ranking = "struct(-covered, NOT verbatim, item_id, verbatim, covered, consistency)"
     fullest = matches.groupBy("trace").agg(
         F.expr(f"min({ranking}) AS best"), F.expr("count(DISTINCT struct(item_id)) AS n_items")
@@ -121,39 +127,48 @@ class _WindowCutter:
     def __init__(self, rules: MatchRules):
         self._rules = rules
         self._hash_wording = {n: window_hasher(n, seed=0) for n in range(1, rules.window + 1)}
-        self._hash_template = window_hasher(rules.window, seed=1)
+        self._hash_template = {n: window_hasher(n, seed=1) for n in range(1, rules.window + 1)}
 
     def forms(self, tokens: np.ndarray) -> Iterator[tuple]:
         """An item's wording and its template, each with a digest and with its windows."""
-        window = self._rules.window
-        if len(tokens) < max(self._rules.shortest_item, 1):
+        window, shortest = self._rules.window, max(self._rules.shortest_item, 1)
+        if len(tokens) < shortest:
             return
         worded, width = wording(tokens), min(len(tokens), window)
         hashes = self._hash_wording[width](worded).tolist()
-        windows = [(value, start, width, []) for start, value in enumerate(hashes)]
+        windows = [(value, start, width, [], []) for start, value in enumerate(hashes)]
         yield xxh3_128_digest(worded.tobytes()), True, len(worded), windows
 
         codes, values = template(tokens)
-        hashes = self._hash_template(codes)
-        windows = [self._slotted(hashes, values, start) for start in range(len(hashes))]
+        if len(tokens) < window or len(codes) < shortest:
+            return
+        width, windows = min(len(codes), window), []
+        hashes = self._hash_template[width](codes)
+        for start in range(len(hashes)):
+            places = [at for at in range(start, start + width) if values[at]]
+            windows.append((*_slotted(hashes, values, start, width), places))
         _, first_uses, uses = np.unique(values, return_index=True, return_inverse=True)
         digest = xxh3_128_digest(codes.tobytes() + first_uses[uses].tobytes())
-        yield digest, False, len(codes), [row for row in windows if 2 * len(row[-1]) <= window]
+        yield digest, False, len(codes), windows
 
-    def suspects(self, tokens: np.ndarray, widths: list[int], cells: np.ndarray) -> Iterator[tuple]:
+    def suspects(
+        self, tokens: np.ndarray, widths: list[int], template_widths: list[int], cells: np.ndarray
+    ) -> Iterator[tuple]:
         """The windows of a document that pass the Bloom filter ``cells``."""
         for width in widths:
             hashes = self._hash_wording[width](wording(tokens))
             for start in _passing(hashes, cells):
                 yield int(hashes[start]), start, width, []
         codes, values = template(tokens)
-        hashes = self._hash_template(codes)
-        for start in _passing(hashes, cells):
-            yield self._slotted(hashes, values, start)
+        for width in template_widths:
+            hashes = self._hash_template[width](codes)
+            for start in _passing(hashes, cells):
+                yield _slotted(hashes, values, start, width)
 
-    def _slotted(self, hashes: np.ndarray, values: np.ndarray, start: int) -> tuple:
-        inside = values[start : start + self._rules.window].tolist()
-        return int(hashes[start]), start, self._rules.window, [value for value in inside if value]
+
+def _slotted(hashes: np.ndarray, values: np.ndarray, start: int, width: int) -> tuple:
+    inside = values[start : start + width].tolist()
+    return int(hashes[start]), start, width, [value for value in inside if value]
 
 
 def _rows_per_text(cut: Callable[[np.ndarray], Iterator[tuple]], returns: str) -> Column:
@@ -202,6 +217,7 @@ def _aligned(pairs: DataFrame) -> DataFrame:
     offset = (F.col("start") - F.col("item_start")).alias("offset")
     matches = pairs.groupBy("trace", "form", "item_id", "verbatim", "item_tokens", offset).agg(
         F.size(_union(F.expr("sequence(item_start, item_start + width - 1)"))).alias("tokens"),
+        F.size(_union(F.col("slot_places"))).alias("n_slots"),
         _union(F.arrays_zip("item_slots", "slots")).alias("bindings"),
     )
     # Two numbers or units may well become the same, so only names are counted on both sides.
@@ -210,7 +226,10 @@ def _aligned(pairs: DataFrame) -> DataFrame:
     values = [F.expr(f"size(array_distinct({side}))") for side in sides]
     consistency = F.coalesce(F.try_divide(F.least(*values), F.size("bindings")), F.lit(1.0))
     covered = F.col("tokens") / F.col("item_tokens")
-    return matches.withColumns({"covered": covered, "consistency": consistency})
+    literals = F.col("tokens") - F.col("n_slots")
+    return matches.withColumns(
+        {"covered": covered, "literals": literals, "consistency": consistency}
+    )
 
 
 def _union(arrays: Column) -> Column:

@@ -68,6 +68,34 @@ def test_what_counts_as_a_leak(spark, settings, broadcast_bytes):
     assert_same(found, bag(*((at, bool(one), one, new) for at, (_, one, new) in enumerate(CASES))))
 
 
+def test_questions_dense_in_slots_are_found_with_other_parameters(spark):
+    # These items and passages are made up for the test.
+    items = [
+        (1, "Tom ran 5 km in 20 minutes and Ann ran 3 km in 15 minutes. Who is faster?"),
+        (2, "Add 3 kg, 4 g, 5 mg, 6 oz."),
+        (3, "Mary Ann owes Li Na twenty five dollars."),
+        (4, "Find the median of 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13, 14."),
+    ]
+    numbers = ", ".join(map(str, range(31, 45)))
+    cases = [
+        ("Joe ran 8 miles in 50 minutes and Eva ran 6 miles in 45 minutes. Who is faster?", 1, 1),
+        ("Joe ran 8 miles in 50 minutes and Eva ran 6 miles in 45 minutes.", 1, 15 / 18),
+        ("Joe ran 8 miles in 50 minutes and Eva ran 6 feet in 45 minutes. Who is faster?", None, 0),
+        ("Add 9 feet, 8 cm, 7 mm, 2 yards.", 2, 1),
+        ("Add 9 feet, 8 cm, 7 mm, 2 more.", None, 0),
+        ("so Joe owes Eva 7 euros.", 3, 1),
+        (f"Find the median of {numbers}.", 4, 1),
+        (f"on the pages of {numbers}.", None, 0),
+    ]
+    given = documents(spark, numbered(_inside(passage) for passage, *_ in cases))
+    benchmark = _benchmark(spark, items)
+    found = rows(flag_leaks(given, benchmark), "doc_id", "item_id", "covered", "reparameterised")
+    expected = [(at, one, round(share, 11), bool(one)) for at, (_, one, share) in enumerate(cases)]
+    assert_same(found, bag(*expected))
+    clean = bag(*((at,) for at, one, *_ in expected if not one))
+    assert_same(rows(drop_leaks(given, benchmark), "doc_id"), clean)
+
+
 def test_variants_of_one_template_are_matched_once(spark):
     texts = [QUESTION.format("Ida", "Jo", "Ida", 100 + at, at, "km", "Ida") for at in range(50)]
     variants = list(enumerate(texts))
