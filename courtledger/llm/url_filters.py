@@ -36,7 +36,7 @@ class ListedSite(NamedTuple):
 
 @dataclass(frozen=True)
 class MiningRules:
-    """Which combinations of at most ``max_tokens`` become rules.
+    """Which combinations of tokens, of any length, become rules.
 
     One must occur in ``min_examples`` and in the share ``min_support`` of the bad URLs, and the
     share ``min_confidence`` of all URLs that have it must be bad. FP-growth would list every subset
@@ -47,7 +47,6 @@ class MiningRules:
     min_support: float = 0.01
     min_examples: int = 10
     min_confidence: float = 0.9
-    max_tokens: int = 3
     tree_tokens: int = 10
 
 
@@ -156,8 +155,8 @@ def _candidates(baskets: DataFrame, needed: int, mining: MiningRules) -> DataFra
     frequent = broadcast_if_small(counts.where(F.col("support") >= needed))
 
     # A token that no good URL has is at least as confident alone as in any combination.
-    doubtful = uses.where("bad").join(frequent.where("support < urls"), "token")
-    items = doubtful.groupBy("url").agg(F.sort_array(F.collect_list("token")).alias("items"))
+    doubtful = uses.join(frequent.where("support < urls"), "token")
+    items = doubtful.groupBy("url", "bad").agg(F.sort_array(F.collect_list("token")).alias("items"))
     longer = _frequent_combinations(items.drop("url"), needed, mining)
     found = reduce(DataFrame.union, longer, frequent.selectExpr("array(token) AS combination"))
 
@@ -169,14 +168,15 @@ def _candidates(baskets: DataFrame, needed: int, mining: MiningRules) -> DataFra
 def _frequent_combinations(
     baskets: DataFrame, needed: int, mining: MiningRules
 ) -> Iterator[DataFrame]:
-    """At least those combinations of ``items`` that ``needed`` of the ``baskets`` have.
+    """The combinations of ``items`` that ``needed`` bad ``baskets`` have and that may be rules.
 
     Short and long baskets are mined apart (Savasere, Omiecinski and Navathe, 1995). Nothing is
     missed: what has no more than ``spare`` uses among the long ones has the rest among the short.
     """
-    is_long = F.size("items") > mining.tree_tokens
+    is_long = F.col("bad") & (F.size("items") > mining.tree_tokens)
+    is_short = F.col("bad") & ~is_long
     baskets, found = measured(
-        scratch_table, baskets, long=F.count_if(is_long), short=F.count_if(~is_long)
+        scratch_table, baskets, long=F.count_if(is_long), short=F.count_if(is_short)
     )
     spare = min(found["long"], needed // 2)
     if found["short"] >= needed - spare:
@@ -184,26 +184,56 @@ def _frequent_combinations(
             minSupport=(needed - spare - 0.5) / found["short"],
             numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
         )
-        itemsets = growth.fit(baskets.where(~is_long)).freqItemsets
-        short_enough = itemsets.where(F.size("items") <= mining.max_tokens)
-        yield short_enough.selectExpr("array_sort(items) AS combination")
+        itemsets = growth.fit(baskets.where(is_short)).freqItemsets
+        yield itemsets.selectExpr("array_sort(items) AS combination")
     if found["long"] > spare:
-        yield from _level_by_level(baskets.where(is_long), spare + 1, mining.max_tokens)
+        yield from _level_by_level(baskets.withColumn("long", is_long), needed, spare + 1)
 
 
-def _level_by_level(baskets: DataFrame, needed: int, levels: int) -> Iterator[DataFrame]:
-    """The frequent combinations of each length, grown from those that are one token shorter."""
-    grown = baskets.groupBy("items").count().selectExpr("*", "slice(items, 1, 0) AS combination")
-    for _ in range(levels):
+def _level_by_level(baskets: DataFrame, needed: int, needed_long: int) -> Iterator[DataFrame]:
+    """The frequent combinations of each length, grown for as long as they can lead to a rule.
+
+    A rule must be more confident than all of its parts. So each of its tokens keeps out a good URL
+    that the others let in, and no part of it has too few bad URLs to beat its own ``best`` part.
+    """
+    tallies = {"long": F.col("long"), "support": F.col("bad"), "good": ~F.col("bad")}
+    grown = baskets.groupBy("items").agg(*(F.count_if(tallies[one]).alias(one) for one in tallies))
+    grown = scratch_table(grown.selectExpr("*", "slice(items, 1, 0) AS combination"))
+    sums = [F.sum(one).alias(one) for one in tallies]
+    promising = grown.groupBy("combination").agg(*sums).withColumn("best", F.lit(0.0))
+    while True:
         grown = grown.selectExpr("*", "posexplode(items)").selectExpr(
             "slice(items, pos + 2, size(items)) AS items",
-            "count",
+            *tallies,
             "array_append(combination, col) AS combination",
         )
-        counted = grown.groupBy("combination").agg(F.sum("count").alias("uses"))
-        frequent = broadcast_if_small(counted.where(F.col("uses") >= needed).drop("uses"))
-        yield frequent
-        grown = grown.join(frequent, "combination", "left_semi")
+        counted = grown.groupBy("combination").agg(*sums)
+        frequent = counted.where((F.col("support") >= needed) & (F.col("long") >= needed_long))
+        level = broadcast_if_small(_narrower(frequent, promising), scratch_table)
+        yield level.select("combination")
+        promising = level.where("(support + 1) / (support + 2) > best")
+        if promising.isEmpty():
+            return
+        grown = scratch_table(grown.join(promising, "combination", "left_semi"))
+
+
+def _narrower(counted: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The combinations that, less any one token, are among ``shorter`` and have more good URLs.
+
+    ``best`` is the highest confidence of a combination and all of its parts.
+    """
+    parts = "transform(combination, token -> array_remove(combination, token))"
+    simpler = shorter.selectExpr("combination AS part", "good AS part_good", "best")
+    best = F.expr("greatest(max(best), (support + 1) / (support + good + 2)) AS best")
+    return (
+        counted.selectExpr("*", f"explode({parts}) AS part")
+        .join(simpler, "part")
+        .where("good < part_good")
+        .groupBy("combination", "support", "good")
+        .agg(best, F.count("*").alias("parts"))
+        .where("parts = size(combination)")
+        .drop("parts")
+    )
 
 
 def _needless(rules: DataFrame) -> DataFrame:

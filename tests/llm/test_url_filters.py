@@ -43,7 +43,8 @@ def _rules_by_counting(examples: list[tuple[str, bool]]) -> Counter:
     for url, bad in examples:
         site, domain, *sections = re.findall("[a-z]+", url)[1:]
         tokens = sorted({f"host:{site}", f"host:{domain}", *(f"path:{name}" for name in sections)})
-        for combination in (chosen for size in (1, 2, 3) for chosen in combinations(tokens, size)):
+        sizes = range(1, len(tokens) + 1)
+        for combination in (chosen for size in sizes for chosen in combinations(tokens, size)):
             urls[combination] += 1
             bad_urls[combination] += bad
     shares = {rule: (bad + 1) / (urls[rule] + 2) for rule, bad in bad_urls.items() if bad >= 10}
@@ -73,6 +74,20 @@ def test_a_rule_is_found_however_its_examples_divide_into_long_and_short(spark,
     assert_same(found, _rules_by_counting(examples))
 
 
+@pytest.mark.parametrize("tree_tokens", [0, 10])
+def test_a_rule_has_as_many_tokens_as_it_needs(spark, tree_tokens):
+    # Made-up URLs. Five sections are bad only when all of them come together.
+    sections = ("big", "cash", "free", "now", "win")
+    paths = enumerate([sections] * 20 + [*combinations(sections, 4)] * 10)
+    examples = [(f"http://x.example/{'/'.join(path)}/{at}", path == sections) for at, path in paths]
+    given = frame(spark, EXAMPLE, examples)
+    rules = mine_rules(given, MiningRules(tree_tokens=tree_tokens))
+    tokens = tuple(f"path:{section}" for section in sections)
+    assert rows(rules, "combination", "support") == bag((tokens, 20))
+    judged = rows(judge_urls(given, rules), "bad", "verdict")
+    assert judged == {(True, "block"): 20, (False, "allow"): 50}
+
+
 def test_held_out_urls_are_all_judged_rightly(spark, mined):
     judged = judge_urls(frame(spark, EXAMPLE, _labelled(2, 300)), mined)
     assert set(rows(judged, "bad", "verdict")) == {(True, "block"), (False, "allow")}
