@@ -3,10 +3,9 @@
 A tokenizer never merges across the border of two pre-tokens, which are roughly words. A text's
 count is therefore the sum of its pre-tokens' lengths, and these come from two tiers: a broadcast
 table of the most frequent pre-tokens, and a cache in each worker in front of the real encoder.
-Neither texts nor pre-tokens are shuffled.
+Texts are never shuffled, only a bounded summary of each partition's pre-tokens for the table.
 """
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -20,13 +19,16 @@ from courtledger.llm.corpus import whole_text
 from courtledger.llm.pre_tokens import load_splitter
 from courtledger.llm.workers import LONGEST_CACHED, BoundedCache, per_slice, slices
 
+_USES = pa.schema({"pre_token": pa.binary(), "uses": pa.int64()})
+# A summary is least exact about its rarest pre-tokens, so it holds more of them than the table.
+_COUNTERS_PER_ENTRY = 2
+
 
 def count_tokens(
     documents: DataFrame,
     tokenizer_file: str | Path,
     table_entries: int = 1 << 16,
     cache_entries: int = 1 << 18,
-    sampled_documents: int = 4096,
 ) -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` of each whole text, replacing columns of those names.
 
@@ -34,12 +36,12 @@ def count_tokens(
     or padding token is counted, and a null or empty text has no tokens. Every row is counted on its
     own, so repeats stay and an empty table gives an empty one.
 
-    The table holds the ``table_entries`` most frequent short pre-tokens of ``sampled_documents``.
-    Like ``cache_entries``, these bound memory and affect speed, but never a count.
+    The table holds the ``table_entries`` most frequent short pre-tokens, as estimated in a pass
+    over all documents. Like ``cache_entries``, that bounds memory and never affects a count.
     """
     path = Path(tokenizer_file)
     tokenizer = (path.suffix, path.read_bytes())
-    table = _frequent_lengths(documents, tokenizer, table_entries, sampled_documents)
+    table = _frequent_lengths(documents, tokenizer, table_entries)
     shared = documents.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer, "table": table})
 
     def prepare() -> Callable[[pa.BinaryArray], list[int]]:
@@ -79,21 +81,41 @@ class _Counter:
 
 
 def _frequent_lengths(
-    documents: DataFrame, tokenizer: tuple[str, bytes], entries: int, sampled: int
+    documents: DataFrame, tokenizer: tuple[str, bytes], entries: int
 ) -> pa.RecordBatch:
     """The table: all ``pre_token``s in one buffer, and a byte for the ``length`` of each."""
 
-    def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, uses = load_splitter(*tokenizer), Counter()
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter, summary = load_splitter(*tokenizer), _USES.empty_table()
         for texts in slices(batch["text"] for batch in batches):
             pre_tokens = splitter.split(texts).flatten()
-            short = pre_tokens.filter(pc.less_equal(pc.binary_length(pre_tokens), LONGEST_CACHED))
-            uses.update(dict(zip(*(part.to_pylist() for part in short.value_counts().flatten()))))
-            uses = Counter(dict(uses.most_common(entries)))
-        lengths = pa.array(map(splitter.length, uses), pa.int8())
-        yield pa.record_batch({"pre_token": pa.array(list(uses), pa.binary()), "length": lengths})
-
-    # A single task reads on until it has its sample, so the rest of the corpus is never opened.
-    sample = documents.select(whole_text().cast("binary").alias("text")).coalesce(1).limit(sampled)
-    table = sample.mapInArrow(tabulate, "pre_token binary, length tinyint").toArrow()
+            counted = pa.table(pre_tokens.value_counts().flatten(), _USES.names)
+            is_short = pc.less_equal(pc.binary_length(counted["pre_token"]), LONGEST_CACHED)
+            summary = _merged(summary, counted.filter(is_short), _COUNTERS_PER_ENTRY * entries)
+        yield from summary.to_batches()
+
+    def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter = load_splitter(*tokenizer)
+        for batch in batches:
+            lengths = pa.array(map(splitter.length, batch["pre_token"].to_pylist()), pa.int8())
+            yield pa.record_batch({"pre_token": batch["pre_token"], "length": lengths})
+
+    corpus = documents.select(whole_text().cast("binary").alias("text"))
+    summaries = corpus.mapInArrow(summarise, "pre_token binary, uses bigint")
+    totals = summaries.groupBy("pre_token").agg(F.sum("uses").alias("uses"))
+    frequent = totals.orderBy(F.desc("uses"), "pre_token").limit(entries)
+    table = frequent.mapInArrow(tabulate, "pre_token binary, length tinyint").toArrow()
     return pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
+
+
+def _merged(summary: pa.Table, counted: pa.Table, counters: int) -> pa.Table:
+    """The sum of two tables of ``_USES``, in at most ``counters`` rows (Misra and Gries, 1982).
+
+    All counts are lowered alike to make room, so a frequent pre-token gets in even if it is late.
+    """
+    both = pa.concat_tables([summary, counted.cast(_USES)])
+    totals = both.group_by("pre_token", use_threads=False).aggregate([("uses", "sum")])
+    uses = totals["uses_sum"].to_numpy()
+    if len(uses) > counters:
+        uses = uses - np.partition(uses, -counters - 1)[-counters - 1]
+    return pa.table([totals["pre_token"], uses], schema=_USES).filter(uses > 0)

@@ -3,6 +3,7 @@
 import os
 import random
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -69,11 +70,21 @@ def test_an_empty_table_gives_no_rows_and_nothing_is_shuffled(spark):
     assert "Exchange" not in physical_plan(counted) and rows(counted, "n_tokens") == bag((0,))
 
 
-def test_the_table_is_drawn_without_reading_the_whole_corpus(spark):
-    unreadable_later = spark.range(0, 100_000, numPartitions=20).selectExpr(
-        "if(id < 5000, 'some words', raise_error('read too far')) AS text"
+@pytest.mark.parametrize("partitions", [1, 20])
+def test_the_table_is_drawn_from_the_whole_corpus(spark, partitions):
+    ordered = spark.range(0, 40_000, numPartitions=partitions).selectExpr(
+        "concat(if(id < 5000, ' some words ', ' andere Worte '),"
+        " translate(string(id), '0123456789', 'abcdefghij')) AS text"
     )
-    assert count_tokens(unreadable_later, _path(FILES[0])).columns[-1] == "n_tokens"
+    context = spark.sparkContext
+    with patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+        count_tokens(ordered, _path(FILES[1]), table_entries=2)
+    sent = [call.args[0] for call in broadcast.call_args_list]
+    (table,) = (value["table"] for value in sent if isinstance(value, dict))
+    # This tokenizer writes a leading space as "Ġ".
+    count = _whole_counter(FILES[1])
+    expected = [(f"Ġ{word}".encode(), count(f" {word}")) for word in ("andere", "Worte")]
+    assert bag(*zip(*table.to_pydict().values())) == bag(*expected)
 
 
 def test_the_job_flags_long_documents(spark, sample_archive):
