@@ -17,7 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.joins import broadcast_within_limit, bytes_in_memory, splittable
+from courtledger.operators.joins import (
+    broadcast_within_limit,
+    bytes_in_memory,
+    shuffled,
+    splittable,
+)
 from courtledger.workspace import checkpoint, measured, scratch_table
 
 # The bits that each level halves. A bucket of the last holds at most 16 fingerprints.
@@ -42,13 +47,14 @@ def spanning_links(
         crowded, found = measured(checkpoint, crowded, size=bytes_in_memory(crowded))
         crowded = broadcast_within_limit(crowded, found["size"])
 
-        small = members.join(crowded, "bucket", "left_anti")
+        small = shuffled(members).join(crowded, "bucket", "left_anti")
         table = small.groupBy("bucket").agg(F.collect_list("fingerprint").alias("held"))
-        fetched.append(probes.join(splittable(table), "bucket").select("fingerprint", "held"))
+        looked_up = shuffled(probes).join(splittable(table), "bucket")
+        fetched.append(looked_up.select("fingerprint", "held"))
         if not found["size"]:
             break
-        members = scratch_table(members.join(crowded, "bucket", "left_semi"))
-        probes = scratch_table(probes.join(crowded, "bucket", "left_semi"))
+        members = scratch_table(shuffled(members).join(crowded, "bucket", "left_semi"))
+        probes = scratch_table(shuffled(probes).join(crowded, "bucket", "left_semi"))
 
     is_near = f"bit_count(other ^ fingerprint) BETWEEN 1 AND {max_distance}"
     verified = reduce(lambda rows, more: rows.union(more), fetched).selectExpr(

@@ -12,7 +12,7 @@ from courtledger.llm.corpus import document_key, one_of_each
 from courtledger.llm.multi_index import spanning_links
 from courtledger.llm.workers import per_text
 from courtledger.operators.graphs import connected_components
-from courtledger.operators.joins import splittable
+from courtledger.operators.joins import shuffled, splittable
 from courtledger.workspace import scratch_scope, scratch_table
 
 _SEED = 42
@@ -46,12 +46,12 @@ def group_near_duplicates(
 
         links = scratch_table(spanning_links(distinct, max_distance))
         components = connected_components(links, []).withColumnRenamed("node", "fingerprint")
-        members = scratch_table(distinct.join(components, "fingerprint"))
+        members = scratch_table(shuffled(distinct).join(components, "fingerprint"))
         eldest = members.groupBy("component").agg(F.min("own").alias("eldest"))
-        linked = members.join(splittable(eldest), "component").select("fingerprint", "eldest")
-        labels = distinct.join(linked, "fingerprint", "left")
+        linked = shuffled(members).join(splittable(eldest), "component")
+        labels = shuffled(distinct).join(linked["fingerprint", "eldest"], "fingerprint", "left")
         labels = keep(labels.selectExpr("fingerprint", "nvl(eldest, own).doc_key AS first"))
-    return prints.join(labels, "fingerprint").selectExpr(
+    return prints.join(shuffled(labels), "fingerprint").selectExpr(
         "doc_key",
         "doc_key.doc_id",
         "fingerprint",

@@ -47,6 +47,15 @@ def broadcast_if_small(
     return broadcast_within_limit(rows, found["size"])
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Have the next join of ``rows`` shuffle both sides, unless the other is marked for broadcast.
+
+    Spark broadcasts a side unasked if it guesses it to be small. That guess starts from compressed
+    files and ignores the rows that a generator adds, so it can be a hundred times too low.
+    """
+    return rows.hint("merge")
+
+
 def splittable(dimension: DataFrame) -> DataFrame:
     """Prepare an aggregated frame for a join whose other side may crowd on one key.
 

@@ -66,6 +66,13 @@ def test_a_dense_cloud_gives_far_fewer_links_than_it_has_pairs(spark):
     assert links.count() < 4096 * 298 / 10
 
 
+def test_neither_probes_nor_fingerprints_pass_through_the_driver(spark):
+    links = spanning_links(spark.range(100).toDF("fingerprint"), 3)
+    assert not re.search("BroadcastHashJoin.*Inner", physical_plan(links))
+    given = documents(spark, [document(at, prose(at % 3, 30)) for at in range(6)])
+    assert "Broadcast" not in physical_plan(group_near_duplicates(given))
+
+
 def test_odd_rows_have_components_and_one_row_of_each_stays(spark):
     given = [*ODD_DOCUMENTS, document(7, prose(1012, 50).replace("ba", "BA").replace(" ", "\n"))]
     found = group_near_duplicates(documents(spark, given))
