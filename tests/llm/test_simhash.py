@@ -7,7 +7,8 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64
 
-from courtledger.llm import queries
+import corpus_pipeline
+from courtledger.llm import queries, simhash
 from courtledger.llm.multi_index import spanning_links
 from courtledger.llm.simhash import drop_near_duplicates, group_near_duplicates
 from courtledger.operators.joins import BROADCAST_SETTING
@@ -73,6 +74,17 @@ def test_neither_probes_nor_fingerprints_pass_through_the_driver(spark):
     assert "Broadcast" not in physical_plan(group_near_duplicates(given))
 
 
+def test_the_pipeline_stage_broadcasts_no_probes(spark, monkeypatch):
+    plans, store = [], simhash.scratch_table
+    monkeypatch.setattr(
+        simhash, "scratch_table", lambda found: plans.append(physical_plan(found)) or store(found)
+    )
+    given = documents(spark, [document(at, prose(at % 3, 30)) for at in range(6)])
+    assert rows(corpus_pipeline.deduplicate(spark, given, ""), "doc_id") == bag((0,), (1,), (2,))
+    (search,) = [plan for plan in plans if "MapInArrow" in plan]
+    assert not re.search("BroadcastHashJoin.*Inner", search)
+
+
 def test_odd_rows_have_components_and_one_row_of_each_stays(spark):
     given = [*ODD_DOCUMENTS, document(7, prose(1012, 50).replace("ba", "BA").replace(" ", "\n"))]
     found = group_near_duplicates(documents(spark, given))
