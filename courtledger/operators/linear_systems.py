@@ -1,12 +1,12 @@
 """Solving a large sparse system of linear equations with joins and aggregations."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.joins import broadcast_within_limit, bytes_in_memory
+from courtledger.operators.joins import bytes_in_memory, may_broadcast, shuffled
 from courtledger.workspace import cut_after, measured
 
 _MAX_STEPS = 10_000
@@ -26,7 +26,8 @@ def solve_symmetric(
 
     The method is conjugate gradients, scaled by the diagonal, in the form of Chronopoulos and Gear
     (1989). There a step needs one product with the matrix and one set of sums, so it is a single
-    Spark action, and only a few numbers leave the cluster.
+    Spark action. The unknowns are broadcast only while all steps together stay within the limit
+    for one broadcast. From then on they are shuffled, and only a few numbers leave the cluster.
     """
     state = equations.selectExpr(
         *keys,
@@ -43,23 +44,31 @@ def solve_symmetric(
         "error": F.expr("sum(residual * residual / diagonal)"),
         "curvature": F.expr("sum(image * residual / diagonal)"),
     }
-    last_error, stride = float("inf"), 1.0
+    last_error, stride, travel = float("inf"), 1.0, shuffled
     for step in range(_MAX_STEPS):
-        state, now = measured(cut_after(step), _with_image(state, couplings, keys), **measures)
+        multiplied = _with_image(state, couplings, keys, travel)
+        state, now = measured(cut_after(step), multiplied, **measures)
         _log.info("After %d steps no equation is off by more than %g", step, now["worst"])
         if now["worst"] <= tolerance:
             return state.select(*keys, "node", "solution")
         momentum = now["error"] / last_error
         stride = now["error"] / (now["curvature"] - momentum * now["error"] / stride)
         last_error = now["error"]
-        state = broadcast_within_limit(_advance(state, keys, momentum, stride), now["size"])
+        is_small = may_broadcast(state.sparkSession, now["size"] * (step + 1))
+        travel = F.broadcast if is_small else shuffled
+        state = _advance(state, keys, momentum, stride)
     raise ArithmeticError(f"No solution within {tolerance} after {_MAX_STEPS} steps.")
 
 
-def _with_image(state: DataFrame, couplings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_image(
+    state: DataFrame,
+    couplings: DataFrame,
+    keys: Sequence[str],
+    travel: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """Add ``image``: the matrix times the residual that was divided by the diagonal."""
     scaled = state.selectExpr(*keys, "node AS neighbour", "residual / diagonal AS scaled")
-    from_neighbours = couplings.join(scaled, [*keys, "neighbour"]).selectExpr(
+    from_neighbours = couplings.join(travel(scaled), [*keys, "neighbour"]).selectExpr(
         *keys, "node", "coefficient * scaled AS image"
     )
     from_diagonal = state.selectExpr("*", "residual AS image")
