@@ -8,7 +8,7 @@ from courtledger.functions import json_text
 from courtledger.functions.metrics import METRICS
 from courtledger.functions.text import integer_from_text
 from courtledger.operators.joins import splittable
-from courtledger.operators.skew import split_crowded
+from courtledger.operators.skew import SplitRows, gather_groups
 from courtledger.sources.schemas import PAGE_ITEMS_FIELD
 
 VENUES = ("home", "visitor")
@@ -79,6 +79,13 @@ def latest(rows: DataFrame, *keys: str, by: tuple[str, ...] = ("fetched_at",)) -
     return numbered.where("_age = 1").drop("_age")
 
 
+def latest_in_runs(rows: DataFrame, key: str, by: tuple[str, ...] = ("fetched_at",)) -> DataFrame:
+    """``latest`` for an integer key, in tasks of bounded size that hold runs of adjacent keys."""
+    runs = rows.withColumn("_run", F.expr(f"{key} div {_IDS_PER_RUN}"))
+    newest = gather_groups(runs, ["_run"]).apply(lambda part, _: latest(part, key, "_run", by=by))
+    return newest.drop("_run")
+
+
 def current_games(games: DataFrame) -> DataFrame:
     """The latest version of each fetched game, flat, with its season and date."""
     return latest(flat_games(games, "season", "game_date", "fetched_at"), "game_id")
@@ -95,12 +102,13 @@ def current_lines(lines: DataFrame) -> DataFrame:
     The lines of a game have neighbouring ids. Shuffling whole runs of ids keeps them together, so
     that later sums per game, team or player shrink before they are shuffled in turn.
     """
+    return latest_in_runs(flat_lines(lines, "fetched_at"), "stat_id").drop("fetched_at")
 
-    def newest(rows: DataFrame, crowded: bool) -> DataFrame:
-        return latest(rows if crowded else rows.repartition("_run"), "stat_id", "_run")
 
-    runs = flat_lines(lines, "fetched_at", f"id div {_IDS_PER_RUN} AS _run")
-    return split_crowded(runs, ["_run"]).apply(newest).drop("fetched_at", "_run")
+def gather_lines(rows: DataFrame, key: str, lines: DataFrame) -> SplitRows:
+    """``gather_groups`` for those ``rows`` that have ``key``; they stem from nested ``lines``."""
+    has_key = F.col(key).isNotNull()
+    return gather_groups(rows.where(has_key), [key], sized_by=flat_lines(lines).where(has_key))
 
 
 def with_game_facts(rows: DataFrame, games: DataFrame, *facts: str) -> DataFrame:

@@ -6,6 +6,7 @@ send only the crowded ones down a path that spreads them. Both paths give the sa
 """
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ from courtledger.workspace import checkpoint, measured
 
 CROWDED_SETTING = "spark.courtledger.crowdedGroupRows"
 CROWDED_GROUP_ROWS = 100_000
+TASK_ROWS_SETTING = "spark.courtledger.rowsPerTask"
+ROWS_PER_TASK = 500_000
 
 # Sizes are estimated from this many rows of a group at the limit, which is good to about a tenth.
 _ROWS_PER_ESTIMATE = 100
@@ -89,6 +92,24 @@ def split_crowded(
     )
 
 
+def gather_groups(
+    rows: DataFrame, keys: Sequence[str], sized_by: DataFrame | None = None
+) -> SplitRows:
+    """Like ``split_crowded``, and bring each ordinary group together in a task of bounded size.
+
+    Grouping, windows and joins by ``keys`` then share this one shuffle. Spark sizes its tasks by
+    compressed bytes, which say little about the memory of a sort or a hash table, and never makes
+    more than its shuffle partitions. Here their number follows the rows, by ``TASK_ROWS_SETTING``.
+    """
+    spark, parts = rows.sparkSession, split_crowded(rows, keys, sized_by)
+    per_task = int(spark.conf.get(TASK_ROWS_SETTING, str(ROWS_PER_TASK)))
+    tasks = math.ceil((rows if sized_by is None else sized_by).count() / per_task)
+    if tasks <= 1:
+        return parts._replace(ordinary=parts.ordinary.repartition(*keys))
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    return parts._replace(ordinary=parts.ordinary.repartition(tasks, *keys))
+
+
 def _keys_beyond(
     rows: DataFrame, keys: Sequence[str], limit: int, alike: Alike | None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from courtledger.functions.clock import whole_seconds_between
 from courtledger.functions.metrics import METRICS, per_metric
 from courtledger.functions.text import score_from_text
-from courtledger.operators.records import current_games, current_lines
+from courtledger.operators.records import current_games, current_lines, gather_lines
 from courtledger.operators.sides import SIDE_KEYS, sides
 from courtledger.operators.skew import split_crowded
 from courtledger.operators.timeline import Earlier, Previous, Timeline
@@ -60,14 +60,16 @@ def double_entries(lines: DataFrame) -> DataFrame:
     Keeping only current versions does not remove these. ``extra_pts`` is what the lines after
     ``first_stat_id`` add to the totals, and ``same_metrics`` tells whether all lines agree.
     """
-    keyed = current_lines(lines).dropna(subset=["game_id", "player_id"])
+    current = current_lines(lines).select("game_id", "player_id", "stat_id", *METRICS)
+    by_game = gather_lines(current.where("player_id IS NOT NULL"), "game_id", lines)
     agreement = [f"min({m}) <=> max({m}) AND count({m}) IN (0, count(*))" for m in METRICS]
-    entries = keyed.groupBy("game_id", "player_id").agg(
+    figures = (
         F.count("*").alias("lines"),
         F.min("stat_id").alias("first_stat_id"),
         F.expr("sum(nvl(pts, 0)) - min_by(nvl(pts, 0), stat_id) AS extra_pts"),
         F.expr(" AND ".join(agreement)).alias("same_metrics"),
     )
+    entries = by_game.apply(lambda rows, _: rows.groupBy("game_id", "player_id").agg(*figures))
     return entries.where("lines > 1")
 
 

@@ -1,10 +1,33 @@
 """What a task holds, what reaches the driver and what goes to disk as the feed grows."""
 
+import re
+
+import pytest
+
 from courtledger.operators import linear_systems
 from courtledger.operators.joins import BROADCAST_SETTING
+from courtledger.operators.skew import TASK_ROWS_SETTING
+from courtledger.plans.quality import consistency
 from courtledger.plans.teams import strength
-from tests.compare import physical_plan
-from tests.feed import game, table
+from tests.compare import bag, physical_plan, rows
+from tests.feed import game, line, table, write_archive
+
+
+@pytest.fixture
+def league(tmp_path, settings):
+    """Thirty games with two lines of one player in two versions each: twelve tasks of ten rows."""
+    lines = [
+        line(at * 300, at // 2, player=at // 2 % 10, hour=hour, pts=hour)
+        for at in range(60)
+        for hour in (1, 2)
+    ]
+    with settings({TASK_ROWS_SETTING: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield write_archive(tmp_path / "in", games=list(map(game, range(30))), stat_lines=lines)
+
+
+def _tasks_by(key: str, result) -> set[int]:
+    found = re.findall(rf"hashpartitioning\({key}#\w+, (\d+)\), REPART", physical_plan(result))
+    return set(map(int, found))
 
 
 def test_all_steps_of_the_ratings_share_one_broadcast_limit(spark, settings, monkeypatch):
@@ -20,3 +43,9 @@ def test_all_steps_of_the_ratings_share_one_broadcast_limit(spark, settings, mon
     with settings({BROADCAST_SETTING: "700"}):
         assert strength.strength_ratings(games).count() == 6
     assert len(plans) > 4 and sum("BroadcastExchange" in plan for plan in plans) == 2
+
+
+def test_double_entries_get_more_tasks_for_more_lines(spark, league):
+    found = consistency.duplicate_player_lines(spark, league)
+    assert _tasks_by("_run", found) == _tasks_by("game_id", found) == {12}
+    assert rows(found, "game_id", "lines", "extra_pts") == bag(*((at, 2, 2) for at in range(30)))
