@@ -115,3 +115,11 @@ def with_game_facts(rows: DataFrame, games: DataFrame, *facts: str) -> DataFrame
     """Add columns of each row's current game; rows whose game is unknown or lacks one drop out."""
     known = current_games(games).select("game_id", *facts).dropna()
     return rows.join(splittable(known), "game_id")
+
+
+def lines_with_game_facts(
+    rows: DataFrame, games: DataFrame, lines: DataFrame, *facts: str
+) -> SplitRows:
+    """``with_game_facts`` in tasks of bounded size, for ``rows`` that stem from ``lines``."""
+    by_game = gather_lines(rows, "game_id", lines)
+    return by_game.map(lambda part, _: with_game_facts(part, games, *facts))

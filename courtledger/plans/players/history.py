@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.operators.records import current_lines, flat_lines, with_game_facts
-from courtledger.operators.skew import split_crowded
+from courtledger.operators.records import current_lines, gather_lines, lines_with_game_facts
 from courtledger.operators.timeline import Earlier, Previous, Timeline
 from courtledger.sources.archive import read_tables
 
@@ -16,15 +15,15 @@ _PLAYER = ["player_id"]
 def recent_form(games: DataFrame, lines: DataFrame) -> DataFrame:
     """Per player and game: points, their mean over five games, days of rest and career highs."""
     scored = current_lines(lines).select("player_id", "game_id", "pts").dropna()
-    dated = with_game_facts(scored, games, "game_date")
-    return split_crowded(dated, _PLAYER, sized_by=_player_ids(lines)).apply(_form)
+    dated = lines_with_game_facts(scored, games, lines, "game_date").together()
+    return gather_lines(dated, "player_id", lines).apply(_form)
 
 
 def team_spells(games: DataFrame, lines: DataFrame) -> DataFrame:
     """Each unbroken run of a player's games for one team; coming back starts a new spell."""
     listed = current_lines(lines).select("player_id", "game_id", "team_id").dropna()
-    dated = with_game_facts(listed, games, "game_date")
-    return split_crowded(dated, _PLAYER, sized_by=_player_ids(lines)).apply(_spells)
+    dated = lines_with_game_facts(listed, games, lines, "game_date").together()
+    return gather_lines(dated, "player_id", lines).apply(_spells)
 
 
 def player_recent_form(spark: SparkSession, archive: str) -> DataFrame:
@@ -37,13 +36,9 @@ def player_team_spells(spark: SparkSession, archive: str) -> DataFrame:
     return team_spells(*read_tables(spark, archive, "games", "stat_lines"))
 
 
-def _player_ids(lines: DataFrame) -> DataFrame:
-    return flat_lines(lines).where("player_id IS NOT NULL")
-
-
 def _form(lines: DataFrame, crowded: bool) -> DataFrame:
     career = Timeline(_PLAYER, ["game_date", "game_id"], crowded)
-    by_game = career.gathered(lines).groupBy("player_id", "game_id", "game_date")
+    by_game = lines.groupBy("player_id", "game_id", "game_date")
     earlier_points = {f"pts_{back}": Previous("pts", back) for back in range(1, FORM_GAMES)}
     games = career.look_back(
         by_game.agg(F.sum("pts").alias("pts")),
@@ -65,7 +60,7 @@ def _form(lines: DataFrame, crowded: bool) -> DataFrame:
 
 def _spells(lines: DataFrame, crowded: bool) -> DataFrame:
     career = Timeline(_PLAYER, ["game_date", "game_id", "team_id"], crowded)
-    numbered = career.number_runs(career.gathered(lines).distinct(), "team_id")
+    numbered = career.number_runs(lines.distinct(), "team_id")
     spell = F.col("run").cast("int").alias("spell")
     spells = numbered.groupBy("player_id", spell, "team_id").agg(
         F.min("game_date").alias("first_date"),

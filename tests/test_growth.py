@@ -7,6 +7,7 @@ import pytest
 from courtledger.operators import linear_systems
 from courtledger.operators.joins import BROADCAST_SETTING
 from courtledger.operators.skew import TASK_ROWS_SETTING
+from courtledger.plans.players import history
 from courtledger.plans.quality import consistency
 from courtledger.plans.teams import strength
 from tests.compare import bag, physical_plan, rows
@@ -49,3 +50,12 @@ def test_double_entries_get_more_tasks_for_more_lines(spark, league):
     found = consistency.duplicate_player_lines(spark, league)
     assert _tasks_by("_run", found) == _tasks_by("game_id", found) == {12}
     assert rows(found, "game_id", "lines", "extra_pts") == bag(*((at, 2, 2) for at in range(30)))
+
+
+@pytest.mark.parametrize(
+    ("job", "count"), [(history.player_recent_form, 30), (history.player_team_spells, 10)]
+)
+def test_careers_get_more_tasks_for_more_lines(spark, league, job, count):
+    found = job(spark, league)
+    assert _tasks_by("game_id", found) == _tasks_by("player_id", found) == {12}
+    assert rows(found).total() == count
