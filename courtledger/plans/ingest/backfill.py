@@ -2,7 +2,8 @@
 
 The layout is ``feed_season=<year>/feed=games`` and ``feed_season=<year>/feed=stats``. All rows of a
 game and all of its lines go to the season of its latest version. Rows for which that gives no
-season go to Spark's folder for null, so nothing is lost.
+season go to Spark's folder for null, so nothing is lost. The files are compressed with gzip, which
+Spark's readers undo by themselves.
 """
 
 from collections.abc import Sequence
@@ -10,14 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.operators.joins import broadcast_if_small
+from courtledger.operators.joins import broadcast_if_small, shuffled
 from courtledger.operators.records import current_games
+from courtledger.operators.skew import gather_groups
 from courtledger.sources.archive import read_tables
 from courtledger.sources.filesystem import replacing
 from courtledger.sources.json_files import as_json_line
 from courtledger.workspace import new_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A gzip file cannot be split, so each is kept short enough for one task to read.
+_PACKED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 500_000}
 
 
 def season_folder(folder: str, season: int | None) -> str:
@@ -33,18 +37,24 @@ def land_seasons(
         current_games(games).selectExpr("game_id AS feed_game_id", "season AS feed_season")
     )
 
+    def with_season(rows: DataFrame, _: bool) -> DataFrame:
+        return shuffled(rows).join(season_of, "feed_game_id", "left")
+
     def as_feed(rows: DataFrame, name: str, game_id: str) -> DataFrame:
-        placed = rows.join(season_of, F.col(game_id) == F.col("feed_game_id"), "left")
+        # The writer sorts each task's JSON by season, which spills unless the task is bounded.
+        keyed = rows.withColumn("feed_game_id", F.col(game_id))
+        placed = gather_groups(keyed, ["feed_game_id"]).apply(with_season)
         record = as_json_line(*rows.columns).alias("json")
         return placed.select("feed_season", F.lit(name).alias("feed"), record)
 
     records = as_feed(games, "games", "id").unionByName(as_feed(lines, "stats", "game.id"))
     if seasons is None:
-        replacing(records, folder).partitionBy("feed_season", "feed").text(folder)
+        writer = replacing(records, folder).options(**_PACKED)
+        writer.partitionBy("feed_season", "feed").text(folder)
     for season in seasons or ():
         own = records.where(F.col("feed_season").eqNullSafe(F.lit(season))).drop("feed_season")
         own_folder = season_folder(folder, season)
-        replacing(own, own_folder).partitionBy("feed").text(own_folder)
+        replacing(own, own_folder).options(**_PACKED).partitionBy("feed").text(own_folder)
 
 
 def summarise_seasons(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What a task holds, what reaches the driver and what goes to disk as the feed grows."""
 
+import gzip
+import json
 import re
 
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from courtledger.operators import linear_systems
 from courtledger.operators.joins import BROADCAST_SETTING
 from courtledger.operators.skew import TASK_ROWS_SETTING
+from courtledger.plans.ingest import backfill
 from courtledger.plans.players import history
 from courtledger.plans.quality import consistency
 from courtledger.plans.teams import strength
@@ -59,3 +62,12 @@ def test_careers_get_more_tasks_for_more_lines(spark, league, job, count):
     found = job(spark, league)
     assert _tasks_by("game_id", found) == _tasks_by("player_id", found) == {12}
     assert rows(found).total() == count
+
+
+def test_landed_seasons_take_a_fraction_of_their_json(spark, tmp_path):
+    lines = table(spark, "stat_lines", [line(at) for at in range(2000)])
+    backfill.land_seasons(table(spark, "games", [game(1)]), lines, str(tmp_path))
+    packed = b"".join(part.read_bytes() for part in tmp_path.glob("*/feed=stats/part-*"))
+    text = gzip.decompress(packed)
+    assert sorted(json.loads(one)["id"] for one in text.splitlines()) == list(range(2000))
+    assert len(packed) < len(text) / 4
