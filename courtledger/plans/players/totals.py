@@ -5,8 +5,16 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.metrics import METRICS, TOTAL_COLUMNS, metric_sums, per_metric
 from courtledger.operators.leaders import mark_leaders, with_keys
-from courtledger.operators.records import current_lines, flat_lines, latest_lines, with_game_facts
+from courtledger.operators.records import (
+    current_lines,
+    flat_lines,
+    gather_lines,
+    latest_lines,
+    lines_with_game_facts,
+    with_game_facts,
+)
 from courtledger.operators.sides import SIDE_KEYS
+from courtledger.operators.skew import SplitRows
 from courtledger.sources.archive import read_table, read_tables
 
 DOUBLE_FIGURES = 10
@@ -15,12 +23,8 @@ TOP_PLACES = 10
 
 def season_totals(games: DataFrame, lines: DataFrame) -> DataFrame:
     """Each player's season line. Their lines in one game make one appearance."""
-    own = current_lines(lines).where("player_id IS NOT NULL")
-    played = own.dropna(how="all", subset=METRICS).fillna(0, METRICS)
-    appearances = played.groupBy("player_id", "game_id").agg(*metric_sums())
     in_double_figures = sum((F.col(metric) >= DOUBLE_FIGURES).cast("int") for metric in METRICS)
-    by_season = with_game_facts(appearances, games, "season").groupBy("season", "player_id")
-    return by_season.agg(
+    figures = (
         F.count("*").alias("games"),
         *metric_sums(),
         (F.sum("pts") / F.count("*")).alias("pts_per_game"),
@@ -29,6 +33,13 @@ def season_totals(games: DataFrame, lines: DataFrame) -> DataFrame:
         F.count_if(in_double_figures >= 3).alias("triple_doubles"),
     )
 
+    def summed(own: DataFrame, _: bool) -> DataFrame:
+        played = own.dropna(how="all", subset=METRICS).fillna(0, METRICS)
+        appearances = played.groupBy("season", "player_id", "game_id").agg(*metric_sums())
+        return appearances.groupBy("season", "player_id").agg(*figures)
+
+    return _by_player(games, lines).apply(summed)
+
 
 def top_players(games: DataFrame, lines: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """The players in the first ``places`` places of each season and metric; ties share a place.
@@ -72,3 +83,10 @@ def season_top_players(spark: SparkSession, archive: str) -> DataFrame:
 def player_leader_counts(spark: SparkSession, archive: str) -> DataFrame:
     """How often each player led their team, and their share of its points."""
     return leader_counts(read_table(spark, archive, "stat_lines"))
+
+
+def _by_player(games: DataFrame, lines: DataFrame) -> SplitRows:
+    """The current lines that have a player and a season, gathered by player."""
+    current = current_lines(lines).select("player_id", "game_id", *METRICS)
+    placed = lines_with_game_facts(current.where("player_id IS NOT NULL"), games, lines, "season")
+    return gather_lines(placed.together(), "player_id", lines)

@@ -10,7 +10,7 @@ from courtledger.operators import linear_systems
 from courtledger.operators.joins import BROADCAST_SETTING
 from courtledger.operators.skew import TASK_ROWS_SETTING
 from courtledger.plans.ingest import backfill
-from courtledger.plans.players import history
+from courtledger.plans.players import history, totals
 from courtledger.plans.quality import consistency
 from courtledger.plans.teams import strength
 from tests.compare import bag, physical_plan, rows
@@ -71,3 +71,9 @@ def test_landed_seasons_take_a_fraction_of_their_json(spark, tmp_path):
     text = gzip.decompress(packed)
     assert sorted(json.loads(one)["id"] for one in text.splitlines()) == list(range(2000))
     assert len(packed) < len(text) / 4
+
+
+def test_season_totals_get_more_tasks_for_more_lines(spark, league):
+    found = totals.player_season_totals(spark, league)
+    assert _tasks_by("game_id", found) == _tasks_by("player_id", found) == {12}
+    assert rows(found, "player_id", "games", "pts") == bag(*((at, 3, 12) for at in range(10)))
