@@ -11,7 +11,6 @@ from courtledger.operators.records import (
     gather_lines,
     latest_lines,
     lines_with_game_facts,
-    with_game_facts,
 )
 from courtledger.operators.sides import SIDE_KEYS
 from courtledger.operators.skew import SplitRows
@@ -46,8 +45,8 @@ def top_players(games: DataFrame, lines: DataFrame, places: int = TOP_PLACES) ->
 
     Spark applies the limit in every task before it gathers a season's list.
     """
-    own = with_game_facts(current_lines(lines).where("player_id IS NOT NULL"), games, "season")
-    sums = own.groupBy("season", "player_id").agg(*metric_sums())
+    by_player = _by_player(games, lines)
+    sums = by_player.apply(lambda own, _: own.groupBy("season", "player_id").agg(*metric_sums()))
     totals = sums.select("season", "player_id", per_metric(total="{}")).where("total IS NOT NULL")
     place = F.rank().over(Window.partitionBy("season", "metric").orderBy(F.desc("total")))
     placed = totals.select("season", "metric", "player_id", "total", place.alias("place"))

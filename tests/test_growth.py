@@ -77,3 +77,9 @@ def test_season_totals_get_more_tasks_for_more_lines(spark, league):
     found = totals.player_season_totals(spark, league)
     assert _tasks_by("game_id", found) == _tasks_by("player_id", found) == {12}
     assert rows(found, "player_id", "games", "pts") == bag(*((at, 3, 12) for at in range(10)))
+
+
+def test_top_players_get_more_tasks_for_more_lines(spark, league):
+    found = totals.season_top_players(spark, league)
+    assert _tasks_by("game_id", found) == _tasks_by("player_id", found) == {12}
+    assert rows(found.where("metric = 'pts'"), "total", "place") == bag(*[(12, 1)] * 10)
