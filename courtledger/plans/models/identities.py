@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.text import bare_name
 from courtledger.operators.graphs import connected_components
-from courtledger.operators.joins import splittable
+from courtledger.operators.joins import broadcast_if_small, shuffled, splittable
 from courtledger.operators.records import current_games, latest
+from courtledger.operators.skew import gather_groups
 from courtledger.plans.models.usual_output import Spread, learn_spreads, level_sums
 from courtledger.plans.players.directory import SPELLING, agreed_names, named_lines
 from courtledger.sources.archive import read_tables
@@ -52,10 +53,9 @@ def resolve_identities(games: DataFrame, lines: DataFrame) -> DataFrame:
     ``previous_player_id``, with the ``link_probability`` that they are one person.
     """
     with scratch_scope() as keep:
-        dates = splittable(current_games(games).select("game_id", "game_date"))
-        dated = scratch_table(named_lines(lines).join(dates, "game_id", "left"))
-        careers = keep(_careers(dated))
-        links = keep(_without_rivals(_never_together(checkpoint(_likely_pairs(careers)), dated)))
+        named = scratch_table(named_lines(lines).drop("stat_id"))
+        careers = keep(_careers(games, named))
+        links = keep(_without_rivals(_never_together(checkpoint(_likely_pairs(careers)), named)))
     both_ways = "stack(2, player_id, previous_id, previous_id, player_id) AS (node, neighbour)"
     linked = connected_components(links.selectExpr(both_ways), [])
     lowest = linked.groupBy("component").agg(F.min("node").alias("person_id"))
@@ -78,11 +78,17 @@ def player_identity_resolution(spark: SparkSession, archive: str) -> DataFrame:
     return resolve_identities(*read_tables(spark, archive, "games", "stat_lines"))
 
 
-def _careers(dated: DataFrame) -> DataFrame:
-    """Per id: the agreed name, its days, its first and last team, and its output."""
+def _careers(games: DataFrame, named: DataFrame) -> DataFrame:
+    """Per id: the agreed name, its days, its first and last team, and its output.
+
+    Names are counted where the lines lie. The rest of a line is far smaller than the sums of a
+    career, so it is gathered by player first and summed once.
+    """
+    dates = splittable(current_games(games).select("game_id", "game_date"))
+    dated = shuffled(named.drop("first_name", "last_name")).join(dates, "game_id", "left")
     is_placed = F.col("game_date").isNotNull() & F.col("team_id").isNotNull()
     sighting = F.when(is_placed, F.struct("game_date", "team_id"))
-    activity = dated.groupBy("player_id").agg(
+    figures = (
         F.min("game_date").alias("first_date"),
         F.max("game_date").alias("last_date"),
         F.collect_set("game_date").alias("days"),
@@ -90,9 +96,11 @@ def _careers(dated: DataFrame) -> DataFrame:
         F.max(sighting)["team_id"].alias("last_team_id"),
         *level_sums(),
     )
-    names = agreed_names(dated.withColumn("lines", F.lit(1))).select(*SPELLING)
+    by_player = gather_groups(dated.drop("game_id"), ["player_id"], sized_by=named)
+    activity = by_player.apply(lambda own, _: own.groupBy("player_id").agg(*figures))
+    names = agreed_names(named.withColumn("lines", F.lit(1))).select(*SPELLING)
     bare = {"bare_first": bare_name("first_name"), "bare_last": bare_name("last_name")}
-    return names.withColumns(bare).join(activity, "player_id")
+    return shuffled(names.withColumns(bare)).join(activity, "player_id")
 
 
 def _filed(careers: DataFrame, team: str) -> DataFrame:
@@ -124,7 +132,7 @@ def _candidates(careers: DataFrame, spreads: dict[str, Spread]) -> DataFrame:
     """Every pair of ids in one block whose ``name_odds`` leave their output a chance."""
     crowd = ["block", "prior", "year"]
     farewells = _filed(careers, "last_team_id").withColumn("year", F.year("last_date"))
-    crowded = farewells.join(splittable(farewells.groupBy(*crowd).count()), crowd)
+    crowded = shuffled(farewells).join(splittable(farewells.groupBy(*crowd).count()), crowd)
     namesakes = F.greatest(F.col("count") - 1, F.lit(1))
     name_odds = F.col("prior") + ODDS_PER_LOG_NAMESAKES * F.ln(namesakes)
     at_best = sum(
@@ -135,7 +143,7 @@ def _candidates(careers: DataFrame, spreads: dict[str, Spread]) -> DataFrame:
         "block", "prior", F.col("player_id").alias("previous_id"), name_odds.alias("name_odds")
     )
     later = _filed(careers, "first_team_id").select("block", "prior", "player_id")
-    return later.join(earlier, ["block", "prior"]).where("player_id <> previous_id")
+    return shuffled(later).join(earlier, ["block", "prior"]).where("player_id <> previous_id")
 
 
 def _likely_pairs(careers: DataFrame) -> DataFrame:
@@ -145,7 +153,7 @@ def _likely_pairs(careers: DataFrame) -> DataFrame:
     earlier = careers.select(F.col("player_id").alias("previous_id"), career.alias("earlier"))
     candidates = _candidates(careers, spreads).groupBy(*_PAIR, "prior")
     pairs = candidates.agg(F.max("name_odds").alias("name_odds"))
-    pairs = pairs.join(later, "player_id").join(earlier, "previous_id")
+    pairs = pairs.join(shuffled(later), "player_id").join(shuffled(earlier), "previous_id")
 
     def span(who: str) -> Column:
         return F.struct(*(f"{who}.{name}" for name in ("first_date", "last_date", "player_id")))
@@ -196,9 +204,12 @@ def _likelihood_ratio(gap: Column, noise: Column, spread: Spread) -> Column:
     return F.coalesce(ratio / 2, F.lit(0.0))
 
 
-def _never_together(pairs: DataFrame, dated: DataFrame) -> DataFrame:
+def _never_together(pairs: DataFrame, named: DataFrame) -> DataFrame:
     """The pairs of which no game has a line of both."""
-    played = dated.select("player_id", "game_id")
+    paired = pairs.select(F.explode(F.array(*_PAIR)).alias("player_id")).distinct()
+    sightings = shuffled(named.select("player_id", "game_id"))
+    played = sightings.join(broadcast_if_small(paired), "player_id", "left_semi")
+    played = shuffled(scratch_table(played))
     before = played.withColumnRenamed("player_id", "previous_id")
     met = pairs.join(played, "player_id").join(before, ["previous_id", "game_id"], "left_semi")
     return pairs.join(met, _PAIR, "left_anti")

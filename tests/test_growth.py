@@ -5,11 +5,13 @@ import json
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from courtledger.operators import linear_systems
 from courtledger.operators.joins import BROADCAST_SETTING
 from courtledger.operators.skew import TASK_ROWS_SETTING
 from courtledger.plans.ingest import backfill
+from courtledger.plans.models import identities
 from courtledger.plans.players import history, totals
 from courtledger.plans.quality import consistency
 from courtledger.plans.teams import strength
@@ -29,6 +31,16 @@ def league(tmp_path, settings):
         yield write_archive(tmp_path / "in", games=list(map(game, range(30))), stat_lines=lines)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that are written as Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda self, path: frames.append(self._df) or write(self, path)
+    )
+    return frames
+
+
 def _tasks_by(key: str, result) -> set[int]:
     found = re.findall(rf"hashpartitioning\({key}#\w+, (\d+)\), REPART", physical_plan(result))
     return set(map(int, found))
@@ -83,3 +95,11 @@ def test_top_players_get_more_tasks_for_more_lines(spark, league):
     found = totals.season_top_players(spark, league)
     assert _tasks_by("game_id", found) == _tasks_by("player_id", found) == {12}
     assert rows(found.where("metric = 'pts'"), "total", "place") == bag(*[(12, 1)] * 10)
+
+
+def test_identities_shuffle_names_once_and_sum_careers_where_they_lie(spark, league, written):
+    found = identities.player_identity_resolution(spark, league)
+    assert rows(found, "player_id") == bag(*((at,) for at in range(10)))
+    named, careers = written[:2]
+    assert "last_name" in named.columns and physical_plan(named).count("Exchange") == 1
+    assert _tasks_by("player_id", careers) == {max(6, spark.sparkContext.defaultParallelism)}
