@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from courtledger.functions import json_text
 from courtledger.functions.metrics import metric_sums
 from courtledger.functions.text import date_from_text
-from courtledger.operators.records import flat_games, flat_lines, latest
+from courtledger.operators.records import flat_games, flat_lines, latest_in_runs
 from courtledger.sources import schemas
 from courtledger.sources.archive import TABLE_SCHEMAS, read_spread, read_table, table_path
 from courtledger.sources.parquet_tables import replace_table
-from courtledger.workspace import new_folder
+from courtledger.workspace import new_folder, scratch_scope, scratch_table
 
 # For each typed table: the tables of pages and of files with the same records, and their schema.
 _OTHER_FORMS = {
@@ -42,13 +42,13 @@ def winning_records(table: str, typed: DataFrame, pages: DataFrame, files: DataF
 
     pages = pages.withColumnRenamed("page_id", "document_id")
     files = files.withColumnsRenamed({"run_id": "document_id", "landed_at": "fetched_at"})
-    records = (
+    parsed = scratch_table(
         items(files, None)
         .withColumns(origin(file_table, 0))
         .unionByName(items(pages, schemas.PAGE_ITEMS_FIELD).withColumns(origin(page_table, 1)))
-        .unionByName(typed.withColumns(origin(table, 2)), allowMissingColumns=True)
     )
-    winners = latest(records.where("id IS NOT NULL"), "id", by=("fetched_at", *_TIE_BREAKS))
+    records = parsed.unionByName(typed.withColumns(origin(table, 2)), allowMissingColumns=True)
+    winners = latest_in_runs(records.where("id IS NOT NULL"), "id", by=("fetched_at", *_TIE_BREAKS))
     return winners.select(*TABLE_SCHEMAS[table].names, "source")
 
 
@@ -61,8 +61,9 @@ def consolidate_feed(spark: SparkSession, archive: str, folder: str) -> DataFram
 
     def store(table: str) -> DataFrame:
         raw = (read_spread(spark, archive, name) for name in _OTHER_FORMS[table][:2])
-        winners = winning_records(table, read_table(spark, archive, table), *raw)
-        return replace_table(winners, table_path(folder, table))
+        with scratch_scope():
+            winners = winning_records(table, read_table(spark, archive, table), *raw)
+            return replace_table(winners, table_path(folder, table))
 
     games = flat_games(store("games"), "source", "fetched_at", "season", "game_date")
     by_game = flat_lines(store("stat_lines")).groupBy("game_id")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from courtledger.operators import linear_systems
 from courtledger.operators.joins import BROADCAST_SETTING
 from courtledger.operators.skew import TASK_ROWS_SETTING
-from courtledger.plans.ingest import backfill
+from courtledger.plans.ingest import backfill, consolidation
 from courtledger.plans.models import identities
 from courtledger.plans.players import history, totals
 from courtledger.plans.quality import consistency
@@ -103,3 +103,9 @@ def test_identities_shuffle_names_once_and_sum_careers_where_they_lie(spark, lea
     named, careers = written[:2]
     assert "last_name" in named.columns and physical_plan(named).count("Exchange") == 1
     assert _tasks_by("player_id", careers) == {max(6, spark.sparkContext.defaultParallelism)}
+
+
+def test_consolidation_sorts_runs_of_ids_in_bounded_tasks(spark, league, written):
+    found = consolidation.feed_consolidation(spark, league)
+    assert _tasks_by("_run", written[-1]) == {12}
+    assert rows(found, "lines", "pts") == bag(*[(2, 4)] * 30)
