@@ -1,6 +1,6 @@
 """A stored match report that follows new and late rows by redoing only the games they touch."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.defaults import SECOND_LOAD_START
@@ -9,7 +9,7 @@ from courtledger.operators.selection import game_ids, of_games
 from courtledger.plans.report.tables import REPORT_SCHEMA, build_report
 from courtledger.sources.archive import read_tables, split_loads
 from courtledger.stored_tables import StoredTable
-from courtledger.workspace import checkpoint, new_folder, scratch_scope
+from courtledger.workspace import checkpoint, new_folder, scratch_scope, scratch_table
 
 
 class StoredReport:
@@ -51,9 +51,14 @@ def report_changes(
     ``change`` is the number of times a row is added, or removed if it is negative, so a consumer
     can follow the report without loading all of it again.
     """
-    touched = game_ids(flat_games(new_games), flat_lines(new_lines))
-    before = _report_of(games, lines, touched)
-    after = _report_of(games.unionByName(new_games), lines.unionByName(new_lines), touched)
+    new = flat_games(new_games), flat_lines(new_lines)
+    # All new rows count. Of the old ones only ids are shuffled, to find the games in both loads.
+    touched = game_ids(*new)
+    known = flat_games(games).select("game_id").union(flat_lines(lines).select("game_id"))
+    reopened = game_ids(of_games(known.where(_in_span(touched)).distinct(), touched))
+    old = [scratch_table(rows) for rows in _feed_of(games, lines, reopened)]
+    before = build_report(*old).report
+    after = build_report(*(rows.unionByName(more) for rows, more in zip(old, new))).report
     signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
     return signed.groupBy(*after.columns).agg(F.sum("sign").alias("change")).where("change <> 0")
 
@@ -78,7 +83,14 @@ def match_report_changes(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _report_of(games: DataFrame, lines: DataFrame, ids: DataFrame) -> DataFrame:
+    return build_report(*_feed_of(games, lines, ids)).report
+
+
+def _feed_of(games: DataFrame, lines: DataFrame, ids: DataFrame) -> list[DataFrame]:
+    in_span = _in_span(ids)
+    return [of_games(rows.where(in_span), ids) for rows in (flat_games(games), flat_lines(lines))]
+
+
+def _in_span(ids: DataFrame) -> Column:
     # The span of the ids reaches the scans, which then skip the row groups of all other games.
-    in_span = F.col("game_id").between(*ids.agg(F.min("game_id"), F.max("game_id")).first())
-    feed = (of_games(rows.where(in_span), ids) for rows in (flat_games(games), flat_lines(lines)))
-    return build_report(*feed).report
+    return F.col("game_id").between(*ids.agg(F.min("game_id"), F.max("game_id")).first())

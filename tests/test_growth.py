@@ -14,6 +14,7 @@ from courtledger.plans.ingest import backfill, consolidation
 from courtledger.plans.models import identities
 from courtledger.plans.players import history, totals
 from courtledger.plans.quality import consistency
+from courtledger.plans.report import refresh
 from courtledger.plans.teams import strength
 from tests.compare import bag, physical_plan, rows
 from tests.feed import game, line, table, write_archive
@@ -109,3 +110,12 @@ def test_consolidation_sorts_runs_of_ids_in_bounded_tasks(spark, league, written
     found = consolidation.feed_consolidation(spark, league)
     assert _tasks_by("_run", written[-1]) == {12}
     assert rows(found, "lines", "pts") == bag(*[(2, 4)] * 30)
+
+
+def test_changes_select_old_rows_once_and_new_rows_never(spark, settings):
+    old = table(spark, "games", [game(1), game(2)]), table(spark, "stat_lines", [line(1, pts=4)])
+    new = table(spark, "games", []), table(spark, "stat_lines", [line(2, pts=5), line(3, 2, pts=6)])
+    with settings({BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = refresh.report_changes(*old, *new)
+        assert "LeftSemi" not in physical_plan(found)
+        assert rows(found, "game_id", "pts_tot", "change") == bag((1, 4, -1), (1, 9, 1), (2, 6, 1))
