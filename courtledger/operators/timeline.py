@@ -47,10 +47,6 @@ class Timeline:
     order: Sequence[Column | str]
     crowded: bool
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each ordinary key together now, so that grouping and windows share one shuffle."""
-        return rows if self.crowded else rows.repartition(*self.keys)
-
     def look_back(self, rows: DataFrame, **wanted: Previous | Earlier) -> DataFrame:
         """Add each row's ``position`` within its key, from 1, and the ``wanted`` columns."""
         if not self.crowded:

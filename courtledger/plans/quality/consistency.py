@@ -8,7 +8,7 @@ from courtledger.functions.metrics import METRICS, per_metric
 from courtledger.functions.text import score_from_text
 from courtledger.operators.records import current_games, current_lines, gather_lines
 from courtledger.operators.sides import SIDE_KEYS, sides
-from courtledger.operators.skew import split_crowded
+from courtledger.operators.skew import gather_groups
 from courtledger.operators.timeline import Earlier, Previous, Timeline
 from courtledger.sources.archive import read_table, read_tables
 
@@ -40,7 +40,7 @@ def reconcile_scores(games: DataFrame, lines: DataFrame) -> DataFrame:
 def metric_revisions(lines: DataFrame) -> DataFrame:
     """One row per metric that differs between two consecutive versions of a stat line."""
     deliveries = lines.selectExpr("id AS stat_id", "fetched_at", *METRICS)
-    compared = split_crowded(deliveries, ["stat_id"]).apply(_beside_previous_version)
+    compared = gather_groups(deliveries, ["stat_id"]).apply(_beside_previous_version)
     changes = compared.where("position > 1").select(
         "*", per_metric(old_value="old_{}", new_value="{}")
     )
@@ -91,7 +91,7 @@ def duplicate_player_lines(spark: SparkSession, archive: str) -> DataFrame:
 def _beside_previous_version(deliveries: DataFrame, crowded: bool) -> DataFrame:
     versions = Timeline(["stat_id"], ["fetched_at"], crowded)
     return versions.look_back(
-        versions.gathered(deliveries).distinct(),
+        deliveries.distinct(),
         first_fetched_at=Earlier("min", "fetched_at"),
         **{f"old_{metric}": Previous(metric) for metric in METRICS},
     )

@@ -8,7 +8,7 @@ from courtledger.functions import json_text
 from courtledger.functions.clock import utc_date, whole_seconds_between
 from courtledger.operators.records import current_games, flat_games
 from courtledger.operators.sides import IS_DECIDED, with_points
-from courtledger.operators.skew import split_crowded
+from courtledger.operators.skew import gather_groups
 from courtledger.operators.timeline import Previous, Timeline
 from courtledger.sources import schemas
 from courtledger.sources.archive import FILE_TABLES, read_spread, read_table
@@ -39,7 +39,7 @@ def result_changes(games: DataFrame) -> DataFrame:
     deliveries = with_points(flat_games(games, "fetched_at")).selectExpr(
         "game_id", "fetched_at", f"if({IS_DECIDED}, {winner}, NULL) AS new_winner_id"
     )
-    compared = split_crowded(deliveries, ["game_id"]).apply(_beside_previous_result)
+    compared = gather_groups(deliveries, ["game_id"]).apply(_beside_previous_result)
     changed = compared.where("old_winner_id IS NOT NULL AND NOT old_winner_id <=> new_winner_id")
     return changed.select(
         "game_id",
@@ -88,7 +88,7 @@ def landed_run_coverage(spark: SparkSession, archive: str) -> DataFrame:
 def _beside_previous_result(deliveries: DataFrame, crowded: bool) -> DataFrame:
     versions = Timeline(["game_id"], ["fetched_at"], crowded)
     return versions.look_back(
-        versions.gathered(deliveries).distinct(),
+        deliveries.distinct(),
         old_winner_id=Previous("new_winner_id"),
         old_fetched_at=Previous("fetched_at"),
     )

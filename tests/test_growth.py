@@ -119,3 +119,9 @@ def test_changes_select_old_rows_once_and_new_rows_never(spark, settings):
         found = refresh.report_changes(*old, *new)
         assert "LeftSemi" not in physical_plan(found)
         assert rows(found, "game_id", "pts_tot", "change") == bag((1, 4, -1), (1, 9, 1), (2, 6, 1))
+
+
+def test_corrections_get_more_tasks_for_more_lines(spark, league):
+    found = consistency.stat_line_corrections(spark, league)
+    assert _tasks_by("stat_id", found) == {12}
+    assert rows(found, "metric", "old_value", "new_value") == bag(*[("pts", 1, 2)] * 60)
