@@ -10,7 +10,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.operators.joins import broadcast_if_small, broadcast_within_limit, bytes_in_memory
+from courtledger.operators.joins import (
+    broadcast_if_small,
+    broadcast_within_limit,
+    bytes_in_memory,
+    shuffled,
+)
 from courtledger.operators.skew import crowded_group_rows
 from courtledger.operators.timeline import Earlier, Timeline
 from courtledger.sources.archive import spread, table_path
@@ -94,13 +99,13 @@ def attach(documents: DataFrame, results: DataFrame) -> DataFrame:
     special = packed.groupBy("doc_key").agg(is_special.alias("special")).where("special")
     special, found = measured(checkpoint, special, size=bytes_in_memory(special))
     if not found["size"]:
-        return packed.dropDuplicates(["doc_key"]).join(results, "doc_key")
+        return packed.dropDuplicates(["doc_key"]).join(shuffled(results), "doc_key")
 
     def of_special(rows: DataFrame, how: str) -> DataFrame:
         return rows.join(broadcast_within_limit(special, found["size"]), "doc_key", how)
 
     plain = of_special(packed, "left_anti").dropDuplicates(["doc_key"])
-    plain = plain.join(of_special(results, "left_anti"), "doc_key")
+    plain = plain.join(shuffled(of_special(results, "left_anti")), "doc_key")
     repeats = of_special(packed, "left_semi").withColumn("variant", _variant())
     return plain.union(_paired_off(repeats, of_special(results, "left_semi"))[plain.columns])
 

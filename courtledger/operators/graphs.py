@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.joins import broadcast_if_small
+from courtledger.operators.joins import bytes_in_memory, may_broadcast, shuffled
 from courtledger.operators.skew import crowded_group_rows, split_crowded
 from courtledger.workspace import checkpoint, cut_after, measured
 
@@ -17,6 +17,9 @@ _SHORT_CHAIN = 2_000
 # takes them in at once. Drawing new ones now and then keeps an unlucky order from lasting.
 _PASSES_PER_ORDER = 4
 
+# The nodes of a pass are joined to both ends of its links, and in the end to the pass before.
+_JOINS_PER_PASS = 3
+
 
 def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each ``node`` a ``component``: some node that stands for everything it is linked to.
@@ -25,19 +28,27 @@ def connected_components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     key is a graph of its own. This is randomised contraction (Bögeholz, Brand and Todor, 2020):
     every node merges into its neighbour with the lowest hash, until no link is left. Each new draw
     of hashes removes a fixed share of the nodes, whatever the graph's shape.
+
+    A broadcast stays in the driver after its join, so all passes share one broadcast limit.
     """
-    merges = []
+    merges, travels, sent = [], [], 0
     for step in count():
-        merged = broadcast_if_small(_lowest_neighbours(links, keys, step))
+        merged = _lowest_neighbours(links, keys, step)
+        merged, found = measured(checkpoint, merged, size=bytes_in_memory(merged))
+        travel, needed = shuffled, sent + _JOINS_PER_PASS * found["size"]
+        if may_broadcast(links.sparkSession, needed):
+            travel, sent = F.broadcast, needed
         merges.append(merged)
-        links, left = measured(cut_after(step), _contract(links, merged, keys), links=F.count("*"))
+        travels.append(travel)
+        contracted = _contract(links, travel(merged), keys)
+        links, left = measured(cut_after(step), contracted, links=F.count("*"))
         if not left["links"]:
             break
 
     components = merges.pop()
-    for merged in reversed(merges):
+    for merged, travel in zip(reversed(merges), reversed(travels)):
         later = components.selectExpr(*keys, "node AS component", "component AS final")
-        resolved = merged.join(later, [*keys, "component"], "left")
+        resolved = merged.join(travel(later), [*keys, "component"], "left")
         components = resolved.selectExpr(*keys, "node", "coalesce(final, component) AS component")
     return components
 

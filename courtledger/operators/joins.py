@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampType
 
 from courtledger.workspace import checkpoint, measured
 
@@ -17,7 +17,9 @@ _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 def bytes_in_memory(rows: DataFrame) -> Column:
     """An aggregate of about how much room ``rows`` take in the hash table of a join."""
-    fixed = _BYTES_PER_ROW + _BYTES_PER_COLUMN * len(rows.columns)
+    # A struct is stored as a row inside the row, which takes far more room than its text.
+    structs = [field.dataType for field in rows.schema if isinstance(field.dataType, StructType)]
+    fixed = sum(_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(row) for row in (rows.schema, *structs))
     varying = [
         f"octet_length(string(`{field.name}`))"
         for field in rows.schema
@@ -32,8 +34,8 @@ def may_broadcast(spark: SparkSession, size: int) -> bool:
 
 
 def broadcast_within_limit(rows: DataFrame, size: int) -> DataFrame:
-    """Mark ``rows`` for broadcast, unless their measured ``size`` forbids it."""
-    return F.broadcast(rows) if may_broadcast(rows.sparkSession, size) else rows
+    """Mark ``rows`` for broadcast, or to be ``shuffled`` if their measured ``size`` forbids it."""
+    return F.broadcast(rows) if may_broadcast(rows.sparkSession, size) else shuffled(rows)
 
 
 def broadcast_if_small(

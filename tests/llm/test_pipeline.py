@@ -62,6 +62,13 @@ def test_texts_are_shuffled_once_to_meet_their_results(spark, settings):
         assert physical_plan(attach(given, results)).count("Exchange") == 2
 
 
+def test_results_are_not_broadcast_to_texts_that_are_shuffled_anyway(spark):
+    given = documents(spark, ODD_DOCUMENTS)
+    joined = attach(given, scratch_table(given.select(document_key(given))))
+    assert len(joined.collect()) == len(ODD_DOCUMENTS)
+    assert "Broadcast" not in physical_plan(joined)
+
+
 @pytest.mark.parametrize(("broadcast_bytes", "shuffles"), [("1000000", 0), ("0", 2)])
 def test_texts_without_repeats_need_only_a_join(spark, settings, broadcast_bytes, shuffles):
     distinct = list(dict.fromkeys(ODD_DOCUMENTS))

@@ -85,6 +85,15 @@ def test_the_pipeline_stage_broadcasts_no_probes(spark, monkeypatch):
     assert not re.search("BroadcastHashJoin.*Inner", search)
 
 
+def test_the_pipeline_stage_shuffles_dropped_keys_beyond_the_limit(spark, settings):
+    given = documents(spark, [document(at, prose(at % 3, 30)) for at in range(103)])
+    # The keys of the hundred copies take over 11,000 bytes of a hash table.
+    with settings({BROADCAST_SETTING: "10000"}):
+        kept = corpus_pipeline.deduplicate(spark, given, "")
+        assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
+        assert "Broadcast" not in physical_plan(kept)
+
+
 def test_odd_rows_have_components_and_one_row_of_each_stays(spark):
     given = [*ODD_DOCUMENTS, document(7, prose(1012, 50).replace("ba", "BA").replace(" ", "\n"))]
     found = group_near_duplicates(documents(spark, given))
