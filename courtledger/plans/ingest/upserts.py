Merge each batch of stat_lines_upsert in one shuffle

Symptom: stat_lines_upsert wrote 590 MB of shuffle and read 619 MB for 0.06 GB of stat lines.
Evidence: The first load's lines were shuffled by id to pick the newest (159 MB) and again by range to be written (159 MB); counting keys and two joins to the stored rows added more, 10 exchanges in all.
Fix: A batch and the stored rows of its ranges are shuffled once by range, about four ranges to a task, and the newest version is picked where it is written. Crowded keys, and batches that are mostly repeats, still lose their older versions first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1449 -> 1055 s, shuffle 6.31 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.86 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 6780 -> 5381 s, shuffle 39.07 -> 15.62 GB, spill 1.16 -> 0.00 GB, read 12.17 -> 11.20 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 1040 -> 738 MB; with hot keys, at 1 GB of input CPU 1391 -> 1265 s, shuffle 6.31 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.86 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -18,7 +18,7 @@ def upsert(table: StoredTable, batch: DataFrame, by: tuple[str, ...] = ("fetched
     any number of times.
     """
     with scratch_scope():
-        table.update(batch, lambda stored: latest(stored.unionByName(batch), table.key, by=by))
+        table.update(batch, lambda rows: latest(rows, *table.placed_key, by=by), versions_by=by)
 
 
 def upsert_games(batch: DataFrame, table_folder: str) -> StoredTable:

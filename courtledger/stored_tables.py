@@ -6,7 +6,9 @@ not depend on the size or age of the table. Each table must have one writer at a
 """
 
 import logging
+import math
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Collection
 from itertools import groupby
 from typing import NamedTuple, Self
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from courtledger.functions.expressions import constant
 from courtledger.operators.joins import broadcast_within_limit, bytes_in_memory, join_null_safe
+from courtledger.operators.records import latest
 from courtledger.sources.filesystem import Folder
 from courtledger.workspace import checkpoint, measured, scratch_scope
 
@@ -28,6 +31,9 @@ _MANY_RANGES = 32_768
 # The sample by which ranges are measured and cut has this many keys of a full one.
 _SAMPLED_KEYS = 64
 _LOWEST_KEY = -(1 << 63)
+_RANGES_PER_TASK = 4
+# With more versions per key than this, a shuffle that drops the older ones first pays for itself.
+_MANY_VERSIONS = 2
 
 _LAYOUT_NOTE = "_layout.json"
 _COMMIT_NOTES = ("_commit-even.json", "_commit-odd.json")
@@ -44,6 +50,13 @@ class _Commit(NamedTuple):
     copies: dict[int, int]
 
 
+class _Forecast(NamedTuple):
+    """Where to cut ranges for a write, and the keys that have more rows than a range should."""
+
+    cuts: set[int]
+    crowded_keys: list[int]
+
+
 class StoredTable:
     """A table in which every update takes effect wholly or not at all.
 
@@ -68,6 +81,7 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._limit = rows_per_range or int(spark.conf.get(RANGE_SETTING, str(ROWS_PER_RANGE)))
         self.key = key
+        self.placed_key = ["range", "copy", key]
         if self._folder.read_note(_LAYOUT_NOTE) is None:
             if self._folder.names() not in ([], [_LAYOUT_NOTE]):
                 raise ValueError(f"{folder} is in use but has no readable {_LAYOUT_NOTE}.")
@@ -91,31 +105,40 @@ class StoredTable:
         commit = self._last_commit()
         with scratch_scope():
             rows, found = measured(checkpoint, rows, rows=F.count("*"))
-            sizes = rows.select(self.key, F.lit(1).alias("count"))
-            self._rewrite(commit, commit.copies, rows, sizes, found["rows"], commit.batch_id)
+            cuts = self._forecast(commit, self._once_each(rows), found["rows"]).cuts
+            placed = self._placed(commit, cuts, rows)
+            self._rewrite(commit, commit.copies, placed, found["rows"], commit.batch_id)
 
     def update(
         self,
         touched: DataFrame,
         revise: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
+        versions_by: tuple[str, ...] = (),
     ) -> DataFrame:
         """Replace the rows of the keys in ``touched``, and return those keys' rows as stored.
 
         ``revise`` gets their stored rows and returns what they have from now on. An update that
         must not happen twice names its ``batch_id``, and is skipped if that batch or a later one is
         committed already.
+
+        With ``versions_by``, ``touched`` has whole rows, of which only a key's highest in those
+        columns matters. ``revise`` then gets these rows, marked ``is_new``, and all stored rows of
+        their ranges, in the tasks that will write them. It returns what the ranges hold from now
+        on, with the columns ``placed_key``. A window over those columns needs no further shuffle.
         """
         commit = self._last_commit()
-        counts = touched.groupBy(self.key).count().withColumn("range", self._range(commit.copies))
-        counts, found = measured(
-            checkpoint,
+        counts = self._once_each(touched) if versions_by else touched.groupBy(self.key).count()
+        sizes, found = measured(
+            self._sampled if versions_by else checkpoint,
             counts,
-            rows=F.sum("count"),
-            ranges=F.collect_set("range"),
+            rows=F.expr("nvl(sum(count), 0)"),
+            keys=F.approx_count_distinct(self.key),
+            ranges=F.collect_set(self._range(commit.copies)),
             size=bytes_in_memory(counts.select(self.key)),
         )
-        keys = broadcast_within_limit(counts.select(self.key), found["size"])
+        all_keys = counts if versions_by else sizes
+        keys = broadcast_within_limit(all_keys.select(self.key), found["size"])
         at_stake = set(found["ranges"])
         untouched = commit.copies.keys() - at_stake
 
@@ -124,32 +147,58 @@ class StoredTable:
 
         if batch_id is None or batch_id > commit.batch_id:
             nearby = self._read(commit, at_stake)
-            revised = revise(joined(nearby, "left_semi")).select(*self._schema.names)
-            rows = revised.union(joined(nearby, "left_anti"))
-            sizes = counts.drop("range").union(nearby.select(self.key, F.lit(1)))
+            sizes = sizes.union(self._once_each(nearby))
+            cuts, crowded_keys = self._forecast(commit, sizes, found["rows"])
+            if versions_by:
+                repetitive = found["rows"] > _MANY_VERSIONS * found["keys"]
+                new = self._thinned(touched, versions_by, crowded_keys, repetitive)
+                old = nearby.withColumn("is_new", F.lit(False))
+                rows = old.unionByName(new.withColumn("is_new", F.lit(True)))
+                tasks = max(1, math.ceil(len(at_stake | cuts) / _RANGES_PER_TASK))
+                placed = revise(self._placed(commit, cuts, rows, tasks))
+            else:
+                revised = revise(joined(nearby, "left_semi")).select(*self._schema.names)
+                placed = self._placed(commit, cuts, revised.union(joined(nearby, "left_anti")))
             last_batch = commit.batch_id if batch_id is None else batch_id
-            commit = self._rewrite(commit, at_stake, rows, sizes, found["rows"] or 0, last_batch)
+            commit = self._rewrite(commit, at_stake, placed, found["rows"], last_batch)
         return joined(self._read(commit, commit.copies.keys() - untouched), "left_semi")
 
+    def _thinned(
+        self, versions: DataFrame, by: tuple[str, ...], crowded_keys: list[int], repetitive: bool
+    ) -> DataFrame:
+        """Drop the older versions of crowded keys, or those of all keys if most rows are such."""
+        if repetitive:
+            return latest(versions, self.key, by=by)
+        if not crowded_keys:
+            return versions
+        is_crowded = F.col(self.key).isin(crowded_keys).eqNullSafe(True)
+        newest = latest(versions.where(is_crowded), self.key, by=by)
+        return versions.where(~is_crowded).union(newest)
+
+    def _placed(
+        self, previous: _Commit, cuts: Collection[int], rows: DataFrame, tasks: int | None = None
+    ) -> DataFrame:
+        """Bring the rows of each ``range`` together, and add the ``copy`` that they go to."""
+        starts = {_LOWEST_KEY, *previous.copies, *cuts}
+        rows = rows.withColumn("range", self._range(starts))
+        rows = rows.repartition(tasks, "range") if tasks else rows.hint("rebalance", "range")
+        # Both cases are listed, because Spark's writer sorts again if ``copy`` is a constant.
+        in_first = {start for start, copy in previous.copies.items() if copy == 0}
+        at = F.col("range")
+        spare = F.when(at.isin(in_first), 1).when(at.isin(starts - in_first), 0)
+        return rows.withColumn("copy", spare)
+
     def _rewrite(
         self,
         previous: _Commit,
         at_stake: Collection[int],
-        rows: DataFrame,
-        sizes: DataFrame,
+        placed: DataFrame,
         load: int,
         batch_id: int,
     ) -> _Commit:
-        """Store ``rows`` in place of the ranges ``at_stake``; ``sizes`` foretells their keys."""
+        """Store the ``placed`` rows in place of the ranges ``at_stake``."""
         copies, largest_load = previous.copies, max(previous.largest_load, load)
-        limit = max(self._limit * (1 + len(copies) // _MANY_RANGES), largest_load // _MANY_RANGES)
-        using_first_copy = [start for start, copy in copies.items() if copy == 0]
-        placed = (
-            rows.select(*self._schema.names)
-            .withColumn("range", self._range([*copies, *self._cuts(copies, sizes, limit)]))
-            .hint("rebalance", "range")
-            .withColumn("copy", F.col("range").isin(using_first_copy).cast("int"))
-        )
+        placed = placed.select(*self._schema.names, "range", "copy")
         _, written = measured(self._write, placed, ranges=F.collect_set("range"))
 
         kept = {start: copy for start, copy in copies.items() if start not in at_stake}
@@ -161,15 +210,25 @@ class StoredTable:
         _log.info("%s: wrote %d ranges and kept %d", self._folder.path, len(switched), len(kept))
         return commit
 
-    def _cuts(self, starts: Collection[int], sizes: DataFrame, limit: int) -> list[int]:
-        """The keys that cut each range of more than ``limit`` rows into half-full ones."""
+    def _once_each(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.key, F.lit(1).alias("count"))
+
+    def _sampled(self, keys: DataFrame) -> DataFrame:
+        """Enough of ``keys`` for a forecast, each with the ``count`` of rows that it stands for."""
+        step = max(1, self._limit // _SAMPLED_KEYS)
+        return checkpoint(keys.sample(1 / step, seed=1).withColumn("count", F.lit(step)))
+
+    def _forecast(self, previous: _Commit, sizes: DataFrame, load: int) -> _Forecast:
+        """Cut each range that ``sizes`` gives too many rows into half-full ones."""
+        starts, largest_load = sorted(previous.copies), max(previous.largest_load, load)
+        limit = max(self._limit * (1 + len(starts) // _MANY_RANGES), largest_load // _MANY_RANGES)
         full = min(limit, _SAMPLED_KEYS)
         drawn, half = sizes.where(F.rand(seed=0) * limit < F.col("count") * full), -(-full // 2)
-        sample, starts, cuts = sorted(key for key, _ in drawn.collect()), sorted(starts), []
+        sample, cuts = sorted(key for key, _ in drawn.collect() if key is not None), set()
         for _, keys in groupby(sample, lambda key: bisect_right(starts, key)):
             if len(inside := list(keys)) > full:
-                cuts += inside[half::half]
-        return cuts
+                cuts.update(inside[half::half])
+        return _Forecast(cuts, [key for key, draws in Counter(sample).items() if draws > full])
 
     def _range(self, starts: Collection[int]) -> Column:
         """The highest of ``starts`` that is not above a row's key, by binary search."""

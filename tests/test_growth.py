@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from courtledger.operators import linear_systems
 from courtledger.operators.joins import BROADCAST_SETTING
 from courtledger.operators.skew import TASK_ROWS_SETTING
-from courtledger.plans.ingest import backfill, consolidation
+from courtledger.plans.ingest import backfill, consolidation, upserts
 from courtledger.plans.models import identities
 from courtledger.plans.players import history, totals
 from courtledger.plans.quality import consistency
@@ -126,3 +126,25 @@ def test_corrections_get_more_tasks_for_more_lines(spark, league):
     found = consistency.stat_line_corrections(spark, league)
     assert _tasks_by("stat_id", found) == {12}
     assert rows(found, "metric", "old_value", "new_value") == bag(*[("pts", 1, 2)] * 60)
+
+
+def test_an_upsert_shuffles_once_into_tasks_of_a_few_ranges(spark, small_ranges, tmp_path, written):
+    for hour in (1, 2):
+        batch = [line(at, hour=hour, pts=hour) for at in range(0, 320, hour)]
+        stored = upserts.upsert_stat_lines(table(spark, "stat_lines", batch), str(tmp_path))
+        plan = physical_plan(written[-1])
+        assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert _tasks_by("range", written[0]) == {5}
+    assert rows(stored.read(), "pts") == bag(*[(1,), (2,)] * 160)
+
+
+@pytest.mark.parametrize(("repeated", "versions"), [(1, 50), (200, 4)])
+def test_an_upsert_drops_piles_of_versions_before_they_are_shuffled(
+    spark, small_ranges, tmp_path, written, repeated, versions
+):
+    older = [line(at, hour=-age) for at in range(repeated) for age in range(1, versions)]
+    batch = table(spark, "stat_lines", [*older, *(line(at, pts=7) for at in range(200))])
+    stored = upserts.upsert_stat_lines(batch, str(tmp_path))
+    before_shuffle = r"Exchange hashpartitioning\(stat_id#.*\n.*WindowGroupLimit .*, 1, Partial"
+    assert re.search(before_shuffle, physical_plan(written[-1]))
+    assert rows(stored.read(), "stat_id", "pts") == bag(*((at, 7) for at in range(200)))

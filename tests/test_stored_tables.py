@@ -146,3 +146,19 @@ def test_a_batch_of_any_size_gets_just_its_keys_rows(spark, stored, settings, br
     with settings({BROADCAST_SETTING: broadcast_bytes}):
         assert rows(stored.update(spark.range(2, 9), revise)) == bag((2, 5))
     assert rows(stored.read()) == bag((1, 1), (2, 5), (11, 3), (-25, 4))
+
+
+def test_an_upsert_takes_missing_values_repeats_and_empty_batches(spark, tmp_path):
+    undated = {"fetched_at": None}
+    first = [line(None, pts=1), line(1, pts=1), line(1, pts=1), line(2) | undated, line(3, pts=3)]
+    second = [
+        line(None, hour=1, pts=2),
+        line(1, hour=1, pts=None) | {"player": None},
+        line(2, pts=2),
+        line(3) | undated,
+    ]
+    for batch in ([], first, [], second, first):
+        current = upsert_stat_lines(table(spark, "stat_lines", batch), str(tmp_path))
+    assert rows(current.read(), "stat_id", "player_last_name", "pts") == bag(
+        (None, "Berg", 2), (1, None, None), (2, "Berg", 2), (3, "Berg", 3)
+    )
