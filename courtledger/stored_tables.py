@@ -154,8 +154,7 @@ class StoredTable:
                 new = self._thinned(touched, versions_by, crowded_keys, repetitive)
                 old = nearby.withColumn("is_new", F.lit(False))
                 rows = old.unionByName(new.withColumn("is_new", F.lit(True)))
-                tasks = max(1, math.ceil(len(at_stake | cuts) / _RANGES_PER_TASK))
-                placed = revise(self._placed(commit, cuts, rows, tasks))
+                placed = revise(self._placed(commit, cuts, rows, self._tasks(len(at_stake | cuts))))
             else:
                 revised = revise(joined(nearby, "left_semi")).select(*self._schema.names)
                 placed = self._placed(commit, cuts, revised.union(joined(nearby, "left_anti")))
@@ -175,6 +174,11 @@ class StoredTable:
         newest = latest(versions.where(is_crowded), self.key, by=by)
         return versions.where(~is_crowded).union(newest)
 
+    def _tasks(self, ranges: int) -> int:
+        """A task for every few ranges, or for each range while there are cores to spare."""
+        cores = self._spark.sparkContext.defaultParallelism
+        return max(1, min(ranges, cores), math.ceil(ranges / _RANGES_PER_TASK))
+
     def _placed(
         self, previous: _Commit, cuts: Collection[int], rows: DataFrame, tasks: int | None = None
     ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,19 +21,22 @@ def follow_versions(
     stop ``on_change`` either gets the same rows again or has already finished with them.
     """
 
-    def merge(stored: DataFrame) -> DataFrame:
-        version = F.struct(*stored.columns)
-        new = latest(batch, current.key).select(current.key, version.alias("new"))
-        pairs = new.join(stored.select(current.key, version.alias("old")), current.key, "left")
-        is_newer = "old IS NULL OR new.fetched_at > old.fetched_at"
-        pairs = checkpoint(pairs.selectExpr(f"if({is_newer}, new, NULL) AS new", "old"))
-
-        changed = pairs.where("new IS NOT NULL")
+    def merge(versions: DataFrame) -> DataFrame:
+        # Both windows share one sort, in which a key's stored version comes last.
+        version, order = F.struct(*batch.columns), ("is_new", "fetched_at")
+        in_order = Window.partitionBy(*current.placed_key).orderBy(*map(F.desc, order))
+        whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        stored = F.when(~F.col("is_new") & F.col(current.key).isNotNull(), version)
+        pairs = versions.withColumn("old", F.last(stored).over(whole_key))
+        contenders = pairs.where("NOT is_new OR old IS NULL OR fetched_at > old.fetched_at")
+        winners = checkpoint(latest(contenders, *current.placed_key, by=order))
+
+        changed = winners.where("is_new").select(version.alias("new"), "old")
         signed = changed.selectExpr("stack(2, 1, new, -1, old) AS (sign, version)")
         on_change(signed.where("version IS NOT NULL").select("sign", "version.*"))
-        return pairs.selectExpr("nvl(new, old) AS version").select("version.*")
+        return winners
 
-    current.update(batch, merge)
+    current.update(batch, merge, versions_by=("fetched_at",))
 
 
 class RunningSums:

@@ -16,6 +16,8 @@ from courtledger.plans.players import history, totals
 from courtledger.plans.quality import consistency
 from courtledger.plans.report import refresh
 from courtledger.plans.teams import strength
+from courtledger.streaming import state
+from courtledger.streaming.live_totals import LiveTeamTotals
 from tests.compare import bag, physical_plan, rows
 from tests.feed import game, line, table, write_archive
 
@@ -130,12 +132,13 @@ def test_corrections_get_more_tasks_for_more_lines(spark, league):
 
 def test_an_upsert_shuffles_once_into_tasks_of_a_few_ranges(spark, small_ranges, tmp_path, written):
     for hour in (1, 2):
-        batch = [line(at, hour=hour, pts=hour) for at in range(0, 320, hour)]
+        batch = [line(at, hour=hour, pts=hour) for at in range(0, 640, hour)]
         stored = upserts.upsert_stat_lines(table(spark, "stat_lines", batch), str(tmp_path))
         plan = physical_plan(written[-1])
         assert plan.count("Exchange") == 1 and "Join" not in plan
-    assert _tasks_by("range", written[0]) == {5}
-    assert rows(stored.read(), "pts") == bag(*[(1,), (2,)] * 160)
+    cores = spark.sparkContext.defaultParallelism
+    assert _tasks_by("range", written[0]) == {max(10, min(40, cores))}
+    assert rows(stored.read(), "pts") == bag(*[(1,), (2,)] * 320)
 
 
 @pytest.mark.parametrize(("repeated", "versions"), [(1, 50), (200, 4)])
@@ -148,3 +151,19 @@ def test_an_upsert_drops_piles_of_versions_before_they_are_shuffled(
     before_shuffle = r"Exchange hashpartitioning\(stat_id#.*\n.*WindowGroupLimit .*, 1, Partial"
     assert re.search(before_shuffle, physical_plan(written[-1]))
     assert rows(stored.read(), "stat_id", "pts") == bag(*((at, 7) for at in range(200)))
+
+
+def test_live_totals_shuffle_their_lines_once(spark, small_ranges, tmp_path, monkeypatch, written):
+    plans, checkpoint = [], state.checkpoint
+    monkeypatch.setattr(
+        state, "checkpoint", lambda frame: plans.append(physical_plan(frame)) or checkpoint(frame)
+    )
+    job = LiveTeamTotals(spark, str(tmp_path))
+    for hour in (1, 2):
+        batch = [line(at, at // 160, hour=hour, pts=hour) for at in range(0, 320, hour)]
+        job.apply(job.prepare(table(spark, "stat_lines", batch)), hour)
+        merged = [plan for plan in plans if "Window" in plan][-1]
+        assert merged.count("Exchange") == merged.count("Sort [") == 1 and "Join" not in merged
+        assert "Exchange" not in physical_plan(written[-1])
+    assert {len(list(copy.glob("*.parquet"))) for copy in tmp_path.glob("current/*/copy=*")} == {1}
+    assert rows(job.result(), "game_id", "lines", "pts_tot") == bag((0, 160, 240), (1, 160, 240))

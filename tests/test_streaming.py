@@ -76,6 +76,31 @@ def test_a_correction_moves_a_line_and_a_late_version_does_not(spark, tmp_path):
     assert rows(job.result()) == bag((2, 14, 1, None, 0, 0, 0))
 
 
+def test_totals_take_missing_ids_and_times_repeats_and_empty_batches(spark, tmp_path):
+    undated = {"fetched_at": None}
+    first = [
+        line(None, 1, hour=5, pts=1),
+        line(2, 2, pts=1) | undated,
+        *[line(3, 3, pts=1)] * 2,
+        line(4, 4, pts=1),
+        line(5, 5, pts=1),
+    ]
+    second = [
+        *[line(None, 1, pts=10)] * 2,
+        line(2, 2, pts=10),
+        line(3, 3, pts=10),
+        line(4, 4, pts=10) | undated,
+        line(5, None, hour=1, pts=10),
+    ]
+    job = LiveTeamTotals(spark, str(tmp_path))
+    for batch_id, batch in enumerate([first, [], second]):
+        _feed(spark, job, batch_id, batch)
+    # A line without an id corrects no other, and only a time known to be later displaces a version.
+    assert rows(job.result(), "game_id", "lines", "pts_tot") == bag(
+        (1, 2, 11), (2, 1, 1), (3, 1, 1), (4, 1, 1)
+    )
+
+
 def test_a_newer_score_overturns_or_withdraws_a_result(spark, tmp_path):
     job = LiveStandings(spark, str(tmp_path))
     _feed(spark, job, 0, [game(1), game(2, home=17, visitor=24)])
