Filter the lines of a large report refresh without shuffling them

Symptom: When a load touches too many games to broadcast their ids, match_report_incremental_refresh shuffles 456 MB for 0.07 GB of input (broadcast limit set to a tenth, to stand for ten times the data).
Evidence: The join that picks the touched games' lines then shuffled them twice more, 32 MB to look for crowded groups and 98 MB for the report, before the 81 MB that the report itself needs.
Fix: Such ids are merged into blocks of neighbouring ids until the blocks fit the broadcast limit, and lines are filtered by block where they are read. Games are still chosen exactly, so the same rows are replaced.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1186 -> 939 s, shuffle 6.02 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 388 -> 277 MB; at 6 GB of input CPU 3784 -> 3361 s, shuffle 36.82 -> 20.60 GB, spill 0.00 -> 0.00 GB, read 9.02 -> 9.02 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 455 -> 436 MB; with hot keys, at 1 GB of input CPU 1074 -> 1057 s, shuffle 6.02 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 388 -> 277 MB.

@@ -6,9 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.joins import broadcast_if_small, join_null_safe
+from courtledger.operators.joins import (
+    broadcast_if_small,
+    bytes_in_memory,
+    join_null_safe,
+    may_broadcast,
+)
 from courtledger.operators.records import VENUES
 
+# A block holds the game ids that differ only in this many of their lowest bits.
+_BLOCK_BITS = (2, 4, 8, 16, 32)
+
 
 def of_teams(rows: DataFrame, team_ids: Sequence[int] | None) -> DataFrame:
     """The rows whose ``team_id`` is listed; without a list, all that have a team id."""
@@ -51,3 +59,22 @@ def of_games(rows: DataFrame, ids: DataFrame) -> DataFrame:
     # The ids hold no null. Joining as if they might keeps later steps from relying on this join's
     # partitions, which leaves adaptive execution free to split those of a crowded game.
     return join_null_safe(rows, ids, ["game_id"], "left_semi")
+
+
+def around_games(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Like ``of_games``, but may also give all rows of some games with neighbouring ids.
+
+    Ids that are too many to broadcast are merged into ever wider blocks until those are few enough,
+    so that ``rows`` need not be shuffled just to be filtered.
+    """
+    if not _fits_broadcast(ids):
+        for bits in _BLOCK_BITS:
+            block = F.shiftright("game_id", bits)
+            blocks = ids.select(block.alias("_block")).distinct()
+            if _fits_broadcast(blocks):
+                return rows.join(F.broadcast(blocks), block == F.col("_block"), "left_semi")
+    return of_games(rows, ids)
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return may_broadcast(rows.sparkSession, rows.agg(bytes_in_memory(rows)).first()[0])

@@ -1,11 +1,13 @@
 """A stored match report that follows new and late rows by redoing only the games they touch."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.defaults import SECOND_LOAD_START
 from courtledger.operators.records import flat_games, flat_lines
-from courtledger.operators.selection import game_ids, of_games
+from courtledger.operators.selection import around_games, game_ids, of_games
 from courtledger.plans.report.tables import REPORT_SCHEMA, build_report
 from courtledger.sources.archive import read_tables, split_loads
 from courtledger.stored_tables import StoredTable
@@ -83,12 +85,19 @@ def match_report_changes(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _report_of(games: DataFrame, lines: DataFrame, ids: DataFrame) -> DataFrame:
-    return build_report(*_feed_of(games, lines, ids)).report
+    # Lines without a side give no row, so it is enough to choose the games exactly.
+    return build_report(*_feed_of(games, lines, ids, choose_lines=around_games)).report
 
 
-def _feed_of(games: DataFrame, lines: DataFrame, ids: DataFrame) -> list[DataFrame]:
+def _feed_of(
+    games: DataFrame,
+    lines: DataFrame,
+    ids: DataFrame,
+    choose_lines: Callable[[DataFrame, DataFrame], DataFrame] = of_games,
+) -> list[DataFrame]:
     in_span = _in_span(ids)
-    return [of_games(rows.where(in_span), ids) for rows in (flat_games(games), flat_lines(lines))]
+    games, lines = flat_games(games).where(in_span), flat_lines(lines).where(in_span)
+    return [of_games(games, ids), choose_lines(lines, ids)]
 
 
 def _in_span(ids: DataFrame) -> Column:

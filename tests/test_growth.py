@@ -167,3 +167,27 @@ def test_live_totals_shuffle_their_lines_once(spark, small_ranges, tmp_path, mon
         assert "Exchange" not in physical_plan(written[-1])
     assert {len(list(copy.glob("*.parquet"))) for copy in tmp_path.glob("current/*/copy=*")} == {1}
     assert rows(job.result(), "game_id", "lines", "pts_tot") == bag((0, 160, 240), (1, 160, 240))
+
+
+# An id or a block counts as 40 bytes, and the new load touches twenty games.
+@pytest.mark.parametrize(("limit", "shuffles"), [("800", 1), ("400", 1), ("120", 1), ("0", 2)])
+def test_a_large_refresh_shuffles_its_lines_once(
+    spark, settings, tmp_path, monkeypatch, limit, shuffles
+):
+    plans, checkpoint = [], refresh.checkpoint
+    monkeypatch.setattr(
+        refresh, "checkpoint", lambda frame: plans.append(physical_plan(frame)) or checkpoint(frame)
+    )
+    ids = range(-20, 20)
+    games = table(spark, "games", [game(None), *map(game, ids), game(2)])
+    old = [line(at, at, player=1, pts=1) for at in ids]
+    new = [*old[::2], line(98, game_id=None), line(99, game_id=2, team=None)]
+    first, received, second = (table(spark, "stat_lines", load) for load in (old, old + new, new))
+    stored = refresh.StoredReport(spark, str(tmp_path))
+    stored.build(games, first)
+    with settings({BROADCAST_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stored.refresh(games, received, games.limit(0), second)
+    _, of_lines = plans[0].rsplit("Window", 1)
+    assert 1 + of_lines.count("SortMergeJoin") == shuffles
+    expected = [(at, 1, False) if at % 2 else (at, 2, True) for at in ids]
+    assert rows(stored.read(), "game_id", "pts_tot", "refreshed") == bag(*expected)
